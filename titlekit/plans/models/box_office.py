@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlekit.functions.cleaning import sql_text
 from titlekit.functions.names import distinct_names
 from titlekit.plans.models.holdout import TEST, TRAIN, subset
 from titlekit.sources.scratch import Staged, stage
@@ -63,7 +63,7 @@ def estimate_profit_chance(catalog: DataFrame) -> DataFrame:
     examples = _examples(catalog, _KNOWN_BEFORE_RELEASE, "revenue_musd > budget_musd")
     if examples.metrics["labels_vary"]:
         scored = _fit_and_score(examples, LogisticRegression(regParam=_RIDGE, tol=1e-4))
-        chance = vector_to_array(F.col("probability"))[1]
+        chance = F.expr("1 / (1 + exp(-prediction))")
     else:
         scored = examples.rows
         chance = F.coalesce(F.lit(examples.metrics["mean_label"]), F.lit(0.5))
@@ -95,13 +95,22 @@ def _examples(catalog: DataFrame, inputs: Mapping[str, str], label: str) -> Stag
 
 
 def _fit_and_score(examples: Staged, learner: Estimator) -> DataFrame:
+    """All examples with the linear ``prediction`` of a model fitted to the training films.
+
+    The model is applied as a plain expression, so scoring needs no vectors and ships no model objects.
+    """
     numbers = [name for name in examples.rows.columns if name not in ("id", "subset", "label", "tags")]
     steps = [
         CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_MAX_TAGS),
         VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features"),
         learner,
     ]
-    return Pipeline(stages=steps).fit(examples.rows.where(TRAIN)).transform(examples.rows)
+    tagger, _, model = Pipeline(stages=steps).fit(examples.rows.where(TRAIN)).stages
+    weights = [f"{weight!r}D" for weight in model.coefficients.toArray().tolist()]
+    terms = [f"{weight} * {name}" for name, weight in zip(numbers, weights)]
+    by_tag = ", ".join(f"{sql_text(tag)}, {weight}" for tag, weight in zip(tagger.vocabulary, weights[len(numbers) :]))
+    terms.append(f"aggregate(tags, {model.intercept!r}D, (sum, tag) -> sum + coalesce(map({by_tag})[tag], 0))")
+    return examples.rows.withColumn("prediction", F.expr(" + ".join(terms)))
 
 
 def revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
