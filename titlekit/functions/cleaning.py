@@ -1,12 +1,15 @@
-"""SQL expressions that flatten and clean raw values. Each takes and returns SQL text, for ``selectExpr``.
+"""Expressions that flatten and clean the values of a raw record. Columns are given by name.
 
-None of them can fail on a bad value, and none uses a lambda, so Spark reads only the nested fields that they
+None of them can fail on a bad value. None uses a lambda either, so Spark reads only the nested fields that they
 name and compiles them into the scan's stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from titlekit.functions.names import SEPARATOR
 from titlekit.settings import PLACEHOLDER_TEXTS
@@ -14,42 +17,43 @@ from titlekit.settings import PLACEHOLDER_TEXTS
 _DATE_SPELLING = r"\A *(?!0000)\d{4}(-\d{2}){0,2} *\z"
 
 
-def sql_text(text: str) -> str:
-    """A Python string as an SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def joined_names(entries: str) -> Column:
+    """The non-null names in a list of structs as one text; null for a null list and '' for an empty one."""
+    return F.array_join(f"{entries}.name", SEPARATOR)
 
 
-def joined_names(entries: str) -> str:
-    """The non-null names of a list of structs as one text; null for a null list and '' for an empty one."""
-    return f"array_join({entries}.name, '{SEPARATOR}')"
+def entry_count(entries: str) -> Column:
+    """The length of a list of named structs; null for a null list. Only the names are read."""
+    return F.array_size(f"{entries}.name")
 
 
-def first_name_with_job(crew: str, job: str) -> str:
+def first_name_with_job(crew: str, job: str) -> Column:
     """The name in the first entry that has exactly this job; null if there is none."""
-    return f"get({crew}.name, int(array_position({crew}.job, {sql_text(job)})) - 1)"
+    return F.get(f"{crew}.name", F.array_position(f"{crew}.job", job).cast("int") - 1)
 
 
-def spelled_date(text: str) -> str:
+def spelled_date(text: str) -> Column:
     """The date spelled yyyy, yyyy-MM or yyyy-MM-dd between optional spaces; null for anything else."""
-    return f"if({text} RLIKE r'{_DATE_SPELLING}', try_cast({text} AS date), NULL)"
+    spelling = F.col(text)
+    return F.when(spelling.rlike(_DATE_SPELLING), spelling.try_cast("date"))
 
 
-def zero_as_null(number: str) -> str:
-    """The service sends 0 for an unknown amount or runtime."""
-    return f"nullif({number}, 0)"
+def zero_as_null(number: str) -> Column:
+    """Null in place of the 0 that the service sends for an unknown amount or runtime."""
+    return F.nullifzero(number)
 
 
-def millions(dollars: str) -> str:
+def millions(dollars: str) -> Column:
     """A known amount in millions."""
-    return f"double({zero_as_null(dollars)}) / 1e6"
+    return zero_as_null(dollars) / 1e6
 
 
-def rating_if_voted(rating: str, votes: str) -> str:
-    """A rating means nothing without votes."""
-    return f"if({votes} != 0, {rating}, NULL)"
+def rating_if_voted(rating: str, votes: str) -> Column:
+    """The rating, or null if nobody is known to have voted."""
+    return F.when(F.col(votes) != 0, F.col(rating))
 
 
-def placeholder_as_null(text: str, placeholders: Iterable[str] = PLACEHOLDER_TEXTS) -> str:
+def placeholder_as_null(text: str, placeholders: Collection[str] = PLACEHOLDER_TEXTS) -> Column:
     """Null where the text is exactly one of the placeholders."""
-    return f"if({text} IN ({', '.join(map(sql_text, placeholders)) or 'NULL'}), NULL, {text})"
+    value = F.col(text)
+    return F.when(~value.isin(*placeholders), value)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def distinct_words(column: str) -> Column:
     """The different runs of letters and digits in the whole text, in lower case; none for null."""
-    return F.expr(rf"array_distinct(regexp_extract_all(lower(coalesce({column}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0))")
+    text = F.lower(F.coalesce(column, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+
+
+def plain_spelling(column: Column | str) -> Column:
+    """The text in lower case, without outer spaces and with each run of spaces made one. Accents stay."""
+    return F.regexp_replace(F.trim(F.lower(column)), "  +", " ")

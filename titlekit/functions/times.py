@@ -1,13 +1,29 @@
-"""SQL expressions on timestamps without a zone."""
+"""Arithmetic on timestamps without a zone.
+
+``date_trunc`` and ``timestampdiff`` pass through the session's time zone, which shifts every instant that falls
+into a daylight-saving gap. These functions give the same result in any session.
+"""
 
 from __future__ import annotations
 
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def minute_start(instant: Column) -> Column:
+    """The instant cut to its clock minute."""
+    return instant - F.make_dt_interval(secs=_seconds_into_minute(instant))
+
+
+def second_start(instant: Column) -> Column:
+    """The instant cut to its clock second."""
+    return instant - F.make_dt_interval(secs=_seconds_into_minute(instant) % 1)
+
 
+def elapsed_millis(start: Column, end: Column) -> Column:
+    """The whole milliseconds from ``start`` to ``end``, rounded down."""
+    return F.floor((end - start).cast("decimal(18, 6)") * 1000).cast("bigint")
 
-def clock_unit(instant: str, unit: str) -> str:
-    """The start of the instant's 'SECOND' or 'MINUTE'.
 
-    ``date_trunc`` would pass through the session's time zone and shift the instants of a daylight-saving gap.
-    """
-    return f"timestampadd({unit}, timestampdiff({unit}, {_ORIGIN}, {instant}), {_ORIGIN})"
+def _seconds_into_minute(instant: Column) -> Column:
+    return F.extract(F.lit("second"), instant)

@@ -1,19 +1,19 @@
-"""Curation: flatten, clean, deduplicate and gate typed film records into the catalogue."""
+"""Curation: clean, deduplicate and gate typed film records into the catalogue."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit import settings
-from titlekit.functions import cleaning
 from titlekit.operators.latest import latest_per_key
+from titlekit.plans.catalog import records as steps
 from titlekit.schemas import DOUBLE, FILM_CATALOG, FILM_RECORD, FLOAT, RAW_FILMS
-from titlekit.sources.parquet import write_table
+from titlekit.sources.parquet import write_split, write_table
 from titlekit.sources.scratch import output_folder
 from titlekit.sources.tables import raw_films, read_present_columns, table_path
 
@@ -33,7 +33,7 @@ _OPTIONAL_COLUMNS = ("original_language", "production_countries", "vote_count",
 class CurationRules:
     """The adjustable part of curation."""
 
-    placeholders: Sequence[str] = settings.PLACEHOLDER_TEXTS
+    placeholders: Collection[str] = settings.PLACEHOLDER_TEXTS
     status: str = settings.RELEASED
     min_filled: int = settings.MIN_FILLED_VALUES
 
@@ -41,62 +41,42 @@ class CurationRules:
 DEFAULT_RULES = CurationRules()
 
 
-def cleaned_columns(*names: str, rules: CurationRules = DEFAULT_RULES) -> list[str]:
-    """SQL for the named catalogue columns over a raw record. Any other name is copied."""
-    derived = {
-        "tagline": cleaning.placeholder_as_null("tagline", rules.placeholders),
-        "overview": cleaning.placeholder_as_null("overview", rules.placeholders),
-        "release_date": cleaning.spelled_date("release_date"),
-        "genres": cleaning.joined_names("genres"),
-        "production_companies": cleaning.joined_names("production_companies"),
-        "spoken_languages": cleaning.joined_names("spoken_languages"),
-        "belongs_to_collection": "belongs_to_collection.name",
-        "budget_musd": cleaning.millions("budget"),
-        "revenue_musd": cleaning.millions("revenue"),
-        "runtime": cleaning.zero_as_null("runtime"),
-        "vote_average": cleaning.rating_if_voted("vote_average", "vote_count"),
-        "popularity": "double(popularity)",
-        "cast_names": f"coalesce({cleaning.joined_names('credits.cast')}, '')",
-        "cast_size": "array_size(credits.cast.name)",
-        "crew_size": "array_size(credits.crew.name)",
-        "director": cleaning.first_name_with_job("credits.crew", settings.DIRECTOR_JOB),
-    }
-    return [f"{derived.get(name, name)} AS {name}" for name in names]
-
-
 def clean(records: DataFrame, keep: Sequence[str] = (), rules: CurationRules = DEFAULT_RULES) -> DataFrame:
     """Every record in catalogue form, with the ``keep`` columns, its ``filled_count`` and its ``fate``.
 
     The fate is the first gate that stops the record ('no_id', 'no_title', 'not_released', 'too_sparse'), or
     'kept'.
     """
-    fate = f"""CASE
-        WHEN id IS NULL THEN 'no_id'
-        WHEN title IS NULL THEN 'no_title'
-        WHEN status IS DISTINCT FROM {cleaning.sql_text(rules.status)} THEN 'not_released'
-        WHEN filled_count < {rules.min_filled} THEN 'too_sparse'
-        ELSE 'kept' END"""
-    columns = cleaned_columns(*FILM_CATALOG.names, rules=rules)
+    fate = (
+        F.when(F.isnull("id"), "no_id")
+        .when(F.isnull("title"), "no_title")
+        .when(~F.col("status").eqNullSafe(rules.status), "not_released")
+        .when(F.col("filled_count") < rules.min_filled, "too_sparse")
+        .otherwise("kept")
+    )
     return (
-        records.selectExpr(*columns, *keep, "status", "credits IS NOT NULL AS has_credits")
-        .withColumn("filled_count", F.expr(_filled_count()))
-        .withColumn("fate", F.expr(fate))
-        .drop("status", "has_credits")
+        records.transform(steps.flatten_names)
+        .transform(steps.summarise_credits)
+        .transform(steps.apply_catalog_types)
+        .transform(steps.null_unknown_figures)
+        .transform(steps.null_placeholders, rules.placeholders)
+        .withColumn("filled_count", _filled_count())
+        .select(*FILM_CATALOG.names, *keep, "filled_count", fate.alias("fate"))
     )
 
 
-def _filled_count() -> str:
-    terms = ["int(has_credits)"]
+def _filled_count() -> Column:
+    """The catalogue columns that are neither null nor NaN, plus one for having credits at all."""
+    terms = ["int(credits IS NOT NULL)"]
     for column in FILM_CATALOG:
         value = f"nanvl({column.name}, NULL)" if column.dataType in (FLOAT, DOUBLE) else column.name
         terms.append(f"if({value} IS NULL, 0, {2 if column.name in _COUNTED_TWICE else 1})")
-    return " + ".join(terms)
+    return F.expr(" + ".join(terms))
 
 
-def latest_fetches(records: DataFrame, *columns: str) -> DataFrame:
-    """Each film's current fetch: its id, fetch order and the given SQL expressions over the raw record."""
-    chosen = records.where("id IS NOT NULL").selectExpr("id", *FETCH_ORDER, *columns)
-    return latest_per_key(chosen, ["id"], FETCH_ORDER)
+def latest_fetches(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each film's current fetch: its id, its place in the fetch order, and the given columns."""
+    return latest_per_key(records.where("id IS NOT NULL").select("id", *FETCH_ORDER, *columns), ["id"], FETCH_ORDER)
 
 
 def current_films(
@@ -134,14 +114,18 @@ def store_catalog(catalog: DataFrame, path: str) -> DataFrame:
 
 
 def audit_gates(records: DataFrame, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
-    """One row per fetch with its ``fate`` and ``filled_count``; 'superseded' if the film has a later fetch.
+    """One row per fetch with its ``fate``, its ``filled_count`` and, unless it is kept, the raw ``record``.
 
-    Fetches meet the winners by ``fetch_id``, so a film that dominates the log makes no hot key.
+    The fate is 'superseded' if the film has a later fetch. Fetches meet the winners by ``fetch_id``, so a film
+    that dominates the log makes no hot key.
     """
-    fetches = clean(records, ["fetch_id"], rules).select("fetch_id", "id", "fate", "filled_count").distinct()
     winners = latest_fetches(records).selectExpr("fetch_id", "true AS is_current")
-    return fetches.join(winners, "fetch_id", "left").selectExpr(
-        "fetch_id", "id", "if(id IS NULL OR is_current, fate, 'superseded') AS fate", "filled_count"
+    fetches = latest_per_key(records, ["fetch_id"], FETCH_ORDER).withColumn("record", F.struct("*"))
+    return (
+        clean(fetches, ["fetch_id", "record"], rules)
+        .join(winners, "fetch_id", "left")
+        .withColumn("fate", F.expr("if(id IS NULL OR is_current, fate, 'superseded')"))
+        .selectExpr("fetch_id", "id", "fate", "filled_count", "if(fate = 'kept', NULL, record) AS record")
     )
 
 
@@ -154,46 +138,16 @@ def curate_catalog(
 
 
 def row_gate_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every raw record, and store the dropped ones with their fate in ``<output_dir>/quarantine``."""
+    """The fate of every record in ``raw_films``: kept in the catalogue, or dropped by which gate.
+
+    Overwrites ``output_dir``, where the table ``result=quarantine`` holds each dropped record with its fate.
+    """
+    audit = audit_gates(raw_films(spark, data_dir))
     output = output_folder(spark, output_dir, "gate-audit")
-    records = raw_films(spark, data_dir)
-    audit = write_table(audit_gates(records), f"{output}/audit")
-    dropped = audit.where("fate != 'kept'").select("fetch_id", "fate")
-    write_table(records.dropDuplicates(["fetch_id"]).join(dropped, "fetch_id"), f"{output}/quarantine")
-    return audit
+    kept, dropped = write_split(audit, output, F.col("fate") == "kept", "kept", "quarantine")
+    return kept.union(dropped).drop("record")
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest raw record of each film, whole and unchanged."""
+    """The latest record of each film in ``raw_films``, whole and unchanged."""
     return latest_per_key(raw_films(spark, data_dir).where("id IS NOT NULL"), ["id"], FETCH_ORDER)
-
-
-def flatten_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names in each raw record's lists of genres, companies and languages, and its collection's name."""
-    names = ("genres", "production_companies", "spoken_languages", "belongs_to_collection")
-    return raw_films(spark, data_dir).selectExpr("fetch_id", "id", *cleaned_columns(*names))
-
-
-def extract_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw record's cast as text, its numbers of cast and crew credits, and its first director."""
-    names = ("cast_names", "cast_size", "crew_size", "director")
-    return raw_films(spark, data_dir).selectExpr("fetch_id", "id", *cleaned_columns(*names))
-
-
-def clean_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw record's money in millions, with zeros, unvoted ratings and placeholder texts as nulls."""
-    names = ("budget_musd", "revenue_musd", "runtime", "vote_average", "tagline", "overview")
-    return raw_films(spark, data_dir).selectExpr("fetch_id", "id", *cleaned_columns(*names))
-
-
-def cast_ids_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw record's id, money and date in narrower or wider types, flagging what does not fit."""
-    return raw_films(spark, data_dir).selectExpr(
-        "fetch_id",
-        "id",
-        "try_cast(id AS int) AS id_int",
-        "double(budget) AS budget",
-        "double(revenue) AS revenue",
-        *cleaned_columns("popularity", "release_date"),
-        f"coalesce(release_date != '' AND {cleaning.spelled_date('release_date')} IS NULL, false) AS bad_date",
-    )

@@ -1,47 +1,14 @@
 """The results of ``curate`` in DuckDB SQL."""
 
-
-def _joined(entries: str) -> str:
-    names = f"list_filter(list_transform({entries}, lambda e: e.name), lambda n: n IS NOT NULL)"
-    return f"CASE WHEN {entries} IS NOT NULL THEN coalesce(list_aggregate({names}, 'string_agg', '|'), '') END"
-
-
-def _unless_placeholder(text: str) -> str:
-    placeholders = "'', 'No Data', 'N/A', 'n/a', 'NA', 'None', 'null', 'NULL', 'Unknown'"
-    return f"CASE WHEN {text} NOT IN ({placeholders}) THEN {text} END"
-
+from titlekit.plans.catalog.records_sql import CLEANING_STEP
 
 CATALOG_COLUMNS = """id, title, tagline, release_date, genres, belongs_to_collection, original_language,
     budget_musd, revenue_musd, production_companies, production_countries, vote_count, vote_average, popularity,
     runtime, overview, spoken_languages, poster_path, cast_names, cast_size, director, crew_size"""
 
-_DATE = """CASE WHEN regexp_full_match(r.release_date, ' *[0-9]{4}(-[0-9]{2}){0,2} *')
-                 AND trim(r.release_date) NOT LIKE '0000%'
-                THEN try_cast(left(trim(r.release_date) || '-01-01', 10) AS DATE) END"""
-
-# Steps from a table ``records`` in the form of ``raw_films`` to ``cleaned``, ``audited`` and ``curated``.
+# Steps from a table ``records`` in the form of ``raw_films`` to ``audited`` and ``curated``.
 CURATION_STEPS = f"""
-cleaned AS (
-    SELECT fetch_id, fetched_at, status, r.credits IS NOT NULL AS has_credits,
-           id, title, original_language, production_countries, vote_count, poster_path,
-           {_unless_placeholder("r.tagline")} AS tagline,
-           {_unless_placeholder("r.overview")} AS overview,
-           {_DATE} AS release_date,
-           {_joined("r.genres")} AS genres,
-           {_joined("r.production_companies")} AS production_companies,
-           {_joined("r.spoken_languages")} AS spoken_languages,
-           r.belongs_to_collection.name AS belongs_to_collection,
-           nullif(budget, 0)::DOUBLE / 1000000 AS budget_musd,
-           nullif(revenue, 0)::DOUBLE / 1000000 AS revenue_musd,
-           CASE WHEN vote_count <> 0 THEN r.vote_average END AS vote_average,
-           r.popularity::DOUBLE AS popularity,
-           nullif(r.runtime, 0) AS runtime,
-           coalesce({_joined("r.credits['cast']")}, '') AS cast_names,
-           len(r.credits['cast'])::INT AS cast_size,
-           len(r.credits.crew)::INT AS crew_size,
-           list_filter(r.credits.crew, lambda e: e.job = 'Director')[1].name AS director
-    FROM records r
-),
+{CLEANING_STEP},
 counted AS (
     SELECT *,
            list_count([id::TEXT, title, tagline, release_date::TEXT, belongs_to_collection, original_language,
@@ -76,25 +43,3 @@ SELECT * FROM raw_films
 WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
-
-FLATTENED_NAMES = f"""
-WITH {RAW_CURATION_STEPS}
-SELECT fetch_id, id, genres, production_companies, spoken_languages, belongs_to_collection FROM cleaned
-"""
-
-CREDIT_SUMMARIES = f"""
-WITH {RAW_CURATION_STEPS}
-SELECT fetch_id, id, cast_names, cast_size, crew_size, director FROM cleaned
-"""
-
-CLEANED_VALUES = f"""
-WITH {RAW_CURATION_STEPS}
-SELECT fetch_id, id, budget_musd, revenue_musd, runtime, vote_average, tagline, overview FROM cleaned
-"""
-
-CAST_VALUES = f"""
-SELECT fetch_id, id, try_cast(id AS INT) AS id_int, budget::DOUBLE AS budget, revenue::DOUBLE AS revenue,
-       popularity::DOUBLE AS popularity, {_DATE} AS release_date,
-       coalesce(r.release_date, '') <> '' AND {_DATE} IS NULL AS bad_date
-FROM raw_films r
-"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.metrics import totals
 from titlekit.operators.skew import lookup_join
-from titlekit.plans.catalog.curate import cleaned_columns, latest_fetches
+from titlekit.plans.catalog.curate import latest_fetches
+from titlekit.plans.catalog.records import null_unknown_figures
 from titlekit.settings import DIRECTOR_JOB, RELEASED
 from titlekit.sources.parquet import write_table
 from titlekit.sources.scratch import output_folder, stage
@@ -17,14 +18,21 @@ from titlekit.sources.tables import raw_films
 def current_credits(records: DataFrame) -> DataFrame:
     """One row per cast or crew entry of each film's latest record, with its ``position`` in the list from 0."""
 
-    def entries(kind: str, credited_as: str, department: str) -> str:
-        credit = f"""struct('{kind}' AS kind, place AS position, entry.id AS person_id, entry.name AS name,
-                            {credited_as} AS credited_as, {department} AS department)"""
-        return f"coalesce(transform(credits.{kind}, (entry, place) -> if(entry IS NULL, NULL, {credit})), array())"
-
-    cast = entries("cast", "entry.character", "string(NULL)")
-    crew = entries("crew", "entry.job", "entry.department")
-    credits = latest_fetches(records, "credits").selectExpr("id", f"inline(concat({cast}, {crew}))")
+    def entries(kind: str) -> Column:
+        def credit(entry: Column, position: Column) -> Column:
+            role = F.struct(
+                F.lit(kind).alias("kind"),
+                position.alias("position"),
+                entry["id"].alias("person_id"),
+                entry["name"].alias("name"),
+                entry["job" if kind == "crew" else "character"].alias("credited_as"),
+                (entry["department"] if kind == "crew" else F.lit(None)).alias("department"),
+            )
+            return F.when(entry.isNotNull(), role)
+
+        return F.coalesce(F.transform(f"credits.{kind}", credit), F.array())
+
+    credits = latest_fetches(records, "credits").select("id", F.inline(F.concat(entries("cast"), entries("crew"))))
     return credits.where("kind IS NOT NULL")
 
 
@@ -58,11 +66,11 @@ def directory(credits: DataFrame) -> DataFrame:
 
 def credited_director_totals(records: DataFrame) -> DataFrame:
     """Totals of released films per director id. Every co-director gets the film's full figures."""
-    credited = f"""filter(arrays_zip(credits.crew.id, credits.crew.name, credits.crew.job),
-                          entry -> entry.job = '{DIRECTOR_JOB}' AND entry.id IS NOT NULL)"""
-    figures = cleaned_columns("revenue_musd", "vote_average")
+    crew = F.arrays_zip("credits.crew.id", "credits.crew.name", "credits.crew.job")
+    directors = F.filter(crew, lambda entry: (entry["job"] == DIRECTOR_JOB) & entry["id"].isNotNull())
+    films = null_unknown_figures(records).withColumn("directors", directors)
     return (
-        latest_fetches(records, "status", f"{credited} AS directors", *figures)
+        latest_fetches(films, "status", "directors", "revenue_musd", "vote_average")
         .where(F.col("status") == RELEASED)
         .withColumn("is_shared", F.expr("size(array_distinct(directors.id)) > 1"))
         .withColumn("person_id", F.expr("explode(array_distinct(directors.id))"))

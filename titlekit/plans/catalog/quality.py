@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from titlekit.functions.cleaning import sql_text
+from titlekit.functions.text import plain_spelling
 from titlekit.operators.skew import lookup_join
 from titlekit.sources.scratch import stage
 from titlekit.sources.tables import film_catalog
@@ -32,8 +32,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
         )
     )
-    names = ", ".join(map(sql_text, rows.columns))
-    columns = rows.sparkSession.sql(f"SELECT posexplode(array({names})) AS (number, column_name)")
+    columns = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("number", "column_name")
     return columns.join(counts, "number", "left").fillna(0).drop("number")
 
 
@@ -63,12 +62,8 @@ def find_duplicate_listings(catalog: DataFrame) -> DataFrame:
     Each comes with its group's smallest id as ``main_id`` and the group's size as ``listing_count``.
     """
     identity = ["plain_title", "year", "director"]
-    listings = (
-        catalog.where("release_date IS NOT NULL AND director IS NOT NULL AND trim(title) != ''")
-        .selectExpr(
-            "id", "title", "regexp_replace(trim(lower(title)), '  +', ' ') AS plain_title",
-            "year(release_date) AS year", "director",
-        )
+    listings = catalog.where("release_date IS NOT NULL AND director IS NOT NULL AND trim(title) != ''").select(
+        "id", "title", plain_spelling("title").alias("plain_title"), F.year("release_date").alias("year"), "director"
     )
     groups = listings.groupBy(*identity).agg(F.min("id").alias("main_id"), F.count("*").alias("listing_count"))
     repeated = stage(groups.where("listing_count > 1"))

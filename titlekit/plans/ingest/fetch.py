@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlekit.functions import documents
-from titlekit.functions.times import clock_unit
+from titlekit.functions.times import minute_start, second_start
 from titlekit.settings import CALLS_PER_SECOND, MAX_TRIES
 from titlekit.sources.client import RETRY_AFTER_SECONDS, THROTTLED
 from titlekit.sources.tables import read_spread, read_table
@@ -124,12 +124,12 @@ def peak_call_rates(replies: DataFrame, limit: int = CALLS_PER_SECOND) -> DataFr
         .groupBy("at")
         .agg(F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves"))
     )
-    second = Window.partitionBy(F.expr(clock_unit("at", "SECOND"))).orderBy("at")
+    second = Window.partitionBy(second_start(F.col("at"))).orderBy("at")
     from_second_before = F.sum("leaves").over(second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         moves.withColumn("load", from_second_before + F.sum(F.expr("enters - leaves")).over(second))
         .where("enters > 0")
-        .groupBy(F.expr(f"{clock_unit('at', 'MINUTE')} AS minute_start"))
+        .groupBy(minute_start(F.col("at")).alias("minute_start"))
         .agg(
             F.expr("sum(enters) AS calls"),
             F.expr("max(load) AS peak_load"),

@@ -65,13 +65,10 @@ def load(requests: DataFrame, service: Service, path: str) -> DataFrame:
     Overwrites ``path`` with two tables: ``result=loaded``, and ``result=lost`` for the failed and invalid
     requests with their reasons.
     """
-    tally = Observation()
-    checked = (
-        check_requests(requests, service.replies(requests), service.max_tries)
-        .withColumn("result", F.expr("if(outcome = 'loaded', 'loaded', 'lost')"))
-        .observe(tally, F.expr("count_if(result = 'loaded') AS loaded"), F.expr("count(*) AS requested"))
-    )
-    loaded, _ = write_split(checked, path, "result", ["loaded", "lost"])
+    tally, is_loaded = Observation(), F.col("outcome") == "loaded"
+    checked = check_requests(requests, service.replies(requests), service.max_tries)
+    counted = checked.observe(tally, F.count_if(is_loaded).alias("loaded"), F.count("*").alias("requested"))
+    loaded, _ = write_split(counted, path, is_loaded, "loaded", "lost")
     log.info("Loaded %(loaded)d records out of %(requested)d ids requested", tally.get)
     return loaded.select("request_id", "requested_at", "record.*")
 

@@ -77,9 +77,8 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort ``film_payloads`` into the tables ``result=valid`` and ``result=rejected``; return every verdict."""
     checked = check_payloads(_payloads(spark, data_dir)).drop("record")
-    labelled = checked.withColumn("result", F.expr("if(verdict = 'valid', 'valid', 'rejected')"))
     output = output_folder(spark, output_dir, "validated")
-    valid, rejected = write_split(labelled, output, "result", ["valid", "rejected"])
+    valid, rejected = write_split(checked, output, F.col("verdict") == "valid", "valid", "rejected")
     return valid.union(rejected).select("payload_id", "film_id", "verdict")
 
 

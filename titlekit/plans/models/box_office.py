@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlekit.functions.cleaning import sql_text
 from titlekit.functions.names import distinct_names
 from titlekit.plans.models.holdout import TEST, TRAIN, subset
 from titlekit.sources.scratch import Staged, stage
@@ -106,11 +105,11 @@ def _fit_and_score(examples: Staged, learner: Estimator) -> DataFrame:
         learner,
     ]
     tagger, _, model = Pipeline(stages=steps).fit(examples.rows.where(TRAIN)).stages
-    weights = [f"{weight!r}D" for weight in model.coefficients.toArray().tolist()]
-    terms = [f"{weight} * {name}" for name, weight in zip(numbers, weights)]
-    by_tag = ", ".join(f"{sql_text(tag)}, {weight}" for tag, weight in zip(tagger.vocabulary, weights[len(numbers) :]))
-    terms.append(f"aggregate(tags, {model.intercept!r}D, (sum, tag) -> sum + coalesce(map({by_tag})[tag], 0))")
-    return examples.rows.withColumn("prediction", F.expr(" + ".join(terms)))
+    weights = model.coefficients.toArray().tolist()
+    by_tag = F.map_from_arrays(F.lit(tagger.vocabulary), F.lit(weights[len(numbers) :]))
+    from_numbers = sum((F.col(name) * weight for name, weight in zip(numbers, weights)), F.lit(model.intercept))
+    prediction = F.aggregate("tags", from_numbers, lambda total, tag: total + F.zeroifnull(by_tag[tag]))
+    return examples.rows.withColumn("prediction", prediction)
 
 
 def revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:

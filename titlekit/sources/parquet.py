@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from titlekit.sources.folders import Folder
 
@@ -37,16 +38,19 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_split(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> list[DataFrame]:
-    """Sort rows into one table per value of ``column``, computing them only once.
+def write_split(rows: DataFrame, path: str, passes: Column, passed: str, failed: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite ``path`` with the tables ``result=<passed>`` and ``result=<failed>``, computing ``rows`` once.
 
-    The tables are ``<path>/<column>=<value>``. Each exists afterwards, even if empty, and they are returned
-    as read back, in the order of ``values``.
+    Both exist afterwards, even if empty, and are returned as read back.
     """
     spark = rows.sparkSession
-    empty = write_table(rows, path, partition_by=[column]).drop(column).limit(0)
-    folders = [f"{path}/{column}={value}" for value in values]
-    for folder in folders:
-        if not Folder(spark, folder).exists():
-            write_table(empty, folder)
-    return [spark.read.schema(empty.schema).parquet(folder) for folder in folders]
+    labelled = rows.withColumn("result", F.when(passes, passed).otherwise(failed))
+    written = write_table(labelled, path, partition_by=["result"])
+
+    def read_back(label: str) -> DataFrame:
+        folder = f"{path}/result={label}"
+        if Folder(spark, folder).exists():
+            return spark.read.schema(rows.schema).parquet(folder)
+        return write_table(written.drop("result").limit(0), folder)
+
+    return read_back(passed), read_back(failed)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from titlekit.functions.times import clock_unit
+from titlekit.functions.times import elapsed_millis, minute_start
 from titlekit.operators.skew import lookup_join
 from titlekit.plans.ingest.fetch import CALL_KEY
 from titlekit.schemas import DATE, INSTANT, LONG, TEXT, record
@@ -95,12 +95,14 @@ class RequestLatency(StreamingJob):
         self.requests = VersionedTable(spark, f"{self.output_dir}/requests", self._REQUESTS, self._earliest)
 
     def changes(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
-        deadline = f"requested_at + INTERVAL {TIMEOUT_SECONDS} SECONDS"
-        minutes = f"array_distinct(array({clock_unit('requested_at', 'MINUTE')}, {clock_unit(deadline, 'MINUTE')}))"
-        asked = requests.selectExpr("request_id", "film_id", "requested_at", f"explode({minutes}) AS minute")
-        answered = replies.where("endpoint = 'movie' AND http_status = 200").selectExpr(
-            "request_id", "received_at", f"{clock_unit('received_at', 'MINUTE')} AS minute"
+        sent = F.col("requested_at")
+        deadline = sent + F.expr(f"INTERVAL {TIMEOUT_SECONDS} SECONDS")
+        minutes = F.array_distinct(F.array(minute_start(sent), minute_start(deadline)))
+        asked = requests.select("request_id", "film_id", sent, F.explode(minutes).alias("minute"))
+        answered = replies.where("endpoint = 'movie' AND http_status = 200").select(
+            "request_id", "received_at", minute_start(F.col("received_at")).alias("minute")
         )
+        timely = F.filter("replies", lambda received: received.between(sent, deadline))
         return (
             asked.unionByName(answered, allowMissingColumns=True)
             .groupBy("request_id", "minute")
@@ -109,13 +111,8 @@ class RequestLatency(StreamingJob):
                 F.max("requested_at").alias("requested_at"),
                 F.collect_set("received_at").alias("replies"),
             )
-            .where("requested_at IS NOT NULL")
-            .selectExpr(
-                "request_id",
-                "film_id",
-                "requested_at",
-                f"array_min(filter(replies, at -> at BETWEEN requested_at AND {deadline})) AS answered_at",
-            )
+            .where(sent.isNotNull())
+            .select("request_id", "film_id", sent, F.array_min(timely).alias("answered_at"))
         )
 
     def store(self, batch: DataFrame, step: int) -> None:
@@ -126,9 +123,8 @@ class RequestLatency(StreamingJob):
         return rows.groupBy("request_id", "film_id", "requested_at").agg(F.min("answered_at").alias("answered_at"))
 
     def result(self) -> DataFrame:
-        return self.requests.read().selectExpr(
-            "request_id", "film_id", "answered_at", "timestampdiff(MILLISECOND, requested_at, answered_at) latency_ms"
-        )
+        latency = elapsed_millis(F.col("requested_at"), F.col("answered_at"))
+        return self.requests.read().select("request_id", "film_id", "answered_at", latency.alias("latency_ms"))
 
 
 class ThrottleEpisodes(StreamingJob):
@@ -152,7 +148,7 @@ class ThrottleEpisodes(StreamingJob):
 
     def changes(self, replies: DataFrame) -> DataFrame:
         throttled = first_sightings(replies.where(f"http_status = {THROTTLED}").select(*CALL_KEY, "received_at"))
-        return throttled.withColumn("minute", F.expr(clock_unit("received_at", "MINUTE")))
+        return throttled.withColumn("minute", minute_start(F.col("received_at")))
 
     def store(self, batch: DataFrame, step: int) -> None:
         self.calls.append(batch, step)
@@ -164,8 +160,8 @@ class ThrottleEpisodes(StreamingJob):
         merged = _merge_spans(self.episodes.read(before=step).unionByName(spans, allowMissingColumns=True))
         episode = ["endpoint", "started_at", "ended_at", "throttled_calls"]
 
-        minutes = f"sequence({clock_unit('started_at', 'MINUTE')}, ended_at, INTERVAL 1 MINUTE)"
-        touched = stage(merged.where("request_count IS NULL").selectExpr(*episode, f"explode({minutes}) AS minute"))
+        minutes = F.sequence(minute_start(F.col("started_at")), "ended_at", F.expr("INTERVAL 1 MINUTE"))
+        touched = stage(merged.where("request_count IS NULL").select(*episode, F.explode(minutes).alias("minute")))
         recent_calls = self.calls.read().where(F.col("minute") >= touched.rows.select(F.min("minute")).scalar())
         recounted = (
             lookup_join(recent_calls, touched, ["endpoint", "minute"], "request_id")
