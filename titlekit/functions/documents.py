@@ -26,6 +26,10 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # Casting to this type succeeds for any JSON object, without copying what it holds.
 _ANY_OBJECT = "struct<_:array<int>>"
 
+# The way from the top of a model to one of its parts: keys, and this marker for stepping into a list.
+Route = tuple[str, ...]
+_EACH_ITEM = "[]"
+
 
 def parse(body: str) -> str:
     """The parsed form of JSON text that the other functions take; null unless it is exactly one JSON value.
@@ -86,7 +90,7 @@ def typed(value: JsonValue, schema: T.StructType) -> str:
 
 def undeclared_paths(value: JsonValue, model: T.StructType) -> str:
     """The distinct dotted paths of keys that the model's objects hold but do not declare."""
-    found = [keys(value.get(shape)) for shape, keys in _key_probes(model, "", 0)]
+    found = [_undeclared_at(value, route, declared) for route, declared in _objects(model)]
     return f"array_distinct(concat({', '.join(found)}))"
 
 
@@ -156,16 +160,27 @@ def _accepts(variant: str, kind: T.DataType) -> str:
     raise TypeError(f"A document model cannot hold {kind.simpleString()}.")
 
 
-def _key_probes(kind: T.DataType, prefix: str, depth: int) -> Iterator[tuple[str, Callable[[str], str]]]:
-    """For each object of the model: the type to cast to that shows its keys, and how to list the strangers."""
+def _objects(kind: T.DataType, route: Route = ()) -> Iterator[tuple[Route, T.StructType]]:
+    """Each object that the model describes, after the route that leads to it."""
     if isinstance(kind, T.ArrayType):
-        item = f"item{depth}"
-        for shape, keys in _key_probes(kind.elementType, prefix, depth + 1):
-            yield f"array<{shape}>", f"coalesce(flatten(transform({{}}, {item} -> {keys(item)})), array())".format
+        yield from _objects(kind.elementType, (*route, _EACH_ITEM))
     elif isinstance(kind, T.StructType):
-        declared = ", ".join(f"'{name}'" for name in kind.names)
-        strangers = f"filter(map_keys({{}}), key -> key NOT IN ({declared}))"
-        yield f"map<string,{_ANY_OBJECT}>", f"coalesce(transform({strangers}, key -> '{prefix}' || key), array())".format
+        yield route, kind
         for key in kind:
-            for shape, keys in _key_probes(key.dataType, f"{prefix}{key.name}.", depth):
-                yield f"struct<{key.name}:{shape}>", keys(f"{{}}.`{key.name}`").format
+            yield from _objects(key.dataType, (*route, key.name))
+
+
+def _undeclared_at(value: JsonValue, route: Route, declared: T.StructType) -> str:
+    """The paths of the undeclared keys in all objects at the end of one route."""
+    shape = f"map<string, {_ANY_OBJECT}>"
+    for step in reversed(route):
+        shape = f"array<{shape}>" if step == _EACH_ITEM else f"struct<`{step}`: {shape}>"
+
+    objects = f"array({value.get(shape)})"
+    for step in route:
+        objects = f"flatten(array_compact({objects}))" if step == _EACH_ITEM else f"{objects}.`{step}`"
+
+    sent = f"flatten(transform(array_compact({objects}), object -> map_keys(object)))"
+    known = ", ".join(f"'{name}'" for name in declared.names)
+    prefix = "".join(f"{step}." for step in route if step != _EACH_ITEM)
+    return f"transform(array_except({sent}, array({known})), key -> '{prefix}' || key)"

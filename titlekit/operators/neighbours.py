@@ -10,33 +10,26 @@ So a row's neighbours must be among the leading few of one of its combinations,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlekit.operators.ranking import first_per_group
 from titlekit.operators.skew import lookup_join
+from titlekit.session import shuffle_partitions
 from titlekit.sources.scratch import Staged, stage
 
 
-def nearest_by_traits(rows: DataFrame, facets: Mapping[str, float], prominence: str, size: int) -> DataFrame:
+def nearest_by_traits(rows: DataFrame, facets: Sequence[str], prominence: str, size: int) -> DataFrame:
     """For each ``id``, the ``size`` most similar others as ``position``, ``neighbour_id`` and ``similarity``.
 
-    ``facets`` maps array columns of distinct traits to their weights. A trait's rarity is its facet's weight
-    times ln(all rows / rows with the trait). Ties go to the greater ``prominence``, then to the smaller id.
+    ``facets`` names columns that hold arrays of distinct strings. A trait's rarity is ln(all rows / rows with the
+    trait). Ties go to the greater ``prominence``, then to the smaller id.
     """
     items = stage(rows.select("id", F.col(prominence).alias("prominence"), *facets))
-    filed = stage(_weigh_traits(items, facets)).rows
+    filed = _file_under_combinations(stage(_weigh_traits(items, facets)).rows, facets)
     items.discard()
-    for facet in facets:
-        filed = filed.withColumn(facet, F.explode(facet))
-    filed = filed.selectExpr(
-        "id",
-        "prominence",
-        f"xxhash64({', '.join(f'{facet}.trait' for facet in facets)}) AS combination",
-        f"{' + '.join(f'{facet}.rarity' for facet in facets)} AS similarity",
-    )
 
     leaders = (
         first_per_group(filed, ["combination"], [F.desc("prominence"), "id"], size + 1)
@@ -44,8 +37,12 @@ def nearest_by_traits(rows: DataFrame, facets: Mapping[str, float], prominence:
         .agg(F.expr("collect_list(struct(id AS neighbour_id, prominence)) AS leaders"))
         .where("size(leaders) > 1")
     )
+    # A combination with a full set of leaders fills the list alone, so a row's weaker combinations add nothing.
+    best_full = F.max(F.when(F.size("leaders") > size, F.col("similarity"))).over(Window.partitionBy("id"))
     scored = (
         lookup_join(filed.drop("prominence"), stage(leaders), ["combination"], "id")
+        .withColumn("best_full", best_full)
+        .where("best_full IS NULL OR similarity >= best_full")
         .selectExpr("id", "similarity", "inline(leaders)")
         .where("id != neighbour_id")
         .groupBy("id", "neighbour_id", "prominence")
@@ -55,19 +52,29 @@ def nearest_by_traits(rows: DataFrame, facets: Mapping[str, float], prominence:
     return nearest.select("id", "position", "neighbour_id", "similarity")
 
 
-def _weigh_traits(items: Staged, facets: Mapping[str, float]) -> DataFrame:
-    """Each facet as an array of ``(trait, rarity)``: the traits that another row has too, and a blank one."""
-    hashed = ", ".join(
-        f"coalesce(transform({facet}, name -> struct({number} AS facet, xxhash64({number}, name) AS trait)), array())"
-        for number, facet in enumerate(facets)
+def _weigh_traits(items: Staged, facets: Sequence[str]) -> DataFrame:
+    """Each facet as an array of ``(code, rarity)``: the traits that another row has too, and a blank one."""
+    traits = items.rows.unpivot(["id", "prominence"], list(facets), "facet", "traits")
+    traits = traits.select("id", "prominence", "facet", F.explode_outer("traits").alias("trait"))
+    shared = traits.where("trait IS NOT NULL").groupBy("facet", "trait").count().where("count > 1")
+    rarities = stage(shared.select("facet", "trait", F.log(items.count / F.col("count")).alias("rarity")))
+
+    def weighed(facet: str) -> Column:
+        entry = F.when((F.col("facet") == facet) & (F.col("rarity") > 0), F.expr("(xxhash64(trait) AS code, rarity)"))
+        return F.array_append(F.collect_list(entry), F.expr("(0L AS code, 0D AS rarity)")).alias(facet)
+
+    rated = lookup_join(traits, rarities, ["facet", "trait"], "id", "left")
+    # Each row grows many times over in the next step, so small partitions must not be merged here.
+    spread = rated.repartition(shuffle_partitions(rated.sparkSession), "id")
+    return spread.groupBy("id", "prominence").agg(*map(weighed, facets))
+
+
+def _file_under_combinations(weighed: DataFrame, facets: Sequence[str]) -> DataFrame:
+    for facet in facets:
+        weighed = weighed.withColumn(facet, F.explode(facet))
+    return weighed.select(
+        "id",
+        "prominence",
+        F.xxhash64(*[f"{facet}.code" for facet in facets]).alias("combination"),
+        sum(F.col(f"{facet}.rarity") for facet in facets).alias("similarity"),
     )
-    traits = items.rows.selectExpr("id", "prominence", f"inline_outer(concat({hashed}))")
-    weight = f"array({', '.join(f'{weight}D' for weight in facets.values())})[facet]"
-    shared = traits.groupBy("facet", "trait").count().where("count > 1")
-    rarities = stage(shared.selectExpr("trait", f"{weight} * ln({items.count} / count) AS rarity"))
-    lists = [
-        F.expr(f"""array_append(collect_list(struct(trait, rarity)) FILTER (WHERE facet = {number} AND rarity > 0),
-                                struct(0L AS trait, 0D AS rarity)) AS {facet}""")
-        for number, facet in enumerate(facets)
-    ]
-    return lookup_join(traits, rarities, ["trait"], "id", "left").groupBy("id", "prominence").agg(*lists)

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlekit.operators.skew import lookup_join
 from titlekit.operators.split_window import DenseRank, SplitWindow
 from titlekit.settings import LIST_SIZE
+from titlekit.sources.scratch import stage
+
+_LANES_PER_PLACE = 4
 
 
 def top_ranked(
@@ -55,3 +59,19 @@ def first_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
     return rows.withColumn("position", position).where(f"position <= {size}")
+
+
+def best_of_large_groups(
+    rows: DataFrame, group: str, score: str, size: int = LIST_SIZE, tie_break: str = "id"
+) -> DataFrame:
+    """Each non-null group's ``size`` rows with the highest ``score``, with their ``position`` and ``group_size``.
+
+    The pass that counts a group also deals its rows into lanes and notes each lane's best score. At least
+    ``size`` rows reach the ``size``-th best of these, so the rows below that bar are never sorted.
+    """
+    lane = F.pmod(F.hash(tie_break), F.lit(_LANES_PER_PLACE * size))
+    lanes = rows.groupBy(group, lane).agg(F.max(score).alias("lane_best"), F.count("*").alias("lane_size"))
+    bar = F.get(F.sort_array(F.collect_list("lane_best"), asc=False), size - 1)
+    bars = stage(lanes.groupBy(group).agg(bar.alias("_bar"), F.sum("lane_size").alias("group_size")))
+    contenders = lookup_join(rows, bars, [group], tie_break).where(F.isnull("_bar") | (F.col(score) >= F.col("_bar")))
+    return first_per_group(contenders.drop("_bar"), [group], [F.desc(score), tie_break], size)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from titlekit.functions import metrics
 from titlekit.functions.names import distinct_names
-from titlekit.operators.ranking import top_ranked, with_dense_rank
+from titlekit.operators.ranking import best_of_large_groups, top_ranked, with_dense_rank
 from titlekit.operators.skew import lookup_join
 from titlekit.settings import BUDGET_FLOOR_MUSD, LIST_SIZE, VOTE_FLOOR
 from titlekit.sources.scratch import stage
@@ -29,9 +28,15 @@ class Ranking(NamedTuple):
         """The list without films that lack the measure. An ascending list would otherwise start with them."""
         return self._replace(eligible=f"({self.eligible}) AND {self.measure} IS NOT NULL")
 
-    def apply(self, films: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-        """The list's films, with id, title, genres, measure and dense rank. ``films`` must have the measure."""
-        competing = films.where(self.eligible).select("id", "title", "genres", self.measure)
+    def entry(self) -> Column:
+        """Whether a film competes, its measure as ``value``, and a ``score`` that is highest for the list's first."""
+        value = f"double({self.measure})"
+        score = value if self.descending else f"coalesce(-{value}, double('infinity'))"
+        return F.expr(f"struct({self.eligible} AS is_eligible, {value} AS value, {score} AS score) AS entry")
+
+    def apply(self, catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+        """This list alone: its films with id, title, genres, measure and dense rank."""
+        competing = with_kpis(catalog).where(self.eligible).select("id", "title", "genres", self.measure)
         return top_ranked(competing, self.measure, size=size, descending=self.descending)
 
 
@@ -58,15 +63,20 @@ def with_kpis(catalog: DataFrame) -> DataFrame:
 
 
 def ranked_lists(catalog: DataFrame, rankings: Mapping[str, Ranking], size: int = LIST_SIZE) -> DataFrame:
-    """Several lists as one table, told apart by ``list_name``, each with its measure as ``value``."""
-    films = with_kpis(catalog)
-    lists = [
-        ranking.apply(films, size).selectExpr(
-            f"'{name}' AS list_name", "id", "title", "genres", f"double({ranking.measure}) AS value", "rank"
-        )
-        for name, ranking in rankings.items()
-    ]
-    return reduce(DataFrame.union, lists)
+    """Several lists as one table, told apart by ``list_name``, each with its measure as ``value``.
+
+    A film enters all lists at once, so more lists do not mean more scans.
+    """
+    entries = [F.struct(F.lit(name).alias("list_name"), ranking.entry()) for name, ranking in rankings.items()]
+    competing = (
+        with_kpis(catalog)
+        .select("id", "title", "genres", F.inline(F.array(*entries)))
+        .where("entry.is_eligible")
+        .select("list_name", "id", "title", "genres", "entry.value", "entry.score")
+    )
+    rank = F.dense_rank().over(Window.partitionBy("list_name").orderBy(F.desc("score")))
+    leading = best_of_large_groups(competing, "list_name", "score", size)
+    return leading.select("list_name", "id", "title", "genres", "value", rank.alias("rank"))
 
 
 def best_weighted_ratings(catalog: DataFrame, prior_votes: int = VOTE_FLOOR, size: int = LIST_SIZE) -> DataFrame:

@@ -37,11 +37,11 @@ def report_sections(
     size: int = REPORT_ROWS,
 ) -> dict[str, Section]:
     """Compute the first ``size`` rows of two rankings, a search and three aggregate tables, each once."""
-    films, lists = rankings.with_kpis(catalog), rankings.standard_rankings()
+    lists = rankings.standard_rankings()
     film, franchise = F.col("id"), F.col("belongs_to_collection")
     sections = {
-        "highest_revenue": Section(lists["highest_revenue"].apply(films), film, "revenue_musd"),
-        "highest_roi": Section(lists["highest_roi"].apply(films), film, "roi"),
+        "highest_revenue": Section(lists["highest_revenue"].apply(catalog), film, "revenue_musd"),
+        "highest_roi": Section(lists["highest_roi"].apply(catalog), film, "roi"),
         "search": Section(search.films_with_genres_and_actor(catalog, genres, actor), film, "vote_average"),
         "segments": Section(trends.compare_franchises(catalog), segment_label(F.col("is_franchise")), "mean_revenue"),
         "franchises": Section(league_tables.franchise_totals(catalog), franchise, "total_revenue"),

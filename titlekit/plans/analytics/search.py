@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import distinct_names, lists_name, pieces
-from titlekit.operators.ranking import first_per_group
+from titlekit.operators.ranking import best_of_large_groups
 from titlekit.operators.skew import lookup_join
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
@@ -57,44 +57,64 @@ def films_with_director_and_actor(catalog: DataFrame, director: str, actor: str)
 def match_searches(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per saved search and film that meets all its conditions.
 
-    Each search is filed under its most selective condition, and each film under everything it offers, so the
-    two meet in an equi-join and no film is tried against every search.
+    Each search is filed under its most selective condition, and each film under every term that it offers. The
+    two meet in an equi-join, so no film is tried against every search.
     """
-    wanted = searches.selectExpr(
-        "search_id",
-        "coalesce(array_compact(genres), array()) AS wanted_genres",
-        "actor AS wanted_actor",
-        """coalesce('director ' || director, 'actor ' || actor, 'genre ' || get(array_compact(genres), 0), 'any')
-           AS term""",
+    return (
+        lookup_join(_offered_terms(catalog), stage(_filed_searches(searches)), ["kind", "term"], "id")
+        .where("kind != 'director' OR wanted_actor IS NULL OR array_contains(actors, wanted_actor)")
+        .where("size(wanted_genres) = 0 OR size(array_except(wanted_genres, genres)) = 0")
+        .select("search_id", "id", "title", "vote_average")
     )
-    terms = """concat(array('any', coalesce('director ' || director, 'none')),
-                      transform(actors, name -> 'actor ' || name),
-                      transform(genres, name -> 'genre ' || name))"""
-    offers = (
-        catalog.withColumns(
-            {
-                "genres": F.coalesce(distinct_names("genres"), F.array()),
-                "actors": F.coalesce(distinct_names("cast_names"), F.array()),
-            }
+
+
+def _filed_searches(searches: DataFrame) -> DataFrame:
+    """Each search under one ``kind`` and ``term``, with the conditions that are left to check."""
+    return (
+        searches.withColumn("genres", F.expr("coalesce(array_compact(genres), array())"))
+        .selectExpr(
+            "search_id",
+            """CASE WHEN director IS NOT NULL THEN 'director'
+                    WHEN actor IS NOT NULL THEN 'actor'
+                    WHEN size(genres) > 0 THEN 'genre'
+                    ELSE 'any' END AS kind""",
+            "coalesce(director, actor, get(genres, 0), '') AS term",
+            "actor AS wanted_actor",
+            "if(kind = 'genre', array_remove(genres, term), genres) AS wanted_genres",
         )
-        .withColumn("term", F.explode(F.expr(terms)))
-        # Only a search that is filed under a director can still have an actor to look for.
-        .selectExpr("term", "id", "title", "vote_average", "genres", "if(term LIKE 'director %', actors, NULL) actors")
     )
-    return (
-        lookup_join(offers, stage(wanted), ["term"], "id")
-        .where("actors IS NULL OR wanted_actor IS NULL OR array_contains(actors, wanted_actor)")
-        .where("forall(wanted_genres, genre -> array_contains(genres, genre))")
-        .select("search_id", "id", "title", "vote_average")
+
+
+def _offered_terms(catalog: DataFrame) -> DataFrame:
+    """Each film under 'any', its director, and each of its genres and actors.
+
+    Only the director's row carries the cast, as no other search can still have an actor to look for.
+    """
+    films = catalog.withColumns(
+        {
+            "genres": F.coalesce(distinct_names("genres"), F.array()),
+            "actors": F.coalesce(distinct_names("cast_names"), F.array()),
+        }
+    )
+    terms = films.selectExpr("*", "posexplode(concat(array('', director), genres, actors)) AS (place, term)")
+    return terms.selectExpr(
+        """CASE WHEN place = 0 THEN 'any'
+                WHEN place = 1 THEN 'director'
+                WHEN place < 2 + size(genres) THEN 'genre'
+                ELSE 'actor' END AS kind""",
+        "term",
+        "id",
+        "title",
+        "vote_average",
+        "genres",
+        "if(kind = 'director', actors, NULL) AS actors",
     )
 
 
 def answer_searches(catalog: DataFrame, searches: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Each search's best-rated matches with their ``position``, and the number of all its matches."""
-    matches = match_searches(catalog, searches)
-    counts = matches.groupBy("search_id").agg(F.count("*").alias("match_count"))
-    best = first_per_group(matches, ["search_id"], [F.desc("vote_average"), "id"], size)
-    return best.join(counts, "search_id").select("search_id", "position", "id", "title", "vote_average", "match_count")
+    best = best_of_large_groups(match_searches(catalog, searches), "search_id", "vote_average", size)
+    return best.selectExpr("search_id", "position", "id", "title", "vote_average", "group_size AS match_count")
 
 
 def search_genres_actor(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from titlekit.functions.names import SEPARATOR
 from titlekit.operators.skew import prefilter
 from titlekit.plans.analytics.league_tables import director_totals
-from titlekit.plans.catalog.curate import current_films, kept_films
+from titlekit.plans.catalog.curate import current_films
 from titlekit.schemas import DOUBLE, FILM_CATALOG, LONG, TEXT, record
 from titlekit.sources.scratch import output_folder, stage
 from titlekit.sources.tables import film_catalog, raw_films
@@ -26,8 +26,9 @@ DIRECTOR_TABLE = record(director=TEXT, movie_count=LONG, total_revenue=DOUBLE, m
 
 
 def merge_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The catalogue after the load. Merging the same load again changes nothing."""
-    return stored.join(load.select("id"), "id", "anti").unionByName(kept_films(load))
+    """The catalogue after the load, in the columns of ``stored``. Merging the same load again changes nothing."""
+    untouched = stored.join(load.select("id"), "id", "anti")
+    return untouched.unionByName(load.where("fate = 'kept'").select(stored.columns))
 
 
 def count_merge(stored: DataFrame, load: DataFrame) -> dict[str, int]:
@@ -69,26 +70,40 @@ def refresh_directors(table: KeyedTable, stored: DataFrame, load: DataFrame) ->
     Their totals are computed afresh and not adjusted by differences, so a repeated refresh counts nothing
     twice and sums do not drift.
     """
-    before = stored.join(load.select("id"), "id", "semi").select("director")
-    affected = stage(before.union(kept_films(load).select("director")).dropna().distinct())
-    fresh = director_totals(prefilter(merge_load(stored, load), affected, ["director"]))
+    figures = ["id", "director", "revenue_musd", "vote_average"]
+    stored, changes = stored.select(figures), stage(load.select(*figures, "fate"))
+    losing = stored.join(changes.rows, "id", "semi").select("director")
+    gaining = changes.rows.where("fate = 'kept'").select("director")
+    affected = stage(losing.union(gaining).dropna().distinct())
+
+    fresh = director_totals(prefilter(merge_load(stored, changes.rows), affected, ["director"]))
     table.upsert(affected.rows.join(fresh, "director", "left"), table.next_step(), "movie_count IS NULL")
     affected.discard()
+    changes.discard()
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge ``raw_films`` into the versioned catalogue in ``output_dir`` and return it as read back.
+def upsert_catalog(table: VersionedTable, initial: DataFrame, records: DataFrame) -> dict[str, int]:
+    """Merge raw records into a versioned catalogue; return how many films were inserted, replaced and removed.
 
-    The first merge starts from ``film_catalog``. Readers see the old version until the new one is complete.
+    The first merge starts from ``initial``. Readers see the old version until the new one is complete.
     """
-    table = VersionedTable(spark, output_folder(spark, output_dir, "merged-catalog"), FILM_CATALOG)
     step = table.next_step()
-    stored = table.read() if step else film_catalog(spark, data_dir)
-    load = stage(current_films(raw_films(spark, data_dir)))
+    stored = table.read() if step else initial
+    load = stage(current_films(records))
     counts = count_merge(stored, load.rows)
     table.replace(merge_load(stored, load.rows), step)
     load.discard()
     log.info("Inserted %(inserted)d, replaced %(replaced)d and removed %(removed)d films", counts)
+    return counts
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge ``raw_films`` into ``film_catalog``, store the result in ``output_dir``, and return it as read back.
+
+    If ``output_dir`` already holds a merged catalogue, the records are merged into that.
+    """
+    table = VersionedTable(spark, output_folder(spark, output_dir, "merged-catalog"), FILM_CATALOG)
+    upsert_catalog(table, film_catalog(spark, data_dir), raw_films(spark, data_dir))
     return table.read()
 
 
@@ -106,7 +121,5 @@ def director_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     stored = film_catalog(spark, data_dir)
     if table.next_step() == 0:
         table.upsert(director_totals(stored), 0)
-    load = stage(current_films(raw_films(spark, data_dir)))
-    refresh_directors(table, stored, load.rows)
-    load.discard()
+    refresh_directors(table, stored, current_films(raw_films(spark, data_dir)))
     return table.read()

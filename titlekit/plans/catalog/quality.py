@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from titlekit.functions.metrics import roi, totals
+from titlekit.functions.names import distinct_names
 from titlekit.functions.text import plain_spelling
 from titlekit.operators.skew import lookup_join
+from titlekit.settings import LEAST_PLAUSIBLE_MUSD
 from titlekit.sources.scratch import stage
 from titlekit.sources.tables import film_catalog
 
@@ -70,6 +73,38 @@ def find_duplicate_listings(catalog: DataFrame) -> DataFrame:
     return lookup_join(listings, repeated, identity, "id").select("id", "title", "main_id", "listing_count")
 
 
+def find_name_variants(catalog: DataFrame) -> DataFrame:
+    """Directors and actors whose name is also spelled in another case or spacing, which splits their totals.
+
+    One row per ``role`` and spelling, with its films and the ``usual_name``: the spelling that has the most
+    films, or of those the first in code point order.
+    """
+    directors = catalog.selectExpr("'director' AS role", "director AS name")
+    actors = catalog.select(F.lit("actor").alias("role"), F.explode(distinct_names("cast_names")).alias("name"))
+    spellings = stage(
+        directors.union(actors)
+        .where("trim(name) != ''")
+        .groupBy("role", "name")
+        .agg(*totals("movie_count"))
+        .withColumn("plain_name", plain_spelling("name"))
+    ).rows
+    people = spellings.groupBy("role", "plain_name").agg(
+        F.expr("min_by(name, struct(-movie_count, name)) AS usual_name"), F.expr("count(*) AS spelling_count")
+    )
+    variants = lookup_join(spellings, stage(people.where("spelling_count > 1")), ["role", "plain_name"], "name")
+    return variants.select("role", "name", "movie_count", "usual_name", "spelling_count")
+
+
+def find_suspect_money(catalog: DataFrame, least_plausible: float = LEAST_PLAUSIBLE_MUSD) -> DataFrame:
+    """One row per budget or revenue that is 'negative' or 'tiny', with the return that it gives the film."""
+    films = catalog.select("id", "title", roi().alias("roi"), "budget_musd", "revenue_musd")
+    return (
+        films.unpivot(["id", "title", "roi"], ["budget_musd", "revenue_musd"], "column_name", "amount")
+        .where(F.col("amount") < least_plausible)
+        .selectExpr("id", "title", "column_name", "amount", "if(amount < 0, 'negative', 'tiny') AS problem", "roi")
+    )
+
+
 def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and how varied each column of ``film_catalog`` is."""
     return profile_columns(film_catalog(spark, data_dir))
@@ -78,3 +113,13 @@ def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that ``film_catalog`` lists under several ids, and that totals therefore count twice."""
     return find_duplicate_listings(film_catalog(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom the director and actor tables of ``film_catalog`` list under several spellings."""
+    return find_name_variants(film_catalog(spark, data_dir))
+
+
+def suspect_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts in ``film_catalog`` that cannot be right, and that distort profits and returns."""
+    return find_suspect_money(film_catalog(spark, data_dir))

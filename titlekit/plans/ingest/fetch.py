@@ -87,15 +87,16 @@ def fetched_documents(requests: DataFrame, replies: DataFrame, max_tries: int =
 def failed_tries(requests: DataFrame, replies: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
     """Every try that the policy makes in vain, with its ``cause`` and the ``wait_seconds`` owed after it.
 
-    The wait doubles with each attempt, unless a throttling reply names one.
+    The wait doubles with each attempt, unless a throttling reply names one. ``run_name`` and ``outcome`` are those
+    of the try's request.
     """
     asked = f"""stack(2, 'movie', coalesce(movie_attempt, {max_tries}),
                          'credits', if(needs_credits, coalesce(credits_attempt, {max_tries}), 0))"""
     failures = (
         settle(requests, replies, max_tries)
-        .selectExpr("request_id", f"{asked} AS (endpoint, failures)")
+        .selectExpr("request_id", "run_name", "outcome", f"{asked} AS (endpoint, failures)")
         .where("failures > 0")
-        .selectExpr("request_id", "endpoint", "explode(sequence(0, failures - 1)) AS attempt")
+        .withColumn("attempt", F.expr("explode(sequence(0, failures - 1))"))
     )
     statuses = replies.select(*CALL_KEY, "http_status", "retry_after").distinct()
     cause = f"""CASE
@@ -108,6 +109,17 @@ def failed_tries(requests: DataFrame, replies: DataFrame, max_tries: int = MAX_T
         *CALL_KEY,
         f"{cause} AS cause",
         f"if({names_wait}, try_cast(retry_after AS bigint), shiftleft(1L, attempt)) AS wait_seconds",
+        "run_name",
+        "outcome",
+    )
+
+
+def add_up_waits(tries: DataFrame) -> DataFrame:
+    """Failed tries per run and cause, their back-off, and the part of it spent on requests that failed anyway."""
+    return tries.groupBy("run_name", "cause").agg(
+        F.expr("count(*) AS failed_tries"),
+        F.expr("sum(wait_seconds) AS wait_seconds"),
+        F.expr("sum(if(outcome = 'fetched', 0, wait_seconds)) AS futile_wait_seconds"),
     )
 
 
@@ -138,15 +150,24 @@ def peak_call_rates(replies: DataFrame, limit: int = CALLS_PER_SECOND) -> DataFr
     )
 
 
+def requests_and_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``film_requests`` and ``api_responses``, the latter spread out for parsing."""
+    return read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses")
+
+
 def fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of ``film_requests`` ended, going by ``api_responses``."""
-    requests, replies = read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses")
-    return settle(requests, replies).select(*LEDGER_COLUMNS)
+    return settle(*requests_and_replies(spark, data_dir)).select(*LEDGER_COLUMNS)
 
 
 def fetch_retry_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed tries of ``film_requests`` and their back-off, going by ``api_responses``."""
-    return failed_tries(read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses"))
+    return failed_tries(*requests_and_replies(spark, data_dir)).drop("run_name", "outcome")
+
+
+def backoff_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time each run in ``film_requests`` lost to back-off, and to which cause."""
+    return add_up_waits(failed_tries(*requests_and_replies(spark, data_dir)))
 
 
 def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

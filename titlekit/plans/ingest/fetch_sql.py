@@ -46,6 +46,13 @@ SELECT DISTINCT request_id, endpoint, attempt,
 FROM failures LEFT JOIN api_responses USING (request_id, endpoint, attempt)
 """
 
+WAITS_PER_RUN = f"""
+SELECT run_name, cause, count(*) AS failed_tries, sum(tries.wait_seconds)::BIGINT AS wait_seconds,
+       coalesce(sum(tries.wait_seconds) FILTER (outcome <> 'fetched'), 0)::BIGINT AS futile_wait_seconds
+FROM ({FAILED_TRIES}) tries JOIN ({REQUEST_OUTCOMES}) USING (request_id) JOIN film_requests USING (request_id)
+GROUP BY run_name, cause
+"""
+
 PEAK_CALL_RATES = """
 WITH calls AS (SELECT DISTINCT request_id, endpoint, attempt, received_at FROM api_responses),
 loads AS (

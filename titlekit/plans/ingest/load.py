@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from titlekit.functions import documents
 from titlekit.operators.skew import lookup_join
 from titlekit.plans.catalog.curate import DEFAULT_RULES, CurationRules, curate, store_catalog
-from titlekit.plans.ingest.fetch import ANSWER, settle
+from titlekit.plans.ingest.fetch import ANSWER, requests_and_replies, settle
 from titlekit.schemas import CREDITS_DOCUMENT, CREDITS_RECORD, FILM_DOCUMENT, FILM_RECORD, FILM_REQUESTS
 from titlekit.settings import MAX_TRIES
 from titlekit.sources.parquet import write_split, write_table
@@ -151,14 +151,13 @@ def ingest_to_catalog(
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run in ``film_requests``, how many ids were loaded and where the rest were lost."""
-    requests, replies = read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses")
-    return count_outcomes(check_requests(requests, replies))
+    return count_outcomes(check_requests(*requests_and_replies(spark, data_dir)))
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The requested films that never loaded. Those worth another try overwrite ``<output_dir>/ids``."""
     output = output_folder(spark, output_dir, "backlog")
-    checked = check_requests(read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses"))
+    checked = check_requests(*requests_and_replies(spark, data_dir))
     backlog = write_table(never_loaded(checked, read_table(spark, data_dir, "api_responses")), f"{output}/films")
     write_table(backlog.where("NOT not_found").select("film_id"), f"{output}/ids")
     return backlog

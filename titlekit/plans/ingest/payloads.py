@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions import documents
+from titlekit.operators.latest import latest_per_key
 from titlekit.plans.analytics.rankings import standard_rankings
 from titlekit.plans.catalog.curate import curate, store_catalog
 from titlekit.schemas import FILM_DOCUMENT, FILM_PAYLOADS, FILM_RECORD
@@ -55,6 +56,15 @@ def rejected_payloads(checked: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["payload_id"])
 
 
+def rebuild_catalog(payloads: DataFrame, output_dir: str) -> DataFrame:
+    """Overwrite ``<output_dir>/quarantine`` and ``<output_dir>/catalog``, and return the catalogue as read back."""
+    checked = stage(without_valid_bodies(check_payloads(payloads)))
+    write_table(rejected_payloads(checked.rows), f"{output_dir}/quarantine")
+    catalog = store_catalog(curate(valid_records(checked.rows), ARRIVAL_ORDER), f"{output_dir}/catalog")
+    checked.discard()
+    return catalog
+
+
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Each path of a key that the model ignores, with the number of payloads that have it, and when."""
     paths = documents.undeclared_paths(_DOCUMENT, FILM_DOCUMENT)
@@ -70,6 +80,38 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
     )
 
 
+def rank_faults(checked: DataFrame) -> DataFrame:
+    """Each broken rule, as a ``path`` without list positions and a ``problem``, and the payloads it rejects.
+
+    ``sole_cause_count`` counts those that break no other rule, which relaxing this one would therefore admit.
+    """
+
+    def rule(fault: Column) -> Column:
+        return fault.withField("path", F.regexp_replace(fault["path"], r"\.\d+", ""))
+
+    broken = F.array_distinct(F.transform("faults", rule))
+    rejected = checked.where("verdict != 'valid'").select("payload_id", "fetched_at", broken.alias("rules")).distinct()
+    return (
+        rejected.select("fetched_at", F.size("rules").alias("rule_count"), F.inline("rules"))
+        .groupBy("path", "problem")
+        .agg(
+            F.count("*").alias("payload_count"),
+            F.count_if(F.col("rule_count") == 1).alias("sole_cause_count"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
+def find_redirects(checked: DataFrame) -> DataFrame:
+    """Each requested ``film_id`` whose latest valid document is that of another film, with that ``document_id``.
+
+    The catalogue goes by the document's id, so the requested id never appears in it.
+    """
+    answers = checked.where("verdict = 'valid'").select("film_id", *ARRIVAL_ORDER, F.expr("record.id AS document_id"))
+    latest = latest_per_key(answers, ["film_id"], ARRIVAL_ORDER)
+    return latest.where("document_id != film_id").select("film_id", "document_id", "fetched_at")
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "film_payloads")
 
@@ -99,14 +141,17 @@ def undeclared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(_payloads(spark, data_dir))
 
 
-def payloads_to_top_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the catalogue from ``film_payloads`` without fetching, and return its highest-grossing films.
+def fault_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules of the film model reject the most ``film_payloads``, and what relaxing each would win."""
+    return rank_faults(check_payloads(_payloads(spark, data_dir)))
 
-    Overwrites ``<output_dir>/catalog`` and ``<output_dir>/quarantine``.
-    """
-    output = output_folder(spark, output_dir, "rebuild")
-    checked = stage(without_valid_bodies(check_payloads(_payloads(spark, data_dir))))
-    write_table(rejected_payloads(checked.rows), f"{output}/quarantine")
-    catalog = store_catalog(curate(valid_records(checked.rows), ARRIVAL_ORDER), f"{output}/catalog")
-    checked.discard()
+
+def redirected_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids in ``film_payloads`` that the service now answers with another film, for correcting id lists."""
+    return find_redirects(check_payloads(_payloads(spark, data_dir)))
+
+
+def payloads_to_top_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the catalogue from ``film_payloads`` without fetching, and return its highest-grossing films."""
+    catalog = rebuild_catalog(_payloads(spark, data_dir), output_folder(spark, output_dir, "rebuild"))
     return standard_rankings()["highest_revenue"].apply(catalog)

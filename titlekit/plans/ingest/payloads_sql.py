@@ -170,6 +170,23 @@ FROM sent ANTI JOIN model USING (owner, key) JOIN bodies USING (doc_id)
 GROUP BY 1
 """
 
+BROKEN_RULES = rf"""
+WITH RECURSIVE {_PAYLOAD_STEPS},
+broken AS (SELECT DISTINCT doc_id, regexp_replace(path, '\.\d+', '', 'g') AS path, problem FROM faults)
+SELECT path, problem, count(*) AS payload_count, count(*) FILTER (rules = 1) AS sole_cause_count,
+       max(fetched_at) AS last_seen
+FROM (SELECT *, count(*) OVER (PARTITION BY doc_id) AS rules FROM broken) JOIN bodies USING (doc_id)
+GROUP BY path, problem
+"""
+
+REDIRECTS = f"""
+WITH RECURSIVE {_PAYLOAD_STEPS}
+SELECT film_id, records.id AS document_id, records.fetched_at
+FROM film_payloads JOIN records ON payload_id = fetch_id
+QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY records.fetched_at DESC, payload_id DESC) = 1
+    AND records.id <> film_id
+"""
+
 REBUILT_CATALOG = f"WITH RECURSIVE {_PAYLOAD_STEPS}, {CURATION_STEPS} SELECT * FROM curated"
 
 REBUILT_TOP_REVENUE = f"""

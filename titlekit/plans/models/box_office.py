@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from titlekit.functions.names import distinct_names
 from titlekit.plans.models.holdout import TEST, TRAIN, subset
+from titlekit.settings import LEAST_PLAUSIBLE_MUSD
 from titlekit.sources.scratch import Staged, stage
 from titlekit.sources.tables import film_catalog
 
 log = logging.getLogger(__name__)
 
 _KNOWN_BEFORE_RELEASE = {
-    # A budget under a thousand dollars is a mistake of units, and counts as unknown.
-    "log_budget": "ln(if(budget_musd >= 0.001, budget_musd, NULL))",
+    "log_budget": f"ln(if(budget_musd >= {LEAST_PLAUSIBLE_MUSD}, budget_musd, NULL))",
     "in_franchise": "int(belongs_to_collection IS NOT NULL)",
     "decades_after_2000": "(year(release_date) - 2000) / 10",
     "log_runtime": "ln(runtime)",

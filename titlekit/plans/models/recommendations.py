@@ -18,8 +18,7 @@ from titlekit.sources.tables import read_spread
 PLOT_TOPICS = 32
 _WORD_SLOTS = 1 << 14
 
-# How much a shared trait of each kind counts, on top of how rare it is.
-FACET_WEIGHTS = {"people": 1.0, "genre_mix": 1.0, "plot": 1.0}
+FACETS = ("people", "genre_mix", "plot")
 
 
 def with_plot_topic(catalog: DataFrame, topics: int = PLOT_TOPICS) -> DataFrame:
@@ -43,23 +42,24 @@ def with_plot_topic(catalog: DataFrame, topics: int = PLOT_TOPICS) -> DataFrame:
 def film_traits(catalog: DataFrame) -> DataFrame:
     """Each film's traits in the three facets, and its popularity.
 
-    A film's whole set of genres is a trait beside each single genre, so an exact match counts for more.
+    A film's whole set of genres is a trait beside its first genre, so an exact match counts for more.
     """
     films = with_plot_topic(catalog.select("id", "popularity", "overview", "genres", "cast_names", "director"))
     director = F.expr(f"if(director != '', array('{SEPARATOR}director ' || director), array())")
-    genres = F.sort_array(distinct_names("genres"))
+    genres = distinct_names("genres")
+    whole_set = F.concat(F.lit(SEPARATOR), F.array_join(F.sort_array(genres), SEPARATOR))
     return films.select(
         "id",
         "popularity",
         F.concat(distinct_names("cast_names"), director).alias("people"),
-        F.array_remove(F.array_union(genres, F.array(F.array_join(genres, SEPARATOR))), "").alias("genre_mix"),
-        F.array_compact(F.array("topic")).alias("plot"),
+        F.when(F.size(genres) > 0, F.array(F.get(genres, 0), whole_set)).alias("genre_mix"),
+        F.array(F.col("topic").cast("string")).alias("plot"),
     )
 
 
 def recommend(catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Every film's ``size`` most similar other films; of equally similar ones the more popular comes first."""
-    nearest = nearest_by_traits(film_traits(catalog), FACET_WEIGHTS, "popularity", size)
+    nearest = nearest_by_traits(film_traits(catalog), FACETS, "popularity", size)
     return nearest.withColumnRenamed("neighbour_id", "recommended_id")
 
 

@@ -1,9 +1,10 @@
 """Default values of the business rules. Functions take them as keyword arguments."""
 
-# The film service: tries per endpoint, patience per try, and the call rate that it allows.
+# The film service: tries per endpoint, patience per try, the call rate that it allows, and parallel connections.
 MAX_TRIES = 5
 TIMEOUT_SECONDS = 15
 CALLS_PER_SECOND = 40
+CONNECTIONS = 4
 
 # Texts that the service sends in place of a missing tagline or overview.
 PLACEHOLDER_TEXTS = ("", "No Data", "N/A", "n/a", "NA", "None", "null", "NULL", "Unknown")
@@ -19,6 +20,9 @@ DIRECTOR_JOB = "Director"
 BUDGET_FLOOR_MUSD = 10.0
 VOTE_FLOOR = 10
 
+# An amount under a thousand dollars is taken for a mistake of units.
+LEAST_PLAUSIBLE_MUSD = 0.001
+
 # Rows in a best or worst list, in a printed report section, and in a scatter chart.
 LIST_SIZE = 10
 REPORT_ROWS = 20

@@ -15,7 +15,7 @@ from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 
-from titlekit.settings import CALLS_PER_SECOND, MAX_TRIES, TIMEOUT_SECONDS
+from titlekit.settings import CALLS_PER_SECOND, CONNECTIONS, MAX_TRIES, TIMEOUT_SECONDS
 
 THROTTLED = 429
 
@@ -44,7 +44,7 @@ class Client:
 
     base_url: str
     access_key: str = field(repr=False)
-    connections: int = 4
+    connections: int = CONNECTIONS
     calls_per_second: float = CALLS_PER_SECOND
     timeout_seconds: float = TIMEOUT_SECONDS
     max_tries: int = MAX_TRIES

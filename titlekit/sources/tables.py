@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlekit.schemas import TABLES
+from titlekit.schemas import FILM_CATALOG, TABLES
 from titlekit.sources.folders import Folder
+from titlekit.sources.versioned import VersionedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the named table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -36,6 +38,21 @@ def read_present_columns(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(StructType([field for field in schema if field.name in present])).parquet(path)
 
 
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A stored catalogue at any path: plain Parquet, year folders, or the latest version of a merged one."""
+    versions = VersionedTable(spark, path, FILM_CATALOG)
+    if versions.next_step():
+        return versions.read()
+    return spark.read.schema(FILM_CATALOG).parquet(path).select(FILM_CATALOG.names)
+
+
+def read_id_list(spark: SparkSession, path: str) -> DataFrame:
+    """An id list: a ``.txt`` or ``.csv`` file with one film id per line, or a Parquet table with ``film_id``."""
+    if path.endswith((".txt", ".csv")):
+        return spark.read.csv(path, schema="film_id bigint", mode="FAILFAST")
+    return spark.read.parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of arriving files, under its declared schema."""
     path = table_path(data_dir, name)
@@ -46,8 +63,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue: one flat, cleaned row per film."""
     return read_table(spark, data_dir, "film_catalog")
 
 
 def raw_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch log: one typed, nested, uncleaned record per fetch."""
     return read_table(spark, data_dir, "raw_films")
