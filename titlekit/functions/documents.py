@@ -152,7 +152,7 @@ def _accepts(variant: str, kind: T.DataType) -> str:
         return f"{json_type} = 'BOOLEAN' OR {spelled}"
     if kind == LONG:
         whole = f"if({json_type} = 'DOUBLE', double({variant}) % 1 = 0, {text} RLIKE r'{_WHOLE_NUMBER}')"
-        fits = f"try_cast(try_cast({variant} AS decimal(19, 0)) AS bigint) IS NOT NULL"
+        fits = f"try_cast({variant} AS decimal(19, 0)) BETWEEN {-(2**63)} AND {2**63 - 1}"
         return f"{json_type} IN ('BIGINT', 'BOOLEAN') OR ({whole} AND {fits})"
     if kind == DOUBLE:
         number = f"substring_index({json_type}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE', 'BOOLEAN')"

@@ -1,67 +1,94 @@
-"""Genres learned from plot summaries, by naive Bayes over hashed words.
+"""Genres learned from plot summaries.
 
-Training is a single aggregation, and the model has a fixed size whatever the number of films and words.
+Each word votes for the genre that it points to most clearly, and an overview gets the genre with the heaviest
+votes. The model is a table with one row per word, so neither the vocabulary nor the genres need a limit.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import distinct_names
 from titlekit.functions.text import distinct_words
+from titlekit.operators.skew import lookup_join
 from titlekit.plans.models.holdout import TEST, TRAIN, subset
-from titlekit.sources.scratch import stage
-from titlekit.sources.tables import read_spread
+from titlekit.sources.scratch import Staged, stage
+from titlekit.sources.tables import film_catalog
 
 log = logging.getLogger(__name__)
 
-WORD_SLOTS = 1 << 16
-MAX_GENRES = 64
-_SMOOTHING = 0.05
+# Every word counts as seen in this many more films of the usual mix, so that one sighting proves little.
+_PRIOR_FILMS = 3
 
 
-def suggest_genres(
-    catalog: DataFrame, word_slots: int = WORD_SLOTS, max_genres: int = MAX_GENRES
-) -> tuple[DataFrame, dict[str, float | None]]:
+def genre_shares(examples: DataFrame) -> Staged:
+    """The ``share`` of the labelled films that has each ``genre``, with the ``commonest`` genre as a metric."""
+    labels = examples.select(F.posexplode(distinct_names("genres")).alias("place", "genre"))
+    films = labels.selectExpr("count_if(place = 0)").scalar()
+    shares = labels.groupBy("genre").count().select("genre", (F.col("count") / films).alias("share"))
+    return stage(shares, commonest=F.expr("min_by(genre, struct(-share, genre))"))
+
+
+def learn_keywords(examples: DataFrame, shares: Staged) -> DataFrame:
+    """Each ``word`` with the ``genre`` whose share it raises most. Its ``weight`` is the square of that rise."""
+    counts = (
+        examples.select("genres", distinct_words("overview").alias("words"))
+        .select("words", F.posexplode(distinct_names("genres")).alias("place", "genre"))
+        .select(F.explode_outer("words").alias("word"), "place", "genre")
+        .groupBy("word", "genre")
+        .agg(F.expr("count(*) AS films"), F.expr("count_if(place = 0) AS films_led"))
+    )
+    # Each film leads with exactly one genre, so this adds up to the films that have the word.
+    sightings = F.sum("films_led").over(Window.partitionBy("word"))
+    rise = (F.col("films") - sightings * F.col("share")) / (sightings + _PRIOR_FILMS)
+    return (
+        lookup_join(counts, shares, ["genre"], "word")
+        .withColumn("rise", rise)
+        .where("word IS NOT NULL AND rise > 0")
+        .groupBy("word")
+        .agg(F.expr("min_by(genre, struct(-rise, genre)) AS genre"), F.expr("power(max(rise), 2) AS weight"))
+    )
+
+
+def vote_on_genres(films: DataFrame, keywords: Staged) -> DataFrame:
+    """The ``id`` and ``voted_genre`` of each film whose overview has any of the keywords."""
+    words = films.select("id", F.explode(distinct_words("overview")).alias("word"))
+    return (
+        lookup_join(words, keywords, ["word"], "id")
+        .groupBy("id", "genre")
+        .agg(F.sum("weight").alias("votes"))
+        .groupBy("id")
+        .agg(F.expr("min_by(genre, struct(-votes, genre)) AS voted_genre"))
+    )
+
+
+def suggest_genres(catalog: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
     """A ``predicted_genre`` for each film with an overview, and how often it is right for the test films.
 
-    The answer is one of the ``max_genres`` commonest genres. The baseline always gives the commonest.
+    An overview without a known word gets the commonest genre, which is what the baseline always answers.
     """
-    films = (
-        catalog.where("overview IS NOT NULL")
-        .select("id", distinct_names("genres").alias("genres"), distinct_words("overview").alias("words"))
-        .select("*", subset("array_size(genres) > 0"))
-    )
-    films = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots).transform(films)
-    examples = films.where(TRAIN).withColumn("genre", F.explode("genres"))
-    known = [row.genre for row in examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(max_genres)]
-    genres = F.lit(known).cast("array<string>")
-
-    if len(known) > 1:
-        labelled = examples.withColumn("label", F.array_position(genres, F.col("genre")) - 1).where("label >= 0")
-        films = NaiveBayes(smoothing=_SMOOTHING).fit(labelled).transform(films)
-    else:
-        films = films.withColumn("prediction", F.lit(0))
-
-    predicted = F.get(genres, F.col("prediction").cast("int")).alias("predicted_genre")
-    guesses = {"hit_share": F.col("predicted_genre"), "baseline_hit_share": F.get(genres, 0)}
-    scored = stage(
-        films.select("id", "subset", "genres", predicted),
-        **{
-            name: F.avg(F.when(F.expr(TEST), F.array_contains("genres", guess).cast("int")))
-            for name, guess in guesses.items()
-        },
+    films = catalog.where("overview IS NOT NULL").withColumn("labels", distinct_names("genres"))
+    films = films.select("id", "overview", "genres", "labels", subset("array_size(labels) > 0"))
+    shares = genre_shares(films.where(TRAIN))
+    keywords = stage(learn_keywords(films.where(TRAIN), shares))
+
+    commonest = F.lit(shares.metrics["commonest"]).cast("string")
+    predicted = films.join(vote_on_genres(films, keywords), "id", "left").select(
+        "id", "subset", "labels", F.coalesce("voted_genre", commonest).alias("predicted_genre")
     )
-    return scored.rows.drop("genres"), scored.metrics
+    hit_shares = {
+        name: F.avg(F.when(F.expr(TEST), F.array_contains("labels", guess).cast("int")))
+        for name, guess in [("hit_share", F.col("predicted_genre")), ("baseline_hit_share", commonest)]
+    }
+    scored = stage(predicted, **hit_shares)
+    return scored.rows.drop("labels"), scored.metrics
 
 
 def genre_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested genre for the films of ``film_catalog``, above all those that have none."""
-    suggestions, shares = suggest_genres(read_spread(spark, data_dir, "film_catalog"))
+    suggestions, shares = suggest_genres(film_catalog(spark, data_dir))
     log.info("Hit share on the test films: %(hit_share)s; of the baseline: %(baseline_hit_share)s", shares)
     return suggestions

@@ -1,59 +1,41 @@
-"""'More like this': for every film, the films that share its rarest people, its genres and its kind of plot."""
+"""'More like this': for every film, the films that share its rarest people, its genres and its kind of plot.
+
+How much a shared trait counts is learned from how rare it is in the catalogue.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import SEPARATOR, distinct_names
-from titlekit.functions.text import distinct_words
 from titlekit.operators.neighbours import nearest_by_traits
+from titlekit.plans.models.genres import genre_shares, learn_keywords, vote_on_genres
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
-from titlekit.sources.tables import read_spread
-
-PLOT_TOPICS = 32
-_WORD_SLOTS = 1 << 14
+from titlekit.sources.tables import film_catalog
 
 FACETS = ("people", "genre_mix", "plot")
 
 
-def with_plot_topic(catalog: DataFrame, topics: int = PLOT_TOPICS) -> DataFrame:
-    """The films with a ``topic`` in place of their overview: a k-means cluster of its TF-IDF vector, or null."""
-    worded = catalog.withColumn("words", distinct_words("overview")).withColumn("has_plot", F.size("words") > 0)
-    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_SLOTS).transform(worded)
-    films = stage(hashed.drop("overview", "words"), plots=F.count_if("has_plot"))
-    kept = [name for name in catalog.columns if name != "overview"]
-    if films.metrics["plots"] == 0:
-        return films.rows.selectExpr(*kept, "int(NULL) AS topic")
-
-    steps = [
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, initMode="random", maxIter=8, seed=0),
-    ]
-    clustered = Pipeline(stages=steps).fit(films.rows.where("has_plot")).transform(films.rows)
-    return clustered.selectExpr(*kept, "if(has_plot, prediction, NULL) AS topic")
-
-
 def film_traits(catalog: DataFrame) -> DataFrame:
-    """Each film's traits in the three facets, and its popularity.
+    """Each film's popularity and its traits in three facets.
 
-    A film's whole set of genres is a trait beside its first genre, so an exact match counts for more.
+    ``people`` are its actors and its director. ``genre_mix`` holds its first genre and its whole set of genres,
+    so an exact match counts for more. ``plot`` is the genre that its overview reads like, whatever it is filed as.
     """
-    films = with_plot_topic(catalog.select("id", "popularity", "overview", "genres", "cast_names", "director"))
-    director = F.expr(f"if(director != '', array('{SEPARATOR}director ' || director), array())")
+    keywords = stage(learn_keywords(catalog, genre_shares(catalog)))
     genres = distinct_names("genres")
+
+    # No name starts with the separator, so it keeps these two apart from actors and single genres.
+    director = F.when(F.col("director") != "", F.concat(F.lit(SEPARATOR), "director"))
     whole_set = F.concat(F.lit(SEPARATOR), F.array_join(F.sort_array(genres), SEPARATOR))
-    return films.select(
+    return catalog.join(vote_on_genres(catalog, keywords), "id", "left").select(
         "id",
         "popularity",
-        F.concat(distinct_names("cast_names"), director).alias("people"),
+        F.array_append(distinct_names("cast_names"), director).alias("people"),
         F.when(F.size(genres) > 0, F.array(F.get(genres, 0), whole_set)).alias("genre_mix"),
-        F.array(F.col("topic").cast("string")).alias("plot"),
+        F.array("voted_genre").alias("plot"),
     )
 
 
@@ -65,4 +47,4 @@ def recommend(catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
 
 def similar_film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every film of ``film_catalog``."""
-    return recommend(read_spread(spark, data_dir, "film_catalog"))
+    return recommend(film_catalog(spark, data_dir))

@@ -39,8 +39,9 @@ def segment_films(catalog: DataFrame, segments: int = SEGMENTS) -> tuple[DataFra
         complete.selectExpr("id", *[f"{sql} AS {name}" for name, sql in _COORDINATES.items()]),
         **{name: F.expr(f"array(avg({name}), stddev_pop({name}))") for name in _COORDINATES},
     )
-    if films.count == 0:
-        return films.rows.selectExpr("id", "0 AS segment"), []
+    if not any(spread for _, spread in films.metrics.values()):
+        # K-means needs two different points.
+        return films.rows.selectExpr("id", "0 AS segment"), [Segment(films.count, dict.fromkeys(_COORDINATES, 0.0))]
 
     standardised = {
         name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in films.metrics.items()

@@ -137,8 +137,8 @@ class LiveMostPopular(StreamingJob):
         self.shortlist = VersionedTable(spark, f"{self.output_dir}/shortlist", self._FILMS)
 
     def changes(self, records: DataFrame) -> DataFrame:
-        competing = f"if(status = '{RELEASED}' AND title IS NOT NULL, double(popularity), NULL)"
-        return latest_fetches(records, "title", f"{competing} AS popularity")
+        competes = (F.col("status") == RELEASED) & F.isnotnull("title")
+        return latest_fetches(records, "title", F.when(competes, F.col("popularity").cast(DOUBLE)).alias("popularity"))
 
     def store(self, batch: DataFrame, step: int) -> None:
         self.films.append(batch, step)
