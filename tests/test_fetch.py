@@ -156,3 +156,9 @@ def test_a_resumed_fetch_asks_for_each_request_once(spark, requests, replies, tm
     landed = dict(tuples(resume.landed_payloads(ledger), "payload_id", "body"))
     assert list(landed) == [1, 2, 4, 8]
     assert json.loads(landed[4]) == json.loads(document(4, credits=json.loads(CREDITS)))
+
+
+def test_a_first_session_without_requests_still_counts_as_the_first(spark, tmp_path):
+    data_dir = data_folder(tmp_path, film_requests=REQUESTS[:1], api_responses=REPLIES)
+    ledger = resume.resume_stopped_fetch(spark, data_dir, stopped_at="2000-01-01")
+    assert tuples(ledger) == [(1, 1, "fetched", 2)]

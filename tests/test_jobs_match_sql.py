@@ -55,6 +55,7 @@ SQL = {
     payloads.parse_payloads: payloads_sql.TYPED_RECORDS,
     payloads.undeclared_keys: payloads_sql.UNDECLARED_KEYS,
     payloads.fault_hotspots: payloads_sql.BROKEN_RULES,
+    payloads.held_back_films: payloads_sql.HELD_BACK_FILMS,
     payloads.redirected_ids: payloads_sql.REDIRECTS,
     payloads.payloads_to_top_revenue: payloads_sql.REBUILT_TOP_REVENUE,
     curate.curate_catalog: curate_sql.CURATED_CATALOG,

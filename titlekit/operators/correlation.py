@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from titlekit.operators.split_window import Places, SplitWindow
 
@@ -13,22 +14,26 @@ def correlate(rows: DataFrame, x: str, y: str, spread_by: str) -> DataFrame:
     Rows that lack either value are skipped. The ranks behind ``spearman`` are exact, and tied values get the
     mean of their places. A figure is null where a constant column leaves it undefined.
     """
-    points = rows.selectExpr(f"double(`{x}`) AS x", f"double(`{y}`) AS y", f"`{spread_by}` AS spread")
-    points = points.where("x IS NOT NULL AND y IS NOT NULL")
-    ranked = points
+    points = rows.select(F.col(x).cast("double"), F.col(y).cast("double"), spread_by).toDF("x", "y", "spread")
+    ranked = points = points.where("x IS NOT NULL AND y IS NOT NULL")
     for axis in ("x", "y"):
         placed = SplitWindow(points, [axis], spread_by="spread").add(ranked, places=Places())
-        ranked = placed.selectExpr("* EXCEPT (places)", f"(places.first + places.last) / 2 AS {axis}_rank")
-
-    def correlation(a: str, b: str) -> str:
-        both_vary = "min(x) < max(x) AND min(y) < max(y)"
-        return f"if({both_vary}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)"
-
-    slope = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
-    return ranked.selectExpr(
-        "count(*) AS row_count",
-        f"{correlation('x', 'y')} AS pearson",
-        f"{correlation('x_rank', 'y_rank')} AS spearman",
-        f"{slope} AS slope",
-        f"avg(y) - {slope} * avg(x) AS intercept",
+        ranked = placed.withColumn(f"{axis}_rank", F.expr("(places.first + places.last) / 2")).drop("places")
+
+    slope = F.when(_varies("x"), F.regr_slope("y", "x"))
+    return ranked.select(
+        F.count("*").alias("row_count"),
+        _pearson("x", "y").alias("pearson"),
+        _pearson("x_rank", "y_rank").alias("spearman"),
+        slope.alias("slope"),
+        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
     )
+
+
+def _varies(column: str) -> Column:
+    return F.min(column) < F.max(column)
+
+
+def _pearson(a: str, b: str) -> Column:
+    """Like ``corr``, which fails on a constant column where this gives null."""
+    return F.when(_varies(a) & _varies(b), F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))

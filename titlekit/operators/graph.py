@@ -1,13 +1,13 @@
-"""Iterative algorithms on a two-sided network: groups (``id``) and the members that they share (``member``).
+"""Iterative algorithms on groups that are linked by the members they share.
 
-They work on the links between the two sides and never list the pairs of members in a group. A group comes
-from one input row and so is small; a member may be in any share of the groups and is salted if hot. Each
-step is written to the shared folder, so a lost executor costs one step at most.
+The input has one row per group: a unique ``id`` and an array of distinct ``members``. The algorithms move along
+the links between groups and members, and never list the pairs of members in a group. A member may be in any share
+of the groups and is salted if hot. Progress is written to the shared folder, so a lost executor costs little.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +16,45 @@ from titlekit.operators.skew import Salt, lookup_join
 from titlekit.session import shuffle_partitions
 from titlekit.sources.scratch import Staged, read_together, stage
 
-_WALK_STEPS_PER_WRITE = 5
+_WALK_STEPS_PER_WRITE = 2
 
 
-def hop_distances(links: DataFrame, start: str) -> DataFrame:
+def _links(groups: DataFrame, *carried: str) -> DataFrame:
+    return groups.select("id", F.explode("members").alias("member"), *carried)
+
+
+def hop_distances(groups: DataFrame, start: str) -> DataFrame:
     """Each ``member`` with its ``distance``: the fewest shared groups between it and ``start``, or null.
 
-    A breadth-first search over groups. Finished groups are cut out of the network whenever they make up half
-    of it, so the long tail of small levels reads little.
+    A breadth-first search. Each level marks the groups that it reaches and hands only the others on, so the long
+    tail of small levels reads little.
     """
-    network = remaining = stage(links)
-    salt = Salt.find(network, ["member"])
-    reached = network.rows.where(F.col("member") == start)
-    levels: list[Staged] = []
-    cut_at = 0
-    for distance in count(1):
-        level = stage(remaining.rows.join(reached.select("id"), "id", "semi").withColumn("distance", F.lit(distance)))
+    reached = F.count("distance")
+    own_groups = F.when(F.array_contains("members", start), 1)
+    level = stage(groups.select("id", "members", own_groups.alias("distance")), reached=reached)
+    salt = Salt.find(_links(level.rows), ["member"])
+    levels = [level]
+    while 0 < level.metrics["reached"] < level.count:
+        frontier = _links(level.rows.where("distance IS NOT NULL")).select("member").distinct()
+        unvisited = level.rows.where("distance IS NULL").drop("distance")
+        touched = salt.join(_links(unvisited), frontier, "id", "semi").select("id").distinct()
+        marks = touched.withColumn("distance", F.lit(len(levels) + 1))
+        level = stage(unvisited.join(marks, "id", "left"), reached=reached)
         levels.append(level)
-        if level.count == 0:
-            break
-        if 2 * sum(done.count for done in levels[cut_at:]) >= remaining.count:
-            remaining = stage(remaining.rows.join(read_together(levels[cut_at:]).select("id"), "id", "anti"))
-            cut_at = len(levels)
-        frontier = level.rows.select("member")
-        if level.fits_broadcast():
-            reached = remaining.rows.join(F.broadcast(frontier), "member", "semi")
-        else:
-            reached = salt.join(remaining.rows, frontier.distinct(), "id", "semi")
-        # A neighbour of this level that is not new lies in this level or the one before.
-        reached = reached.join(read_together(levels[-2:]).select("id"), "id", "anti")
-
-    sightings = read_together(levels).unionByName(remaining.rows, allowMissingColumns=True)
+
+    marked, unreached = read_together(levels).where("distance IS NOT NULL"), level.rows.where("distance IS NULL")
     nearest = F.when(F.col("member") == start, 0).otherwise(F.min("distance"))
-    return sightings.groupBy("member").agg(nearest.alias("distance"))
+    return _links(marked.union(unreached), "distance").groupBy("member").agg(nearest.alias("distance"))
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(groups: DataFrame) -> DataFrame:
     """Each group that shares a member with another, with a ``label`` common to all groups it is connected to.
 
-    Randomised contraction: every vertex merges into the one with the lowest hash within two hops. The network
-    shrinks by a constant factor each time, so even a long chain takes only logarithmically many steps.
+    Every group is tied to the first group of each of its members. Randomised contraction then merges each vertex
+    into the one with the lowest hash within two hops. The network shrinks by a constant factor each time, so even
+    a long chain takes only logarithmically many steps.
     """
+    links = _links(groups)
     hubs = stage(links.groupBy("member").agg(F.min("id").alias("other"), F.count("*").alias("uses")).where("uses > 1"))
     edges = stage(_both_ways(lookup_join(links, hubs, ["member"], "id")))
     hubs.discard()
@@ -69,16 +67,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         contracted = stage(_both_ways(_relabel(edges.rows, merger.rows, salt)))
         edges.discard()
         edges = contracted
-
-    labels = edges.rows.selectExpr("id", "other AS label")
-    for merger in reversed(mergers):
-        if merger is mergers[-1]:
-            labels = merger.rows
-        else:
-            final = stage(labels.selectExpr("id AS label", "label AS final_label"))
-            labels = lookup_join(merger.rows, final, ["label"], "id", "left")
-            labels = labels.selectExpr("id", "coalesce(final_label, label) AS label")
-    return labels
+    return _final_labels(mergers) if mergers else edges.rows.toDF("id", "label")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -86,44 +75,52 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_within_two_hops(edges: DataFrame, salt: Salt, seed: int) -> DataFrame:
-    def lowest(vertex: str) -> str:
-        return f"min_by({vertex}, xxhash64({vertex}, {seed})) AS label"
-
-    lower_end = f"if(xxhash64(id, {seed}) < xxhash64(other, {seed}), id, other)"
-    one_hop = edges.groupBy("other").agg(F.expr(lowest(lower_end)))
-    return salt.join(edges, one_hop, "id").groupBy("id").agg(F.expr(lowest("label")))
+    """Each vertex with the ``label`` of the vertex that it merges into."""
+    lower_end = F.expr(f"if(xxhash64(id, {seed}) < xxhash64(other, {seed}), id, other)")
+    lowest = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
+    one_hop = edges.withColumn("label", lower_end).groupBy("other").agg(lowest)
+    return salt.join(edges, one_hop, "id").groupBy("id").agg(lowest)
 
 
 def _relabel(edges: DataFrame, merger: DataFrame, salt: Salt) -> DataFrame:
     """Each edge once, between the labels of its ends. Edges run both ways, so one salt serves both ends."""
-    half = salt.join(edges.where("id < other"), merger.selectExpr("id AS other", "label AS other_label"), "id")
+    half = salt.join(edges.where("id < other"), merger.toDF("other", "other_label"), "id")
     return salt.on("id").join(half, merger, "other").selectExpr("label AS id", "other_label AS other")
 
 
-def walk_scores(links: DataFrame, steps: int, damping: float) -> DataFrame:
+def _final_labels(mergers: Sequence[Staged]) -> DataFrame:
+    """The vertices of the first merger, followed through all later ones."""
+    first, *later = mergers
+    if not later:
+        return first.rows
+    final = stage(_final_labels(later).toDF("label", "final_label"))
+    followed = lookup_join(first.rows, final, ["label"], "id", "left")
+    return followed.selectExpr("id", "coalesce(final_label, label) AS label")
+
+
+def walk_scores(groups: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``member`` with its ``degree`` and its PageRank ``score`` after exactly ``steps`` steps.
 
     In a step, members divide their score among their groups and groups divide what they get among their
-    members. The links are partitioned once for each direction and never shuffled again; only scores move.
+    members. The network is partitioned once for each direction and never shuffled again; only scores move.
     """
-    network = stage(links)
-    salt = Salt.find(network, ["member"])
-    tasks = shuffle_partitions(links.sparkSession)
-    by_member = salt.scatter(network.rows, "id").repartition(tasks, *salt.join_keys).persist()
+    network = stage(groups.select("id", "members"))
+    links = _links(network.rows)
+    salt = Salt.find(links, ["member"])
+    tasks = shuffle_partitions(groups.sparkSession)
+    by_member = salt.scatter(links, "id").repartition(tasks, *salt.join_keys).persist()
     by_group = network.rows.repartition(tasks, "id").persist()
+    degree = F.count("*").alias("degree")
 
     def step(scores: DataFrame) -> DataFrame:
-        offers = salt.replicate(scores.selectExpr("member", "score / degree AS offer"))
-        shares = by_member.join(offers.hint("shuffle_hash"), salt.join_keys).groupBy("id").agg(F.expr("avg(offer) share"))
-        return (
-            by_group.join(shares.hint("shuffle_hash"), "id")
-            .groupBy("member")
-            .agg(F.expr("count(*) AS degree"), F.expr(f"1 - {damping}D + {damping}D * sum(share) AS score"))
-        )
+        offers = salt.replicate(scores.selectExpr("member", "score / degree AS offer")).hint("shuffle_hash")
+        shares = by_member.join(offers, salt.join_keys).groupBy("id").agg(F.avg("offer").alias("share"))
+        received = _links(by_group.join(shares.hint("shuffle_hash"), "id"), "share")
+        return received.groupBy("member").agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
 
     # Scores average 1 while they move, and are scaled to add up to 1 at the end.
     try:
-        written = stage(network.rows.groupBy("member").agg(F.expr("count(*) AS degree"), F.expr("1D AS score")))
+        written = stage(links.groupBy("member").agg(degree, F.lit(1.0).alias("score")))
         for done in range(0, steps, _WALK_STEPS_PER_WRITE):
             previous, scores = written, written.rows
             for _ in range(min(_WALK_STEPS_PER_WRITE, steps - done)):

@@ -5,9 +5,10 @@ Both operators take rows with a unique ``id`` and an array ``members`` of distin
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlekit.operators.skew import Salt, lookup_join
@@ -24,23 +25,18 @@ def recurring_pairs(sets: DataFrame, amount: str) -> DataFrame:
     among what is left, which drops every member of a single set and most of every very large set. Of the two
     sets put aside only the smaller can be shared, and one lookup settles that.
     """
-    links = sets.selectExpr("id", "size(members) AS size", f"{amount} AS amount", "explode_outer(members) AS member")
-    links = links.where("member IS NOT NULL")
+    # After an inner explode Spark would add a filter that computes the members a second time.
+    links = sets.select(
+        "id", F.size("members").alias("size"), F.col(amount).alias("amount"), F.explode_outer("members").alias("member")
+    ).where("member IS NOT NULL")
     per_member = links.groupBy("member").agg(F.expr("max(struct(size, id)) AS largest"), F.expr("count(*) AS uses"))
     recurring = stage(per_member.where("uses > 1").drop("uses"))
-    rest = stage(lookup_join(links, recurring, ["member"], "id").where("id != largest.id")).rows
+    rest = stage(lookup_join(links, recurring, ["member"], "id").where("id != largest.id"))
     recurring.discard()
 
-    # The pairs of one set are split into tiles, so that a large set is shared out among tasks.
-    tiles = f"int(ceil(size / {_TILE_SIDE}))"
-    own, every = f"pmod(hash(member), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    first = rest.selectExpr("id", f"{own} AS row", f"{every} AS column", "struct(largest, member) AS a", "amount")
-    second = rest.selectExpr("id", f"{every} AS row", f"{own} AS column", "struct(largest, member) AS b")
     counted = (
-        first.join(second.hint("merge"), ["id", "row", "column"])
-        .where("a < b")
-        .selectExpr("a.member AS partner", "a.largest.id AS id", "b.member", "amount")
-        .groupBy("partner", "id", "member")
+        _pair_up(rest.rows)
+        .groupBy(F.expr("a.member AS partner"), F.expr("a.largest.id AS id"), F.expr("b.member AS member"))
         .agg(F.expr("count(*) AS count"), F.expr("sum(amount) AS total"))
     )
     return (
@@ -55,66 +51,94 @@ def recurring_pairs(sets: DataFrame, amount: str) -> DataFrame:
     )
 
 
+def _pair_up(links: DataFrame) -> DataFrame:
+    """The links of one set as pairs, where ``a`` has put aside the smaller set.
+
+    A set's pairs are cut into square tiles of bounded size, so that a large set is shared out among tasks.
+    """
+    stripes = F.ceil(F.col("size") / _TILE_SIDE).cast("int")
+    own, every = F.pmod(F.hash("member"), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
+    entry = F.struct("largest", "member")
+    across = links.select("id", own.alias("row"), every.alias("column"), entry.alias("a"), "amount")
+    down = links.select("id", every.alias("row"), own.alias("column"), entry.alias("b"))
+    return across.join(down.hint("merge"), ["id", "row", "column"]).where("a < b")
+
+
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of rows whose sets have a Jaccard ``similarity`` of at least ``threshold``, which is above 0.
+    """Every pair of rows whose sets have a Jaccard ``similarity`` of at least ``threshold``.
 
     The rows come as structs ``a`` and ``b`` of their other columns, ``a.id < b.id``, with the number of members
     they have ``shared``. Equal sets are compared as one.
     """
-    others = [name for name in sets.columns if name != "members"]
+    if not 0 < threshold <= 1:
+        raise ValueError(f"A similarity threshold must be above 0 and at most 1, not {threshold}.")
+    row = F.struct(*[name for name in sets.columns if name != "members"]).alias("row")
     sets = sets.withColumn("members", F.sort_array("members"))
     distinct = stage(sets.groupBy("members").agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
-    owners = stage(lookup_join(sets, distinct, ["members"], "id").select("set_id", "id", F.struct(*others).alias("row")))
+    owners = stage(lookup_join(sets, distinct, ["members"], "id").select("set_id", "id", row))
 
     equal = distinct.rows.where("copies > 1 AND size(members) > 0").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size(members) AS shared", "1D AS similarity"
     )
-    pairs = _similar_distinct_sets(distinct, Fraction(str(threshold))).union(equal)
-    salt = Salt.find(owners, ["set_id"], _hot_for_pairing(sets))
+    exact_threshold = Fraction(str(threshold))
+    pairs = _verify(_candidates(distinct.rows, exact_threshold), distinct.rows, exact_threshold).union(equal)
+
+    salt = _salt_for_pairing(owners, "set_id")
     for side in ("a", "b"):
-        rows = owners.rows.selectExpr(f"set_id AS set_{side}", f"id AS id_{side}", f"row AS {side}")
-        pairs = salt.on(f"set_{side}").join(rows, pairs, f"id_{side}")
+        pairs = salt.on(f"set_{side}").join(owners.rows.toDF(f"set_{side}", f"id_{side}", side), pairs, f"id_{side}")
     return pairs.where("set_a != set_b OR id_a < id_b").selectExpr(
         "if(id_a < id_b, a, b) AS a", "if(id_a < id_b, b, a) AS b", "shared", "similarity"
     )
 
 
-def _similar_distinct_sets(sets: Staged, threshold: Fraction) -> DataFrame:
+def _is_similar(shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    """Whether sets of these sizes reach the threshold with this many shared members, in exact arithmetic."""
+    either = size_a + size_b - shared
+    return shared.cast("bigint") * threshold.denominator >= either.cast("bigint") * threshold.numerator
+
+
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """PPJoin (Xiao et al., 2008): similar sets must share one of their rarest members.
 
     If a member is the rarest that two sets share, they can share only the members that are at least as common.
     ``at_most`` counts those, and a match that leaves too few is not followed up.
     """
-    p, q = threshold.numerator, threshold.denominator
-    links = sets.rows.selectExpr("set_id", "bigint(size(members)) AS size", "explode(members) AS member")
+    links = sets.select("set_id", F.size("members").alias("size"), F.explode("members").alias("member"))
     shared_members = stage(links.groupBy("member").count().where("count > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "member")
+    at_most, size = F.col("at_most"), F.col("size")
+
+    # A set's best partner would hold just these members, and its best larger one would be of its own size.
     rarest = stage(
         lookup_join(links, shared_members, ["member"], "set_id")
-        .select("member", "set_id", "size", F.row_number().over(commonest_first).cast("bigint").alias("at_most"))
-        .where(f"at_most * {q} >= size * {p}")
+        .select("member", "set_id", "size", F.row_number().over(commonest_first).alias("at_most"))
+        .where(_is_similar(at_most, size, at_most, threshold))
     )
     shared_members.discard()
-
     larger = rarest.rows.toDF("member", "set_b", "size_b", "at_most_b")
-    smaller = rarest.rows.where(f"at_most * {p + q} >= size * {2 * p}").toDF("member", "set_a", "size_a", "at_most_a")
-    candidates = (
-        Salt.find(rarest, ["member"], _hot_for_pairing(links))
-        .join(larger, smaller, "set_b")
+    smaller = rarest.rows.where(_is_similar(at_most, size, size, threshold))
+
+    return (
+        _salt_for_pairing(rarest, "member")
+        .join(larger, smaller.toDF("member", "set_a", "size_a", "at_most_a"), "set_b")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(at_most_a, at_most_b) * {p + q} >= (size_a + size_b) * {p}")
+        .where(_is_similar(F.least("at_most_a", "at_most_b"), F.col("size_a"), F.col("size_b"), threshold))
         .select("set_a", "set_b")
         .distinct()
     )
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates whose whole sets are similar, with the members ``shared`` and their ``similarity``."""
     for side in ("a", "b"):
-        candidates = candidates.join(sets.rows.selectExpr(f"set_id AS set_{side}", f"members AS {side}"), f"set_{side}")
+        candidates = candidates.join(sets.select("set_id", "members").toDF(f"set_{side}", side), f"set_{side}")
     return (
-        candidates.selectExpr("set_a", "set_b", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS sizes")
-        .where(f"shared * {p + q}L >= sizes * {p}L")
-        .selectExpr("set_a", "set_b", "shared", "shared / (sizes - shared) AS similarity")
+        candidates.withColumn("shared", F.size(F.array_intersect("a", "b")))
+        .where(_is_similar(F.col("shared"), F.size("a"), F.size("b"), threshold))
+        .selectExpr("set_a", "set_b", "shared", "shared / (size(a) + size(b) - shared) AS similarity")
     )
 
 
-def _hot_for_pairing(rows: DataFrame) -> int:
+def _salt_for_pairing(rows: Staged, key: str) -> Salt:
     """A key's rows are paired with each other here, so it is hot from the square root of the usual limit."""
-    return int(limit(rows.sparkSession, HOT_KEY_ROWS) ** 0.5)
+    return Salt.find(rows, [key], math.isqrt(limit(rows.rows.sparkSession, HOT_KEY_ROWS)))

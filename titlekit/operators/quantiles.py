@@ -33,13 +33,15 @@ def exact_quantiles(
     window = SplitWindow(values, [value], [group], spread_by)
     placed = window.add(values, keep_bands=holds_a_quantile, places=Places(), total=GroupSize())
 
-    quantiles = []
-    for name, share in shares.items():
-        index = f"(total - 1) * double({share})"
-        low = f"max(if(floor({index}) + 1 BETWEEN places.first AND places.last, `{value}`, NULL))"
-        high = f"max(if(ceil({index}) + 1 BETWEEN places.first AND places.last, `{value}`, NULL))"
-        quantiles.append(F.expr(f"{low} + ({high} - {low}) * max({index} % 1) AS `{name}`"))
-    return placed.groupBy(group).agg(*quantiles)
+    def value_at(index: Column) -> Column:
+        return F.max(F.when((index + 1).between(F.col("places.first"), F.col("places.last")), F.col(value)))
+
+    def quantile(share: float) -> Column:
+        index = (F.col("total") - 1) * share
+        low, high = value_at(F.floor(index)), value_at(F.ceil(index))
+        return low + (high - low) * F.max(index % 1)
+
+    return placed.groupBy(group).agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
 
 def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
@@ -49,16 +51,18 @@ def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFr
     and never inside the box.
     """
     boxes = stage(exact_quantiles(rows, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, spread_by))
-    reach = f"double({_FENCE_DISTANCE}) * (q3 - q1)"
-    inside = f"`{value}` BETWEEN q1 - {reach} AND q3 + {reach}"
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = _FENCE_DISTANCE * (q3 - q1)
+    is_inside = F.col(value).between(q1 - reach, q3 + reach)
+    inlier = F.when(is_inside, F.col(value))
     return (
         lookup_join(rows, boxes, [group], spread_by)
         .groupBy(group)
         .agg(
             F.count(value).alias("value_count"),
             *[F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")],
-            F.expr(f"min(if({inside}, least(`{value}`, q1), q1)) AS whisker_low"),
-            F.expr(f"max(if({inside}, greatest(`{value}`, q3), q3)) AS whisker_high"),
-            F.expr(f"count_if(NOT ({inside})) AS outlier_count"),
+            F.min(F.least(inlier, q1)).alias("whisker_low"),
+            F.max(F.greatest(inlier, q3)).alias("whisker_high"),
+            F.count_if(~is_inside).alias("outlier_count"),
         )
     )

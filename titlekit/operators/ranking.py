@@ -15,6 +15,14 @@ from titlekit.sources.scratch import stage
 _LANES_PER_PLACE = 4
 
 
+def sort_few(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Sort the small share of a table that passed a filter.
+
+    A sort reads its input twice, first to find its ranges. Shuffling the rows beforehand saves the second scan.
+    """
+    return rows.hint("rebalance").orderBy(*order_by)
+
+
 def top_ranked(
     rows: DataFrame, measure: str, *, size: int = LIST_SIZE, descending: bool = True, tie_break: str = "id"
 ) -> DataFrame:

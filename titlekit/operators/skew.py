@@ -1,9 +1,11 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins and aggregations that stay balanced when a few keys hold much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +13,43 @@ from pyspark.sql import functions as F
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
 from titlekit.sources.scratch import Staged
 
-# Only the heaviest keys are salted. Any other holds less than this fraction's worth of the rows, and is
-# joined in the ordinary way.
+# Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined as usual.
 _MAX_HOT_KEYS = 1024
+
+# Keys are counted in a sample that shows a key on the verge of being hot about this often.
+_SIGHTINGS_WHEN_HOT = 100
+
+# Hashing deals shards to tasks unevenly, so there are several shards for each task's worth of rows.
+_SHARDS_PER_TASK = 4
 _SHARD = "_shard"
 
 
 @dataclass(frozen=True)
 class Salt:
-    """The hot keys of a table, as hashes, and the number of shards that each is split into.
+    """The hot keys of a table: their hashes, listed under the number of shards that they are split into.
 
-    Which keys are hot affects only how the work is spread, never the result of a join.
+    Which keys count as hot affects only how the work is spread, never the result of a join.
     """
 
-    keys: tuple[str, ...]
-    hot: tuple[int, ...]
-    shards: int
+    keys: Sequence[str]
+    hot: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame | Staged, keys: Sequence[str], hot_rows: int | None = None) -> Salt:
-        """Count the keys of ``rows`` and note those with more than ``hot_rows`` rows."""
+        """Note the keys with more than about ``hot_rows`` rows. The heavier a key, the more shards it gets."""
         frame = rows.rows if isinstance(rows, Staged) else rows
-        hot_rows = limit(frame.sparkSession, HOT_KEY_ROWS) if hot_rows is None else hot_rows
+        hot_rows = hot_rows or limit(frame.sparkSession, HOT_KEY_ROWS)
         if isinstance(rows, Staged) and rows.count <= hot_rows:
-            return cls(tuple(keys), (), 1)
-        sizes = frame.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(f"count > {hot_rows}")
-        heaviest = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-        # More shards than tasks, because hashing deals shards to tasks unevenly.
-        return cls(tuple(keys), tuple(row.key_hash for row in heaviest), 4 * shuffle_partitions(frame.sparkSession))
+            return cls(keys)
+
+        sightings = min(hot_rows, _SIGHTINGS_WHEN_HOT)
+        sample = frame.select(F.xxhash64(*keys).alias("key_hash")).sample(sightings / hot_rows, seed=0)
+        heavy = sample.groupBy("key_hash").count().where(F.col("count") > sightings)
+        tasks, hot = shuffle_partitions(frame.sparkSession), defaultdict(list)
+        for key_hash, count in heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
+            tasks_filled = 2 ** math.ceil(math.log2(count / sightings))
+            hot[_SHARDS_PER_TASK * min(tasks_filled, tasks)].append(key_hash)
+        return cls(keys, hot)
 
     def on(self, *keys: str) -> Salt:
         """The same hot values under other column names."""
@@ -46,28 +57,24 @@ class Salt:
 
     @property
     def join_keys(self) -> list[str]:
+        """The columns on which scattered rows meet replicated ones."""
         return [*self.keys, _SHARD] if self.hot else list(self.keys)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Send each row of a hot key to one shard, chosen by a column that varies within the key."""
-        if not self.hot:
-            return rows
-        shard = F.pmod(F.hash(spread_by), F.lit(self.shards))
-        return rows.withColumn(_SHARD, F.when(self._is_hot(), shard).otherwise(0))
+        return rows.withColumn(_SHARD, F.pmod(F.hash(spread_by), self._shards())) if self.hot else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row of a hot key to all shards."""
-        if not self.hot:
-            return rows
-        last_shard = F.when(self._is_hot(), self.shards - 1).otherwise(0)
-        return rows.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
+        """Copy each row of a hot key to all of the key's shards."""
+        return rows.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shards() - 1))) if self.hot else rows
 
     def join(self, rows: DataFrame, other: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the skewed ``rows`` with ``other``."""
         return self.scatter(rows, spread_by).join(self.replicate(other), self.join_keys, how).drop(_SHARD)
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hot)
+    def _shards(self) -> Column:
+        key_hash = F.xxhash64(*self.keys)
+        return F.coalesce(*[F.when(key_hash.isin(*hashes), shards) for shards, hashes in self.hot.items()], F.lit(1))
 
 
 def lookup_join(
@@ -91,3 +98,13 @@ def prefilter(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame
     if wanted.fits_broadcast():
         return rows.join(F.broadcast(wanted.rows.select(*keys)), list(keys), "semi")
     return rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than the cluster needs to stay busy, without a shuffle.
+
+    For building sketches: each task sends one per group to a single reducer, and there should not be one for
+    every split of a huge table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -118,6 +118,7 @@ def _cut_points(keys: DataFrame, wanted: int) -> tuple[Column, str]:
         .select(F.to_json("cuts", _EXACT_TIMES).alias("cuts"), F.array_distinct("cuts._group").alias("groups"))
         .first()
     )
+    # Going through JSON makes one constant of all the cuts, instead of an expression for each.
     cuts = F.from_json(F.lit(found.cuts), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
     return cuts, ", ".join(f"{group}L" for group in found.groups) or "NULL"
 

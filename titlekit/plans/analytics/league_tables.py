@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from titlekit.functions.metrics import totals
 from titlekit.functions.names import distinct_names
-from titlekit.sources.tables import film_catalog
+from titlekit.sources.tables import film_catalog, read_spread
 
 
 def by_total_revenue(table: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor table of ``film_catalog``."""
-    return actor_totals(film_catalog(spark, data_dir))
+    return actor_totals(read_spread(spark, data_dir, "film_catalog"))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:

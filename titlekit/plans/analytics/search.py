@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import distinct_names, lists_name, pieces
-from titlekit.operators.ranking import best_of_large_groups
+from titlekit.operators.ranking import best_of_large_groups, sort_few
 from titlekit.operators.skew import lookup_join
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
@@ -41,7 +41,7 @@ def films_with_genres_and_actor(
     return (
         find_films(catalog, genres=genres, actors=[actor])
         .withColumns({"genres_array": pieces("genres"), "cast_array": pieces("cast_names")})
-        .orderBy(F.desc("vote_average"), "id")
+        .transform(sort_few, F.desc("vote_average"), "id")
     )
 
 
@@ -50,7 +50,7 @@ def films_with_director_and_actor(catalog: DataFrame, director: str, actor: str)
     return (
         find_films(catalog, actors=[actor], director=director)
         .select("id", "title", "director", "cast_names", "runtime", "vote_average")
-        .orderBy("runtime", "id")
+        .transform(sort_few, "runtime", "id")
     )
 
 

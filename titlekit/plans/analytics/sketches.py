@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from titlekit.functions import metrics
 from titlekit.functions.metrics import totals
 from titlekit.functions.names import distinct_names
-from titlekit.sources.tables import film_catalog
+from titlekit.operators.skew import in_few_tasks
+from titlekit.sources.tables import film_catalog, read_spread
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -26,7 +27,7 @@ def return_quantiles(catalog: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
     """Five approximate quantiles of the return in each genre, in a single pass."""
     sketch = F.percentile_approx(metrics.roi(), list(QUANTILES.values()), accuracy)
     return (
-        catalog.where("revenue_musd IS NOT NULL AND budget_musd > 0")
+        in_few_tasks(catalog.where("revenue_musd IS NOT NULL AND budget_musd > 0"))
         .withColumn("genre", F.explode(distinct_names("genres")))
         .groupBy("genre")
         .agg(*totals("movie_count"), sketch.alias("quantiles"))
@@ -40,7 +41,7 @@ def talent_pools(catalog: DataFrame, register_bits: int = REGISTER_BITS) -> Data
     The all-time rows come from merging the decades' sketches, not from reading the casts again.
     """
     by_decade = (
-        catalog.where("release_date IS NOT NULL")
+        in_few_tasks(catalog.where("release_date IS NOT NULL"))
         .select(metrics.decade().alias("decade"), distinct_names("cast_names").alias("actors"), "genres")
         .withColumn("genre", F.explode(distinct_names("genres")))
         .selectExpr("genre", "decade", "posexplode_outer(actors) AS (billing, actor)")
@@ -77,9 +78,9 @@ def roi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_actors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate size of each genre's talent pool in ``film_catalog``."""
-    return talent_pools(film_catalog(spark, data_dir))
+    return talent_pools(read_spread(spark, data_dir, "film_catalog"))
 
 
 def frequent_actors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors in at least one of every two hundred films of ``film_catalog``."""
-    return frequent_actors(film_catalog(spark, data_dir))
+    return frequent_actors(read_spread(spark, data_dir, "film_catalog"))

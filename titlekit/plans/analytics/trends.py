@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from titlekit.functions import metrics
 from titlekit.functions.metrics import totals
 from titlekit.functions.names import distinct_names
+from titlekit.operators.skew import in_few_tasks
 from titlekit.sources.tables import film_catalog
 
 # The median's place in the order is off by at most one in this many values.
@@ -17,7 +18,8 @@ TRAILING_YEARS = 5
 
 def compare_franchises(catalog: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Mean figures and the approximate median return of franchise (1) and standalone (0) films."""
-    return catalog.groupBy(metrics.is_franchise().alias("is_franchise")).agg(
+    segments = in_few_tasks(catalog).groupBy(metrics.is_franchise().alias("is_franchise"))
+    return segments.agg(
         *totals("mean_revenue"),
         F.percentile_approx(metrics.roi(), 0.5, accuracy).alias("median_roi"),
         *totals("mean_budget", "mean_popularity", "mean_rating"),

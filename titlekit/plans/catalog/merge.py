@@ -51,7 +51,7 @@ def describe_changes(stored: DataFrame, load: DataFrame) -> DataFrame:
         WHEN differing != '' THEN 'updated' END"""
     return (
         load.alias("new")
-        .join(stored.alias("old"), F.expr("new.id = old.id"), "left")
+        .join(prefilter(stored, stage(load.select("id")), ["id"]).alias("old"), F.expr("new.id = old.id"), "left")
         .selectExpr(
             "new.id",
             "old.id IS NOT NULL AS was_stored",

@@ -12,7 +12,7 @@ from titlekit.functions.text import plain_spelling
 from titlekit.operators.skew import lookup_join
 from titlekit.settings import LEAST_PLAUSIBLE_MUSD
 from titlekit.sources.scratch import stage
-from titlekit.sources.tables import film_catalog
+from titlekit.sources.tables import film_catalog, read_spread
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom the director and actor tables of ``film_catalog`` list under several spellings."""
-    return find_name_variants(film_catalog(spark, data_dir))
+    return find_name_variants(read_spread(spark, data_dir, "film_catalog"))
 
 
 def suspect_money(spark: SparkSession, data_dir: str) -> DataFrame:

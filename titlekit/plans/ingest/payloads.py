@@ -102,6 +102,18 @@ def rank_faults(checked: DataFrame) -> DataFrame:
     )
 
 
+def find_held_back_films(checked: DataFrame) -> DataFrame:
+    """Each requested ``film_id`` whose latest payload was rejected, and when its last valid one was fetched.
+
+    The catalogue shows such a film as it was at ``last_valid_at``, or not at all if that is null.
+    """
+    films = checked.groupBy("film_id").agg(
+        F.max(F.struct(*ARRIVAL_ORDER, "verdict")).alias("latest"),
+        F.expr("max(fetched_at) FILTER (WHERE verdict = 'valid') AS last_valid_at"),
+    )
+    return films.where("latest.verdict != 'valid'").select("film_id", "latest.*", "last_valid_at")
+
+
 def find_redirects(checked: DataFrame) -> DataFrame:
     """Each requested ``film_id`` whose latest valid document is that of another film, with that ``document_id``.
 
@@ -146,6 +158,11 @@ def fault_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_faults(check_payloads(_payloads(spark, data_dir)))
 
 
+def held_back_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that validation leaves outdated or missing, because their latest ``film_payloads`` row failed."""
+    return find_held_back_films(check_payloads(_payloads(spark, data_dir)))
+
+
 def redirected_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in ``film_payloads`` that the service now answers with another film, for correcting id lists."""
     return find_redirects(check_payloads(_payloads(spark, data_dir)))

@@ -179,6 +179,13 @@ FROM (SELECT *, count(*) OVER (PARTITION BY doc_id) AS rules FROM broken) JOIN b
 GROUP BY path, problem
 """
 
+HELD_BACK_FILMS = f"""
+SELECT film_id, fetched_at, payload_id, verdict,
+       max(fetched_at) FILTER (verdict = 'valid') OVER (PARTITION BY film_id) AS last_valid_at
+FROM ({VERDICTS}) JOIN (SELECT DISTINCT payload_id, fetched_at FROM film_payloads) USING (payload_id)
+QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, payload_id DESC) = 1 AND verdict <> 'valid'
+"""
+
 REDIRECTS = f"""
 WITH RECURSIVE {_PAYLOAD_STEPS}
 SELECT film_id, records.id AS document_id, records.fetched_at

@@ -41,12 +41,12 @@ def fetch_session(requests: DataFrame, service: Service, ledger: VersionedTable,
     """Fetch the requests that have no outcome in the ledger, and return how many there were.
 
     A stored failure counts as finished. The work is committed in ``commits`` parts, and a stop loses only the
-    part in progress.
+    part in progress. The first session opens the ledger even if it has nothing to fetch.
     """
-    finished = ledger.read()
+    finished, is_first = ledger.read(), ledger.next_step() == 0
     pending = stage(requests.join(finished.select("request_id"), "request_id", "anti"))
-    if pending.count:
-        session_no = finished.selectExpr("coalesce(max(session_no), 0) + 1").first()[0]
+    if pending.count or is_first:
+        session_no = 1 if is_first else finished.selectExpr("coalesce(max(session_no), 1) + 1").first()[0]
         for part in range(commits):
             share = pending.rows.where(f"pmod(xxhash64(request_id), {commits}) = {part}")
             landed = fetched_documents(share, service.replies(share), service.max_tries)

@@ -13,7 +13,7 @@ from titlekit.operators.neighbours import nearest_by_traits
 from titlekit.plans.models.genres import genre_shares, learn_keywords, vote_on_genres
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
-from titlekit.sources.tables import film_catalog
+from titlekit.sources.tables import read_spread
 
 FACETS = ("people", "genre_mix", "plot")
 
@@ -21,20 +21,18 @@ FACETS = ("people", "genre_mix", "plot")
 def film_traits(catalog: DataFrame) -> DataFrame:
     """Each film's popularity and its traits in three facets.
 
-    ``people`` are its actors and its director. ``genre_mix`` holds its first genre and its whole set of genres,
-    so an exact match counts for more. ``plot`` is the genre that its overview reads like, whatever it is filed as.
+    ``people`` are its actors and its director. ``genre_mix`` is its whole set of genres. ``plot`` is the genre
+    that its overview reads like, whatever it is filed as.
     """
     keywords = stage(learn_keywords(catalog, genre_shares(catalog)))
-    genres = distinct_names("genres")
-
-    # No name starts with the separator, so it keeps these two apart from actors and single genres.
+    genre_mix = F.array_join(F.sort_array(distinct_names("genres")), SEPARATOR)
+    # No actor's name starts with the separator, so directing and acting stay different traits.
     director = F.when(F.col("director") != "", F.concat(F.lit(SEPARATOR), "director"))
-    whole_set = F.concat(F.lit(SEPARATOR), F.array_join(F.sort_array(genres), SEPARATOR))
     return catalog.join(vote_on_genres(catalog, keywords), "id", "left").select(
         "id",
         "popularity",
         F.array_append(distinct_names("cast_names"), director).alias("people"),
-        F.when(F.size(genres) > 0, F.array(F.get(genres, 0), whole_set)).alias("genre_mix"),
+        F.array_remove(F.array(genre_mix), "").alias("genre_mix"),
         F.array("voted_genre").alias("plot"),
     )
 
@@ -47,4 +45,4 @@ def recommend(catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
 
 def similar_film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every film of ``film_catalog``."""
-    return recommend(film_catalog(spark, data_dir))
+    return recommend(read_spread(spark, data_dir, "film_catalog"))

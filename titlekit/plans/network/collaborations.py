@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titlekit.functions.metrics import totals
 from titlekit.functions.names import distinct_names
 from titlekit.operators.overlap import recurring_pairs, similar_sets
-from titlekit.sources.tables import film_catalog
+from titlekit.sources.tables import read_spread
 
 MIN_CAST_SIZE = 5
 MIN_CAST_SIMILARITY = 0.6
@@ -48,14 +48,14 @@ def similar_casts(
 
 def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recurring collaboration of a director and an actor in ``film_catalog``."""
-    return recurring_collaborations(film_catalog(spark, data_dir))
+    return recurring_collaborations(read_spread(spark, data_dir, "film_catalog"))
 
 
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of actors who appear together repeatedly in ``film_catalog``."""
-    return recurring_costars(film_catalog(spark, data_dir))
+    return recurring_costars(read_spread(spark, data_dir, "film_catalog"))
 
 
 def similar_cast_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of ``film_catalog`` with nearly the same cast, which hint at sequels missing from a franchise."""
-    return similar_casts(film_catalog(spark, data_dir))
+    return similar_casts(read_spread(spark, data_dir, "film_catalog"))

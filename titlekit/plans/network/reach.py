@@ -10,24 +10,24 @@ from titlekit.operators import graph
 from titlekit.operators.skew import lookup_join
 from titlekit.plans.analytics.search import FEATURED_ACTOR
 from titlekit.sources.scratch import stage
-from titlekit.sources.tables import film_catalog
+from titlekit.sources.tables import read_spread
 
 INFLUENCE_STEPS = 20
 INFLUENCE_DAMPING = 0.85
 
 
-def _cast_links(catalog: DataFrame) -> DataFrame:
-    return catalog.select("id", F.explode(distinct_names("cast_names")).alias("member"))
+def _casts(catalog: DataFrame) -> DataFrame:
+    return catalog.select("id", distinct_names("cast_names").alias("members"))
 
 
 def degrees_of_separation(catalog: DataFrame, actor: str) -> DataFrame:
     """Every actor with the fewest shared films that lead to them from ``actor``; null if none do."""
-    return graph.hop_distances(_cast_links(catalog), actor).withColumnRenamed("member", "actor")
+    return graph.hop_distances(_casts(catalog), actor).withColumnRenamed("member", "actor")
 
 
 def connected_films(catalog: DataFrame) -> DataFrame:
     """Every film with the smallest id and the size of the group that shared actors connect it to."""
-    labels = stage(graph.connected_groups(_cast_links(catalog))).rows
+    labels = stage(graph.connected_groups(_casts(catalog))).rows
     groups = stage(labels.groupBy("label").agg(F.min("id").alias("smallest_id"), F.count("*").alias("films")))
     return (
         catalog.select("id")
@@ -38,19 +38,19 @@ def connected_films(catalog: DataFrame) -> DataFrame:
 
 def influence(catalog: DataFrame, steps: int = INFLUENCE_STEPS, damping: float = INFLUENCE_DAMPING) -> DataFrame:
     """Every actor's number of films and PageRank in the network of shared films. The scores add up to 1."""
-    return graph.walk_scores(_cast_links(catalog), steps, damping).toDF("actor", "movie_count", "score")
+    return graph.walk_scores(_casts(catalog), steps, damping).toDF("actor", "movie_count", "score")
 
 
 def costar_distance(spark: SparkSession, data_dir: str, actor: str = FEATURED_ACTOR) -> DataFrame:
     """Degrees of separation between one actor and everyone else in ``film_catalog``."""
-    return degrees_of_separation(film_catalog(spark, data_dir), actor)
+    return degrees_of_separation(read_spread(spark, data_dir, "film_catalog"), actor)
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``film_catalog`` split into connected groups, which exposes closed troupes and isolated films."""
-    return connected_films(film_catalog(spark, data_dir))
+    return connected_films(read_spread(spark, data_dir, "film_catalog"))
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each actor of ``film_catalog`` is."""
-    return influence(film_catalog(spark, data_dir))
+    return influence(read_spread(spark, data_dir, "film_catalog"))

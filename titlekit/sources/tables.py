@@ -9,6 +9,8 @@ from titlekit.schemas import FILM_CATALOG, TABLES
 from titlekit.sources.folders import Folder
 from titlekit.sources.versioned import VersionedTable
 
+_SIZEABLE_FILE_BYTES = 512 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -21,13 +23,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that costs far more per row than reading does, such as parsing JSON.
+    """A table for work that costs far more per row than reading does, such as parsing JSON or splitting texts."""
+    return spread_lone_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows out to all cores if they come from one sizeable file, which may be a single row group.
 
-    A table in a single file may be one row group, which one task would work through alone, so its rows are
-    dealt out to all cores first. A table in many files is read as it is.
+    A table in a folder of files is left as it is.
     """
-    rows = read_table(spark, data_dir, name)
-    if Folder(spark, table_path(data_dir, name)).is_file():
+    spark = rows.sparkSession
+    source = Folder(spark, path)
+    if source.is_file() and source.size() >= _SIZEABLE_FILE_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

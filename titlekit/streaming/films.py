@@ -38,6 +38,7 @@ class LiveCatalog(StreamingJob):
 
     name = "catalog"
     inputs = ("film_payloads",)
+    spreads_input = True
 
     _FILMS = StructType([*FILM_CATALOG, *record(fetched_at=INSTANT, payload_id=LONG, fate=TEXT)])
     _QUARANTINE = StructType([*FILM_PAYLOADS, *record(verdict=TEXT, faults=FAULTS)])

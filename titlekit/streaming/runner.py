@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from titlekit.sources.scratch import output_folder, stage
-from titlekit.sources.tables import stream_table
+from titlekit.sources.tables import spread_lone_file, stream_table, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -36,6 +36,9 @@ class StreamingJob(ABC):
     # Unless ``store`` runs a single action on its batch, the batch is computed once and staged for it.
     reads_batch_once = False
 
+    # Whether a row costs so much to process that a table in one file is worth spreading over all cores.
+    spreads_input = False
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_folder(spark, output_dir, self.name)
@@ -56,7 +59,7 @@ class StreamingJob(ABC):
         self, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
     ) -> StreamingQuery:
         """Work through the files that are there and stop, or with ``poll_every`` ('1 minute') keep watching."""
-        streams = [stream_table(self.spark, data_dir, table, files_per_batch) for table in self.inputs]
+        streams = [self._open(data_dir, table, files_per_batch) for table in self.inputs]
         trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
         with _state_in_rocksdb(self.spark):
             return (
@@ -73,6 +76,10 @@ class StreamingJob(ABC):
         self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _open(self, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+        stream = stream_table(self.spark, data_dir, table, files_per_batch)
+        return spread_lone_file(stream, table_path(data_dir, table)) if self.spreads_input else stream
+
     def _stage_and_store(self, batch: DataFrame, step: int) -> None:
         staged = stage(batch)
         # Read back in the job's own session: a stateful stream's session has adaptive execution turned off.
