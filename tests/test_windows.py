@@ -44,6 +44,22 @@ def test_dense_rank_equals_a_plain_window(rows, groups, descending):
     assert tuples(ranked) == tuples(rows.select("id", plain))
 
 
+@pytest.mark.parametrize(
+    "measure",
+    [
+        r"concat('it\'s \\ ${x} é', string(value))",
+        "timestamp_micros(bigint(value * 1000))",
+        "date_add(DATE '1582-10-10', int(value))",
+        "float(value)",
+        "9007199254740992 + bigint(value)",
+    ],
+)
+def test_any_ordered_type_can_be_ranked(rows, measure):
+    rows = rows.selectExpr("id", f"{measure} AS `odd name`")
+    plain = F.dense_rank().over(Window.orderBy(F.desc("odd name")))
+    assert tuples(ranking.with_dense_rank(rows, "odd name"), "id", "rank") == tuples(rows.select("id", plain))
+
+
 def test_a_dominant_group_and_value_are_spread_over_all_tasks(rows, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = ranking.with_dense_rank(rows.where("team = 'big'"), "value", partition_by=["team"])

@@ -12,7 +12,7 @@ from titlekit.operators.split_window import DenseRank, SplitWindow
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
 
-_LANES_PER_PLACE = 4
+_LANES_PER_PLACE = 25
 
 
 def sort_few(rows: DataFrame, *order_by: Column | str) -> DataFrame:
@@ -74,12 +74,18 @@ def best_of_large_groups(
 ) -> DataFrame:
     """Each non-null group's ``size`` rows with the highest ``score``, with their ``position`` and ``group_size``.
 
-    The pass that counts a group also deals its rows into lanes and notes each lane's best score. At least
-    ``size`` rows reach the ``size``-th best of these, so the rows below that bar are never sorted.
+    The pass that counts a group also deals its rows into lanes, and notes for each lane a mark that one of its
+    rows reaches. At least ``size`` rows reach the ``size``-th best mark, so the rows behind it are never sorted.
     """
     lane = F.pmod(F.hash(tie_break), F.lit(_LANES_PER_PLACE * size))
-    lanes = rows.groupBy(group, lane).agg(F.max(score).alias("lane_best"), F.count("*").alias("lane_size"))
-    bar = F.get(F.sort_array(F.collect_list("lane_best"), asc=False), size - 1)
+    # Where many rows tie for the best score, a lane's first row often has it, which makes the mark tight.
+    by_when = F.when(F.min_by(score, tie_break) == F.max(score), F.min(tie_break)).otherwise(F.max(tie_break))
+    mark = F.when(F.count(score) > 0, F.struct((-F.max(score)).alias("deficit"), by_when.alias("tie_break")))
+    lanes = rows.groupBy(group, lane).agg(mark.alias("mark"), F.count("*").alias("lane_size"))
+
+    bar = F.get(F.sort_array(F.collect_list("mark")), size - 1)
     bars = stage(lanes.groupBy(group).agg(bar.alias("_bar"), F.sum("lane_size").alias("group_size")))
-    contenders = lookup_join(rows, bars, [group], tie_break).where(F.isnull("_bar") | (F.col(score) >= F.col("_bar")))
+    deficit, is_in_time = -F.col(score), F.col(tie_break) <= F.col("_bar.tie_break")
+    reaches_bar = (deficit < F.col("_bar.deficit")) | ((deficit == F.col("_bar.deficit")) & is_in_time)
+    contenders = lookup_join(rows, bars, [group], tie_break).where(F.isnull("_bar") | reaches_bar)
     return first_per_group(contenders.drop("_bar"), [group], [F.desc(score), tie_break], size)

@@ -14,17 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from titlekit.operators.bands import Cuts
 from titlekit.session import shuffle_partitions
 
-_BANDS_PER_TASK = 4
-_MAX_CUTS = 8192
-_SAMPLES_PER_CUT = 20
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_LANES_PER_TASK = 16
 
 
 class Measure(ABC):
@@ -59,15 +53,11 @@ class SplitWindow:
     ):
         self._order_by = list(order_by)
         self._partition_by = list(partition_by)
-        tasks = shuffle_partitions(rows.sparkSession)
-        group_hash = F.xxhash64(F.lit(0), *partition_by)
-        self._key = F.struct(group_hash.alias("_group"), *order_by)
-
-        wanted = min(_BANDS_PER_TASK * tasks, _MAX_CUTS)
-        cuts, cut_groups = _cut_points(rows.select(self._key.alias("key")), wanted)
-        self._band = _band_number(self._key, cuts, wanted)
-        self._is_cut = F.expr(f"xxhash64({', '.join(['0', *map(_quoted, partition_by)])}) IN ({cut_groups})")
-        lane = F.pmod(F.hash(spread_by), F.lit(_BANDS_PER_TASK * tasks)) if spread_by else F.lit(0)
+        self._key = F.struct(F.xxhash64(F.lit(0), *partition_by).alias("_group"), *order_by)
+        self._cuts = Cuts.sample(rows, self._key)
+
+        lanes = _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        lane = F.pmod(F.hash(spread_by), F.lit(lanes)) if spread_by else F.lit(0)
         self._lane = F.when(_in_tie_band(), lane).otherwise(0)
 
     def add(
@@ -78,24 +68,29 @@ class SplitWindow:
         ``keep_bands`` receives each measure's carried value by name and may drop whole bands before they are
         shuffled and sorted.
         """
-        banded = rows.withColumn("_band", self._band)
+        banded = self._cuts.with_band(rows.withColumn("_key", self._key), "_key", "_band")
         carried = {name: F.col(f"_carried.{name}") for name in measures}
-        groups = map(_quoted, self._partition_by)
-        same_band = " AND ".join(f"{column} <=> _carried_to.{column}" for column in [*groups, "_band"])
+        same_band = [F.col(name).eqNullSafe(F.col("_carried_to")[name]) for name in (*self._partition_by, "_band")]
 
-        # A cut adds at most three bands to its group, so this side has at most 3 * _MAX_CUTS rows.
-        joined = banded.join(F.broadcast(self._carries(banded, measures)), F.expr(same_band), "left")
+        # A cut adds at most three bands to its group, so this side has at most 3 * MAX_CUTS rows.
+        joined = banded.join(F.broadcast(self._carries(banded, measures)), same_band, "left")
         if keep_bands:
             joined = joined.where(keep_bands(**carried))
-        band = Window.partitionBy(*self._partition_by, "_band", self._lane).orderBy(*self._order_by)
+
+        # Sorting on one column is a cheap radix sort. It leaves little to do for the window's own, slower sort.
+        piece = ["_band", "_lane", *self._partition_by]
+        presorted = joined.withColumn("_lane", self._lane).repartition(*piece).sortWithinPartitions(self._order_by[0])
+        band = Window.partitionBy(*piece).orderBy(*self._order_by)
         values = {name: measure.evaluate(carried[name], band) for name, measure in measures.items()}
-        return joined.withColumns(values).drop("_band", "_carried", "_carried_to")
+        return presorted.withColumns(values).drop("_key", "_band", "_lane", "_carried", "_carried_to")
 
     def _carries(self, banded: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """One row for each band of the groups that are cut, with what every measure carries into it."""
+        cut_groups = ", ".join(map(str, self._cuts.distinct_values("_group"))) or "NULL"
         summaries = (
-            banded.where(self._is_cut)
+            banded.where(f"_key._group IN ({cut_groups})")
             .groupBy(*self._partition_by, "_band")
-            .agg(*[measure.summarise(self._key).alias(f"_{name}") for name, measure in measures.items()])
+            .agg(*[measure.summarise(F.col("_key")).alias(f"_{name}") for name, measure in measures.items()])
         )
         bands = Window.partitionBy(*self._partition_by).orderBy("_band")
         carried = [measure.carry(F.col(f"_{name}"), bands).alias(name) for name, measure in measures.items()]
@@ -104,40 +99,6 @@ class SplitWindow:
         )
 
 
-def _quoted(name: str) -> str:
-    return f"`{name}`"
-
-
-def _cut_points(keys: DataFrame, wanted: int) -> tuple[Column, str]:
-    """Up to ``wanted`` evenly spaced keys as an array constant, and their group hashes as an SQL list."""
-    fraction = min(1.0, wanted * _SAMPLES_PER_CUT / max(keys.count(), 1))
-    found = (
-        keys.sample(fraction, seed=0)
-        .selectExpr("sort_array(collect_list(key)) AS sample")
-        .selectExpr(f"array_distinct(filter(sample, (_, i) -> (i + 1) % ceil(size(sample) / {wanted}) = 0)) cuts")
-        .select(F.to_json("cuts", _EXACT_TIMES).alias("cuts"), F.array_distinct("cuts._group").alias("groups"))
-        .first()
-    )
-    # Going through JSON makes one constant of all the cuts, instead of an expression for each.
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
-    return cuts, ", ".join(f"{group}L" for group in found.groups) or "NULL"
-
-
-def _band_number(key: Column, cuts: Column, max_cuts: int) -> Column:
-    """Twice the number of cuts below the key, found by binary search, plus one if the key is itself a cut."""
-    strides = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(max_cuts.bit_length())))})")
-
-    def locate(bound: Column) -> Column:
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda below, stride: F.when(F.get(cuts, below + stride - 1) < bound, below + stride).otherwise(below),
-            lambda below: 2 * below + F.get(cuts, below).eqNullSafe(bound).cast("int"),
-        )
-
-    return F.transform(F.array(key), locate)[0]
-
-
 def _in_tie_band() -> Column:
     """Odd bands hold the rows that equal a cut, so all their rows tie."""
     return F.expr("_band % 2 = 1")

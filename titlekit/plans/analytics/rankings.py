@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlekit.functions import metrics
@@ -28,11 +29,10 @@ class Ranking(NamedTuple):
         """The list without films that lack the measure. An ascending list would otherwise start with them."""
         return self._replace(eligible=f"({self.eligible}) AND {self.measure} IS NOT NULL")
 
-    def entry(self) -> Column:
-        """Whether a film competes, its measure as ``value``, and a ``score`` that is highest for the list's first."""
-        value = f"double({self.measure})"
-        score = value if self.descending else f"coalesce(-{value}, double('infinity'))"
-        return F.expr(f"struct({self.eligible} AS is_eligible, {value} AS value, {score} AS score) AS entry")
+    def score(self) -> Column:
+        """Highest for the list's first film, infinite for an unknown measure, null if the film does not compete."""
+        signed, unknown = (self.measure, "-infinity") if self.descending else (f"-{self.measure}", "infinity")
+        return F.expr(f"if({self.eligible}, coalesce(double({signed}), double('{unknown}')), NULL)")
 
     def apply(self, catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
         """This list alone: its films with id, title, genres, measure and dense rank."""
@@ -67,16 +67,20 @@ def ranked_lists(catalog: DataFrame, rankings: Mapping[str, Ranking], size: int
 
     A film enters all lists at once, so more lists do not mean more scans.
     """
-    entries = [F.struct(F.lit(name).alias("list_name"), ranking.entry()) for name, ranking in rankings.items()]
-    competing = (
-        with_kpis(catalog)
-        .select("id", "title", "genres", F.inline(F.array(*entries)))
-        .where("entry.is_eligible")
-        .select("list_name", "id", "title", "genres", "entry.value", "entry.score")
+    entries = [part for number, ranking in enumerate(rankings.values()) for part in (F.lit(number), ranking.score())]
+    scores = F.stack(F.lit(len(rankings)), *entries).alias("list", "score")
+    competing = with_kpis(catalog).select("id", "title", "genres", scores).where("score IS NOT NULL")
+
+    number, score = F.col("list"), F.col("score")
+    sign = F.lit([1 if ranking.descending else -1 for ranking in rankings.values()])[number]
+    return best_of_large_groups(competing, "list", "score", size).select(
+        F.lit(list(rankings))[number].alias("list_name"),
+        "id",
+        "title",
+        "genres",
+        F.when(F.abs(score) < math.inf, sign * score).alias("value"),
+        F.dense_rank().over(Window.partitionBy(number).orderBy(score.desc())).alias("rank"),
     )
-    rank = F.dense_rank().over(Window.partitionBy("list_name").orderBy(F.desc("score")))
-    leading = best_of_large_groups(competing, "list_name", "score", size)
-    return leading.select("list_name", "id", "title", "genres", "value", rank.alias("rank"))
 
 
 def best_weighted_ratings(catalog: DataFrame, prior_votes: int = VOTE_FLOOR, size: int = LIST_SIZE) -> DataFrame:
