@@ -38,7 +38,9 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Row]) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(content, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def data_folder(folder: Path, **tables: Iterable[Row]) -> str:

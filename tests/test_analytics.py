@@ -124,7 +124,11 @@ def test_a_track_record_ignores_films_of_the_same_day(spark):
 def test_a_sequel_is_compared_with_the_film_just_before(spark):
     rows = [("Saga", date(2000, 1, day), revenue) for day, revenue in [(1, None), (1, 2.0), (4, 3.0)]]
     sequels = careers.sequels(catalog(spark, "belongs_to_collection release_date revenue_musd", *rows))
-    assert tuples(sequels.drop("id", "belongs_to_collection")) == [(1, None, None, None), (2, 0, None, 2.0), (3, 3, 1.5, 5.0)]
+    assert tuples(sequels.drop("id", "belongs_to_collection")) == [
+        (1, None, None, None),
+        (2, 0, None, 2.0),
+        (3, 3, 1.5, 5.0),
+    ]
 
 
 def test_grid_cells_are_exact_at_powers_of_two(spark):

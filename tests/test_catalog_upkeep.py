@@ -99,7 +99,8 @@ def test_the_profile_tells_nulls_from_empty_values(spark):
 
 def test_listings_are_duplicates_despite_case_and_spaces_but_not_accents(spark):
     titles = ["Élan  Vital", " ÉLAN VITAL ", "Elan Vital", "Élan\tVital", " ", ""]
-    films = [film(number, title=title, director="D", release_date=date(2000, 1, 1)) for number, title in enumerate(titles)]
+    alike = {"director": "D", "release_date": date(2000, 1, 1)}
+    films = [film(number, title=title, **alike) for number, title in enumerate(titles)]
     found = quality.find_duplicate_listings(frame(spark, FILM_CATALOG, films))
     assert tuples(found, "id", "main_id", "listing_count") == [(0, 0, 2), (1, 0, 2)]
 

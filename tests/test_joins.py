@@ -34,7 +34,8 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_join, how):
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    joined = lookup_join(spark.range(4000).selectExpr("id", "0L AS key"), stage(spark.range(1).toDF("key")), ["key"], "id")
+    rows = spark.range(4000).selectExpr("id", "0L AS key")
+    joined = lookup_join(rows, stage(spark.range(1).toDF("key")), ["key"], "id")
     loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 4000 and max(loads) < 4000 / 3
 
@@ -63,7 +64,7 @@ def test_similar_sets_equal_brute_force(spark, either_join, threshold):
         for (id_a, a), (id_b, b) in combinations(sets.items(), 2)
         if a & b and len(a & b) / len(a | b) >= threshold
     ]
-    rows = frame(spark, "id bigint, members array<string>", [(number, list(members)) for number, members in sets.items()])
+    rows = frame(spark, "id bigint, members array<string>", zip(sets, map(list, sets.values())))
     assert tuples(overlap.similar_sets(rows, threshold), "a.id", "b.id", "shared", "similarity") == expected
 
 

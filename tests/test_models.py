@@ -116,7 +116,8 @@ def test_segments_are_tight_and_settled(spark, request, tables):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_equal_films_share_a_segment(spark, count):
-    rows = [film(number, budget_musd=1.0, revenue_musd=2.0, popularity=3.0, vote_average=4.0) for number in range(count)]
+    figures = {"budget_musd": 1.0, "revenue_musd": 2.0, "popularity": 3.0, "vote_average": 4.0}
+    rows = [film(number, **figures) for number in range(count)]
     assigned, _ = segments.segment_films(frame(spark, FILM_CATALOG, [*rows, film(9, budget_musd=-1.0)]))
     assert tuples(assigned) == [(number, 0) for number in range(count)]
 

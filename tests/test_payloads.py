@@ -146,7 +146,10 @@ def test_a_film_is_held_back_while_its_latest_payload_is_rejected(spark):
     bodies = [(1, ""), (1, document()), (2, document()), (2, document(title=None)), (3, None)]
     rows = [payload(number, body, film_id=film_id) for number, (film_id, body) in enumerate(bodies)]
     found = payloads.find_held_back_films(check(spark, rows))
-    assert tuples(found, "film_id", "verdict", "last_valid_at") == [(2, "invalid", at(minutes=2)), (3, "malformed", None)]
+    assert tuples(found, "film_id", "verdict", "last_valid_at") == [
+        (2, "invalid", at(minutes=2)),
+        (3, "malformed", None),
+    ]
 
 
 def test_rebuilding_quarantines_an_invalid_document_and_keeps_the_one_before(spark, tmp_path):

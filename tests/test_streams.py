@@ -55,6 +55,19 @@ def test_shuffled_and_repeated_rows_with_a_crash_give_the_batch_answer(spark, sm
     assert_matches_sql(result, SQL[job], small_tables)
 
 
+def test_a_running_stream_picks_up_files_and_compacts_its_table(spark, tmp_path):
+    add_file(tmp_path, "api_responses", [reply(0, 0, 200)])
+    job = fetches.FetchHealth(spark, f"{tmp_path}/out")
+    query = job.start(str(tmp_path), files_per_batch=1, poll_every="100 milliseconds")
+    try:
+        for number in range(1, 9):
+            add_file(tmp_path, "api_responses", [reply(0, 0, 200), reply(number, 0, 429)])
+        query.processAllAvailable()
+        assert tuples(job.result(), "window_start", "calls", "ok_count", "throttled_count") == [(at(), 9, 1, 8)]
+    finally:
+        query.stop()
+
+
 def test_an_old_document_does_not_bring_a_removed_film_back(spark, tmp_path, arrive):
     rejected = payload(9, document(title=None))
     assert tuples(arrive(films.LiveCatalog, film_payloads=[payload(2, document()), rejected]), "id") == [(1,)]

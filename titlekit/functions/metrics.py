@@ -43,6 +43,7 @@ def is_franchise() -> Column:
 
 
 def segment_label(franchise_flag: Column) -> Column:
+    """The franchise flag in words."""
     return F.when(franchise_flag == 1, "Franchise").otherwise("Standalone")
 
 

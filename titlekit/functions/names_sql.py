@@ -2,6 +2,7 @@
 
 
 def distinct_names(column: str) -> str:
+    """SQL for the distinct non-empty pieces of a column."""
     return f"list_distinct(list_filter(string_split({column}, '|'), lambda piece: piece <> ''))"
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.session import shuffle_partitions
+from titlekit.session import tasks_for
 
 MAX_CUTS = 16384
 
@@ -24,7 +24,7 @@ _ROWS_PER_CUT = 4096
 
 _SAMPLES_PER_CUT = 16
 
-# JSON would otherwise round instants to milliseconds.
+# JSON would otherwise keep only the milliseconds of an instant.
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _EXACT_TIMES = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
 
@@ -40,7 +40,8 @@ class Cuts:
     def sample(cls, rows: DataFrame, key: Column) -> Cuts:
         """Fewer than ``MAX_CUTS`` evenly spaced values of ``key``, from a sample whose size is bounded as well."""
         keys = rows.select(key.alias("key"))
-        count, tasks = keys.count(), shuffle_partitions(rows.sparkSession)
+        count = keys.count()
+        tasks = tasks_for(rows.sparkSession, count)
         bands = min(max(count // _ROWS_PER_CUT, _MIN_CUTS_PER_TASK * tasks), _MAX_CUTS_PER_TASK * tasks, MAX_CUTS)
         spaced = f"filter(sample, (_, place) -> place > 0 AND place % ceil(size(sample) / {bands}) = 0)"
         found = (

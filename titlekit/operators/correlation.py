@@ -17,7 +17,7 @@ def correlate(rows: DataFrame, x: str, y: str, spread_by: str) -> DataFrame:
     points = rows.select(F.col(x).cast("double"), F.col(y).cast("double"), spread_by).toDF("x", "y", "spread")
     ranked = points = points.where("x IS NOT NULL AND y IS NOT NULL")
     for axis in ("x", "y"):
-        placed = SplitWindow(points, [axis], spread_by="spread").add(ranked, places=Places())
+        placed = SplitWindow(points, [axis], spread_by="spread").add(ranked, source=points, places=Places())
         ranked = placed.withColumn(f"{axis}_rank", F.expr("(places.first + places.last) / 2")).drop("places")
 
     slope = F.when(_varies("x"), F.regr_slope("y", "x"))

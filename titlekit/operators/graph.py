@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.operators.skew import Salt, lookup_join
-from titlekit.session import shuffle_partitions
+from titlekit.session import tasks_for
 from titlekit.sources.scratch import Staged, read_together, stage
 
 _WALK_STEPS_PER_WRITE = 2
@@ -107,14 +107,15 @@ def walk_scores(groups: DataFrame, steps: int, damping: float) -> DataFrame:
     network = stage(groups.select("id", "members"))
     links = _links(network.rows)
     salt = Salt.find(links, ["member"])
-    tasks = shuffle_partitions(groups.sparkSession)
+    tasks = tasks_for(groups.sparkSession, network.count)
     by_member = salt.scatter(links, "id").repartition(tasks, *salt.join_keys).persist()
     by_group = network.rows.repartition(tasks, "id").persist()
     degree = F.count("*").alias("degree")
 
     def step(scores: DataFrame) -> DataFrame:
-        offers = salt.replicate(scores.selectExpr("member", "score / degree AS offer")).hint("shuffle_hash")
-        shares = by_member.join(offers, salt.join_keys).groupBy("id").agg(F.avg("offer").alias("share"))
+        offers = salt.replicate(scores.selectExpr("member", "score / degree AS offer"))
+        offered = by_member.join(offers.repartition(tasks, *salt.join_keys).hint("shuffle_hash"), salt.join_keys)
+        shares = offered.repartition(tasks, "id").groupBy("id").agg(F.avg("offer").alias("share"))
         received = _links(by_group.join(shares.hint("shuffle_hash"), "id"), "share")
         return received.groupBy("member").agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from titlekit.operators.ranking import first_per_group
 from titlekit.operators.skew import lookup_join
-from titlekit.session import shuffle_partitions
+from titlekit.session import tasks_for
 from titlekit.sources.scratch import Staged, stage
 
 
@@ -65,7 +65,7 @@ def _weigh_traits(items: Staged, facets: Sequence[str]) -> DataFrame:
 
     rated = lookup_join(traits, rarities, ["facet", "trait"], "id", "left")
     # Each row grows many times over in the next step, so small partitions must not be merged here.
-    spread = rated.repartition(shuffle_partitions(rated.sparkSession), "id")
+    spread = rated.repartition(tasks_for(rated.sparkSession, items.count), "id")
     return spread.groupBy("id", "prominence").agg(*map(weighed, facets))
 
 

@@ -45,15 +45,16 @@ def with_dense_rank(
     name: str = "rank",
     keep: Sequence[str] = (),
     spread_by: str = "id",
-    sample_from: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """All rows with their dense rank by ``measure``, overall or within groups of any size.
 
     ``keep`` selects the output columns; empty means all. ``spread_by`` is any column that varies among rows
-    with equal measures. ``sample_from`` may name a cheaper frame with the same distribution of values.
+    with equal measures. ``source`` may name the same rows before other ranks were added, to save work.
     """
-    window = SplitWindow(rows if sample_from is None else sample_from, [measure], partition_by, spread_by)
-    ranked = window.add(rows, **{name: DenseRank(measure, descending)}).withColumn(name, F.col(name).cast("int"))
+    window = SplitWindow(rows if source is None else source, [measure], partition_by, spread_by)
+    ranked = window.add(rows, source=source, _rank=DenseRank(measure, descending))
+    ranked = ranked.withColumn(name, F.col("_rank").cast("int")).drop("_rank")
     return ranked.select(*keep) if keep else ranked
 
 
@@ -77,15 +78,25 @@ def best_of_large_groups(
     The pass that counts a group also deals its rows into lanes, and notes for each lane a mark that one of its
     rows reaches. At least ``size`` rows reach the ``size``-th best mark, so the rows behind it are never sorted.
     """
-    lane = F.pmod(F.hash(tie_break), F.lit(_LANES_PER_PLACE * size))
-    # Where many rows tie for the best score, a lane's first row often has it, which makes the mark tight.
-    by_when = F.when(F.min_by(score, tie_break) == F.max(score), F.min(tie_break)).otherwise(F.max(tie_break))
-    mark = F.when(F.count(score) > 0, F.struct((-F.max(score)).alias("deficit"), by_when.alias("tie_break")))
-    lanes = rows.groupBy(group, lane).agg(mark.alias("mark"), F.count("*").alias("lane_size"))
-
-    bar = F.get(F.sort_array(F.collect_list("mark")), size - 1)
-    bars = stage(lanes.groupBy(group).agg(bar.alias("_bar"), F.sum("lane_size").alias("group_size")))
-    deficit, is_in_time = -F.col(score), F.col(tie_break) <= F.col("_bar.tie_break")
-    reaches_bar = (deficit < F.col("_bar.deficit")) | ((deficit == F.col("_bar.deficit")) & is_in_time)
-    contenders = lookup_join(rows, bars, [group], tie_break).where(F.isnull("_bar") | reaches_bar)
+    bars = stage(_bars(rows, group, score, size, tie_break))
+    beats_bar = -F.col(score) < F.col("_bar.negated_score")
+    ties_bar = (-F.col(score) == F.col("_bar.negated_score")) & (F.col(tie_break) <= F.col("_bar.tie_break"))
+    contenders = lookup_join(rows, bars, [group], tie_break).where(F.isnull("_bar") | beats_bar | ties_bar)
     return first_per_group(contenders.drop("_bar"), [group], [F.desc(score), tie_break], size)
+
+
+def _bars(rows: DataFrame, group: str, score: str, size: int, tie_break: str) -> DataFrame:
+    """Each group's ``group_size`` and its ``size``-th best mark as ``_bar``; null if it has too few marks."""
+    # Where many rows tie for the best score, a lane's first row often has it, which makes the mark tight.
+    first_is_best = F.min_by(score, tie_break) == F.max(score)
+    reached_by = F.when(first_is_best, F.min(tie_break)).otherwise(F.max(tie_break))
+    mark = F.struct((-F.max(score)).alias("negated_score"), reached_by.alias("tie_break"))
+    return (
+        rows.groupBy(group, F.pmod(F.hash(tie_break), F.lit(_LANES_PER_PLACE * size)))
+        .agg(F.when(F.count(score) > 0, mark).alias("mark"), F.count("*").alias("lane_size"))
+        .groupBy(group)
+        .agg(
+            F.get(F.sort_array(F.collect_list("mark")), size - 1).alias("_bar"),
+            F.sum("lane_size").alias("group_size"),
+        )
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from titlekit.operators.bands import Cuts
 from titlekit.session import shuffle_partitions
 
+# The rows that tie in a dominant value are dealt into this many lanes per task.
 _LANES_PER_TASK = 16
 
 
@@ -61,19 +62,26 @@ class SplitWindow:
         self._lane = F.when(_in_tie_band(), lane).otherwise(0)
 
     def add(
-        self, rows: DataFrame, *, keep_bands: Callable[..., Column] | None = None, **measures: Measure
+        self,
+        rows: DataFrame,
+        *,
+        source: DataFrame | None = None,
+        keep_bands: Callable[..., Column] | None = None,
+        **measures: Measure,
     ) -> DataFrame:
         """``rows`` with one more column per measure. They need not be the rows that were sampled.
 
-        ``keep_bands`` receives each measure's carried value by name and may drop whole bands before they are
-        shuffled and sorted.
+        The bands are summarised in a pass of their own, which reads ``source`` if given: the same rows before
+        other costly columns were added. ``keep_bands`` receives each measure's carried value by name and may drop
+        whole bands before they are shuffled and sorted.
         """
-        banded = self._cuts.with_band(rows.withColumn("_key", self._key), "_key", "_band")
+        banded = self._banded(rows)
+        carries = self._carries(banded if source is None else self._banded(source), measures)
         carried = {name: F.col(f"_carried.{name}") for name in measures}
         same_band = [F.col(name).eqNullSafe(F.col("_carried_to")[name]) for name in (*self._partition_by, "_band")]
 
         # A cut adds at most three bands to its group, so this side has at most 3 * MAX_CUTS rows.
-        joined = banded.join(F.broadcast(self._carries(banded, measures)), same_band, "left")
+        joined = banded.join(F.broadcast(carries), same_band, "left")
         if keep_bands:
             joined = joined.where(keep_bands(**carried))
 
@@ -84,6 +92,9 @@ class SplitWindow:
         values = {name: measure.evaluate(carried[name], band) for name, measure in measures.items()}
         return presorted.withColumns(values).drop("_key", "_band", "_lane", "_carried", "_carried_to")
 
+    def _banded(self, rows: DataFrame) -> DataFrame:
+        return self._cuts.with_band(rows.withColumn("_key", self._key), "_key", "_band")
+
     def _carries(self, banded: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row for each band of the groups that are cut, with what every measure carries into it."""
         cut_groups = ", ".join(map(str, self._cuts.distinct_values("_group"))) or "NULL"

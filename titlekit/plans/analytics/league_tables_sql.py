@@ -4,6 +4,7 @@ from titlekit.functions.names_sql import FILM_ACTORS, distinct_names
 
 
 def franchise_totals_of(films: str) -> str:
+    """SQL for the franchise table of the given catalogue."""
     return f"""
     SELECT belongs_to_collection, count(*) AS movie_count, sum(budget_musd) AS total_budget,
            avg(budget_musd) AS mean_budget, sum(revenue_musd) AS total_revenue,

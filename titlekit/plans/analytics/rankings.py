@@ -136,7 +136,7 @@ def rank_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's dense rank in the whole catalogue, by highest revenue and by lowest rating."""
     films = film_catalog(spark, data_dir).select("id", "title", "revenue_musd", "vote_average")
     by_revenue = with_dense_rank(films, "revenue_musd", name="revenue_rank")
-    return with_dense_rank(by_revenue, "vote_average", descending=False, name="low_rating_rank", sample_from=films)
+    return with_dense_rank(by_revenue, "vote_average", descending=False, name="low_rating_rank", source=films)
 
 
 def rank_within_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ def report_sections(
 
 
 def print_report(sections: Mapping[str, Section], size: int = REPORT_ROWS) -> None:
+    """Print each section under its heading."""
     for name, section in sections.items():
         print(name.replace("_", " ").upper())
         section.rows.orderBy(*section.order).show(size, truncate=40)

@@ -15,6 +15,8 @@ HOT_KEY_ROWS = "spark.titlekit.hotKeyRows"
 
 _LIMITS = {BROADCAST_BYTES: 16 << 20, BROADCAST_ROWS: 1_000_000, HOT_KEY_ROWS: 100_000}
 
+_ROWS_PER_TASK = 20_000
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,6 +43,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to give so many rows: all cores at least, and at most as many as a shuffle feeds."""
+    return min(max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK), shuffle_partitions(spark))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit a few independent Spark actions at once, so that each fills the slots the others leave idle."""
     with ThreadPoolExecutor() as pool:

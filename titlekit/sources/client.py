@@ -29,6 +29,7 @@ Reply = dict[str, Any]
 
 
 def open_connection(base_url: str, timeout_seconds: float) -> HTTPConnection:
+    """A connection to the service's host, which opens on first use and again whenever it has been closed."""
     address = urlsplit(base_url)
     kind = HTTPSConnection if address.scheme == "https" else HTTPConnection
     return kind(address.netloc, timeout=timeout_seconds)

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from titlekit.session import BROADCAST_BYTES, BROADCAST_ROWS, limit
+from titlekit.session import BROADCAST_BYTES, BROADCAST_ROWS, is_local, limit
 from titlekit.sources.folders import OwnFolder
 
 
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="titlekit-"))
     return context.getCheckpointDir()

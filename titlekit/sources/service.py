@@ -23,6 +23,8 @@ from titlekit.sources.scratch import stage
 
 
 class Service(Protocol):
+    """Whatever answers requests for films."""
+
     @property
     def max_tries(self) -> int:
         """How often an endpoint is tried for one request."""

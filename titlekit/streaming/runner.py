@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from titlekit.session import is_local
 from titlekit.sources.scratch import output_folder, stage
 from titlekit.sources.tables import spread_lone_file, stream_table, table_path
 
 FILES_PER_BATCH = 1000
 
-_STATE_DEFAULTS = {
+_STATE_IN_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -61,7 +62,7 @@ class StreamingJob(ABC):
         """Work through the files that are there and stop, or with ``poll_every`` ('1 minute') keep watching."""
         streams = [self._open(data_dir, table, files_per_batch) for table in self.inputs]
         trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
-        with _state_in_rocksdb(self.spark):
+        with _state_defaults(self.spark):
             return (
                 self.changes(*streams)
                 .writeStream.outputMode("update")
@@ -88,11 +89,17 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session leaves open. A query copies its settings when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state defaults that the session leaves open. A query copies its settings when it starts.
+
+    Each shuffle partition gets a store of its own, so on a single machine there is one per core.
+    """
+    defaults = dict(_STATE_IN_ROCKSDB)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
