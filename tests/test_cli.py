@@ -42,6 +42,15 @@ def test_the_live_service_needs_a_key(titlekit, tmp_path, monkeypatch):
         titlekit("load", tmp_path, "--url", "https://films.invalid/movie")
 
 
+def test_an_output_folder_may_not_hold_the_input(titlekit, tmp_path):
+    data_dir = data_folder(tmp_path, raw_films=[raw(1, 1)])
+    with pytest.raises(SystemExit, match="holds the input"):
+        titlekit("curate", f"file:{data_dir}/raw_films.parquet", f"{data_dir}/")
+    with pytest.raises(SystemExit, match="holds the input"):
+        titlekit("run", "curate_catalog", data_dir, "--output", data_dir)
+    assert list(tmp_path.glob("*/raw_films.parquet/*.parquet"))
+
+
 def test_curate_merge_rank_and_search(titlekit, tmp_path):
     first = data_folder(tmp_path / "first", raw_films=[raw(1, 1)])
     second = data_folder(tmp_path / "second", raw_films=[raw(2, 2, revenue=9_000_000, genres=[{"name": "Noir"}])])

@@ -67,6 +67,14 @@ def test_talent_pools(spark, large_tables, films):
     }
 
 
+def test_quantiles_of_a_few_films_are_exact_and_skip_unusable_budgets(spark):
+    rows = [film(number, genres="A|A|", budget_musd=2.0, revenue_musd=2.0 * number) for number in range(-1, 4)]
+    rows += [film(10, genres="A", budget_musd=0.0, revenue_musd=9.0), film(11, budget_musd=-1.0, revenue_musd=9.0)]
+    catalog = frame(spark, FILM_CATALOG, [*rows, film(12, belongs_to_collection="")])
+    assert tuples(sketches.return_quantiles(catalog)) == [("A", 5, -1.0, 0.0, 1.0, 2.0, 3.0)]
+    assert tuples(trends.compare_franchises(catalog), "is_franchise", "median_roi") == [(0, 1.0), (1, None)]
+
+
 def test_sketches_of_films_without_actors_or_money(spark):
     bare = frame(spark, FILM_CATALOG, [film(1, genres="A|A|", release_date=pd.Timestamp(1999, 1, 1)), film(2)])
     assert tuples(sketches.talent_pools(bare)) == [("A", None, 1, 0), ("A", 1990, 1, 0)]

@@ -57,6 +57,21 @@ def test_revenues_of_test_films_do_not_influence_predictions(spark, tiny_tables,
     assert before == pytest.approx(after)
 
 
+def test_money_models_recover_a_planted_rule_despite_odd_rows(spark):
+    def planted(number):
+        genre, multiple = ("It's a hit", 4) if number % 2 else ("Flop", 0.25)
+        return film(number, genres=f"{genre}||{genre}", budget_musd=float(number), revenue_musd=multiple * number)
+
+    odd = [film(-1, budget_musd=1e-9), film(-2, budget_musd=1e9, revenue_musd=-1.0, runtime=-5, vote_count=-1)]
+    catalog = frame(spark, FILM_CATALOG, [*map(planted, range(1, 200)), *odd])
+    estimates, errors = box_office.estimate_revenue(catalog)
+    assert errors["error"] < 0.05 * errors["baseline_error"]
+    assert all(0 < row[-1] < math.inf for row in tuples(estimates))
+
+    chances = box_office.estimate_profit_chance(catalog).where("subset = 'test'")
+    assert box_office.area_under_roc(chances, "profitable", "profit_probability") == 1
+
+
 @pytest.mark.parametrize("revenue", [None, 3.0])
 def test_money_models_answer_with_one_or_no_training_film(spark, revenue):
     rows = [film(1, budget_musd=2.0, revenue_musd=revenue), film(2, budget_musd=1e-6, runtime=-5), film(3)]
@@ -114,6 +129,16 @@ def test_segments_are_tight_and_settled(spark, request, tables):
     assert (distances.argmin(axis=1) == films.segment).mean() >= 0.95
 
 
+def test_segments_recover_planted_clusters(spark):
+    rows = [
+        film(number, budget_musd=1000.0 ** (number % 3), revenue_musd=1.0, popularity=2.0, vote_average=number % 3)
+        for number in range(30)
+    ]
+    assigned, _ = segments.segment_films(frame(spark, FILM_CATALOG, [*rows, film(30)]), segments=3)
+    found = assigned.groupBy("segment").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert tuples(found, "ids") == [(list(range(first, 30, 3)),) for first in range(3)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_equal_films_share_a_segment(spark, count):
     figures = {"budget_musd": 1.0, "revenue_musd": 2.0, "popularity": 3.0, "vote_average": 4.0}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from titlekit.plans.ingest import load, payloads, resume
 from titlekit.schemas import FILM_CATALOG, FILM_PAYLOADS, FILM_REQUESTS, RAW_FILMS
 from titlekit.session import build_session
 from titlekit.sources.client import Client
+from titlekit.sources.folders import Folder
 from titlekit.sources.parquet import write_table
 from titlekit.sources.service import LiveService, Service, new_requests
 from titlekit.sources.tables import read_catalog, read_id_list, read_present_columns
@@ -25,6 +27,8 @@ from titlekit.streaming import fetches, films
 
 ACCESS_KEY_VARIABLE = "FILM_SERVICE_KEY"
 
+_INPUT_ARGUMENTS = ("ids", "recorded", "documents", "records", "catalog", "data_dir")
+
 _STREAMS = {
     stream.name: stream
     for stream in (
@@ -47,7 +51,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("titlekit").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    _protect_inputs(spark, vars(args))
+    args.command(spark, args)
+
+
+def _protect_inputs(spark: SparkSession, arguments: Mapping[str, Any]) -> None:
+    """Refuse an output folder whose overwriting would destroy one of the command's inputs."""
+    output = arguments.get("output")
+    for path in filter(None, map(arguments.get, _INPUT_ARGUMENTS)):
+        if output and Folder(spark, output).holds(Folder(spark, path)):
+            raise SystemExit(f"The output folder {output} holds the input {path}. Choose another one.")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -14,7 +14,7 @@ from titlekit.operators.ranking import best_of_large_groups, sort_few
 from titlekit.operators.skew import lookup_join
 from titlekit.settings import LIST_SIZE
 from titlekit.sources.scratch import stage
-from titlekit.sources.tables import film_catalog, read_table
+from titlekit.sources.tables import film_catalog, read_spread, read_table
 
 # What the two standard searches look for unless told otherwise.
 FEATURED_GENRES = ("Science Fiction", "Action")
@@ -133,4 +133,4 @@ def search_director_actor(
 
 def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all of ``saved_searches`` at once."""
-    return answer_searches(film_catalog(spark, data_dir), read_table(spark, data_dir, "saved_searches"))
+    return answer_searches(read_spread(spark, data_dir, "film_catalog"), read_table(spark, data_dir, "saved_searches"))

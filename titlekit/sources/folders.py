@@ -21,6 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def holds(self, other: Folder) -> bool:
+        """Whether ``other`` is this path or lies beneath it."""
+        return other._address().startswith(self._address())
+
     def size(self) -> int:
         """Bytes stored at or beneath the path."""
         return self._files.getContentSummary(self._path).getLength()
@@ -30,6 +34,9 @@ class Folder:
         markers = self._files.globStatus(self._path_type(self._path, f"{pattern}/_SUCCESS")) or []
         return [marker.getPath().getParent().getName() for marker in markers]
 
+    def _address(self) -> str:
+        return f"{self._files.makeQualified(self._path).toString().rstrip('/')}/"
+
 
 class OwnFolder(Folder):
     """A folder under a fresh random name. Only these can be removed, so nothing older is ever at risk."""
