@@ -101,35 +101,41 @@ def _final_labels(mergers: Sequence[Staged]) -> DataFrame:
 def walk_scores(groups: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``member`` with its ``degree`` and its PageRank ``score`` after exactly ``steps`` steps.
 
-    In a step, members divide their score among their groups and groups divide what they get among their
-    members. The network is partitioned once for each direction and never shuffled again; only scores move.
+    In a step, members divide their score among their groups and groups divide what they get among their members.
+    Members are numbered first, so that the many shuffles carry no names. The scores add up to 1.
     """
-    network = stage(groups.select("id", "members"))
-    links = _links(network.rows)
-    salt = Salt.find(links, ["member"])
-    tasks = tasks_for(groups.sparkSession, network.count)
-    by_member = salt.scatter(links, "id").repartition(tasks, *salt.join_keys).persist()
-    by_group = network.rows.repartition(tasks, "id").persist()
-    degree = F.count("*").alias("degree")
-
-    def step(scores: DataFrame) -> DataFrame:
-        offers = salt.replicate(scores.selectExpr("member", "score / degree AS offer"))
+    degrees = _links(groups).groupBy("member").agg(F.count("*").alias("degree"))
+    members = stage(degrees.withColumn("number", F.monotonically_increasing_id()))
+    links = stage(lookup_join(_links(groups), members, ["member"], "id").select("id", "number"))
+    scores = _walk(links, members.rows.selectExpr("number", "degree", "1D AS score"), steps, damping)
+    links.discard()
+    named = members.rows.join(scores.drop("degree"), "number")
+    return named.select("member", "degree", (F.col("score") / max(members.count, 1)).alias("score"))
+
+
+def _walk(links: Staged, scores: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Move scores that average 1. The links are partitioned once for each direction and never shuffled again."""
+    salt, tasks = Salt.find(links, ["number"]), tasks_for(scores.sparkSession, links.count)
+    by_member = salt.scatter(links.rows, "id").repartition(tasks, *salt.join_keys).persist()
+    by_group = links.rows.repartition(tasks, "id").persist()
+
+    def step(before: DataFrame) -> DataFrame:
+        offers = salt.replicate(before.selectExpr("number", "score / degree AS offer"))
         offered = by_member.join(offers.repartition(tasks, *salt.join_keys).hint("shuffle_hash"), salt.join_keys)
         shares = offered.repartition(tasks, "id").groupBy("id").agg(F.avg("offer").alias("share"))
-        received = _links(by_group.join(shares.hint("shuffle_hash"), "id"), "share")
-        return received.groupBy("member").agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
+        received = by_group.join(shares.hint("shuffle_hash"), "id").groupBy("number")
+        return received.agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score"))
 
-    # Scores average 1 while they move, and are scaled to add up to 1 at the end.
+    written: list[Staged] = []
     try:
-        written = stage(links.groupBy("member").agg(degree, F.lit(1.0).alias("score")))
-        for done in range(0, steps, _WALK_STEPS_PER_WRITE):
-            previous, scores = written, written.rows
-            for _ in range(min(_WALK_STEPS_PER_WRITE, steps - done)):
-                scores = step(scores)
-            written = stage(scores)
-            previous.discard()
+        for remaining in reversed(range(steps)):
+            scores = step(scores)
+            if remaining % _WALK_STEPS_PER_WRITE == 0:
+                written.append(stage(scores))
+                scores = written[-1].rows
+                if len(written) > 1:
+                    written.pop(0).discard()
     finally:
         by_member.unpersist()
         by_group.unpersist()
-    network.discard()
-    return written.rows.withColumn("score", F.col("score") / max(written.count, 1))
+    return scores
