@@ -85,6 +85,7 @@ def test_a_film_takes_its_figures_along_when_it_leaves_a_franchise(arrive):
     assert totals_after(raw(1, 1, **old), raw(2, 2, **old, revenue=0)) == [("Old", 2.0)]
     assert totals_after(raw(4, 1, **new)) == [("New", 2.0), ("Old", None)]
     assert totals_after(raw(3, 1, **old), raw(5, 2, **old, status="Canceled")) == [("New", 2.0)]
+    assert totals_after(raw(6, 1, **old)) == [("Old", 2.0)]
 
 
 def test_a_film_beyond_the_shortlist_returns_when_the_leaders_fall(arrive):

@@ -115,7 +115,8 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def director_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the director table in ``output_dir`` up to date with ``raw_films``, and return it.
 
-    If there is no table yet, that of ``film_catalog`` is stored first.
+    ``film_catalog`` must be the catalogue as it was just before this load. If there is no table yet, its director
+    table is stored first.
     """
     table = KeyedTable(spark, output_folder(spark, output_dir, "directors"), DIRECTOR_TABLE, ["director"])
     stored = film_catalog(spark, data_dir)

@@ -62,9 +62,9 @@ class VersionedTable:
         live = _live(self._parts(), before)
         return self._merge(self._scan(live)) if len(live) > 1 else self._scan(live)
 
-    def read_unmerged(self) -> DataFrame:
-        """The stored rows of all steps, for a caller that filters by key before it pays for merging."""
-        return self._scan(_live(self._parts()))
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows as the steps stored them, for a caller that filters by key before it pays for merging."""
+        return self._scan(_live(self._parts(), before))
 
     def replace(self, rows: DataFrame, step: int) -> None:
         """Make ``rows`` the whole content of the table."""

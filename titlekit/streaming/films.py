@@ -64,8 +64,8 @@ class LiveCatalog(StreamingJob):
 class LiveFranchises(StreamingJob):
     """Keeps the franchise table current while films are corrected, moved between franchises and withdrawn.
 
-    A film's state is its latest figures and the franchises it has ever counted for. When it changes, it is
-    stored as a member or former member of each, and only those franchises are added up again.
+    A film's state is its latest franchise and figures. Films are stored by franchise, so that only the franchises
+    that a batch touches are added up again.
     """
 
     name = "franchises"
@@ -91,26 +91,26 @@ class LiveFranchises(StreamingJob):
         self.totals = KeyedTable(spark, f"{self.output_dir}/totals", self._TOTALS, [self._KEY])
 
     def changes(self, records: DataFrame) -> DataFrame:
-        films = (
-            clean(records.where("id IS NOT NULL"), FETCH_ORDER)
-            .withColumn("franchise", F.expr(f"if(fate = 'kept', {self._KEY}, NULL)"))
-            .groupBy("id")
-            .agg(
-                F.max_by(F.struct("franchise", *self._FIGURES.names), F.struct(*FETCH_ORDER)).alias("latest"),
-                F.collect_set("franchise").alias("franchises"),
-            )
-        )
-        memberships = films.select(F.explode("franchises").alias(self._KEY), "id", "latest.*")
-        return memberships.withColumn("is_member", F.expr(f"franchise <=> {self._KEY}")).select(self._MEMBERS.names)
+        films = clean(records.where("id IS NOT NULL"), FETCH_ORDER)
+        counts_for = F.when(F.col("fate") == "kept", F.col(self._KEY)).alias("franchise")
+        return latest_per_key(films.select("id", counts_for, *self._FIGURES.names), ["id"], FETCH_ORDER)
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self.members.append(batch, step)
-        affected = stage(batch.select(self._KEY).distinct())
+        memberships = self._memberships(batch, self.members.read_unmerged(before=step))
+        self.members.append(memberships, step)
+        affected = stage(memberships.select(self._KEY).distinct())
         members = self._latest(prefilter(self.members.read_unmerged(), affected, [self._KEY]))
         fresh = franchise_totals(members.where("is_member"))
         self.totals.upsert(affected.rows.join(fresh, self._KEY, "left"), step, "movie_count IS NULL")
         affected.discard()
 
+    def _memberships(self, films: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each film as a member of its current franchise, and as no longer one of those it was stored under."""
+        current = films.where("franchise IS NOT NULL").withColumn(self._KEY, F.col("franchise"))
+        is_member = F.col("franchise").eqNullSafe(F.col(self._KEY))
+        former = films.join(stored.where("is_member").select("id", self._KEY), "id").where(~is_member).distinct()
+        return current.unionByName(former).withColumn("is_member", is_member)
+
     def result(self) -> DataFrame:
         return self.totals.read()
 
