@@ -50,15 +50,25 @@ def hop_distances(groups: DataFrame, start: str) -> DataFrame:
 def connected_groups(groups: DataFrame) -> DataFrame:
     """Each group that shares a member with another, with a ``label`` common to all groups it is connected to.
 
-    Every group is tied to the first group of each of its members. Randomised contraction then merges each vertex
-    into the one with the lowest hash within two hops. The network shrinks by a constant factor each time, so even
-    a long chain takes only logarithmically many steps.
+    Every group is tied to the first group of each of its members.
     """
     links = _links(groups)
     hubs = stage(links.groupBy("member").agg(F.min("id").alias("other"), F.count("*").alias("uses")).where("uses > 1"))
     edges = stage(_both_ways(lookup_join(links, hubs, ["member"], "id")))
     hubs.discard()
+    return _contract(edges)
 
+
+def connected_vertices(edges: DataFrame) -> DataFrame:
+    """Each ``id`` that an edge (``id``, ``other``) ties to another, with a ``label`` common to its whole component."""
+    return _contract(stage(_both_ways(edges)))
+
+
+def _contract(edges: Staged) -> DataFrame:
+    """Label components by merging each vertex into the one with the lowest hash within two hops, again and again.
+
+    The network shrinks by a constant factor each time, so even a long chain takes only logarithmically many steps.
+    """
     mergers: list[Staged] = []
     while edges.count:
         salt = Salt.find(edges, ["other"])
