@@ -103,15 +103,25 @@ def test_the_bar_of_large_groups_drops_no_leader(rows, either_join):
     assert tuples(ranking.best_of_large_groups(rows, "team", "value", 7), *columns) == tuples(plain, *columns)
 
 
-def test_box_plots_equal_numpy(rows):
+def crowded_rows():
+    """Values so close together that the first two scales cannot tell them apart, beside far outliers."""
+    dice = random.Random(5)
+    values = [*(dice.gauss(0, 1e-13) for _ in range(3000)), -1e-3, 1e-3, 1e300, -1e300]
+    return [(number, "ab"[number % 7 > 0], value) for number, value in enumerate(values)]
+
+
+@pytest.mark.parametrize("make_rows", [skewed_rows, crowded_rows])
+def test_box_plots_equal_numpy(spark, make_rows):
+    rows = frame(spark, "id bigint, team string, value double", make_rows())
     boxes = {row[0]: row[1:] for row in box_plots(rows, "team", "value", "id").collect()}
-    teams = pd.DataFrame(skewed_rows(), columns=["id", "team", "value"]).dropna().groupby("team").value
+    teams = pd.DataFrame(make_rows(), columns=["id", "team", "value"]).dropna().groupby("team").value
     assert len(boxes) == len(teams)
     for team, values in teams:
         q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
         inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
         whiskers = min(inside.min(), q1), max(inside.max(), q3)
-        assert boxes[team] == pytest.approx((len(values), q1, median, q3, *whiskers, len(values) - len(inside)))
+        expected = (len(values), q1, median, q3, *whiskers, len(values) - len(inside))
+        assert boxes[team] == pytest.approx(expected, rel=1e-9, abs=1e-24)
 
 
 def test_correlations_equal_numpy(rows):
@@ -119,7 +129,7 @@ def test_correlations_equal_numpy(rows):
     known = points.toPandas().dropna()
     pearson, spearman = np.corrcoef(known.x, known.y)[0, 1], np.corrcoef(known.x.rank(), known.y.rank())[0, 1]
     expected = (len(known), pearson, spearman, *np.polyfit(known.x, known.y, 1))
-    assert tuples(correlate(points, "x", "y", "id")) == [pytest.approx(expected)]
+    assert tuples(correlate(points, {"both": ("x", "y")}, "id").drop("pair")) == [pytest.approx(expected)]
 
 
 @pytest.mark.parametrize(
@@ -131,4 +141,5 @@ def test_correlations_equal_numpy(rows):
     ],
 )
 def test_a_constant_column_leaves_correlations_undefined(spark, points, expected):
-    assert tuples(correlate(frame(spark, "id bigint, x double, y double", points), "x", "y", "id")) == [expected]
+    rows = frame(spark, "id bigint, x double, y double", points)
+    assert tuples(correlate(rows, {"both": ("x", "y")}, "id")) == [("both", *expected)]

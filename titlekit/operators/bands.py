@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.session import tasks_for
+from titlekit.session import shuffle_partitions, tasks_for
 
 MAX_CUTS = 16384
 
@@ -23,6 +23,8 @@ _MAX_CUTS_PER_TASK = 32
 _ROWS_PER_CUT = 4096
 
 _SAMPLES_PER_CUT = 16
+_KEPT_AT_FIRST = 1024
+_ROW_IN_TASK = (1 << 33) - 1
 
 # JSON would otherwise keep only the milliseconds of an instant.
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -38,17 +40,24 @@ class Cuts:
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Column) -> Cuts:
-        """Fewer than ``MAX_CUTS`` evenly spaced values of ``key``, from a sample whose size is bounded as well."""
-        keys = rows.select(key.alias("key"))
-        count = keys.count()
-        tasks = tasks_for(rows.sparkSession, count)
-        bands = min(max(count // _ROWS_PER_CUT, _MIN_CUTS_PER_TASK * tasks), _MAX_CUTS_PER_TASK * tasks, MAX_CUTS)
-        spaced = f"filter(sample, (_, place) -> place > 0 AND place % ceil(size(sample) / {bands}) = 0)"
-        found = (
-            keys.sample(min(1.0, bands * _SAMPLES_PER_CUT / max(count, 1)), seed=0)
-            .select(F.sort_array(F.collect_list("key")).alias("sample"))
-            .selectExpr(f"transform(array_distinct({spaced}), cut -> to_json(cut, {_EXACT_TIMES}))")
-        )
+        """Fewer than ``MAX_CUTS`` evenly spaced values of ``key``, from one pass and a sample of bounded size.
+
+        The rows are not counted first. A task keeps ever fewer rows the more it has read, and weighs them to make up
+        for it. Those draw exponential lots by weight; the lowest lots form the sample and tell the number of rows.
+        """
+        spark, keys = rows.sparkSession, rows.select(key.alias("key"))
+        weight = f"greatest(1, (monotonically_increasing_id() & {_ROW_IN_TASK}) / {_KEPT_AT_FIRST}) AS weight"
+        thinned = keys.selectExpr("key", weight).where("rand(1000003) * weight < 1")
+        urns = min(shuffle_partitions(spark), MAX_CUTS // _MAX_CUTS_PER_TASK)
+        drawn = thinned.selectExpr("key", "-ln(1 - rand(20000003)) / weight AS lot")
+        place = f"row_number() OVER (PARTITION BY pmod(hash(lot), {urns}) ORDER BY lot) AS place"
+        sample = drawn.selectExpr("*", place).where(f"place <= {_MAX_CUTS_PER_TASK * _SAMPLES_PER_CUT}")
+
+        fewest, most = _MIN_CUTS_PER_TASK * tasks_for(spark, 0), _MAX_CUTS_PER_TASK * urns
+        bands = f"least(greatest(try_divide(count(*), 2 * avg(lot)) / {_ROWS_PER_CUT}, {fewest}), {most}) AS bands"
+        spaced = "filter(sample, (_, place) -> place > 0 AND place % ceil(size(sample) / bands) = 0)"
+        gathered = sample.selectExpr("sort_array(collect_list(key)) AS sample", bands)
+        found = gathered.selectExpr(f"transform(array_distinct({spaced}), cut -> to_json(cut, {_EXACT_TIMES}))")
         return cls(found.first()[0], keys.schema["key"].dataType.toDDL())
 
     def distinct_values(self, field: str) -> list:

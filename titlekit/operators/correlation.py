@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.operators.split_window import Places, SplitWindow
 
 
-def correlate(rows: DataFrame, x: str, y: str, spread_by: str) -> DataFrame:
-    """One row with ``row_count``, ``pearson``, ``spearman``, and the ``slope`` and ``intercept`` of y on x.
+def correlate(rows: DataFrame, pairs: Mapping[str, tuple[str, str]], spread_by: str) -> DataFrame:
+    """Per named ``pair`` of columns x and y: ``row_count``, ``pearson``, ``spearman``, ``slope`` and ``intercept``.
 
     Rows that lack either value are skipped. The ranks behind ``spearman`` are exact, and tied values get the
-    mean of their places. A figure is null where a constant column leaves it undefined.
+    mean of their places. A figure is null where a constant column leaves it undefined. All pairs share three passes.
     """
-    points = rows.select(F.col(x).cast("double"), F.col(y).cast("double"), spread_by).toDF("x", "y", "spread")
-    ranked = points = points.where("x IS NOT NULL AND y IS NOT NULL")
-    for axis in ("x", "y"):
-        placed = SplitWindow(points, [axis], spread_by="spread").add(ranked, source=points, places=Places())
-        ranked = placed.withColumn(f"{axis}_rank", F.expr("(places.first + places.last) / 2")).drop("places")
+
+    def point(name: str, x: str, y: str) -> Column:
+        return F.struct(F.lit(name), x, y).cast("struct<pair: string, x: double, y: double>")
+
+    stacked = F.inline(F.array(*[point(name, *columns) for name, columns in pairs.items()]))
+    points = rows.select(F.col(spread_by).alias("spread"), stacked).where("x IS NOT NULL AND y IS NOT NULL")
+    placed = SplitWindow.add_per_column(points, ["pair"], "spread", x_rank=("x", Places()), y_rank=("y", Places()))
+    ranked = placed.withColumns({rank: F.expr(f"({rank}.first + {rank}.last) / 2") for rank in ("x_rank", "y_rank")})
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(pairs))).alias("pair"))
 
     slope = F.when(_varies("x"), F.regr_slope("y", "x"))
-    return ranked.select(
-        F.count("*").alias("row_count"),
+    return ranked.unionByName(names, allowMissingColumns=True).groupBy("pair").agg(
+        F.count("x").alias("row_count"),
         _pearson("x", "y").alias("pearson"),
         _pearson("x_rank", "y_rank").alias("spearman"),
         slope.alias("slope"),

@@ -1,47 +1,35 @@
-"""Exact quantiles and box plots that never hold a group's values in one place."""
+"""Exact quantiles and box plots that neither sort nor shuffle the values.
+
+A first pass counts each group's values in the cells of a logarithmic scale. That tells which few cells decide the
+result, and a second pass counts only their values on a scale a million times finer. This goes on until each deciding
+cell holds a single value, which seldom takes a third pass.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.operators.skew import lookup_join
-from titlekit.operators.split_window import GroupSize, Places, SplitWindow
 from titlekit.sources.scratch import stage
 
-_FENCE_DISTANCE = 1.5
+_FIRST_SCALE = "floor(signum(value) * log1p(abs(value)) * 512)"
+_FINER_SCALE = "floor((value - low) / (high - low) * 1048576)"
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# The least and the greatest that each fence can be, given such bounds on the quartiles.
+_LOWER_FENCE = ("q1_low - 1.5 * (q3_high - q1_low)", "q1_high - 1.5 * (q3_low - q1_high)")
+_UPPER_FENCE = ("q3_low + 1.5 * (q3_low - q1_high)", "q3_high + 1.5 * (q3_high - q1_low)")
 
 
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, shares: Mapping[str, float], spread_by: str
 ) -> DataFrame:
-    """One row per group, with a linearly interpolated quantile of its non-null values per entry of ``shares``.
-
-    Band sizes tell which bands hold the wanted places, and only those are shuffled and sorted.
-    """
-
-    def holds_a_quantile(places: Column, total: Column) -> Column:
-        start, end = places["before"], places["before"] + places["size"]
-        wanted = [((total["total"] - 1) * share).between(start - 1, end) for share in shares.values()]
-        return reduce(or_, wanted, places.isNull())
-
-    values = rows.where(F.isnotnull(value))
-    window = SplitWindow(values, [value], [group], spread_by)
-    placed = window.add(values, keep_bands=holds_a_quantile, places=Places(), total=GroupSize())
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((index + 1).between(F.col("places.first"), F.col("places.last")), F.col(value)))
-
-    def quantile(share: float) -> Column:
-        index = (F.col("total") - 1) * share
-        low, high = value_at(F.floor(index)), value_at(F.ceil(index))
-        return low + (high - low) * F.max(index % 1)
-
-    return placed.groupBy(group).agg(*[quantile(share).alias(name) for name, share in shares.items()])
+    """One row per group, with a linearly interpolated quantile of its non-null values per entry of ``shares``."""
+    cells = _decided_cells(rows, group, value, spread_by, shares)
+    return cells.groupBy(F.col("key").alias(group)).agg(*[F.max(f"{name}_low").alias(name) for name in shares])
 
 
 def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
@@ -50,19 +38,56 @@ def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFr
     Outliers lie more than 1.5 box lengths outside the box. Whiskers end at the furthest values that do not,
     and never inside the box.
     """
-    boxes = stage(exact_quantiles(rows, group, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, spread_by))
-    q1, q3 = F.col("q1"), F.col("q3")
-    reach = _FENCE_DISTANCE * (q3 - q1)
-    is_inside = F.col(value).between(q1 - reach, q3 + reach)
-    inlier = F.when(is_inside, F.col(value))
-    return (
-        lookup_join(rows, boxes, [group], spread_by)
-        .groupBy(group)
-        .agg(
-            F.count(value).alias("value_count"),
-            *[F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")],
-            F.min(F.least(inlier, q1)).alias("whisker_low"),
-            F.max(F.greatest(inlier, q3)).alias("whisker_high"),
-            F.count_if(~is_inside).alias("outlier_count"),
-        )
+    grouped = rows.where(F.isnotnull(group))
+    cells = _decided_cells(grouped, group, value, spread_by, _QUARTILES, [_LOWER_FENCE, _UPPER_FENCE])
+    is_inside = f"low BETWEEN {_LOWER_FENCE[0]} AND {_UPPER_FENCE[0]}"
+    return cells.groupBy(F.col("key").alias(group)).agg(
+        F.sum("size").alias("value_count"),
+        *[F.max(f"{quartile}_low").alias(quartile) for quartile in _QUARTILES],
+        F.expr(f"min(least(if({is_inside}, low, NULL), q1_low)) AS whisker_low"),
+        F.expr(f"max(greatest(if({is_inside}, high, NULL), q3_low)) AS whisker_high"),
+        F.expr(f"sum(if({is_inside}, 0, size)) AS outlier_count"),
     )
+
+
+def _decided_cells(
+    rows: DataFrame,
+    group: str,
+    value: str,
+    spread_by: str,
+    shares: Mapping[str, float],
+    limits: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """Cells of ``size`` values from ``low`` to ``high``, fine enough to fix all quantiles and straddle no limit."""
+    number = F.nanvl(F.col(value).cast("double"), F.lit(None)).alias("value")
+    values = rows.select(F.col(group).alias("key"), number, F.col(spread_by).alias("spread")).dropna(subset="value")
+    values = values.selectExpr("*", f"xxhash64(key, {_FIRST_SCALE}) AS root")
+
+    def counted(some: DataFrame, *finer: str) -> DataFrame:
+        found = some.groupBy("key", "root", *map(F.expr, finer))
+        figures = found.agg(F.expr("struct(min(value) AS low, max(value) AS high, count(*) AS size) AS cell"))
+        return figures.select("key", "root", "cell.*")
+
+    cells = counted(values)
+    while True:
+        judged = stage(_with_bounds(cells, shares, limits), open=F.count_if("is_open"))
+        if not judged.metrics["open"]:
+            return judged.rows
+        undecided = judged.narrowed(judged.rows.where("is_open").select("root", "low", "high"))
+        inside = lookup_join(values, undecided, ["root"], "spread").where("value BETWEEN low AND high")
+        cells = judged.rows.where("NOT is_open").select(cells.columns).union(counted(inside, "low", _FINER_SCALE))
+
+
+def _with_bounds(cells: DataFrame, shares: Mapping[str, float], limits: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add the bounds ``<name>_low`` and ``<name>_high`` of each quantile, and whether the cell ``is_open`` still."""
+    before = "sum(size) OVER (PARTITION BY key ORDER BY low ROWS UNBOUNDED PRECEDING) - size AS before"
+    placed = cells.selectExpr("*", before, "sum(size) OVER (PARTITION BY key) AS total")
+    bounds, decides = [], [f"high >= {least} AND low <= {greatest}" for least, greatest in limits]
+    for name, share in shares.items():
+        index = f"(total - 1) * {share!r}D"
+        holds = [f"{rounded}({index}) BETWEEN before AND before + size - 1" for rounded in ("floor", "ceil")]
+        decides += holds
+        for end in ("low", "high"):
+            below, above = (f"max(if({place}, {end}, NULL)) OVER (PARTITION BY key)" for place in holds)
+            bounds.append(f"{below} + ({above} - {below}) * ({index} % 1) AS {name}_{end}")
+    return placed.selectExpr("*", *bounds).selectExpr("*", f"low < high AND ({' OR '.join(decides)}) AS is_open")

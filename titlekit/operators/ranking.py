@@ -45,15 +45,13 @@ def with_dense_rank(
     name: str = "rank",
     keep: Sequence[str] = (),
     spread_by: str = "id",
-    source: DataFrame | None = None,
 ) -> DataFrame:
     """All rows with their dense rank by ``measure``, overall or within groups of any size.
 
     ``keep`` selects the output columns; empty means all. ``spread_by`` is any column that varies among rows
-    with equal measures. ``source`` may name the same rows before other ranks were added, to save work.
+    with equal measures.
     """
-    window = SplitWindow(rows if source is None else source, [measure], partition_by, spread_by)
-    ranked = window.add(rows, source=source, _rank=DenseRank(measure, descending))
+    ranked = SplitWindow(rows, [measure], partition_by, spread_by).add(rows, _rank=DenseRank(measure, descending))
     ranked = ranked.withColumn(name, F.col("_rank").cast("int")).drop("_rank")
     return ranked.select(*keep) if keep else ranked
 

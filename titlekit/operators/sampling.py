@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 
 def complete_case_sample(
-    rows: DataFrame, columns: Sequence[str], size: int, *, key: str = "id", seed: int = 0
+    rows: DataFrame, columns: Sequence[str], size: int, *, key: str = "id", seed: int = 0, eligible: int | None = None
 ) -> DataFrame:
     """A uniform sample of ``size`` rows that have all of ``columns``, or all such rows if there are fewer.
 
-    The rows with the lowest hash of ``key`` are taken, so the choice does not depend on row order.
+    The rows with the lowest hash of ``key`` are taken, so the choice does not depend on row order. A caller that
+    knows how many rows are ``eligible`` saves the pass that counts them.
     """
     complete = rows.select(key, *columns).where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
     lot = F.expr(f"shiftrightunsigned(xxhash64(`{key}`, {seed}), 11) / power(2, 53)")
 
     # Without this filter every input split would send ``size`` rows to the one task that merges them. It lets
     # twice the wanted rows and 500 more through on average; the chance of too few is below 1e-100.
-    in_reach = lot * complete.select(F.count("*")).scalar() <= 2 * size + 500
+    in_reach = lot * (complete.select(F.count("*")).scalar() if eligible is None else eligible) <= 2 * size + 500
     return complete.where(in_reach).orderBy(lot, key).limit(size)

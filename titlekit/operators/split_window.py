@@ -9,7 +9,7 @@ wherever the cuts fall.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from titlekit.operators.bands import Cuts
 from titlekit.session import shuffle_partitions
+from titlekit.sources.scratch import stage
+
+VALUE = "_value"
 
 # The rows that tie in a dominant value are dealt into this many lanes per task.
 _LANES_PER_TASK = 16
@@ -61,29 +64,34 @@ class SplitWindow:
         lane = F.pmod(F.hash(spread_by), F.lit(lanes)) if spread_by else F.lit(0)
         self._lane = F.when(_in_tie_band(), lane).otherwise(0)
 
-    def add(
-        self,
-        rows: DataFrame,
-        *,
-        source: DataFrame | None = None,
-        keep_bands: Callable[..., Column] | None = None,
-        **measures: Measure,
+    def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """``rows`` with one more column per measure. They need not be the rows that were sampled."""
+        banded = self._banded(rows)
+        return self._evaluate(banded, self._carries(banded, measures), measures)
+
+    @classmethod
+    def add_per_column(
+        cls, rows: DataFrame, partition_by: Sequence[str], spread_by: str, **measures: tuple[str, Measure]
     ) -> DataFrame:
-        """``rows`` with one more column per measure. They need not be the rows that were sampled.
+        """``rows`` with measures that each have their own numeric order column, which they refer to as ``VALUE``.
 
-        The bands are summarised in a pass of their own, which reads ``source`` if given: the same rows before
-        other costly columns were added. ``keep_bands`` receives each measure's carried value by name and may drop
-        whole bands before they are shuffled and sorted.
+        The columns are stacked as groups of one window, so they share one pass for cuts and one for summaries.
         """
-        banded = self._banded(rows)
-        carries = self._carries(banded if source is None else self._banded(source), measures)
+        values = [F.col(column).cast("double") for column, _ in measures.values()]
+        stacked = rows.select(*partition_by, F.posexplode(F.array(*values)).alias("_column", VALUE))
+        window = cls(stacked, [VALUE], [*partition_by, "_column"], spread_by)
+        carries = stage(window._carries(window._banded(stacked), {name: own for name, (_, own) in measures.items()}))
+        for number, (name, (_, measure)) in enumerate(measures.items()):
+            banded = window._banded(rows.withColumns({"_column": F.lit(number), VALUE: values[number]}))
+            rows = window._evaluate(banded, carries.rows, {name: measure})
+        return rows.drop("_column", VALUE)
+
+    def _evaluate(self, banded: DataFrame, carries: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         carried = {name: F.col(f"_carried.{name}") for name in measures}
         same_band = [F.col(name).eqNullSafe(F.col("_carried_to")[name]) for name in (*self._partition_by, "_band")]
 
         # A cut adds at most three bands to its group, so this side has at most 3 * MAX_CUTS rows.
         joined = banded.join(F.broadcast(carries), same_band, "left")
-        if keep_bands:
-            joined = joined.where(keep_bands(**carried))
 
         # Sorting on one column is a cheap radix sort. It leaves little to do for the window's own, slower sort.
         piece = ["_band", "_lane", *self._partition_by]

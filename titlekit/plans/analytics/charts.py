@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from titlekit.functions.names import pieces
 from titlekit.operators.correlation import correlate
 from titlekit.operators.quantiles import box_plots
 from titlekit.operators.sampling import complete_case_sample
-from titlekit.session import run_together
 from titlekit.settings import SCATTER_POINTS
 from titlekit.sources.tables import film_catalog
 
@@ -24,15 +21,15 @@ HAS_GENRE_RETURN = "genres IS NOT NULL AND revenue_musd IS NOT NULL AND budget_m
 _AXES = {"revenue_vs_budget": ("budget_musd", "revenue_musd"), "popularity_vs_rating": ("popularity", "vote_average")}
 
 
-def money_points(catalog: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
+def money_points(catalog: DataFrame, size: int = SCATTER_POINTS, eligible: int | None = None) -> DataFrame:
     """A fair sample for the chart of revenue against budget, with markers sized by popularity."""
-    points = complete_case_sample(catalog, MONEY_CHART_COLUMNS, size)
+    points = complete_case_sample(catalog, MONEY_CHART_COLUMNS, size, eligible=eligible)
     return points.withColumn("marker_size", F.expr("popularity * 10"))
 
 
-def audience_points(catalog: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
+def audience_points(catalog: DataFrame, size: int = SCATTER_POINTS, eligible: int | None = None) -> DataFrame:
     """A fair sample for the chart of rating against popularity, with markers sized by votes."""
-    points = complete_case_sample(catalog, AUDIENCE_CHART_COLUMNS, size)
+    points = complete_case_sample(catalog, AUDIENCE_CHART_COLUMNS, size, eligible=eligible)
     return points.withColumn("marker_size", F.expr("vote_count / 10"))
 
 
@@ -59,12 +56,7 @@ def money_grid(catalog: DataFrame) -> DataFrame:
 
 def chart_correlations(catalog: DataFrame) -> DataFrame:
     """Correlation, rank correlation and trend line of each scatter chart, over all films."""
-
-    def measure(chart: str) -> DataFrame:
-        figures = correlate(catalog, *_AXES[chart], spread_by="id").withColumnRenamed("row_count", "movie_count")
-        return figures.select(F.lit(chart).alias("chart"), "*")
-
-    return reduce(DataFrame.union, run_together(catalog.sparkSession, measure, _AXES))
+    return correlate(catalog, _AXES, spread_by="id").withColumnsRenamed({"pair": "chart", "row_count": "movie_count"})
 
 
 def revenue_vs_budget_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from titlekit.functions import metrics
 from titlekit.functions.names import distinct_names
 from titlekit.operators.ranking import best_of_large_groups, top_ranked, with_dense_rank
 from titlekit.operators.skew import lookup_join
+from titlekit.operators.split_window import VALUE, DenseRank, SplitWindow
 from titlekit.settings import BUDGET_FLOOR_MUSD, LIST_SIZE, VOTE_FLOOR
 from titlekit.sources.scratch import stage
 from titlekit.sources.tables import film_catalog
@@ -135,8 +136,12 @@ def worst_known_films(
 def rank_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's dense rank in the whole catalogue, by highest revenue and by lowest rating."""
     films = film_catalog(spark, data_dir).select("id", "title", "revenue_musd", "vote_average")
-    by_revenue = with_dense_rank(films, "revenue_musd", name="revenue_rank")
-    return with_dense_rank(by_revenue, "vote_average", descending=False, name="low_rating_rank", source=films)
+    ranks = {
+        "revenue_rank": ("revenue_musd", DenseRank(VALUE, descending=True)),
+        "low_rating_rank": ("vote_average", DenseRank(VALUE)),
+    }
+    ranked = SplitWindow.add_per_column(films, [], "id", **ranks)
+    return ranked.withColumns({name: F.col(name).cast("int") for name in ranks})
 
 
 def rank_within_language(spark: SparkSession, data_dir: str) -> DataFrame:

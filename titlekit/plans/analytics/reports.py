@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,9 @@ from titlekit.sources.parquet import write_table
 from titlekit.sources.scratch import output_folder, stage
 from titlekit.sources.tables import film_catalog
 
+# Texts and lists that can run to thousands of characters, which no printed table can hold.
+_NOT_PRINTED = ("overview", "cast_names", "cast_array", "genres_array")
+
 
 class Section(NamedTuple):
     """A table of the report, what names its rows, and the measure that orders them."""
@@ -55,10 +58,10 @@ def report_sections(
 
 
 def print_report(sections: Mapping[str, Section], size: int = REPORT_ROWS) -> None:
-    """Print each section under its heading."""
+    """Print each section under its heading, with every value whole."""
     for name, section in sections.items():
         print(name.replace("_", " ").upper())
-        section.rows.orderBy(*section.order).show(size, truncate=40)
+        section.rows.drop(*_NOT_PRINTED).orderBy(*section.order).show(size, truncate=False)
 
 
 def summarise_report(sections: Mapping[str, Section]) -> DataFrame:
@@ -75,37 +78,43 @@ def summarise_report(sections: Mapping[str, Section]) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-class Feed(NamedTuple):
-    """How a chart's data is made from the catalogue, and an SQL condition for the films it stands for."""
-
-    build: Callable[[DataFrame], DataFrame]
-    eligible: str = "true"
-
-
 def _all_known(columns: Sequence[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
+# The films that each feed stands for.
 FEEDS = {
-    "revenue_vs_budget_points": Feed(charts.money_points, _all_known(charts.MONEY_CHART_COLUMNS)),
-    "popularity_vs_rating_points": Feed(charts.audience_points, _all_known(charts.AUDIENCE_CHART_COLUMNS)),
-    "roi_by_genre_boxes": Feed(charts.genre_return_boxes, charts.HAS_GENRE_RETURN),
-    "yearly_trends": Feed(trends.trend_by_year),
-    "segment_means": Feed(trends.means_by_segment),
+    "revenue_vs_budget_points": _all_known(charts.MONEY_CHART_COLUMNS),
+    "popularity_vs_rating_points": _all_known(charts.AUDIENCE_CHART_COLUMNS),
+    "roi_by_genre_boxes": charts.HAS_GENRE_RETURN,
+    "yearly_trends": "true",
+    "segment_means": "true",
 }
+_CHARTED = ("id", "genres", "release_date", "belongs_to_collection", "vote_count", *charts.MONEY_CHART_COLUMNS)
 
 
 def export_feeds(catalog: DataFrame, output_dir: str) -> DataFrame:
-    """Overwrite ``<output_dir>/<feed>`` for every chart; return each feed's eligible films and written rows."""
+    """Overwrite ``<output_dir>/<feed>`` for every chart; return each feed's eligible films and written rows.
+
+    The catalogue is read once, for the few columns that are charted and the counts of eligible films.
+    """
+    charted = stage(catalog.select(*_CHARTED), **{name: F.count_if(F.expr(films)) for name, films in FEEDS.items()})
+    films, sizes = charted.rows, charted.metrics
+    builders = {
+        "revenue_vs_budget_points": partial(charts.money_points, eligible=sizes["revenue_vs_budget_points"]),
+        "popularity_vs_rating_points": partial(charts.audience_points, eligible=sizes["popularity_vs_rating_points"]),
+        "roi_by_genre_boxes": charts.genre_return_boxes,
+        "yearly_trends": trends.trend_by_year,
+        "segment_means": trends.means_by_segment,
+    }
 
     def export(name: str) -> DataFrame:
-        written = write_table(FEEDS[name].build(catalog), f"{output_dir}/{name}")
-        return written.selectExpr(f"'{name}' AS feed", "0L AS film_count", "count(*) AS row_count")
+        written = write_table(builders[name](films), f"{output_dir}/{name}")
+        return written.selectExpr(f"'{name}' AS feed", f"{sizes[name]}L AS film_count", "count(*) AS row_count")
 
-    eligible = ", ".join(f"struct('{name}', count_if({feed.eligible}), 0L)" for name, feed in FEEDS.items())
-    film_counts = catalog.selectExpr(f"inline(array({eligible})) AS (feed, film_count, row_count)")
-    counts = reduce(DataFrame.union, run_together(catalog.sparkSession, export, FEEDS), film_counts)
-    return counts.groupBy("feed").agg(*[F.sum(name).alias(name) for name in ("film_count", "row_count")])
+    counts = run_together(catalog.sparkSession, export, FEEDS)
+    charted.discard()
+    return reduce(DataFrame.union, counts)
 
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:

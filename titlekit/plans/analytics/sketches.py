@@ -9,7 +9,7 @@ from titlekit.functions import metrics
 from titlekit.functions.metrics import totals
 from titlekit.functions.names import distinct_names
 from titlekit.operators.skew import in_few_tasks
-from titlekit.sources.tables import film_catalog, read_spread
+from titlekit.sources.tables import film_catalog
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -18,6 +18,7 @@ QUANTILE_ACCURACY = 4_000
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 REGISTER_BITS = 14
+_TASKS_PER_MERGE = 256
 
 FREQUENT_SHARE = 0.005
 _COUNTERS = 1 << 15
@@ -38,18 +39,26 @@ def return_quantiles(catalog: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 def talent_pools(catalog: DataFrame, register_bits: int = REGISTER_BITS) -> DataFrame:
     """Films and estimated distinct actors per genre and decade, and per genre with a null decade.
 
-    The all-time rows come from merging the decades' sketches, not from reading the casts again.
+    A task builds one row of sketches per genre, with a sketch for each decade, because Spark sorts its input once it
+    holds more than a hundred or so rows of them. The sketches are merged in two levels, first within shares of the
+    tasks, and the all-time rows come from merging the decades' sketches.
     """
+    films = catalog.where("release_date IS NOT NULL").withColumn("decade", metrics.decade())
+    decades = sorted(films.select(F.collect_set("decade")).first()[0]) or [0]
+    sketches = [
+        f"""struct({decade} AS decade, count_if(decade = {decade} AND coalesce(billing, 0) = 0) AS movie_count,
+            hll_sketch_agg(if(decade = {decade}, actor, NULL), {register_bits}) AS sketch)"""
+        for decade in decades
+    ]
+    share = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("share")
     by_decade = (
-        in_few_tasks(catalog.where("release_date IS NOT NULL"))
-        .select(metrics.decade().alias("decade"), distinct_names("cast_names").alias("actors"), "genres")
+        films.select(share, "decade", distinct_names("cast_names").alias("actors"), "genres")
         .withColumn("genre", F.explode(distinct_names("genres")))
-        .selectExpr("genre", "decade", "posexplode_outer(actors) AS (billing, actor)")
-        .groupBy("genre", "decade")
-        .agg(
-            F.expr("count_if(coalesce(billing, 0) = 0) AS movie_count"),
-            F.hll_sketch_agg("actor", register_bits).alias("sketch"),
-        )
+        .selectExpr("share", "genre", "decade", "posexplode_outer(actors) AS (billing, actor)")
+        .groupBy("genre", "share")
+        .agg(F.expr(f"array({', '.join(sketches)}) AS decades"))
+        .select("genre", F.inline("decades"))
+        .where("movie_count > 0")
     )
     return by_decade.groupingSets([["genre", "decade"], ["genre"]], "genre", "decade").agg(
         F.sum("movie_count").alias("movie_count"),
@@ -78,9 +87,9 @@ def roi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_actors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate size of each genre's talent pool in ``film_catalog``."""
-    return talent_pools(read_spread(spark, data_dir, "film_catalog"))
+    return talent_pools(film_catalog(spark, data_dir))
 
 
 def frequent_actors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors in at least one of every two hundred films of ``film_catalog``."""
-    return frequent_actors(read_spread(spark, data_dir, "film_catalog"))
+    return frequent_actors(film_catalog(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,6 +48,10 @@ class Staged:
         spark = self.rows.sparkSession
         return self.count <= limit(spark, BROADCAST_ROWS) and self.folder.size() <= limit(spark, BROADCAST_BYTES)
 
+    def narrowed(self, rows: DataFrame) -> Staged:
+        """Some rows or columns of this table, for which its measured size is an upper bound."""
+        return replace(self, rows=rows)
+
     def discard(self) -> None:
         """Free the space before the application ends. Nothing may read ``rows`` afterwards."""
         self.folder.remove()
