@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pytest
+
 from tests.rows import at, data_folder, film, frame, people, raw, tuples
-from titlekit.plans.catalog import curate, history, merge, quality, year_folders
+from titlekit.plans.catalog import curate, dimensions, history, merge, quality, year_folders
 from titlekit.plans.catalog import people as credits
 from titlekit.schemas import FILM_CATALOG, RAW_FILMS
+from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.tables import read_catalog
-from titlekit.sources.versioned import VersionedTable
 
 
 def directed_by(*names):
@@ -17,7 +19,7 @@ def directed_by(*names):
 def test_a_merge_inserts_replaces_and_removes_and_can_be_repeated(spark, tmp_path):
     stored = frame(spark, FILM_CATALOG, [film(number, tagline="Old") for number in (1, 2, 3)])
     load = frame(spark, RAW_FILMS, [raw(1, 2), raw(2, 3, status="Canceled"), raw(3, 4), raw(4, None)])
-    table = VersionedTable(spark, str(tmp_path), FILM_CATALOG)
+    table = CatalogStore(spark, str(tmp_path))
 
     assert merge.upsert_catalog(table, stored, load) == {"inserted": 1, "replaced": 1, "removed": 1}
     assert merge.upsert_catalog(table, stored, load) == {"inserted": 0, "replaced": 2, "removed": 0}
@@ -41,10 +43,55 @@ def test_a_refresh_writes_only_the_affected_directors(spark, tmp_path):
     for _ in range(2):
         table = merge.director_table_refresh(spark, data_dir, f"{tmp_path}/directors")
         assert tuples(table) == [("New", 1, 2.0, None), ("Poor", 1, None, None), ("Same", 1, 5.0, None)]
-    written = spark.read.parquet(f"{tmp_path}/directors/*").where("step = 1")
+    written = spark.read.parquet(f"{tmp_path}/directors/totals/*").where("step = 1")
     assert tuples(written, "director") == [("Gone",), ("New",), ("Poor",)]
 
 
+def test_a_later_merge_writes_only_the_films_that_it_changes(spark, tmp_path):
+    stored, store = frame(spark, FILM_CATALOG, map(film, range(50))), CatalogStore(spark, str(tmp_path))
+    loads = [[raw(1, 1)], [raw(1, 1), raw(2, 2), raw(3, 3, title=None), raw(4, 77, title=None)], [raw(0, 3)]]
+    for load in loads:
+        merge.upsert_catalog(store, stored, frame(spark, RAW_FILMS, load))
+    assert tuples(spark.read.parquet(f"{tmp_path}/*").where("step > 0"), "step", "id") == [(1, 2), (1, 3), (2, 3)]
+    assert tuples(store.read(), "id", "budget_musd") == [(n, 1.0 if n in (1, 2, 3) else None) for n in range(50)]
+
+
+def test_a_refresh_follows_earlier_loads_and_adds_up_only_the_affected(spark, tmp_path, as_if_huge, monkeypatch):
+    def load_of(film_id, director):
+        return curate.current_films(frame(spark, RAW_FILMS, [raw(1, film_id, credits=directed_by(director))]))
+
+    table = merge.DirectorTable(spark, str(tmp_path))
+    table.start_from(frame(spark, FILM_CATALOG, [film(1, director="Busy"), film(2, director="Idle")]))
+    table.refresh(load_of(3, "Busy"))
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(table.totals, "upsert", lambda *_: 1 / 0)
+        table.refresh(load_of(5, "Busy"))
+
+    add_up, added_up = merge.director_totals, []
+    monkeypatch.setattr(merge, "director_totals", lambda films: added_up.extend(tuples(films, "id")) or add_up(films))
+    table.refresh(load_of(4, "Busy"))
+    assert tuples(table.totals.read(), "director", "movie_count") == [("Busy", 3), ("Idle", 1)]
+    assert added_up == [(1,), (3,), (4,)]
+
+
+def test_dimension_tables_keep_keys_apart_and_replace_an_earlier_export(spark, tmp_path):
+    def genres(*entries):
+        return [entry and {"id": entry[0], "name": entry[1]} for entry in entries]
+
+    earlier = data_folder(tmp_path / "earlier", raw_films=[raw(1, 9, belongs_to_collection={"id": 5, "name": "Old"})])
+    dimensions.film_dimension_tables(spark, earlier, f"{tmp_path}/out")
+    log = [
+        raw(1, 1, genres=genres((7, "Outdated"))),
+        raw(2, 1, genres=genres(None, (None, "Keyless"), (7, "b|c"), (7, "b|c"), (8, ""))),
+        raw(3, 2, genres=genres((7, "a"), (9, "b|c"))),
+        raw(4, 3, genres=genres((7, "a"), (7, "a")), status="Rumored"),
+    ]
+    links = dimensions.film_dimension_tables(spark, data_folder(tmp_path, raw_films=log), f"{tmp_path}/out")
+    expected = [(1, "7", 2, "b|c"), (1, "8", 4, None), (2, "7", 0, "b|c"), (2, "9", 1, "b|c")]
+    assert tuples(links.drop("dimension")) == expected
+    assert [path.name for path in tmp_path.glob("out/members/dimension=*")] == ["dimension=genres"]
+
+
 def test_replacing_a_year_leaves_the_other_folders_untouched(spark, tmp_path):
     films = [film(1, release_date=date(1999, 1, 1)), film(2, release_date=date(2020, 1, 1)), film(3)]
     year_folders.store_by_year(frame(spark, FILM_CATALOG, films), str(tmp_path))

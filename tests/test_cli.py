@@ -4,6 +4,7 @@ import pytest
 
 from tests.rows import data_folder, document, film, raw, reply, request, tuples
 from titlekit import cli, jobs
+from titlekit.plans.ingest.load import recorded_service
 from titlekit.sources.tables import read_catalog
 
 
@@ -86,3 +87,38 @@ def test_run_stores_the_result_of_any_job(spark, titlekit, tmp_path):
 def test_every_job_is_listed_with_what_it_does(titlekit):
     lines = [line.split(maxsplit=1) for line in titlekit("jobs").splitlines()]
     assert [name for name, _ in lines] == list(jobs.JOBS)
+
+
+def test_loaded_records_can_be_curated_and_merged(spark, titlekit, recorded, tmp_path):
+    stored = f"{data_folder(tmp_path / 'old', film_catalog=[film(9)])}/film_catalog.parquet"
+    titlekit("load", tmp_path / "load", "--recorded", recorded)
+    titlekit("curate", tmp_path / "load" / "result=loaded", tmp_path / "curated")
+    titlekit("merge", stored, tmp_path / "load", tmp_path / "merged")
+    assert tuples(read_catalog(spark, f"{tmp_path}/curated"), "id") == [(1,), (2,), (3,)]
+    assert tuples(read_catalog(spark, f"{tmp_path}/merged"), "id") == [(1,), (2,), (3,), (9,)]
+
+    with pytest.raises(SystemExit, match="lacks the columns fetch_id, fetched_at, id"):
+        titlekit("merge", stored, f"{recorded}/film_requests.parquet", tmp_path / "refused")
+    assert not (tmp_path / "refused").exists()
+
+
+def test_updates_follow_each_other_and_compact_into_one_folder(spark, titlekit, recorded, tmp_path):
+    stored = f"{data_folder(tmp_path / 'old', film_catalog=[film(9)])}/film_catalog.parquet"
+    for ids in ("1\n4\n", "3\n"):
+        (tmp_path / "ids.txt").write_text(ids)
+        titlekit("update", stored, tmp_path / "out", "--ids", tmp_path / "ids.txt", "--recorded", recorded)
+    steps = sorted(map(str, tmp_path.glob("out/films/steps-*")))
+    assert titlekit("compact", tmp_path / "out").split() == steps
+    assert tuples(read_catalog(spark, f"{tmp_path}/out"), "id") == [(1,), (3,), (9,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/loads/000001/result=lost"), "film_id") == [(4,)]
+
+
+def test_an_empty_id_list_never_empties_a_catalogue(spark, titlekit, recorded, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made up for the test")
+    monkeypatch.setattr(cli, "LiveService", lambda client: recorded_service(spark, recorded))
+    (tmp_path / "ids.txt").write_text("")
+    ingest = ["ingest", tmp_path / "out", "--ids", tmp_path / "ids.txt", "--url", "https://films.invalid/movie"]
+    titlekit(*ingest, "--requests", f"{recorded}/film_requests.parquet")
+    with pytest.raises(SystemExit, match="nothing to fetch"):
+        titlekit(*ingest)
+    assert read_catalog(spark, f"{tmp_path}/out/catalog").count() == 3

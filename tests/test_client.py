@@ -18,7 +18,7 @@ URL, KEY = "https://films.invalid/v3/movie/", "made up&key"
 
 
 class ScriptedConnection:
-    """Answers each call with the next ``(status, body, retry_after)``, or raises the next exception."""
+    """Answers each call with the next ``(status, body, header)``, or raises the next exception."""
 
     def __init__(self, *script):
         self.script, self.targets, self.closings = iter(script), [], 0
@@ -30,8 +30,8 @@ class ScriptedConnection:
         step = next(self.script)
         if isinstance(step, Exception):
             raise step
-        status, body, retry_after = step
-        return SimpleNamespace(status=status, read=body.encode, getheader=lambda name: retry_after)
+        status, body, header = step
+        return SimpleNamespace(status=status, read=body.encode, getheader=lambda name: header)
 
     def close(self):
         self.closings += 1
@@ -100,3 +100,11 @@ def test_executors_call_the_service_once_per_request(spark, tmp_path):
     records = load(new_requests(id_list(spark, [1, 2, 3, 3, 3]), "test"), LiveService(client), str(tmp_path))
     assert tuples(records, "id") == [(3,)] * 5
     assert calls.value == 5
+
+
+def test_redirects_are_followed_within_one_try_but_not_to_plain_http():
+    moves = [(301, "", "../films/5?a=b"), (307, "", "https://mirror.invalid/5"), (200, document(), None)]
+    connection = ScriptedConnection(*moves, *[(302, "", "http://films.invalid/6")] * 5)
+    replies, _ = fetch(connection, [5, 6])
+    assert connection.targets[1:3] == ["/v3/films/5?a=b", "/5"]
+    assert [row["http_status"] for row in replies] == [200] + [302] * 5

@@ -162,3 +162,11 @@ def test_a_first_session_without_requests_still_counts_as_the_first(spark, tmp_p
     data_dir = data_folder(tmp_path, film_requests=REQUESTS[:1], api_responses=REPLIES)
     ledger = resume.resume_stopped_fetch(spark, data_dir, stopped_at="2000-01-01")
     assert tuples(ledger) == [(1, 1, "fetched", 2)]
+
+
+def test_a_listed_id_that_was_never_requested_is_lost_and_counted(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "titlekit")
+    data_dir = data_folder(tmp_path, film_requests=REQUESTS, api_responses=REPLIES)
+    load.load_raw_films(spark, data_dir, f"{tmp_path}/out", film_ids=[1, 1, 999])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/result=lost"), "film_id", "outcome") == [(999, "gave_up")]
+    assert "Loaded 1 records out of 2 ids requested" in caplog.text

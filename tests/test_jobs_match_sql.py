@@ -24,6 +24,8 @@ from titlekit.plans.analytics import (
 from titlekit.plans.catalog import (
     curate,
     curate_sql,
+    dimensions,
+    dimensions_sql,
     history,
     history_sql,
     merge,
@@ -37,12 +39,27 @@ from titlekit.plans.catalog import (
     year_folders,
     year_folders_sql,
 )
-from titlekit.plans.ingest import fetch, fetch_sql, load, load_sql, payloads, payloads_sql, resume, resume_sql
+from titlekit.plans.ingest import (
+    fetch,
+    fetch_sql,
+    load,
+    load_sql,
+    payloads,
+    payloads_sql,
+    replay,
+    replay_sql,
+    resume,
+    resume_sql,
+    update,
+    update_sql,
+)
 from titlekit.plans.network import collaborations, collaborations_sql, reach, reach_sql
 
 SQL = {
     load.ingest_to_catalog: load_sql.INGESTED_CATALOG,
     load.load_raw_films: load_sql.LOADED_RECORDS,
+    update.fetch_and_merge: update_sql.CATALOG_AFTER_ALL_LOADS,
+    replay.replay_quarantine: replay_sql.REPLAY_OUTCOMES,
     load.load_report: load_sql.OUTCOMES_PER_RUN,
     load.refetch_backlog: load_sql.NEVER_LOADED_FILMS,
     resume.resume_stopped_fetch: resume_sql.LEDGER_OF_TWO_SESSIONS,
@@ -75,6 +92,7 @@ SQL = {
     quality.suspect_money: quality_sql.SUSPECT_AMOUNTS,
     history.film_version_history: history_sql.FILM_VERSIONS,
     history.popularity_movers: history_sql.DAILY_RISERS,
+    dimensions.film_dimension_tables: dimensions_sql.NAMED_LINKS,
     people.credits_table: people_sql.CURRENT_CREDITS,
     people.people_directory: people_sql.PEOPLE,
     people.all_credited_directors: people_sql.CREDITED_DIRECTOR_TOTALS,
@@ -114,7 +132,7 @@ SQL = {
     reach.actor_influence: reach_sql.INFLUENCE_SCORES,
 }
 
-ORDERED = (search.search_genres_actor, search.search_director_actor, trends.yearly_trends)
+ORDERED = (search.search_genres_actor, search.search_director_actor, trends.yearly_trends, payloads.fault_hotspots)
 
 # The jobs that choose a way of joining by size. The graph and overlap operators have tests of their own.
 SIZE_DEPENDENT = (

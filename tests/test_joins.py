@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame, tuples
 from titlekit.operators import overlap
 from titlekit.operators.neighbours import nearest_by_traits
-from titlekit.operators.skew import lookup_join
+from titlekit.operators.skew import Salt, lookup_join
 from titlekit.sources.scratch import stage
 
 
@@ -68,25 +68,29 @@ def test_similar_sets_equal_brute_force(spark, either_join, threshold):
     assert tuples(overlap.similar_sets(rows, threshold), "a.id", "b.id", "shared", "similarity") == expected
 
 
-def test_nearest_neighbours_equal_brute_force(spark, either_join):
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 3000 AS key")
+    shards = Salt.find(rows, ["key"], hot_rows=10).scatter(rows, "id").drop("id").distinct().groupBy("key").count()
+    assert shards.where("count > 1").count() == 3000
+
+
+def test_neighbours_have_exact_similarities_and_are_nearly_all_the_nearest(spark, either_join):
     dice = random.Random(3)
-    items = [
-        (number, dice.randrange(5), dice.sample("abcdefghijklmnopqrstuvwxyz", dice.randrange(4)), dice.sample("abc", 1))
-        for number in range(80)
-    ]
-    items += [(80, 0, [], []), (81, 0, None, None)]
-    traits = {number: (set(tags or []), set(kinds or [])) for number, _, tags, kinds in items}
-    uses = [Counter(trait for facets in traits.values() for trait in facets[facet]) for facet in (0, 1)]
+    themes = [[f"t{dice.randrange(200)}" for _ in range(14)] for _ in range(12)]
+    traits = {number: {*dice.sample(themes[number % 12], 9), dice.choice("abc")} for number in range(150)}
+    traits |= {150: set(), 151: {"unique"}}
+    uses = Counter(trait for own in traits.values() for trait in own)
+
+    def weight(some):
+        return sum(math.log(len(traits) / uses[trait]) for trait in some)
 
     def similarity(a, b):
-        shared = [traits[a][facet] & traits[b][facet] for facet in (0, 1)]
-        return sum(math.log(len(items) / min(map(uses[facet].get, shared[facet]))) for facet in (0, 1) if shared[facet])
-
-    rows = frame(spark, "id bigint, fame int, tags array<string>, kinds array<string>", items)
-    found = defaultdict(list)
-    for number, _, neighbour, score in tuples(nearest_by_traits(rows, ["tags", "kinds"], "fame", 4)):
-        assert score == pytest.approx(similarity(number, neighbour))
-        found[number].append(neighbour)
-    for number in traits:
-        others = sorted((-similarity(number, other), -fame, other) for other, fame, *_ in items if other != number)
-        assert found[number] == [other for *_, other in others[:4]]
+        return weight(traits[a] & traits[b]) / (math.sqrt(weight(traits[a]) * weight(traits[b])) or 1)
+
+    items = [(number, number % 5, sorted(own)) for number, own in traits.items()]
+    rows = frame(spark, "id bigint, fame int, traits array<string>", items)
+    found, among_nearest = tuples(nearest_by_traits(rows, "fame", 4)), 0
+    for number, _, neighbour, score in found:
+        assert score == pytest.approx(similarity(number, neighbour), abs=1e-3)
+        among_nearest += score >= sorted(similarity(number, other) for other in traits if other != number)[-4] - 1e-3
+    assert len(found) == 4 * len(traits) and among_nearest >= 0.9 * len(found)

@@ -43,7 +43,7 @@ def test_profit_chances_rank_films_and_are_calibrated(spark, large_tables):
     winners, losers = (test.profit_probability[test.profitable == label].to_numpy() for label in (True, False))
     area = (np.sign(winners[:, None] - losers).mean() + 1) / 2
     assert area >= 0.58
-    assert box_office.area_under_roc(chances, "profitable", "profit_probability") == pytest.approx(area, abs=1e-3)
+    assert box_office.area_under_roc(chances, "profitable", "profit_probability") == pytest.approx(area)
     assert test.profit_probability.mean() == pytest.approx(test.profitable.mean(), abs=0.06)
 
 
@@ -72,6 +72,22 @@ def test_money_models_recover_a_planted_rule_despite_odd_rows(spark):
     assert box_office.area_under_roc(chances, "profitable", "profit_probability") == 1
 
 
+def test_each_of_six_hundred_genres_counts(spark):
+    def planted(number):
+        genre, budget = number % 601, 1.0 + number % 13
+        return film(number, genres=f"Genre {genre}", budget_musd=budget, revenue_musd=budget * [0.1, 8][genre % 2])
+
+    catalog = frame(spark, FILM_CATALOG, map(planted, range(6010)))
+    assert box_office.estimate_revenue(catalog)[1]["error"] < 0.05
+    chances = box_office.estimate_profit_chance(catalog).where("subset = 'test'")
+    assert box_office.area_under_roc(chances, "profitable", "profit_probability") == 1
+
+
+def test_only_equal_scores_tie_in_the_area_under_the_curve(spark):
+    scored = frame(spark, "won boolean, score double", [(False, 0.5), (True, 0.5 + 1e-12), (False, 0.5 + 1e-12)])
+    assert box_office.area_under_roc(scored, "won", "score") == 0.75
+
+
 @pytest.mark.parametrize("revenue", [None, 3.0])
 def test_money_models_answer_with_one_or_no_training_film(spark, revenue):
     rows = [film(1, budget_musd=2.0, revenue_musd=revenue), film(2, budget_musd=1e-6, runtime=-5), film(3)]
@@ -162,3 +178,17 @@ def test_films_without_any_trait_get_the_most_popular_others(spark):
     catalog = frame(spark, FILM_CATALOG, [film(number, popularity=float(number)) for number in range(3)])
     found = recommendations.recommend(catalog, size=1)
     assert tuples(found, "id", "recommended_id", "similarity") == [(0, 2, 0.0), (1, 2, 0.0), (2, 1, 0.0)]
+
+
+def test_all_shared_evidence_outweighs_one_rare_actor(spark):
+    troupe = "|".join(f"Actor {number}" for number in range(10))
+    alike = {"director": "Di", "overview": "A heist on the moon"}
+    rows = [
+        film(1, cast_names=f"{troupe}|Rare", genres="Crime", **alike),
+        film(2, cast_names=troupe, genres="Crime|Comedy", popularity=0.0, **alike),
+        film(3, cast_names="Rare", genres="Crime", popularity=9.0),
+        *[film(number, cast_names=troupe, overview=f"Plot {number}", popularity=5.0) for number in range(10, 30)],
+        *[film(number, genres="Drama", popularity=1.0) for number in range(30, 200)],
+    ]
+    found = recommendations.recommend(frame(spark, FILM_CATALOG, rows))
+    assert tuples(found.where("id = 1 AND position = 1"), "recommended_id") == [(2,)]

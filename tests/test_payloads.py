@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, cast_entry, data_folder, document, frame, payload, tuples
-from titlekit.plans.ingest import payloads
+from titlekit.plans.ingest import payloads, replay, replay_sql
 from titlekit.schemas import FILM_PAYLOADS
+from titlekit.sources.tables import read_catalog
 
 MALFORMED = [("$", "malformed")]
 
@@ -50,6 +51,13 @@ CASES = {
     "too great an int as text": (document(budget=str(2**63)), wrong("budget")),
     "fraction as int": (document(budget=5.5), wrong("budget")),
     "fraction text as int": (document(budget="5.5"), wrong("budget")),
+    "bare fraction as int": (document(budget=".0"), []),
+    "exponent text as int": (document(budget="1e3", revenue="12500E-2"), []),
+    "exponent that leaves a fraction": (document(budget="125e-2"), wrong("budget")),
+    "tiny fraction as int": (document(budget="5." + "0" * 30 + "1"), wrong("budget")),
+    "tiny number as int": (document(budget="1e-400"), wrong("budget")),
+    "huge exponent as int": (document(budget="1e99999999999"), wrong("budget")),
+    "too great a float": (document(popularity="1e400"), wrong("popularity")),
     "empty text as int": (document(budget=""), wrong("budget")),
     "list as int": (document(budget=[5]), wrong("budget")),
     "text as float": (document(popularity="7.5"), []),
@@ -92,7 +100,7 @@ def test_faults_and_verdict(findings, case):
 
 
 def test_numbers_are_coerced_at_any_depth_and_texts_stay_as_sent(spark):
-    credits = {"cast": [cast_entry(id="+8")], "crew": []}
+    credits = {"cast": [cast_entry(id="+.8e1")], "crew": []}
     body = document(str(2**53 + 1), budget=" 5.0 ", revenue=True, popularity="7.5", tagline="N/A é", credits=credits)
     (record,) = payloads.valid_records(check(spark, [payload(1, body)])).collect()
     assert (record.id, record.budget, record.revenue, record.popularity) == (2**53 + 1, 5, 1, 7.5)
@@ -126,9 +134,9 @@ def test_drift_lists_keys_of_declared_objects_only(spark):
 def test_a_rule_broken_twice_in_a_document_is_still_its_sole_cause(spark):
     nameless = with_cast(cast_entry(name=None), cast_entry(name=None))
     rows = [payload(1, nameless), payload(1, nameless), payload(2, nameless.replace('"Film 1"', "1"))]
-    assert tuples(payloads.rank_faults(check(spark, rows))) == [
-        ("credits.cast.name", "null", 2, 1, at(minutes=2)),
-        ("title", "wrong_type", 1, 0, at(minutes=2)),
+    assert payloads.rank_faults(check(spark, rows)).collect() == [
+        ("credits.cast.name", "null", 2, 1, at(minutes=2), 1),
+        ("title", "wrong_type", 1, 0, at(minutes=2), 2),
     ]
 
 
@@ -157,3 +165,28 @@ def test_rebuilding_quarantines_an_invalid_document_and_keeps_the_one_before(spa
     catalog = payloads.rebuild_catalog(frame(spark, FILM_PAYLOADS, rows), str(tmp_path))
     assert tuples(catalog, "id", "title") == [(1, "Kept")]
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "body", "faults.path") == [(rows[1]["body"], ["title"])]
+
+
+def test_a_replay_wins_back_what_only_lacks_nullable_keys_and_can_be_repeated(spark, tmp_path):
+    def sparse(film_id, **values):
+        credits = {"cast": [{"id": 1, "name": "Only"}], "crew": []}
+        return document(film_id, without=["homepage"], credits=credits, tagline="Recovered", **values)
+
+    bodies = [
+        *[document(1), sparse(1), sparse(2), document(2), sparse(3), sparse(3), document(4)],
+        *[sparse(4, status="Canceled"), sparse(5, status=None), sparse(6, budget="much"), document(7, without=["id"])],
+    ]
+    rows = [payload(number, body) for number, body in enumerate(bodies)]
+    data_dir, output = data_folder(tmp_path, film_payloads=rows + rows[:2]), f"{tmp_path}/out"
+    hopeless = [(9, None, "still_rejected"), (10, None, "still_rejected")]
+    won = [(1, 1, "replaced"), (2, 2, "superseded"), (4, 3, "superseded"), (5, 3, "inserted"), (7, 4, "removed")]
+    for expected in ([*won, (8, 5, "gated"), *hopeless], hopeless):
+        assert tuples(replay.replay_quarantine(spark, data_dir, output)) == expected
+        assert tuples(read_catalog(spark, output), "id", "tagline") == [(1, "Recovered"), (2, None), (3, "Recovered")]
+        left = payloads.open_quarantine(spark, output).read()
+        assert tuples(left, "payload_id", "body") == [(9, bodies[9]), (10, bodies[10])]
+
+
+def test_a_replayed_catalogue_equals_one_built_from_all_usable_documents(spark, small_tables, tmp_path):
+    replay.replay_quarantine(spark, small_tables, str(tmp_path))
+    assert_matches_sql(read_catalog(spark, str(tmp_path)), replay_sql.CATALOG_AFTER_REPLAY, small_tables)

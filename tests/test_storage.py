@@ -91,3 +91,14 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path):
     table.upsert(frame(spark, schema, [(1, "kept"), (2, "old"), (3, "doomed")]), 0)
     table.upsert(frame(spark, schema, [(2, "new"), (3, None), (4, "added")]), 1, delete_where="name IS NULL")
     assert tuples(table.read()) == [(1, "kept"), (2, "new"), (4, "added")]
+
+
+def test_a_reader_opens_only_the_buckets_that_it_wants(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), IDS, bucket_by="id", buckets=8)
+    table.append(spark.range(400), 0)
+    table.append(spark.range(0), 1)
+    table.append(spark.range(400, 401), 2)
+    nearby = ids(table.read_buckets_of(spark.range(7, 8)))
+    assert 7 in nearby and len(nearby) < 100
+    assert ids(table.read_buckets_of(spark.range(0))) == []
+    assert ids(table.read()) == list(range(401))

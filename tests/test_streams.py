@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.rows import add_file, at, document, payload, raw, reply, request, stored_rows, tuples
+from titlekit.sources.tables import read_catalog
 from titlekit.streaming import fetches, fetches_sql, films, films_sql
 
 SQL = {
@@ -53,6 +54,8 @@ def test_shuffled_and_repeated_rows_with_a_crash_give_the_batch_answer(spark, sm
         Crashing(spark, f"{tmp_path}/out").catch_up(str(tmp_path), files_per_batch=1)
     result = job(spark, f"{tmp_path}/out").catch_up(str(tmp_path), files_per_batch=1)
     assert_matches_sql(result, SQL[job], small_tables)
+    if job is films.LiveCatalog:
+        assert_matches_sql(read_catalog(spark, f"{tmp_path}/out"), SQL[job], small_tables)
 
 
 def test_a_running_stream_picks_up_files_and_compacts_its_table(spark, tmp_path):
@@ -73,6 +76,7 @@ def test_an_old_document_does_not_bring_a_removed_film_back(spark, tmp_path, arr
     assert tuples(arrive(films.LiveCatalog, film_payloads=[payload(2, document()), rejected]), "id") == [(1,)]
     assert arrive(films.LiveCatalog, film_payloads=[payload(3, document(status="Canceled"))]).isEmpty()
     assert arrive(films.LiveCatalog, film_payloads=[payload(1, document()), rejected]).isEmpty()
+    assert read_catalog(spark, f"{tmp_path}/out/films").isEmpty()
     quarantine = films.LiveCatalog(spark, f"{tmp_path}/out").quarantine.read()
     assert tuples(quarantine, "payload_id", "faults.path") == [(9, ["title"])]
 
@@ -97,7 +101,7 @@ def test_a_film_beyond_the_shortlist_returns_when_the_leaders_fall(arrive):
     assert leaders_after(raw(8, 5, popularity=9.0, status="Canceled"), raw(0, 1, popularity=9.0)) == [(1, 4), (2, 3)]
 
 
-def test_a_late_call_joins_two_episodes(arrive):
+def test_a_late_call_joins_two_episodes_and_others_are_not_written_again(spark, tmp_path, arrive):
     def episodes_after(*calls):
         rows = [reply(number, attempt, 429, received_at=at(seconds=second)) for number, attempt, second in calls]
         return tuples(arrive(fetches.ThrottleEpisodes, api_responses=rows).drop("endpoint"))
@@ -105,6 +109,9 @@ def test_a_late_call_joins_two_episodes(arrive):
     far = (at(seconds=180.000001), at(seconds=180.000001), 1, 1)
     assert len(episodes_after((1, 0, 0), (1, 1, 120), (3, 0, 180.000001))) == 3
     assert episodes_after((2, 0, 60), (1, 0, 0)) == [(at(), at(seconds=120), 3, 2), far]
+    assert episodes_after((4, 0, -60)) == [(at(seconds=-60), at(seconds=120), 4, 3), far]
+    written = spark.read.parquet(f"{tmp_path}/out/episodes/*").where("step = 1")
+    assert tuples(written, "started_at", "deleted") == [(at(), False), (at(seconds=120), True)]
 
 
 def test_a_reply_may_come_first_and_the_sessions_time_zone_plays_no_role(arrive, configure):

@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from titlekit import jobs, settings
 from titlekit.plans.analytics import rankings, reports, search
 from titlekit.plans.catalog import curate, merge
-from titlekit.plans.ingest import load, payloads, resume
-from titlekit.schemas import FILM_CATALOG, FILM_PAYLOADS, FILM_REQUESTS, RAW_FILMS
+from titlekit.plans.ingest import load, payloads, resume, update
+from titlekit.schemas import FILM_PAYLOADS, FILM_REQUESTS
 from titlekit.session import build_session
+from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.client import Client
 from titlekit.sources.folders import Folder
 from titlekit.sources.parquet import write_table
 from titlekit.sources.service import LiveService, Service, new_requests
-from titlekit.sources.tables import read_catalog, read_id_list, read_present_columns
-from titlekit.sources.versioned import VersionedTable
+from titlekit.sources.tables import InputError, read_catalog, read_id_list, read_records
 from titlekit.streaming import fetches, films
 
 ACCESS_KEY_VARIABLE = "FILM_SERVICE_KEY"
 
-_INPUT_ARGUMENTS = ("ids", "recorded", "documents", "records", "catalog", "data_dir")
+_INPUT_ARGUMENTS = ("ids", "requests", "recorded", "documents", "records", "catalog", "data_dir")
 
 _STREAMS = {
     stream.name: stream
@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("titlekit").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     _protect_inputs(spark, vars(args))
-    args.command(spark, args)
+    try:
+        args.command(spark, args)
+    except InputError as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _protect_inputs(spark: SparkSession, arguments: Mapping[str, Any]) -> None:
@@ -70,10 +73,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Fetch and validate the listed films, and store them as typed, uncleaned records."""
+    """Fetch and validate the listed films, and store them as raw records for curate and merge."""
     load.load(*_requests_and_service(spark, args), args.output)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the listed films and merge them into the catalogue at OUTPUT, which starts as a copy of CATALOG."""
+    update.update_catalog(*_requests_and_service(spark, args), read_catalog(spark, args.catalog), args.output)
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch the requests that LEDGER lacks. Run it again after a stop."""
     requests = spark.read.schema(FILM_REQUESTS).parquet(args.requests)
@@ -92,14 +100,22 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Clean, deduplicate and gate raw records into a catalogue."""
-    records = read_present_columns(spark, args.records, RAW_FILMS)
+    records = read_records(spark, args.records, curate.OPTIONAL_COLUMNS)
     curate.store_catalog(curate.curate(records, rules=curate.CurationRules(min_filled=args.min_filled)), args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge raw records into the catalogue at OUTPUT, which starts as a copy of CATALOG."""
-    records = spark.read.schema(RAW_FILMS).parquet(args.records)
-    merge.upsert_catalog(VersionedTable(spark, args.output, FILM_CATALOG), read_catalog(spark, args.catalog), records)
+    store = CatalogStore.find(spark, args.output) or CatalogStore(spark, args.output)
+    merge.upsert_catalog(store, read_catalog(spark, args.catalog), read_records(spark, args.records))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a merged catalogue as one folder, and print the older folders, which may then be deleted."""
+    store = CatalogStore.find(spark, args.catalog)
+    if not store:
+        raise InputError(f"{args.catalog} holds no merged catalogue.")
+    print(*store.compact(), sep="\n")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -163,10 +179,14 @@ def _requests_and_service(spark: SparkSession, args: Namespace) -> tuple[DataFra
     service = _service(spark, args)
     ids = read_id_list(spark, args.ids) if args.ids else None
     if args.recorded:
-        return load.recorded_requests(spark, args.recorded, ids), service
-    if ids is None:
-        raise SystemExit("Fetching from --url needs --ids.")
-    return new_requests(ids, args.run_name), service
+        requests = load.recorded_requests(spark, args.recorded, ids)
+    else:
+        if args.requests and (ids is None or ids.isEmpty()):
+            ids = read_id_list(spark, args.requests)
+        requests = None if ids is None else new_requests(ids, args.run_name)
+    if requests is None or requests.isEmpty():
+        raise InputError("There is nothing to fetch: list some --ids, or name a table of --requests.")
+    return requests, service
 
 
 def _parser() -> ArgumentParser:
@@ -180,9 +200,10 @@ def _parser() -> ArgumentParser:
             options.add_argument(path, metavar=path.upper())
         return options
 
-    for options in (add(_ingest, "output"), add(_load, "output")):
+    for options in (add(_ingest, "output"), add(_load, "output"), add(_update, "catalog", "output")):
         _add_service_options(options)
         options.add_argument("--ids", help="a .txt file with one id per line, or a Parquet table with film_id")
+        options.add_argument("--requests", help="with --url: the film_requests table to fetch if no ids are listed")
         options.add_argument("--run-name", default="manual", help="the name to record the requests under")
 
     options = add(_fetch, "requests", "ledger")
@@ -195,6 +216,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--min-filled", type=int, default=settings.MIN_FILLED_VALUES)
 
     add(_merge, "catalog", "records", "output")
+    add(_compact, "catalog")
 
     options = add(_report, "catalog")
     options.add_argument("--genre", action="append", help="a genre for the search section; may be repeated")

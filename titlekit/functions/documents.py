@@ -20,8 +20,10 @@ from titlekit.schemas import DOUBLE, FAULTS, FLAG, FLOAT, LONG, TEXT
 # Strings that count as booleans, in any case.
 _BOOLEAN_WORDS = ("true", "false", "t", "f", "yes", "no", "y", "n", "on", "off", "0", "1")
 
-_WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
+# How a number is spelled, whole or not. A whole one that fits 64 bits has at most 19 significant digits.
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_NOT_ZERO = r"^[^eE1-9]*[1-9]"
+_OVER_19_DIGITS = rf"{_NOT_ZERO}(\.?\d){{18}}[0.]*[1-9]"
 
 # Casting to this type succeeds for any JSON object, without copying what it holds.
 _ANY_OBJECT = "struct<_:array<int>>"
@@ -100,6 +102,30 @@ def with_key(body: str, key: str, value_body: str) -> str:
     return f"to_json(map_concat({others}, map('{key}', parse_json({value_body}))))"
 
 
+def with_absent_nulls(body: str, model: T.StructType) -> str:
+    """JSON text after adding, as null, each absent key that may be null, in every object that the model describes."""
+    return f"to_json({_completed(f'try_parse_json({body})', model)})"
+
+
+def _completed(variant: str, kind: T.DataType, depth: int = 0) -> str:
+    """The VARIANT with the absent keys added. A value that does not have the model's shape stays as it is."""
+    part, key, entries = f"part{depth}", f"key{depth}", f"entries{depth}"
+    if isinstance(kind, T.ArrayType):
+        items = f"try_cast({variant} AS array<variant>)"
+        rebuilt = f"transform({items}, {part} -> {_completed(part, kind.elementType, depth + 1)})"
+    elif isinstance(kind, T.StructType):
+        nested = [own for own in kind if any(_objects(own.dataType))]
+        deeper = [f"if({key} = '{own.name}', {_completed(part, own.dataType, depth + 1)}, NULL)" for own in nested]
+        present = f"transform_values({entries}, ({key}, {part}) -> coalesce({', '.join([*deeper, part])}))"
+        nulls = ", ".join(f"'{own.name}', parse_json('null')" for own in kind if own.nullable)
+        absent = f"map_filter(map({nulls}), ({key}, _) -> NOT map_contains_key({entries}, {key}))"
+        both = f"map_concat({present}, {absent})" if nulls else present
+        rebuilt = _let(entries, f"try_cast({variant} AS map<string, variant>)", both)
+    else:
+        return variant
+    return f"coalesce(to_variant_object({rebuilt}), {variant})"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -150,13 +176,14 @@ def _accepts(variant: str, kind: T.DataType) -> str:
     if kind == FLAG:
         spelled = f"if({json_type} = 'DOUBLE', double({variant}) IN (0, 1), lower({text}) IN {_BOOLEAN_WORDS})"
         return f"{json_type} = 'BOOLEAN' OR {spelled}"
+    is_number = f"{text} RLIKE r'{_DECIMAL_NUMBER}' AND abs(try_cast({text} AS double)) < double('inf')"
     if kind == LONG:
-        whole = f"if({json_type} = 'DOUBLE', double({variant}) % 1 = 0, {text} RLIKE r'{_WHOLE_NUMBER}')"
-        fits = f"try_cast({variant} AS decimal(19, 0)) BETWEEN {-(2**63)} AND {2**63 - 1}"
-        return f"{json_type} IN ('BIGINT', 'BOOLEAN') OR ({whole} AND {fits})"
+        exact = f"try_cast({text} AS decimal(38, 19))"
+        rounded_away = f"if(exact = 0, {text} RLIKE r'{_NOT_ZERO}', {text} RLIKE r'{_OVER_19_DIGITS}')"
+        whole = f"exact % 1 = 0 AND try_cast(exact AS bigint) IS NOT NULL AND NOT {rounded_away}"
+        return f"{json_type} IN ('BIGINT', 'BOOLEAN') OR ({is_number} AND {_let('exact', exact, whole)})"
     if kind == DOUBLE:
-        number = f"substring_index({json_type}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE', 'BOOLEAN')"
-        return f"{number} OR {text} RLIKE r'{_DECIMAL_NUMBER}'"
+        return f"substring_index({json_type}, '(', 1) IN ('DECIMAL', 'BIGINT', 'BOOLEAN') OR ({is_number})"
     raise TypeError(f"A document model cannot hold {kind.simpleString()}.")
 
 

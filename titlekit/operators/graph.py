@@ -26,25 +26,19 @@ def _links(groups: DataFrame, *carried: str) -> DataFrame:
 def hop_distances(groups: DataFrame, start: str) -> DataFrame:
     """Each ``member`` with its ``distance``: the fewest shared groups between it and ``start``, or null.
 
-    A breadth-first search. Each level marks the groups that it reaches and hands only the others on, so the long
-    tail of small levels reads little.
+    A breadth-first search. The links are written once, and each level writes only the members that it reaches.
+    Links run both ways, so what a level finds is new unless one of the last two levels has it.
     """
-    reached = F.count("distance")
-    own_groups = F.when(F.array_contains("members", start), 1)
-    level = stage(groups.select("id", "members", own_groups.alias("distance")), reached=reached)
-    salt = Salt.find(_links(level.rows), ["member"])
-    levels = [level]
-    while 0 < level.metrics["reached"] < level.count:
-        frontier = _links(level.rows.where("distance IS NOT NULL")).select("member").distinct()
-        unvisited = level.rows.where("distance IS NULL").drop("distance")
-        touched = salt.join(_links(unvisited), frontier, "id", "semi").select("id").distinct()
-        marks = touched.withColumn("distance", F.lit(len(levels) + 1))
-        level = stage(unvisited.join(marks, "id", "left"), reached=reached)
-        levels.append(level)
-
-    marked, unreached = read_together(levels).where("distance IS NOT NULL"), level.rows.where("distance IS NULL")
-    nearest = F.when(F.col("member") == start, 0).otherwise(F.min("distance"))
-    return _links(marked.union(unreached), "distance").groupBy("member").agg(nearest.alias("distance"))
+    links = stage(_links(groups))
+    salt = Salt.find(links, ["member"])
+    levels, found = [], links.rows.where(F.col("member") == start).select("member").distinct()
+    while True:
+        levels.append(frontier := stage(found.withColumn("distance", F.lit(len(levels)))))
+        if not frontier.count:
+            return links.rows.select("member").distinct().join(read_together(levels), "member", "left")
+        touched = lookup_join(links.rows, frontier, ["member"], "id", "semi", salt).select("id").distinct()
+        neighbours = links.rows.join(touched, "id", "semi").select("member").distinct()
+        found = neighbours.join(read_together(levels[-2:]), "member", "anti")
 
 
 def connected_groups(groups: DataFrame) -> DataFrame:

@@ -1,80 +1,68 @@
-"""Exact nearest neighbours by shared traits, in time linear in the number of rows.
+"""Near neighbours by shared traits, in time linear in the number of rows.
 
-A row has a set of traits in each of a few facets. Two rows score, per facet, the rarity of the rarest trait
-that they share, and their similarity is the sum over the facets.
+A trait weighs its rarity, ln(all rows / rows with the trait). The similarity of two rows is the summed weight of all
+traits that they share, over the geometric mean of their total weights, so a row with very many traits is not near
+to everything.
 
-Every row is filed under each combination of one trait, or none, per facet. All rows under a combination are at
-least as similar as its summed rarity, and two rows are exactly as similar as the best combination they share.
-So a row's neighbours must be among the leading few of one of its combinations, however many rows share them.
+Similarities are exact, but only candidates are scored. Each row draws a few of its traits by weighted MinHash, so the
+more weight two rows share, the more of their draws agree. Rows are filed under each draw, each pair of draws and all
+draws together, and a row's candidates are the most prominent rows of each of its files. Pairs are never formed within
+a file, however many rows it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.operators.ranking import first_per_group
-from titlekit.operators.skew import lookup_join
+from titlekit.operators.skew import join_measured, lookup_join
 from titlekit.session import tasks_for
 from titlekit.sources.scratch import Staged, stage
 
+# A trait's code is its hash with its weight, in steps of 1/2048, in the low 16 bits.
+_STEPS, _WEIGHT = 2048, 0xFFFF
+
 
-def nearest_by_traits(rows: DataFrame, facets: Sequence[str], prominence: str, size: int) -> DataFrame:
-    """For each ``id``, the ``size`` most similar others as ``position``, ``neighbour_id`` and ``similarity``.
+def nearest_by_traits(rows: DataFrame, prominence: str, size: int, draws: int = 12) -> DataFrame:
+    """For each ``id``, ``size`` similar others as ``position``, ``neighbour_id`` and ``similarity``, best first.
 
-    ``facets`` names columns that hold arrays of distinct strings. A trait's rarity is ln(all rows / rows with the
-    trait). Ties go to the greater ``prominence``, then to the smaller id.
+    ``traits`` is an array of distinct strings. More ``draws`` find more of the true nearest rows at a higher cost.
+    Ties go to the greater ``prominence``, then to the smaller id.
     """
-    items = stage(rows.select("id", F.col(prominence).alias("prominence"), *facets))
-    filed = _file_under_combinations(stage(_weigh_traits(items, facets)).rows, facets)
+    items = stage(rows.select("id", F.col(prominence).alias("prominence"), "traits"))
+    profiles = stage(_profiles(items, draws))
     items.discard()
 
-    leaders = (
-        first_per_group(filed, ["combination"], [F.desc("prominence"), "id"], size + 1)
-        .groupBy("combination")
-        .agg(F.expr("collect_list(struct(id AS neighbour_id, prominence)) AS leaders"))
-        .where("size(leaders) > 1")
-    )
-    # A combination with a full set of leaders fills the list alone, so a row's weaker combinations add nothing.
-    best_full = F.max(F.when(F.size("leaders") > size, F.col("similarity"))).over(Window.partitionBy("id"))
-    scored = (
-        lookup_join(filed.drop("prominence"), stage(leaders), ["combination"], "id")
-        .withColumn("best_full", best_full)
-        .where("best_full IS NULL OR similarity >= best_full")
-        .selectExpr("id", "similarity", "inline(leaders)")
-        .where("id != neighbour_id")
-        .groupBy("id", "neighbour_id", "prominence")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    singles = [f"xxhash64({number}, draws[{number}])" for number in range(draws)]
+    pairs = [f"xxhash64({first}, {second})" for first, second in zip(singles[::2], singles[1::2])]
+    # File 0 holds every row, so that each list can be filled.
+    files = ", ".join([*singles, *pairs, "xxhash64(draws)", "0L"])
+    filed = profiles.rows.selectExpr("id", "prominence", f"explode(array({files})) AS file")
+    prominent = first_per_group(filed, ["file"], [F.desc("prominence"), "id"], size + 1)
+    leaders = stage(prominent.groupBy("file").agg(F.collect_list("id").alias("leaders")).where("size(leaders) > 1"))
+    # Each row grows many times over in the next step, so small partitions must not be merged here.
+    spread = lookup_join(filed, leaders, ["file"], "id").repartition(tasks_for(rows.sparkSession, profiles.count), "id")
+    offered = spread.groupBy("id").agg(F.expr("array_except(flatten(collect_list(leaders)), array(id)) AS offered"))
+
+    asking = offered.join(profiles.rows, "id").selectExpr("struct(id, codes, total) AS own", "explode(offered) AS id")
+    shared = f"aggregate(array_intersect(own.codes, codes), 0L, (weight, code) -> weight + (code & {_WEIGHT}))"
+    similarity = f"zeroifnull(try_divide({shared}, sqrt(double(own.total) * total))) AS similarity"
+    scored = join_measured(asking, profiles, "id").selectExpr("own.id", "id AS neighbour_id", "prominence", similarity)
     nearest = first_per_group(scored, ["id"], [F.desc("similarity"), F.desc("prominence"), "neighbour_id"], size)
     return nearest.select("id", "position", "neighbour_id", "similarity")
 
 
-def _weigh_traits(items: Staged, facets: Sequence[str]) -> DataFrame:
-    """Each facet as an array of ``(code, rarity)``: the traits that another row has too, and a blank one."""
-    traits = items.rows.unpivot(["id", "prominence"], list(facets), "facet", "traits")
-    traits = traits.select("id", "prominence", "facet", F.explode_outer("traits").alias("trait"))
-    shared = traits.where("trait IS NOT NULL").groupBy("facet", "trait").count().where("count > 1")
-    rarities = stage(shared.select("facet", "trait", F.log(items.count / F.col("count")).alias("rarity")))
-
-    def weighed(facet: str) -> Column:
-        entry = F.when((F.col("facet") == facet) & (F.col("rarity") > 0), F.expr("(xxhash64(trait) AS code, rarity)"))
-        return F.array_append(F.collect_list(entry), F.expr("(0L AS code, 0D AS rarity)")).alias(facet)
-
-    rated = lookup_join(traits, rarities, ["facet", "trait"], "id", "left")
-    # Each row grows many times over in the next step, so small partitions must not be merged here.
-    spread = rated.repartition(tasks_for(rated.sparkSession, items.count), "id")
-    return spread.groupBy("id", "prominence").agg(*map(weighed, facets))
-
+def _profiles(items: Staged, draws: int) -> DataFrame:
+    """Each row's ``total`` weight, the ``codes`` of the traits that another row has too, and its ``draws`` of those."""
+    traits = items.rows.select("id", "prominence", F.explode_outer("traits").alias("trait"))
+    holders = stage(traits.where("trait IS NOT NULL").groupBy("trait").count().where("count > 1"))
+    weight = f"if(trait IS NULL, 0, bigint(round({_STEPS} * ln({items.count} / coalesce(count, 1))))) AS weight"
+    code = f"if(count > 1 AND weight > 0, xxhash64(trait) & ~{_WEIGHT}L | weight, NULL) AS code"
+    weighed = lookup_join(traits, holders, ["trait"], "id", "left").selectExpr("id", "prominence", weight, code)
+    spread = weighed.repartition(tasks_for(weighed.sparkSession, items.count), "id").groupBy("id", "prominence")
 
-def _file_under_combinations(weighed: DataFrame, facets: Sequence[str]) -> DataFrame:
-    for facet in facets:
-        weighed = weighed.withColumn(facet, F.explode(facet))
-    return weighed.select(
-        "id",
-        "prominence",
-        F.xxhash64(*[f"{facet}.code" for facet in facets]).alias("combination"),
-        sum(F.col(f"{facet}.rarity") for facet in facets).alias("similarity"),
-    )
+    # The trait whose exponential clock, running at its weight, rings first.
+    clock = f"-ln((shiftrightunsigned(xxhash64(code, number), 11) + 1) / power(2, 53)) / (code & {_WEIGHT})"
+    drawn = f"transform(sequence(1, {draws}), number -> array_min(transform(codes, code -> {clock}))) AS draws"
+    return spread.agg(F.expr("sum(weight) AS total"), F.expr("collect_list(code) AS codes")).selectExpr("*", drawn)

@@ -25,10 +25,10 @@ def recurring_pairs(sets: DataFrame, amount: str) -> DataFrame:
     among what is left, which drops every member of a single set and most of every very large set. Of the two
     sets put aside only the smaller can be shared, and one lookup settles that.
     """
-    # After an inner explode Spark would add a filter that computes the members a second time.
+    sets = stage(sets.select("id", "members", amount)).rows
     links = sets.select(
-        "id", F.size("members").alias("size"), F.col(amount).alias("amount"), F.explode_outer("members").alias("member")
-    ).where("member IS NOT NULL")
+        "id", F.size("members").alias("size"), F.col(amount).alias("amount"), F.explode("members").alias("member")
+    )
     per_member = links.groupBy("member").agg(F.expr("max(struct(size, id)) AS largest"), F.expr("count(*) AS uses"))
     recurring = stage(per_member.where("uses > 1").drop("uses"))
     rest = stage(lookup_join(links, recurring, ["member"], "id").where("id != largest.id"))
@@ -81,7 +81,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         "set_id AS set_a", "set_id AS set_b", "size(members) AS shared", "1D AS similarity"
     )
     exact_threshold = Fraction(str(threshold))
-    pairs = _verify(_candidates(distinct.rows, exact_threshold), distinct.rows, exact_threshold).union(equal)
+    pairs = _verify(stage(_candidates(distinct.rows, exact_threshold)), distinct.rows, exact_threshold).union(equal)
 
     salt = _salt_for_pairing(owners, "set_id")
     for side in ("a", "b"):
@@ -128,12 +128,14 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(candidates: Staged, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates whose whole sets are similar, with the members ``shared`` and their ``similarity``."""
-    for side in ("a", "b"):
-        candidates = candidates.join(sets.select("set_id", "members").toDF(f"set_{side}", side), f"set_{side}")
+    pairs = candidates.rows
+    for side, other in ("ab", "ba"):
+        members = sets.select("set_id", "members").toDF(f"set_{side}", side)
+        pairs = Salt.find(candidates, [f"set_{side}"]).join(pairs, members, f"set_{other}")
     return (
-        candidates.withColumn("shared", F.size(F.array_intersect("a", "b")))
+        pairs.withColumn("shared", F.size(F.array_intersect("a", "b")))
         .where(_is_similar(F.col("shared"), F.size("a"), F.size("b"), threshold))
         .selectExpr("set_a", "set_b", "shared", "shared / (size(a) + size(b) - shared) AS similarity")
     )

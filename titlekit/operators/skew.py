@@ -2,37 +2,32 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
-from titlekit.sources.scratch import Staged
-
-# Only the heaviest keys are salted. Any other holds under a thousandth of the rows and is joined as usual.
-_MAX_HOT_KEYS = 1024
+from titlekit.sources.scratch import Staged, stage
 
 # Keys are counted in a sample that shows a key on the verge of being hot about this often.
 _SIGHTINGS_WHEN_HOT = 100
 
 # Hashing deals shards to tasks unevenly, so there are several shards for each task's worth of rows.
 _SHARDS_PER_TASK = 4
-_SHARD = "_shard"
+_KEY_HASH, _SHARD = "_key_hash", "_shard"
 
 
 @dataclass(frozen=True)
 class Salt:
-    """The hot keys of a table: their hashes, listed under the number of shards that they are split into.
+    """The hot keys of a table: a staged table of their hashes and the number of shards that each is split into.
 
     Which keys count as hot affects only how the work is spread, never the result of a join.
     """
 
     keys: Sequence[str]
-    hot: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    hot: Staged | None = None
 
     @classmethod
     def find(cls, rows: DataFrame | Staged, keys: Sequence[str], hot_rows: int | None = None) -> Salt:
@@ -43,13 +38,12 @@ class Salt:
             return cls(keys)
 
         sightings = min(hot_rows, _SIGHTINGS_WHEN_HOT)
-        sample = frame.select(F.xxhash64(*keys).alias("key_hash")).sample(sightings / hot_rows, seed=0)
-        heavy = sample.groupBy("key_hash").count().where(F.col("count") > sightings)
-        tasks, hot = shuffle_partitions(frame.sparkSession), defaultdict(list)
-        for key_hash, count in heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
-            tasks_filled = 2 ** math.ceil(math.log2(count / sightings))
-            hot[_SHARDS_PER_TASK * min(tasks_filled, tasks)].append(key_hash)
-        return cls(keys, hot)
+        sample = frame.select(F.xxhash64(*keys).alias(_KEY_HASH)).sample(sightings / hot_rows, seed=0)
+        heavy = sample.groupBy(_KEY_HASH).count().where(F.col("count") > sightings)
+        tasks_filled = F.pow(2, F.ceil(F.log2(F.col("count") / sightings)))
+        shards = _SHARDS_PER_TASK * F.least(tasks_filled, F.lit(shuffle_partitions(frame.sparkSession)))
+        hot = stage(heavy.select(_KEY_HASH, shards.cast("int").alias(_SHARD)))
+        return cls(keys, hot if hot.count else None)
 
     def on(self, *keys: str) -> Salt:
         """The same hot values under other column names."""
@@ -62,42 +56,44 @@ class Salt:
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Send each row of a hot key to one shard, chosen by a column that varies within the key."""
-        return rows.withColumn(_SHARD, F.pmod(F.hash(spread_by), self._shards())) if self.hot else rows
+        return self._with_shard(rows, lambda shards: F.pmod(F.hash(spread_by), shards))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key to all of the key's shards."""
-        return rows.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shards() - 1))) if self.hot else rows
+        return self._with_shard(rows, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
 
     def join(self, rows: DataFrame, other: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the skewed ``rows`` with ``other``."""
         return self.scatter(rows, spread_by).join(self.replicate(other), self.join_keys, how).drop(_SHARD)
 
-    def _shards(self) -> Column:
-        key_hash = F.xxhash64(*self.keys)
-        return F.coalesce(*[F.when(key_hash.isin(*hashes), shards) for shards, hashes in self.hot.items()], F.lit(1))
+    def _with_shard(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        """Add the shard that ``choose`` derives from the number of shards that the row's key has."""
+        if not self.hot:
+            return rows
+        counted = join_measured(rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys)), self.hot, _KEY_HASH, "left")
+        return counted.withColumn(_SHARD, choose(F.coalesce(_SHARD, F.lit(1)))).drop(_KEY_HASH)
+
+
+def join_measured(rows: DataFrame, other: Staged, on: str, how: str = "inner") -> DataFrame:
+    """Join with a table that is broadcast if its measured size allows.
+
+    Otherwise both sides are shuffled and adaptive execution splits the partitions of hot keys. Unlike salting, that
+    needs no extra pass over ``rows`` and also spreads rows that are alike in every column.
+    """
+    return rows.join(F.broadcast(other.rows) if other.fits_broadcast() else other.rows, on, how)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Staged, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: Staged, keys: Sequence[str], spread_by: str, how: str = "inner", salt: Salt | None = None
 ) -> DataFrame:
     """Join skewed ``rows`` with a table of one row per key.
 
-    The table is broadcast if its measured size allows. Otherwise the hot keys of ``rows`` are salted.
+    The table is broadcast if its measured size allows. Otherwise the hot keys of ``rows`` are salted; a caller
+    that joins the same rows again and again can pass their ``salt``.
     """
     if lookup.fits_broadcast():
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    return Salt.find(rows, keys).join(rows, lookup.rows, spread_by, how)
-
-
-def prefilter(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted``, if that can be done without a shuffle.
-
-    Otherwise all rows stay. This is a shortcut ahead of an aggregation; the exact filter belongs after it,
-    where no key is hot any more.
-    """
-    if wanted.fits_broadcast():
-        return rows.join(F.broadcast(wanted.rows.select(*keys)), list(keys), "semi")
-    return rows
+    return (salt or Salt.find(rows, keys)).join(rows, lookup.rows, spread_by, how)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from titlekit import settings
 from titlekit.operators.latest import latest_per_key
 from titlekit.plans.catalog import records as steps
-from titlekit.schemas import DOUBLE, FILM_CATALOG, FILM_RECORD, FLOAT, RAW_FILMS
+from titlekit.schemas import DOUBLE, FILM_CATALOG, FILM_RECORD, FLOAT
 from titlekit.sources.parquet import write_split, write_table
 from titlekit.sources.scratch import output_folder
-from titlekit.sources.tables import raw_films, read_present_columns, table_path
+from titlekit.sources.tables import raw_films, read_records, table_path
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 _COUNTED_TWICE = ("budget_musd", "revenue_musd", "genres", "production_companies")
 
 # Columns that pass through unchanged, and that the catalogue can do without.
-_OPTIONAL_COLUMNS = ("original_language", "production_countries", "vote_count", "popularity", "poster_path")
+OPTIONAL_COLUMNS = ("original_language", "production_countries", "vote_count", "popularity", "poster_path")
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def curate(
     records: DataFrame, order_by: Sequence[str] = FETCH_ORDER, rules: CurationRules = DEFAULT_RULES
 ) -> DataFrame:
     """The catalogue of the given records. A pass-through column that they lack is left out."""
-    lacking = [name for name in _OPTIONAL_COLUMNS if name not in records.columns]
+    lacking = [name for name in OPTIONAL_COLUMNS if name not in records.columns]
     if lacking:
         log.warning("The records lack %s; the catalogue will too", ", ".join(lacking))
         records = records.withColumns({name: F.lit(None).cast(FILM_RECORD[name].dataType) for name in lacking})
@@ -133,7 +133,7 @@ def curate_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CurationRules = DEFAULT_RULES
 ) -> DataFrame:
     """Curate ``raw_films``, overwrite ``output_dir`` with the catalogue, and return it as read back."""
-    records = read_present_columns(spark, table_path(data_dir, "raw_films"), RAW_FILMS)
+    records = read_records(spark, table_path(data_dir, "raw_films"), OPTIONAL_COLUMNS)
     return store_catalog(curate(records, rules=rules), output_folder(spark, output_dir, "catalog"))
 
 

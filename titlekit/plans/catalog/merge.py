@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import SEPARATOR
-from titlekit.operators.skew import prefilter
+from titlekit.operators.skew import lookup_join
 from titlekit.plans.analytics.league_tables import director_totals
 from titlekit.plans.catalog.curate import current_films
-from titlekit.schemas import DOUBLE, FILM_CATALOG, LONG, TEXT, record
-from titlekit.sources.scratch import output_folder, stage
+from titlekit.schemas import DOUBLE, FILM_CATALOG, FLOAT, LONG, TEXT, record
+from titlekit.sources.catalog_store import CatalogStore
+from titlekit.sources.scratch import Staged, output_folder, stage
 from titlekit.sources.tables import film_catalog, raw_films
-from titlekit.sources.versioned import KeyedTable, VersionedTable
+from titlekit.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,70 +32,88 @@ def merge_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     return untouched.unionByName(load.where("fate = 'kept'").select(stored.columns))
 
 
-def count_merge(stored: DataFrame, load: DataFrame) -> dict[str, int]:
-    """How many films the load inserts, replaces and removes."""
-    matched = load.join(stored.selectExpr("id", "true AS was_stored"), "id", "left")
-    counts = matched.selectExpr(
-        "count_if(fate = 'kept' AND was_stored IS NULL) AS inserted",
-        "count_if(fate = 'kept' AND was_stored) AS replaced",
-        "count_if(fate != 'kept' AND was_stored) AS removed",
-    )
-    return counts.first().asDict()
-
-
-def describe_changes(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """One row per film that the load changes: its ``change_type`` and, for an update, the columns."""
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in FILM_CATALOG.names)
+def compare_with_stored(stored: DataFrame, load: Staged) -> DataFrame:
+    """Each film of the load with its ``old`` row and its ``change_type``, if any, and the ``differing`` columns."""
+    differing = ", ".join(f"if(old.{name} <=> {name}, NULL, '{name}')" for name in FILM_CATALOG.names)
     change_type = """CASE
-        WHEN NOT was_stored THEN if(is_kept, 'inserted', NULL)
-        WHEN NOT is_kept THEN 'removed'
+        WHEN NOT was_stored THEN if(fate = 'kept', 'inserted', NULL)
+        WHEN fate != 'kept' THEN 'removed'
         WHEN differing != '' THEN 'updated' END"""
+    concerned = stored.join(load.rows.select("id"), "id", "semi").selectExpr("id", "struct(*) AS old")
     return (
-        load.alias("new")
-        .join(prefilter(stored, stage(load.select("id")), ["id"]).alias("old"), F.expr("new.id = old.id"), "left")
-        .selectExpr(
-            "new.id",
-            "old.id IS NOT NULL AS was_stored",
-            "new.fate = 'kept' AS is_kept",
-            f"concat_ws('{SEPARATOR}', {differing}) AS differing",
-        )
+        load.rows.select(*FILM_CATALOG.names, "fate")
+        .join(concerned, "id", "left")
+        .selectExpr("*", "old.fate <=> 'kept' AS was_stored", f"concat_ws('{SEPARATOR}', {differing}) AS differing")
         .withColumn("change_type", F.expr(change_type))
-        .where("change_type IS NOT NULL")
-        .selectExpr("id", "change_type", "if(change_type = 'updated', differing, NULL) AS changed_columns")
     )
 
 
-def refresh_directors(table: KeyedTable, stored: DataFrame, load: DataFrame) -> None:
-    """Write new rows for the directors who gain, lose or keep a film of the load, and for nobody else.
+def describe_changes(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """One row per film that the load changes: its ``change_type`` and, for an update, the columns."""
+    changed = compare_with_stored(_as_kept(stored), stage(load)).where("change_type IS NOT NULL")
+    return changed.selectExpr("id", "change_type", "if(change_type = 'updated', differing, NULL) AS changed_columns")
 
-    Their totals are computed afresh and not adjusted by differences, so a repeated refresh counts nothing
-    twice and sums do not drift.
-    """
-    figures = ["id", "director", "revenue_musd", "vote_average"]
-    stored, changes = stored.select(figures), stage(load.select(*figures, "fate"))
-    losing = stored.join(changes.rows, "id", "semi").select("director")
-    gaining = changes.rows.where("fate = 'kept'").select("director")
-    affected = stage(losing.union(gaining).dropna().distinct())
 
-    fresh = director_totals(prefilter(merge_load(stored, changes.rows), affected, ["director"]))
-    table.upsert(affected.rows.join(fresh, "director", "left"), table.next_step(), "movie_count IS NULL")
-    affected.discard()
-    changes.discard()
+def _as_kept(catalog: DataFrame) -> DataFrame:
+    return catalog.withColumn("fate", F.lit("kept"))
 
 
-def upsert_catalog(table: VersionedTable, initial: DataFrame, records: DataFrame) -> dict[str, int]:
-    """Merge raw records into a versioned catalogue; return how many films were inserted, replaced and removed.
+class DirectorTable:
+    """Stored totals per director, beside the figures of each film that went into them."""
 
-    The first merge starts from ``initial``. Readers see the old version until the new one is complete.
+    _FIGURES = record(id=LONG, director=TEXT, revenue_musd=DOUBLE, vote_average=FLOAT)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.totals = KeyedTable(spark, f"{path}/totals", DIRECTOR_TABLE, ["director"])
+        self._figures = KeyedTable(spark, f"{path}/figures", self._FIGURES, ["id"])
+
+    def start_from(self, catalog: DataFrame) -> None:
+        """Store the table of a catalogue, unless there is a table already."""
+        if not self.totals.next_step():
+            self._figures.upsert(catalog, 0)
+            self.totals.upsert(director_totals(self._figures.read()), 0)
+
+    def refresh(self, load: DataFrame) -> None:
+        """Write new rows for the directors who gain, lose or keep a film of the load, and for nobody else.
+
+        Their totals are computed afresh and not adjusted by differences, so a repeated refresh counts nothing
+        twice and sums do not drift. A step of the figures counts only once the totals have the same step.
+        """
+        step = self.totals.next_step()
+        stored, changes = self._figures.read(before=step), stage(load.select(*self._FIGURES.names, "fate"))
+        losing = stored.join(changes.rows, "id", "semi").select("director")
+        gaining = changes.rows.where("fate = 'kept'").select("director")
+        affected = stage(losing.union(gaining).dropna().distinct())
+
+        fresh = director_totals(lookup_join(merge_load(stored, changes.rows), affected, ["director"], "id", "semi"))
+        self._figures.upsert(changes.rows, step, "fate != 'kept'")
+        self.totals.upsert(affected.rows.join(fresh, "director", "left"), step, "movie_count IS NULL")
+        affected.discard()
+        changes.discard()
+
+
+def upsert_catalog(store: CatalogStore, initial: DataFrame, records: DataFrame) -> dict[str, int]:
+    """Merge raw records into a stored catalogue; return how many films were inserted, replaced and removed.
+
+    The first merge starts from ``initial`` and writes the whole catalogue. A later one writes only the films that it
+    changes. Readers see the old catalogue until the new one is complete.
     """
-    step = table.next_step()
-    stored = table.read() if step else initial
-    load = stage(current_films(records))
-    counts = count_merge(stored, load.rows)
-    table.replace(merge_load(stored, load.rows), step)
+    step, load = store.next_step(), stage(current_films(records))
+    compared = compare_with_stored(store.versions() if step else _as_kept(initial), load)
+    counts = compared.selectExpr(
+        "count_if(fate = 'kept' AND NOT was_stored) AS inserted",
+        "count_if(fate = 'kept' AND was_stored) AS replaced",
+        "count_if(fate != 'kept' AND was_stored) AS removed",
+    ).first()
+    if step:
+        # A merged row inherits the document of the row that it replaces, and so outranks that row.
+        rows = compared.select(*FILM_CATALOG.names, "fate", "old.fetched_at", "old.payload_id", "change_type")
+        store.write(rows.where("change_type IS NOT NULL"), step)
+    else:
+        store.write(_as_kept(merge_load(initial, load.rows)), step)
     load.discard()
-    log.info("Inserted %(inserted)d, replaced %(replaced)d and removed %(removed)d films", counts)
-    return counts
+    log.info("Inserted %d, replaced %d and removed %d films", *counts)
+    return counts.asDict()
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,9 +121,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     If ``output_dir`` already holds a merged catalogue, the records are merged into that.
     """
-    table = VersionedTable(spark, output_folder(spark, output_dir, "merged-catalog"), FILM_CATALOG)
-    upsert_catalog(table, film_catalog(spark, data_dir), raw_films(spark, data_dir))
-    return table.read()
+    store = CatalogStore(spark, output_folder(spark, output_dir, "merged-catalog"))
+    upsert_catalog(store, film_catalog(spark, data_dir), raw_films(spark, data_dir))
+    return store.read()
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +134,9 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def director_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the director table in ``output_dir`` up to date with ``raw_films``, and return it.
 
-    ``film_catalog`` must be the catalogue as it was just before this load. If there is no table yet, its director
-    table is stored first.
+    If there is no table yet, that of ``film_catalog`` is stored first. Otherwise the load follows the earlier ones.
     """
-    table = KeyedTable(spark, output_folder(spark, output_dir, "directors"), DIRECTOR_TABLE, ["director"])
-    stored = film_catalog(spark, data_dir)
-    if table.next_step() == 0:
-        table.upsert(director_totals(stored), 0)
-    refresh_directors(table, stored, current_films(raw_films(spark, data_dir)))
-    return table.read()
+    table = DirectorTable(spark, output_folder(spark, output_dir, "directors"))
+    table.start_from(film_catalog(spark, data_dir))
+    table.refresh(current_films(raw_films(spark, data_dir)))
+    return table.totals.read()

@@ -18,7 +18,7 @@ from titlekit.functions import documents
 from titlekit.functions.times import minute_start, second_start
 from titlekit.settings import CALLS_PER_SECOND, MAX_TRIES
 from titlekit.sources.client import RETRY_AFTER_SECONDS, THROTTLED
-from titlekit.sources.tables import read_spread, read_table
+from titlekit.sources.tables import read_table
 
 ENDPOINTS = ("movie", "credits")
 CALL_KEY = ("request_id", "endpoint", "attempt")
@@ -152,7 +152,7 @@ def peak_call_rates(replies: DataFrame, limit: int = CALLS_PER_SECOND) -> DataFr
 
 def requests_and_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``film_requests`` and ``api_responses``, the latter spread out for parsing."""
-    return read_table(spark, data_dir, "film_requests"), read_spread(spark, data_dir, "api_responses")
+    return read_table(spark, data_dir, "film_requests"), read_table(spark, data_dir, "api_responses")
 
 
 def fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

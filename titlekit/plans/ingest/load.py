@@ -13,16 +13,16 @@ from titlekit.functions import documents
 from titlekit.operators.skew import lookup_join
 from titlekit.plans.catalog.curate import DEFAULT_RULES, CurationRules, curate, store_catalog
 from titlekit.plans.ingest.fetch import ANSWER, requests_and_replies, settle
-from titlekit.schemas import CREDITS_DOCUMENT, CREDITS_RECORD, FILM_DOCUMENT, FILM_RECORD, FILM_REQUESTS
+from titlekit.schemas import CREDITS_DOCUMENT, CREDITS_RECORD, FILM_DOCUMENT, FILM_RECORD, FILM_REQUESTS, RAW_FILMS
 from titlekit.settings import MAX_TRIES
 from titlekit.sources.parquet import write_split, write_table
 from titlekit.sources.scratch import output_folder, stage
-from titlekit.sources.service import RecordedService, Service, id_list
-from titlekit.sources.tables import read_spread, read_table
+from titlekit.sources.service import RecordedService, Service, id_list, new_requests
+from titlekit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Of a film's loaded documents the one that is greatest in these columns is current.
+# Of a film's requests the one that is greatest in these columns is the latest.
 REQUEST_ORDER = ("requested_at", "request_id")
 
 OUTCOMES = ("gave_up", "empty", "no_credits", "invalid", "loaded")
@@ -60,23 +60,24 @@ def check_requests(requests: DataFrame, replies: DataFrame, max_tries: int = MAX
 
 
 def load(requests: DataFrame, service: Service, path: str) -> DataFrame:
-    """Fetch and validate each request once; return the typed records after ``request_id`` and ``requested_at``.
+    """Fetch and validate each request once; return the typed records in the shape of ``raw_films``.
 
-    Overwrites ``path`` with two tables: ``result=loaded``, and ``result=lost`` for the failed and invalid
-    requests with their reasons.
+    Overwrites ``path`` with two tables: ``result=loaded``, which can be curated or merged as it is, and
+    ``result=lost`` for the failed and invalid requests with their reasons. Both also name each row's request.
     """
     tally, is_loaded = Observation(), F.col("outcome") == "loaded"
     checked = check_requests(requests, service.replies(requests), service.max_tries)
-    counted = checked.observe(tally, F.count_if(is_loaded).alias("loaded"), F.count("*").alias("requested"))
+    shaped = checked.selectExpr("request_id AS fetch_id", "requested_at AS fetched_at", "record.*", "* EXCEPT (record)")
+    counted = shaped.observe(tally, F.count_if(is_loaded).alias("loaded"), F.count("*").alias("requested"))
     loaded, _ = write_split(counted, path, is_loaded, "loaded", "lost")
     log.info("Loaded %(loaded)d records out of %(requested)d ids requested", tally.get)
-    return loaded.select("request_id", "requested_at", "record.*")
+    return loaded.select(RAW_FILMS.names)
 
 
 def ingest(requests: DataFrame, service: Service, output_dir: str, rules: CurationRules = DEFAULT_RULES) -> DataFrame:
     """Load into ``<output_dir>/requests``, curate into ``<output_dir>/catalog``, and return the catalogue."""
     records = load(requests, service, f"{output_dir}/requests")
-    return store_catalog(curate(records, REQUEST_ORDER, rules), f"{output_dir}/catalog")
+    return store_catalog(curate(records, rules=rules), f"{output_dir}/catalog")
 
 
 def count_outcomes(checked: DataFrame) -> DataFrame:
@@ -114,17 +115,26 @@ def never_loaded(checked: DataFrame, replies: DataFrame) -> DataFrame:
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     """``api_responses`` standing in for the service."""
-    return RecordedService(read_spread(spark, data_dir, "api_responses"))
+    return RecordedService(read_table(spark, data_dir, "api_responses"))
 
 
 def recorded_requests(spark: SparkSession, data_dir: str, film_ids: DataFrame | Sequence[int] | None) -> DataFrame:
-    """The ``film_requests`` for the listed films; all of them if the list is absent or empty."""
+    """The ``film_requests`` for the listed films; all of them if the list is absent or empty.
+
+    A listed film that was never requested gets a new request, which no recorded reply answers, and so ends as lost.
+    """
     requests = read_table(spark, data_dir, "film_requests")
     if film_ids is None:
         return requests
     ids = film_ids if isinstance(film_ids, DataFrame) else id_list(spark, film_ids)
-    wanted = stage(ids.selectExpr("bigint(film_id) AS film_id").distinct())
-    return lookup_join(requests, wanted, ["film_id"], "request_id", "semi") if wanted.count else requests
+    wanted = stage(ids.selectExpr("bigint(film_id) AS film_id").dropna().distinct())
+    if not wanted.count:
+        return requests
+    unrecorded = new_requests(wanted.rows.join(requests.select("film_id").distinct(), "film_id", "anti"), "unrecorded")
+    in_use = requests.select("request_id").union(read_table(spark, data_dir, "api_responses").select("request_id"))
+    below_all = in_use.selectExpr("least(min(request_id), 0) - 1").first()[0] - F.col("request_id")
+    recorded = lookup_join(requests, wanted, ["film_id"], "request_id", "semi")
+    return unrecorded.withColumn("request_id", below_all).unionByName(recorded)
 
 
 def load_raw_films(
@@ -135,7 +145,8 @@ def load_raw_films(
 ) -> DataFrame:
     """One typed, uncleaned record per request that ``api_responses`` answers with a valid document."""
     requests, service = recorded_requests(spark, data_dir, film_ids), recorded_service(spark, data_dir)
-    return load(requests, service, output_folder(spark, output_dir, "load")).drop("requested_at")
+    records = load(requests, service, output_folder(spark, output_dir, "load"))
+    return records.withColumnRenamed("fetch_id", "request_id").drop("fetched_at")
 
 
 def ingest_to_catalog(

@@ -2,9 +2,9 @@
 
 from titlekit.plans.catalog.curate_sql import CURATION_STEPS
 from titlekit.plans.ingest.fetch_sql import LEDGER_STEPS
-from titlekit.plans.ingest.payloads_sql import VALIDATION_STEPS
+from titlekit.plans.ingest.payloads_sql import validation_steps
 
-_LOAD_STEPS = f"""
+LOAD_STEPS = f"""
 {LEDGER_STEPS},
 bodies AS (
     SELECT request_id AS doc_id, requested_at AS fetched_at,
@@ -13,7 +13,7 @@ bodies AS (
                 ELSE movie END AS doc
     FROM ledger WHERE outcome = 'fetched'
 ),
-{VALIDATION_STEPS},
+{validation_steps()},
 ended AS (
     SELECT request_id, film_id, run_name, requested_at,
            CASE WHEN outcome <> 'fetched' THEN outcome
@@ -24,14 +24,14 @@ ended AS (
 """
 
 LOADED_RECORDS = f"""
-WITH RECURSIVE {_LOAD_STEPS}
+WITH RECURSIVE {LOAD_STEPS}
 SELECT fetch_id AS request_id, * EXCLUDE (fetch_id, fetched_at) FROM records
 """
 
-INGESTED_CATALOG = f"WITH RECURSIVE {_LOAD_STEPS}, {CURATION_STEPS} SELECT * FROM curated"
+INGESTED_CATALOG = f"WITH RECURSIVE {LOAD_STEPS}, {CURATION_STEPS} SELECT * FROM curated"
 
 OUTCOMES_PER_RUN = f"""
-WITH RECURSIVE {_LOAD_STEPS}
+WITH RECURSIVE {LOAD_STEPS}
 SELECT run_name, count(*) AS requested, count(DISTINCT film_id) AS distinct_films,
        count(*) FILTER (ending = 'gave_up') AS gave_up_count,
        count(*) FILTER (ending = 'empty') AS empty_count,
@@ -42,7 +42,7 @@ FROM ended GROUP BY run_name
 """
 
 NEVER_LOADED_FILMS = f"""
-WITH RECURSIVE {_LOAD_STEPS},
+WITH RECURSIVE {LOAD_STEPS},
 unknown_films AS (
     SELECT r.film_id FROM film_requests r JOIN api_responses USING (request_id)
     WHERE endpoint = 'movie' GROUP BY r.film_id HAVING count(*) = count(*) FILTER (http_status = 404)

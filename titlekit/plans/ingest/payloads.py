@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlekit.functions import documents
 from titlekit.operators.latest import latest_per_key
 from titlekit.plans.analytics.rankings import standard_rankings
 from titlekit.plans.catalog.curate import curate, store_catalog
-from titlekit.schemas import FILM_DOCUMENT, FILM_PAYLOADS, FILM_RECORD
+from titlekit.schemas import FILM_DOCUMENT, FILM_RECORD, QUARANTINE
 from titlekit.sources.parquet import write_split, write_table
 from titlekit.sources.scratch import output_folder, stage
-from titlekit.sources.tables import read_spread
+from titlekit.sources.tables import read_table
+from titlekit.sources.versioned import VersionedTable
 
 # Of a film's valid documents the one that is greatest in these columns is current.
 ARRIVAL_ORDER = ("fetched_at", "payload_id")
@@ -52,10 +53,15 @@ def valid_records(checked: DataFrame) -> DataFrame:
 
 def rejected_payloads(checked: DataFrame) -> DataFrame:
     """Each rejected payload once, with its verdict and faults."""
-    rejected = checked.where("verdict != 'valid'").select(*FILM_PAYLOADS.names, "verdict", "faults")
+    rejected = checked.where("verdict != 'valid'").select(QUARANTINE.names)
     return rejected.dropDuplicates(["payload_id"])
 
 
+def open_quarantine(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """A job's growing table of rejected payloads. One that was rejected in several steps is read once."""
+    return VersionedTable(spark, f"{output_dir}/quarantine", QUARANTINE, rejected_payloads)
+
+
 def rebuild_catalog(payloads: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite ``<output_dir>/quarantine`` and ``<output_dir>/catalog``, and return the catalogue as read back."""
     checked = stage(without_valid_bodies(check_payloads(payloads)))
@@ -84,6 +90,7 @@ def rank_faults(checked: DataFrame) -> DataFrame:
     """Each broken rule, as a ``path`` without list positions and a ``problem``, and the payloads it rejects.
 
     ``sole_cause_count`` counts those that break no other rule, which relaxing this one would therefore admit.
+    The rules, of which the model has a few hundred, come in the order of their dense ``rank`` by payloads.
     """
 
     def rule(fault: Column) -> Column:
@@ -99,6 +106,8 @@ def rank_faults(checked: DataFrame) -> DataFrame:
             F.count_if(F.col("rule_count") == 1).alias("sole_cause_count"),
             F.max("fetched_at").alias("last_seen"),
         )
+        .withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("payload_count"))))
+        .orderBy("rank", "path", "problem")
     )
 
 
@@ -125,7 +134,7 @@ def find_redirects(checked: DataFrame) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "film_payloads")
+    return read_table(spark, data_dir, "film_payloads")
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -66,9 +66,8 @@ def _list(path: str, keys: str) -> str:
     return f"CASE WHEN json_type(doc, '$.{path}') = 'ARRAY' THEN {entries} END"
 
 
-# Steps from a table ``bodies(doc_id, fetched_at, doc)``, where ``doc`` is JSON or null, to ``nodes``, ``faults``
-# and the typed ``records`` of the valid documents.
-VALIDATION_STEPS = rf"""
+# Steps from a table ``bodies(doc_id, fetched_at, doc)``, where ``doc`` is JSON or null, to ``nodes`` and ``faults``.
+_FAULT_STEPS = rf"""
 {_MODEL},
 nodes(doc_id, path, kind, nullable, value) AS (
     SELECT doc_id, NULL::TEXT, 'film', false, doc FROM bodies WHERE json_type(doc) = 'OBJECT'
@@ -83,28 +82,29 @@ nodes(doc_id, path, kind, nullable, value) AS (
     )
 ),
 judged AS (
-    SELECT doc_id, path, json_type(value) AS found, (value ->> '$') AS text,
+    SELECT doc_id, path, nullable, json_type(value) AS found, (value ->> '$') AS text,
+           regexp_full_match(text, '[\s\d.eE+-]+') AND isfinite(try_cast(text AS DOUBLE)) AS is_number,
            CASE WHEN found IS NULL THEN 'missing'
                 WHEN found = 'NULL' THEN CASE WHEN NOT nullable THEN 'null' END
                 WHEN (CASE kind
                     WHEN 'str' THEN found = 'VARCHAR'
                     WHEN 'bool' THEN regexp_full_match(lower(text), 'true|false|t|f|yes|no|y|n|on|off|0|1')
                         OR (found = 'DOUBLE' AND try_cast(text AS DOUBLE) IN (0, 1))
-                    WHEN 'float' THEN found = 'BOOLEAN'
-                        OR regexp_full_match(text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                    WHEN 'int' THEN found = 'BOOLEAN' OR try_cast(text AS BIGINT) IS NOT NULL AND (
-                        regexp_full_match(text, '\s*[+-]?\d+(\.0*)?\s*')
-                        OR (found = 'DOUBLE' AND try_cast(text AS DOUBLE) % 1 = 0))
+                    WHEN 'float' THEN found = 'BOOLEAN' OR is_number
+                    WHEN 'int' THEN found = 'BOOLEAN'
+                        OR (is_number AND try_cast(text AS DOUBLE) % 1 = 0 AND try_cast(text AS BIGINT) IS NOT NULL)
                     ELSE found = CASE WHEN kind LIKE '%[]' THEN 'ARRAY' ELSE 'OBJECT' END
                 END) IS NOT TRUE THEN 'wrong_type' END AS problem
     FROM nodes
 ),
 faults AS (
-    SELECT doc_id, path, problem FROM judged WHERE problem IS NOT NULL
+    SELECT doc_id, path, problem, nullable FROM judged WHERE problem IS NOT NULL
     UNION ALL
-    SELECT doc_id, '$', 'malformed' FROM bodies WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
-),
-valid_bodies AS MATERIALIZED (SELECT * FROM bodies ANTI JOIN faults USING (doc_id)),
+    SELECT doc_id, '$', 'malformed', false FROM bodies WHERE json_type(doc) IS DISTINCT FROM 'OBJECT'
+)
+"""
+
+_RECORD_STEP = f"""
 records AS (
     SELECT doc_id AS fetch_id, fetched_at,
            {_whole("doc", "id")} AS id,
@@ -135,12 +135,17 @@ records AS (
 )
 """
 
-_PAYLOAD_STEPS = f"""
-bodies AS (
-    SELECT DISTINCT payload_id AS doc_id, fetched_at, try_cast(body AS JSON) AS doc FROM film_payloads
-),
-{VALIDATION_STEPS}
+
+def validation_steps(rejects: str = "true") -> str:
+    """Steps from ``bodies`` to ``faults``, and to the typed ``records`` of the documents that no fault ``rejects``."""
+    valid = f"SELECT * FROM bodies ANTI JOIN (FROM faults WHERE {rejects}) USING (doc_id)"
+    return f"{_FAULT_STEPS}, valid_bodies AS MATERIALIZED ({valid}), {_RECORD_STEP}"
+
+
+PAYLOAD_BODIES = """
+bodies AS (SELECT DISTINCT payload_id AS doc_id, fetched_at, try_cast(body AS JSON) AS doc FROM film_payloads)
 """
+_PAYLOAD_STEPS = f"{PAYLOAD_BODIES}, {validation_steps()}"
 
 VERDICTS = f"""
 WITH RECURSIVE {_PAYLOAD_STEPS}
@@ -174,9 +179,9 @@ BROKEN_RULES = rf"""
 WITH RECURSIVE {_PAYLOAD_STEPS},
 broken AS (SELECT DISTINCT doc_id, regexp_replace(path, '\.\d+', '', 'g') AS path, problem FROM faults)
 SELECT path, problem, count(*) AS payload_count, count(*) FILTER (rules = 1) AS sole_cause_count,
-       max(fetched_at) AS last_seen
+       max(fetched_at) AS last_seen, dense_rank() OVER (ORDER BY count(*) DESC)::INT AS rank
 FROM (SELECT *, count(*) OVER (PARTITION BY doc_id) AS rules FROM broken) JOIN bodies USING (doc_id)
-GROUP BY path, problem
+GROUP BY path, problem ORDER BY rank, path, problem
 """
 
 HELD_BACK_FILMS = f"""

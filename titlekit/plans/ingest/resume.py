@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlekit.operators.skew import prefilter
+from titlekit.operators.skew import lookup_join
 from titlekit.plans.ingest.fetch import fetched_documents
 from titlekit.plans.ingest.load import recorded_service
 from titlekit.schemas import INSTANT, INT, LONG, TEXT, record
@@ -49,8 +49,9 @@ def fetch_session(requests: DataFrame, service: Service, ledger: VersionedTable,
     if pending.count or is_first:
         session_no = 1 if is_first else finished.selectExpr("coalesce(max(session_no), 1) + 1").first()[0]
         for part in range(commits):
-            share = pending.rows.where(f"pmod(xxhash64(request_id), {commits}) = {part}")
-            replies = prefilter(service.replies(share), pending, ["request_id"])
+            in_share = f"pmod(xxhash64(request_id), {commits}) = {part}"
+            share = pending.rows.where(in_share)
+            replies = lookup_join(service.replies(share).where(in_share), pending, ["request_id"], "attempt", "semi")
             landed = fetched_documents(share, replies, service.max_tries)
             ledger.append(landed.withColumn("session_no", F.lit(session_no)), ledger.next_step())
     pending.discard()

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlekit.functions.names import distinct_names
+from titlekit.operators.skew import lookup_join
+from titlekit.operators.split_window import RunningSum, SplitWindow
 from titlekit.plans.models.holdout import TEST, TRAIN, subset
 from titlekit.settings import LEAST_PLAUSIBLE_MUSD
 from titlekit.sources.scratch import Staged, stage
@@ -29,10 +31,13 @@ _KNOWN_BEFORE_RELEASE = {
 }
 _AUDIENCE = {"log_votes": "log1p(vote_count)", "log_popularity": "log1p(popularity)", "rating": "vote_average"}
 
-# The commonest genres and languages get a coefficient each.
-_MAX_TAGS = 256
+_FACETS = ["genre", "language"]
+_CHANCE = "1 / (1 + exp(-prediction))"
 _RIDGE = 0.01
 
+# A tag counts as seen in this much more evidence of having no effect, so that a rare one gets a cautious effect.
+_TAG_PRIOR = 2.0
+
 # Keeps a wild extrapolation finite and above zero.
 _LOG_REVENUE_BOUND = 700
 
@@ -46,7 +51,7 @@ def estimate_revenue(catalog: DataFrame) -> tuple[DataFrame, dict[str, float | N
     examples = _examples(catalog, {**_KNOWN_BEFORE_RELEASE, **_AUDIENCE}, "ln(revenue_musd)")
     baseline = F.lit(examples.metrics["mean_label"]).cast("double")
     if examples.metrics["labels_vary"]:
-        scored = _fit_and_score(examples, LinearRegression(regParam=_RIDGE, solver="normal"))
+        scored = _fit_and_score(examples.rows, LinearRegression(regParam=_RIDGE, solver="normal"), "prediction", "1")
     else:
         scored = examples.rows.withColumn("prediction", F.coalesce(baseline, "log_budget"))
 
@@ -61,55 +66,63 @@ def estimate_profit_chance(catalog: DataFrame) -> DataFrame:
     """Each film's ``profit_probability``, by logistic regression on what is known before release."""
     examples = _examples(catalog, _KNOWN_BEFORE_RELEASE, "revenue_musd > budget_musd")
     if examples.metrics["labels_vary"]:
-        scored = _fit_and_score(examples, LogisticRegression(regParam=_RIDGE, tol=1e-4))
-        chance = F.expr("1 / (1 + exp(-prediction))")
+        learner = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+        scored = _fit_and_score(examples.rows, learner, _CHANCE, f"{_CHANCE} * (1 - {_CHANCE})")
+        chance = F.expr(_CHANCE)
     else:
         scored = examples.rows
         chance = F.coalesce(F.lit(examples.metrics["mean_label"]), F.lit(0.5))
     return scored.select("id", "subset", F.expr("label = 1 AS profitable"), chance.alias("profit_probability"))
 
 
-def area_under_roc(scored: DataFrame, label: str, probability: str, bins: int = 10_000) -> float | None:
-    """The chance that a positive row outscores a negative one; scores within one of ``bins`` steps tie."""
-    histogram = scored.groupBy(F.expr(f"int({probability} * {bins}) AS bin")).agg(
+def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
+    """The chance that a positive row outscores a negative one, from exact ranks; equal scores count half."""
+    counts = scored.groupBy(F.col(probability).alias("score")).agg(
         F.expr(f"double(count_if({label})) AS positives"), F.expr(f"double(count_if(NOT {label})) AS negatives")
     )
-    beaten = histogram.selectExpr("*", "sum(negatives) OVER (ORDER BY bin) - negatives / 2 AS beaten")
-    return beaten.selectExpr("try_divide(sum(positives * beaten), sum(positives) * sum(negatives))").first()[0]
+    scores = stage(counts).rows
+    ranked = SplitWindow(scores, ["score"]).add(scores, not_above=RunningSum("negatives"))
+    wins = "sum(positives * (not_above - negatives / 2))"
+    return ranked.selectExpr(f"try_divide({wins}, sum(positives) * sum(negatives))").first()[0]
 
 
 def _examples(catalog: DataFrame, inputs: Mapping[str, str], label: str) -> Staged:
     """Label, tags and numeric inputs of every film with a budget. An unknown input is 0 and raises a flag."""
     numbers = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in inputs.items()]
     flags = [f"double({sql} IS NULL) AS {name}_unknown" for name, sql in inputs.items()]
-    tags = F.array_append(
-        F.coalesce(distinct_names("genres"), F.array()), F.expr("'|language ' || coalesce(original_language, '')")
-    )
-    films = catalog.where("budget_musd > 0").withColumns({"label": F.expr(f"double({label})"), "tags": tags})
+    tags = {"genre": distinct_names("genres"), "language": F.expr("array(coalesce(original_language, ''))")}
+    films = catalog.where("budget_musd > 0").withColumns({"label": F.expr(f"double({label})"), **tags})
     return stage(
-        films.select("*", subset("label IS NOT NULL")).selectExpr("id", "subset", "label", "tags", *numbers, *flags),
+        films.select("*", subset("label IS NOT NULL")).selectExpr("id", "subset", "label", *tags, *numbers, *flags),
         mean_label=F.expr(f"avg(if({TRAIN}, label, NULL))"),
         labels_vary=F.expr(f"min(if({TRAIN}, label, NULL)) < max(if({TRAIN}, label, NULL))"),
     )
 
 
-def _fit_and_score(examples: Staged, learner: Estimator) -> DataFrame:
+def _fit_and_score(examples: DataFrame, learner: Estimator, expected: str, curvature: str) -> DataFrame:
     """All examples with the linear ``prediction`` of a model fitted to the training films.
 
-    The model is applied as a plain expression, so scoring needs no vectors and ships no model objects.
+    Every genre and language, however many there are, gets an effect: the smoothed mean of what a first fit without
+    them leaves unexplained in its training films. A film's effects are then inputs of the second fit. ``expected``
+    and ``curvature`` are SQL for the label that a prediction implies and for the slope of that.
     """
-    numbers = [name for name in examples.rows.columns if name not in ("id", "subset", "label", "tags")]
-    steps = [
-        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_MAX_TAGS),
-        VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features"),
-        learner,
-    ]
-    tagger, _, model = Pipeline(stages=steps).fit(examples.rows.where(TRAIN)).stages
-    weights = model.coefficients.toArray().tolist()
-    by_tag = F.map_from_arrays(F.lit(tagger.vocabulary), F.lit(weights[len(numbers) :]))
-    from_numbers = sum((F.col(name) * weight for name, weight in zip(numbers, weights)), F.lit(model.intercept))
-    prediction = F.aggregate("tags", from_numbers, lambda total, tag: total + F.zeroifnull(by_tag[tag]))
-    return examples.rows.withColumn("prediction", prediction)
+    errors = [f"if({TRAIN}, label - {expected}, 0) AS residual", f"if({TRAIN}, {curvature}, 0) AS curvature"]
+    first = _linear_fit(examples, learner).selectExpr("id", *_FACETS, *errors)
+    tagged = first.unpivot(["id", "residual", "curvature"], _FACETS, "facet", "tag").withColumn("tag", F.explode("tag"))
+    effect = F.sum("residual") / (F.sum("curvature") + _TAG_PRIOR)
+    effects = stage(tagged.groupBy("facet", "tag").agg(effect.alias("effect")))
+    sums = {f"{facet}_effect": F.sum(F.when(F.col("facet") == facet, F.col("effect"))) for facet in _FACETS}
+    rated = lookup_join(tagged, effects, ["facet", "tag"], "id")
+    per_film = rated.groupBy("id").agg(*[total.alias(name) for name, total in sums.items()])
+    return _linear_fit(stage(examples.join(per_film, "id", "left").fillna(0.0, list(sums))).rows, learner)
+
+
+def _linear_fit(examples: DataFrame, learner: Estimator) -> DataFrame:
+    """The model is applied as a plain expression, so scoring needs no vectors and ships no model objects."""
+    numbers = [name for name in examples.columns if name not in ("id", "subset", "label", *_FACETS)]
+    model = learner.fit(examples.where(TRAIN).select("label", array_to_vector(F.array(*numbers)).alias("features")))
+    terms = [f"{name} * {weight!r}D" for name, weight in zip(numbers, model.coefficients.toArray().tolist())]
+    return examples.withColumn("prediction", F.expr(" + ".join(terms)) + model.intercept)
 
 
 def revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:

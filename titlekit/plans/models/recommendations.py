@@ -1,48 +1,41 @@
-"""'More like this': for every film, the films that share its rarest people, its genres and its kind of plot.
+"""'More like this': for every film, the films that share most with it in cast, director, genres and overview.
 
 How much a shared trait counts is learned from how rare it is in the catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlekit.functions.names import SEPARATOR, distinct_names
+from titlekit.functions.names import distinct_names
+from titlekit.functions.text import distinct_words
 from titlekit.operators.neighbours import nearest_by_traits
-from titlekit.plans.models.genres import genre_shares, learn_keywords, vote_on_genres
 from titlekit.settings import LIST_SIZE
-from titlekit.sources.scratch import stage
-from titlekit.sources.tables import read_spread
-
-FACETS = ("people", "genre_mix", "plot")
+from titlekit.sources.tables import film_catalog
 
 
 def film_traits(catalog: DataFrame) -> DataFrame:
-    """Each film's popularity and its traits in three facets.
-
-    ``people`` are its actors and its director. ``genre_mix`` is its whole set of genres. ``plot`` is the genre
-    that its overview reads like, whatever it is filed as.
-    """
-    keywords = stage(learn_keywords(catalog, genre_shares(catalog)))
-    genre_mix = F.array_join(F.sort_array(distinct_names("genres")), SEPARATOR)
-    # No actor's name starts with the separator, so directing and acting stay different traits.
-    director = F.when(F.col("director") != "", F.concat(F.lit(SEPARATOR), "director"))
-    return catalog.join(vote_on_genres(catalog, keywords), "id", "left").select(
-        "id",
-        "popularity",
-        F.array_append(distinct_names("cast_names"), director).alias("people"),
-        F.array_remove(F.array(genre_mix), "").alias("genre_mix"),
-        F.array("voted_genre").alias("plot"),
+    """Each film's popularity and its ``traits``: every actor, its director, every genre and every overview word."""
+
+    def labelled(kind: str, values: Column) -> Column:
+        return F.transform(F.coalesce(values, F.array()), lambda value: F.concat(F.lit(f"{kind} "), value))
+
+    traits = F.concat(
+        labelled("actor", distinct_names("cast_names")),
+        labelled("director", F.when(F.col("director") != "", F.array("director"))),
+        labelled("genre", distinct_names("genres")),
+        labelled("word", distinct_words("overview")),
     )
+    return catalog.select("id", "popularity", traits.alias("traits"))
 
 
 def recommend(catalog: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """Every film's ``size`` most similar other films; of equally similar ones the more popular comes first."""
-    nearest = nearest_by_traits(film_traits(catalog), FACETS, "popularity", size)
+    """Every film's ``size`` recommendations, most similar first; of equally similar ones the more popular."""
+    nearest = nearest_by_traits(film_traits(catalog), "popularity", size)
     return nearest.withColumnRenamed("neighbour_id", "recommended_id")
 
 
 def similar_film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every film of ``film_catalog``."""
-    return recommend(read_spread(spark, data_dir, "film_catalog"))
+    return recommend(film_catalog(spark, data_dir))

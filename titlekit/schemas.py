@@ -123,6 +123,8 @@ API_RESPONSES = record(
 
 FILM_PAYLOADS = record(payload_id=LONG, film_id=LONG, fetched_at=INSTANT, body=TEXT)
 
+QUARANTINE = T.StructType([*FILM_PAYLOADS, *record(verdict=TEXT, faults=FAULTS)])
+
 RAW_FILMS = T.StructType([*record(fetch_id=LONG, fetched_at=INSTANT), *FILM_RECORD])
 
 FILM_CATALOG = record(

@@ -11,13 +11,15 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import Any
-from urllib.parse import urlencode, urlsplit
+from urllib.parse import urlencode, urljoin, urlsplit, urlunsplit
 
 import pyarrow as pa
 
 from titlekit.settings import CALLS_PER_SECOND, CONNECTIONS, MAX_TRIES, TIMEOUT_SECONDS
 
 THROTTLED = 429
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 10
 
 # A Retry-After header is honoured only in this form; dates, fractions and negative numbers are not.
 RETRY_AFTER_SECONDS = " *([0-9]{1,9}) *"
@@ -99,17 +101,30 @@ class Client:
         next_turn = time.monotonic() + self.connections / self.calls_per_second
         reply: Reply = {"http_status": None, "retry_after": None, "body": None}
         try:
-            connection.request("GET", target, headers={"Accept": "application/json", "X-Request-Id": call_id})
-            response = connection.getresponse()
-            body = response.read().decode("utf-8", errors="replace")
-            reply.update(http_status=response.status, retry_after=response.getheader("Retry-After"), body=body)
-        except (OSError, HTTPException):
+            reply.update(self._get(connection, urljoin(self.base_url, target), call_id))
+        except (OSError, HTTPException, ValueError):
             connection.close()
         reply["received_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
         if (pause := next_turn - time.monotonic()) > 0:
             self.sleep(pause)
         return reply
 
+    def _get(self, connection: HTTPConnection, url: str, call_id: str, redirects: int = _MAX_REDIRECTS) -> Reply:
+        """One try. Redirects are followed, on a connection of their own if need be, but never from https to http."""
+        address = urlsplit(url)
+        target = urlunsplit(("", "", address.path or "/", address.query, ""))
+        connection.request("GET", target, headers={"Accept": "application/json", "X-Request-Id": call_id})
+        response = connection.getresponse()
+        body = response.read().decode("utf-8", errors="replace")
+        if redirects and response.status in _REDIRECTS and (location := response.getheader("Location")):
+            moved = urlsplit(urljoin(url, location))
+            if moved[:2] == address[:2]:
+                return self._get(connection, moved.geturl(), call_id, redirects - 1)
+            if moved.scheme in ("https", address.scheme):
+                with closing(self.connect(moved.geturl(), self.timeout_seconds)) as elsewhere:
+                    return self._get(elsewhere, moved.geturl(), call_id, redirects - 1)
+        return {"http_status": response.status, "retry_after": response.getheader("Retry-After"), "body": body}
+
 
 def _answer(reply: Reply) -> Any:
     if reply["http_status"] is None or reply["http_status"] >= 400:

@@ -18,6 +18,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches(self) -> bool:
+        """Whether anything matches this path as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlekit.schemas import FILM_CATALOG, TABLES
+from titlekit.schemas import FILM_CATALOG, RAW_FILMS, TABLES
+from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.folders import Folder
-from titlekit.sources.versioned import VersionedTable
 
-_SIZEABLE_FILE_BYTES = 512 << 10
+
+class InputError(ValueError):
+    """A job refuses its input. Nothing has been written."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,34 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that costs far more per row than reading does, such as parsing JSON or splitting texts."""
-    return spread_lone_file(read_table(spark, data_dir, name), table_path(data_dir, name))
-
+def read_records(spark: SparkSession, path: str, optional: Collection[str] = ()) -> DataFrame:
+    """Film records at any path, in the shape of ``raw_films``. The files may lack only the ``optional`` columns.
 
-def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows out to all cores if they come from one sizeable file, which may be a single row group.
-
-    A table in a folder of files is left as it is.
+    Of the loader's output, only the loaded records are read.
     """
-    spark = rows.sparkSession
-    source = Folder(spark, path)
-    if source.is_file() and source.size() >= _SIZEABLE_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
-def read_present_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet data under the declared types, without the declared columns that the files lack."""
+    if Folder(spark, f"{path}/result=loaded").exists():
+        path = f"{path}/result=loaded"
     present = set(spark.read.parquet(path).columns)
-    return spark.read.schema(StructType([field for field in schema if field.name in present])).parquet(path)
+    lacking = [name for name in RAW_FILMS.names if name not in present and name not in optional]
+    if lacking:
+        raise InputError(f"{path} holds no film records: it lacks the columns {', '.join(lacking)}.")
+    return spark.read.schema(StructType([field for field in RAW_FILMS if field.name in present])).parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """A stored catalogue at any path: plain Parquet, year folders, or the latest version of a merged one."""
-    versions = VersionedTable(spark, path, FILM_CATALOG)
-    if versions.next_step():
-        return versions.read()
+    """A catalogue at any path: plain Parquet, year folders, a catalogue store, or the folder of a job that has one."""
+    if store := CatalogStore.find(spark, path):
+        return store.read()
     return spark.read.schema(FILM_CATALOG).parquet(path).select(FILM_CATALOG.names)
 
 
@@ -57,7 +51,7 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """An id list: a ``.txt`` or ``.csv`` file with one film id per line, or a Parquet table with ``film_id``."""
     if path.endswith((".txt", ".csv")):
         return spark.read.csv(path, schema="film_id bigint", mode="FAILFAST")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).where("film_id IS NOT NULL")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -8,6 +8,7 @@ what lets merges, fetch sessions and streaming batches restart without losing or
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,11 @@ class VersionedTable:
     """A table with one writer and any number of readers.
 
     ``merge`` reduces the rows of several steps to the table's content, for example to the latest row per
-    key or to summed counts. Without it, steps simply add rows.
+    key or to summed counts. Without it, steps simply add rows. Naming the ``keys`` that it merges by lets a large
+    table with few changes be read without merging the untouched rows.
+
+    With ``bucket_by``, each step is split into ``buckets`` folders by the hash of that column, so that a reader who
+    wants a few values can skip the rest. Neither may change once the table exists.
     """
 
     def __init__(
@@ -46,11 +51,16 @@ class VersionedTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int = 1,
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = schema
         self._merge = merge
+        self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(buckets)) if bucket_by else None
         self._written: list[OwnFolder] = []
 
     def next_step(self) -> int:
@@ -60,12 +70,33 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content now, or as it was before the given step."""
         live = _live(self._parts(), before)
-        return self._merge(self._scan(live)) if len(live) > 1 else self._scan(live)
+        if len(live) <= 1:
+            return self._scan(live)
+        if not self._keys:
+            return self._merge(self._scan(live))
+        newer, oldest = self._scan(live[:-1]), self._scan(live[-1:])
+        touched, untouched = (oldest.join(newer.select(self._keys), self._keys, how) for how in ("semi", "anti"))
+        return untouched.unionByName(self._merge(touched.unionByName(newer)))
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The rows as the steps stored them, for a caller that filters by key before it pays for merging."""
         return self._scan(_live(self._parts(), before))
 
+    def read_buckets_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The unmerged rows of the buckets that the rows of ``wanted`` fall in. Other folders are not opened."""
+        numbers = ",".join(map(str, wanted.select(F.collect_set(self._bucket)).first()[0]))
+        return self._scan(_live(self._parts(), before) if numbers else [], f"{{{numbers}}}")
+
+    def compact(self) -> list[str]:
+        """Write the last step again with the whole content, and name the folders that are superseded by that.
+
+        They are left for the table's owner to delete, who knows when the last reader is done with them.
+        """
+        if len(_live(self._parts())) > 1:
+            self.replace(self.read(), self.next_step() - 1)
+        parts = self._parts()
+        return [f"{self._path}/{part.name}" for part in sorted(set(parts) - set(_live(parts)))]
+
     def replace(self, rows: DataFrame, step: int) -> None:
         """Make ``rows`` the whole content of the table."""
         self._commit(rows, 0, step, self._parts())
@@ -85,7 +116,11 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, first: int, last: int, parts: Sequence[_Part]) -> None:
         attempt = max((part.attempt + 1 for part in parts if part.last == last), default=0)
         folder = OwnFolder(self._spark, self._path, f"steps-{first:08d}-{last:08d}-{attempt}")
-        write_table(rows, folder.path)
+        if self._bucket is None:
+            write_table(rows, folder.path)
+        else:
+            bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            write_table(bucketed, folder.path, partition_by=["bucket"])
 
         # The previous state stays on disk, for running readers and for a repeat of this step.
         needed = {part.name for part in _live(parts, before=last)}
@@ -101,8 +136,11 @@ class VersionedTable:
             parts.append(_Part(last, attempt, first, name))
         return parts
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{part.name}" for part in parts])
+    def _scan(self, parts: Sequence[_Part], buckets: str | None = None) -> DataFrame:
+        paths = [f"{self._path}/{part.name}" for part in parts]
+        if buckets:
+            paths = [pattern for path in paths if Folder(self._spark, pattern := f"{path}/bucket={buckets}").matches()]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _live(parts: Sequence[_Part], before: int | None = None) -> list[_Part]:
@@ -120,7 +158,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         stored = StructType([*schema, *record(step=LONG, deleted=FLAG)])
-        self._changes = VersionedTable(spark, path, stored, lambda rows: latest_per_key(rows, keys, ["step"]))
+        self._latest = partial(latest_per_key, keys=keys, order_by=["step"])
+        self._changes = VersionedTable(spark, path, stored, self._latest, keys)
 
     def next_step(self) -> int:
         return self._changes.next_step()
@@ -130,5 +169,10 @@ class KeyedTable:
         changes = rows.withColumns({"step": F.lit(step).cast(LONG), "deleted": F.expr(delete_where)})
         self._changes.append(changes, step)
 
-    def read(self) -> DataFrame:
-        return self._changes.read().where("NOT deleted").drop("step", "deleted")
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The content now, or before the given step.
+
+        ``only`` filters the stored rows before they are merged. If it keeps one, it must keep that key's later ones.
+        """
+        current = self._latest(only(self._changes.read_unmerged(before))) if only else self._changes.read(before)
+        return current.where("NOT deleted").drop("step", "deleted")

@@ -5,6 +5,8 @@ Rows that stand for the same call are exact copies, and count once however late
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from titlekit.schemas import DATE, INSTANT, LONG, TEXT, record
 from titlekit.settings import TIMEOUT_SECONDS
 from titlekit.sources.client import THROTTLED
 from titlekit.sources.scratch import stage
-from titlekit.sources.versioned import VersionedTable
+from titlekit.sources.versioned import KeyedTable, VersionedTable
 from titlekit.streaming.runner import StreamingJob, first_sightings
 
 
@@ -131,8 +133,8 @@ class ThrottleEpisodes(StreamingJob):
     """Groups each endpoint's throttled calls into episodes, which end after more than a quiet minute.
 
     ``session_window`` would send all calls of an endpoint to one task. Here calls are first reduced to one
-    span per clock minute, which is too short to hold a gap, and the spans are merged with the stored episodes.
-    Distinct requests are counted again only for the episodes that a batch touches.
+    span per clock minute, which is too short to hold a gap, and the spans are merged with the stored episodes
+    near them. Only the episodes that change are counted again and written.
     """
 
     name = "throttle-episodes"
@@ -144,7 +146,7 @@ class ThrottleEpisodes(StreamingJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.calls = VersionedTable(spark, f"{self.output_dir}/calls", self._CALLS)
-        self.episodes = VersionedTable(spark, f"{self.output_dir}/episodes", self._EPISODES)
+        self.episodes = KeyedTable(spark, f"{self.output_dir}/episodes", self._EPISODES, ["endpoint", "started_at"])
 
     def changes(self, replies: DataFrame) -> DataFrame:
         throttled = first_sightings(replies.where(f"http_status = {THROTTLED}").select(*CALL_KEY, "received_at"))
@@ -157,28 +159,45 @@ class ThrottleEpisodes(StreamingJob):
             F.max("received_at").alias("ended_at"),
             F.count("*").alias("throttled_calls"),
         )
-        merged = _merge_spans(self.episodes.read(before=step).unionByName(spans, allowMissingColumns=True))
+        nearby = self.episodes.read(before=step, only=partial(_near, spans))
+        merged = _merge_spans(nearby.unionByName(spans, allowMissingColumns=True))
+        merged = merged.withColumn("minute", minute_start(F.col("started_at")))
+        changed = stage(merged, first=F.min("minute").cast(TEXT), last=F.max("ended_at").cast(TEXT))
         episode = ["endpoint", "started_at", "ended_at", "throttled_calls"]
 
-        minutes = F.sequence(minute_start(F.col("started_at")), "ended_at", F.expr("INTERVAL 1 MINUTE"))
-        touched = stage(merged.where("request_count IS NULL").select(*episode, F.explode(minutes).alias("minute")))
-        recent_calls = self.calls.read().where(F.col("minute") >= touched.rows.select(F.min("minute")).scalar())
+        minutes = F.sequence("minute", "ended_at", F.expr("INTERVAL 1 MINUTE"))
+        touched = stage(changed.rows.select(*episode, F.explode(minutes).alias("minute")))
+        period = [F.lit(changed.metrics[end]).cast(INSTANT) for end in ("first", "last")]
+        calls = self.calls.read().where(F.col("minute").between(*period))
         recounted = (
-            lookup_join(recent_calls, touched, ["endpoint", "minute"], "request_id")
+            lookup_join(calls, touched, ["endpoint", "minute"], "request_id")
             .groupBy(*episode)
             .agg(F.count_distinct("request_id").alias("request_count"))
         )
-        self.episodes.replace(merged.where("request_count IS NOT NULL").unionByName(recounted), step)
+        absorbed = changed.rows.select("endpoint", F.inline("absorbed"))
+        self.episodes.upsert(recounted.unionByName(absorbed, allowMissingColumns=True), step, "request_count IS NULL")
         touched.discard()
+        changed.discard()
 
     def result(self) -> DataFrame:
         return self.episodes.read()
 
 
+def _near(spans: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The episodes that come within a minute of a clock hour that holds one of the spans, some more than once."""
+
+    def hour(instant: str) -> str:
+        return f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {instant})"
+
+    hours = f"sequence({hour('started_at - INTERVAL 1 MINUTE')}, {hour('ended_at + INTERVAL 1 MINUTE')})"
+    busy = spans.selectExpr("endpoint", f"{hour('minute')} AS hour")
+    return episodes.selectExpr("*", f"explode({hours}) AS hour").join(busy, busy.columns, "semi").drop("hour")
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join the spans that lie at most a minute apart. ``request_count`` is null wherever a new span took part.
+    """The episodes that new spans make with what lies within a minute of them, and the stored ones ``absorbed``.
 
-    An endpoint has at most two spans per clock minute, so the calendar bounds the window.
+    An endpoint has at most two spans per clock minute, so the hours that a batch touches bound the window.
     """
     in_order = Window.partitionBy("endpoint").orderBy("started_at", "ended_at")
     reach = F.max(F.expr("ended_at + INTERVAL 1 MINUTE")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -190,9 +209,11 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("throttled_calls").alias("throttled_calls"),
-            F.expr("if(count(*) = 1, max(request_count), NULL) AS request_count"),
+            F.expr("collect_list(struct(started_at, ended_at)) FILTER (WHERE request_count > 0) AS stored"),
+            F.expr("bool_or(request_count IS NULL) AS is_changed"),
         )
-        .drop("episode")
+        .where("is_changed")
+        .withColumn("absorbed", F.filter("stored", lambda old: old.started_at != F.col("started_at")))
     )
 
 

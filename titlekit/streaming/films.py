@@ -13,18 +13,20 @@ from pyspark.sql.types import StructType
 
 from titlekit.operators.latest import latest_per_key
 from titlekit.operators.ranking import top_ranked
-from titlekit.operators.skew import prefilter
+from titlekit.operators.skew import lookup_join
 from titlekit.plans.analytics.league_tables import franchise_totals
-from titlekit.plans.catalog.curate import FETCH_ORDER, clean, current_films, kept_films, latest_fetches
+from titlekit.plans.catalog.curate import FETCH_ORDER, clean, current_films, latest_fetches
 from titlekit.plans.ingest.payloads import (
     ARRIVAL_ORDER,
     check_payloads,
+    open_quarantine,
     rejected_payloads,
     valid_records,
     without_valid_bodies,
 )
-from titlekit.schemas import DOUBLE, FAULTS, FILM_CATALOG, FILM_PAYLOADS, FLAG, FLOAT, INSTANT, LONG, TEXT, record
+from titlekit.schemas import DOUBLE, FLAG, FLOAT, INSTANT, LONG, TEXT, record
 from titlekit.settings import LIST_SIZE, RELEASED
+from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.scratch import stage
 from titlekit.sources.versioned import KeyedTable, VersionedTable
 from titlekit.streaming.runner import StreamingJob
@@ -33,39 +35,34 @@ from titlekit.streaming.runner import StreamingJob
 class LiveCatalog(StreamingJob):
     """Validates arriving documents, quarantines the rejected ones, and upserts the rest into a catalogue.
 
-    A removed film stays in the stored table under its fate, so that an older document cannot bring it back.
+    Readers open the catalogue by the job's ``output_dir``, with ``sources.tables.read_catalog``.
     """
 
     name = "catalog"
     inputs = ("film_payloads",)
-    spreads_input = True
-
-    _FILMS = StructType([*FILM_CATALOG, *record(fetched_at=INSTANT, payload_id=LONG, fate=TEXT)])
-    _QUARANTINE = StructType([*FILM_PAYLOADS, *record(verdict=TEXT, faults=FAULTS)])
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        latest = partial(latest_per_key, keys=["id"], order_by=ARRIVAL_ORDER)
-        self.films = VersionedTable(spark, f"{self.output_dir}/films", self._FILMS, latest)
-        self.quarantine = VersionedTable(spark, f"{self.output_dir}/quarantine", self._QUARANTINE)
+        self.films = CatalogStore.within(spark, self.output_dir)
+        self.quarantine = open_quarantine(spark, self.output_dir)
 
     def changes(self, payloads: DataFrame) -> DataFrame:
         return without_valid_bodies(check_payloads(payloads))
 
     def store(self, batch: DataFrame, step: int) -> None:
-        self.films.append(current_films(valid_records(batch), ARRIVAL_ORDER), step)
-        known = self.quarantine.read(before=step).select("payload_id")
-        self.quarantine.append(rejected_payloads(batch).join(known, "payload_id", "anti"), step)
+        self.films.write(current_films(valid_records(batch), ARRIVAL_ORDER), step)
+        self.quarantine.append(rejected_payloads(batch), step)
 
     def result(self) -> DataFrame:
-        return kept_films(self.films.read())
+        return self.films.read()
 
 
 class LiveFranchises(StreamingJob):
     """Keeps the franchise table current while films are corrected, moved between franchises and withdrawn.
 
-    A film's state is its latest franchise and figures. Films are stored by franchise, so that only the franchises
-    that a batch touches are added up again.
+    A film's state is its latest franchise and figures. Films are stored in ``buckets`` by franchise, and the
+    franchises that each film has been in are stored in as many by film. A batch opens only the buckets of its films
+    and of their franchises, and adds up only those franchises again.
     """
 
     name = "franchises"
@@ -73,7 +70,8 @@ class LiveFranchises(StreamingJob):
 
     _KEY = "belongs_to_collection"
     _FIGURES = record(budget_musd=DOUBLE, revenue_musd=DOUBLE, vote_average=FLOAT, fetched_at=INSTANT, fetch_id=LONG)
-    _MEMBERS = StructType([*record(belongs_to_collection=TEXT, id=LONG, is_member=FLAG), *_FIGURES])
+    _HOMES = record(belongs_to_collection=TEXT, id=LONG)
+    _MEMBERS = StructType([*_HOMES, *record(is_member=FLAG), *_FIGURES])
     _TOTALS = record(
         belongs_to_collection=TEXT,
         movie_count=LONG,
@@ -84,10 +82,12 @@ class LiveFranchises(StreamingJob):
         mean_rating=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, buckets: int = 16):
         super().__init__(spark, output_dir)
         self._latest = partial(latest_per_key, keys=[self._KEY, "id"], order_by=FETCH_ORDER)
-        self.members = VersionedTable(spark, f"{self.output_dir}/members", self._MEMBERS, self._latest)
+        bucketed = partial(VersionedTable, spark, buckets=buckets)
+        self.members = bucketed(f"{self.output_dir}/members", self._MEMBERS, self._latest, bucket_by=self._KEY)
+        self.homes = bucketed(f"{self.output_dir}/homes", self._HOMES, lambda rows: rows.distinct(), bucket_by="id")
         self.totals = KeyedTable(spark, f"{self.output_dir}/totals", self._TOTALS, [self._KEY])
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -96,19 +96,22 @@ class LiveFranchises(StreamingJob):
         return latest_per_key(films.select("id", counts_for, *self._FIGURES.names), ["id"], FETCH_ORDER)
 
     def store(self, batch: DataFrame, step: int) -> None:
-        memberships = self._memberships(batch, self.members.read_unmerged(before=step))
-        self.members.append(memberships, step)
-        affected = stage(memberships.select(self._KEY).distinct())
-        members = self._latest(prefilter(self.members.read_unmerged(), affected, [self._KEY]))
+        memberships = stage(self._memberships(batch, self.homes.read_buckets_of(batch, before=step)))
+        self.members.append(memberships.rows, step)
+        self.homes.append(memberships.rows.where("is_member"), step)
+        affected = stage(memberships.rows.select(self._KEY).distinct())
+        memberships.discard()
+        nearby = self.members.read_buckets_of(affected.rows)
+        members = self._latest(lookup_join(nearby, affected, [self._KEY], "id", "semi"))
         fresh = franchise_totals(members.where("is_member"))
         self.totals.upsert(affected.rows.join(fresh, self._KEY, "left"), step, "movie_count IS NULL")
         affected.discard()
 
-    def _memberships(self, films: DataFrame, stored: DataFrame) -> DataFrame:
+    def _memberships(self, films: DataFrame, homes: DataFrame) -> DataFrame:
         """Each film as a member of its current franchise, and as no longer one of those it was stored under."""
         current = films.where("franchise IS NOT NULL").withColumn(self._KEY, F.col("franchise"))
         is_member = F.col("franchise").eqNullSafe(F.col(self._KEY))
-        former = films.join(stored.where("is_member").select("id", self._KEY), "id").where(~is_member).distinct()
+        former = films.join(homes, "id").where(~is_member).distinct()
         return current.unionByName(former).withColumn("is_member", is_member)
 
     def result(self) -> DataFrame:
