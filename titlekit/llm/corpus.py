@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlekit.sources.scratch import Staged
 from titlekit.sources.tables import table_path
 
 
@@ -30,15 +29,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
 
 
-def join_measured(rows: DataFrame, other: Staged, on: str, how: str = "inner") -> DataFrame:
-    """Join with a table that is broadcast if its measured size allows.
-
-    Otherwise both sides are shuffled and adaptive execution splits the partitions of hot keys. Unlike salting, that
-    needs no extra pass over the texts and also spreads rows that are alike in every column.
-    """
-    return rows.join(F.broadcast(other.rows) if other.fits_broadcast() else other.rows, on, how)
-
-
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by ``results``, which replace any columns of the same names."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]

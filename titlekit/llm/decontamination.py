@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.llm.corpus import join_measured, keyed, restore
+from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.expressions import let, positions, stretch, words
+from titlekit.operators.skew import join_measured
 from titlekit.sources.scratch import Staged, stage
 
 # Every ASCII character but digits and letters. Java matches listed characters many times faster than ranges.

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
-from titlekit.llm.corpus import join_measured, keyed, restore
+from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.expressions import let
-from titlekit.operators.skew import lookup_join
+from titlekit.operators.skew import join_measured, lookup_join
 from titlekit.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -89,7 +89,7 @@ class TextModel:
             offsets = np.arange(len(texts) + 1) * (1 + len(self.languages))
             return pa.ListArray.from_arrays(offsets, np.concatenate([[], *parts], axis=None))
 
-        return F.arrow_udf(arrays.portable(weigh), "array<double>", F.ArrowUDFType.SCALAR)(text)
+        return F.arrow_udf(arrays.portable(weigh), "array<double>")(text)
 
     def _weigh(self, texts: pa.Array) -> np.ndarray:
         pairs, trigrams, offsets = _grams(texts)

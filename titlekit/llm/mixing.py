@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlekit.llm.corpus import join_measured, keyed, restore
+from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.expressions import positions, words
 from titlekit.operators.ranking import with_dense_rank
-from titlekit.operators.skew import lookup_join
+from titlekit.operators.skew import join_measured, lookup_join
 from titlekit.sources.scratch import Staged, read_together, stage
 
 _DRAW_BITS = 60

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
 from titlekit.llm.common_grams import CommonGrams
-from titlekit.llm.corpus import join_measured, keyed, make_key
+from titlekit.llm.corpus import keyed, make_key
+from titlekit.operators.skew import join_measured
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
 from titlekit.sources.scratch import stage
 

@@ -86,7 +86,7 @@ class QualityModel:
             rows = (_feature_rows(_describe(batch, self.word_bits), self.means, self.spreads) for batch in batches)
             return pa.array(sigmoid(np.concatenate([[], *map(self.machine.margins, rows)])))
 
-        scorer = F.arrow_udf(arrays.portable(probabilities), "double", F.ArrowUDFType.SCALAR)
+        scorer = F.arrow_udf(arrays.portable(probabilities), "double")
         return docs.withColumn("score", scorer(F.col("text").cast("string"), _numbers(self.metadata)))
 
 

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
-from titlekit.llm.corpus import join_measured
 from titlekit.operators.ranking import first_per_group
+from titlekit.operators.skew import join_measured
 from titlekit.sources.scratch import Staged, stage
 
 # Below this squared length, every score fits 64 bits with room for the bounds that are derived from it.

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
 from titlekit.llm.common_grams import CommonGrams
-from titlekit.llm.corpus import join_measured, keyed, restore
+from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.jaccard_space import FIRST_COMMON_SIGNATURE, JaccardSpace
 from titlekit.llm.regions import RegionJoin
 from titlekit.operators.graph import connected_vertices
-from titlekit.operators.skew import lookup_join
+from titlekit.operators.skew import join_measured, lookup_join
 from titlekit.sources.scratch import Staged, stage
 
 _SIGHTINGS_WHEN_COMMON = 4
