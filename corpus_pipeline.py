@@ -24,8 +24,11 @@ from titlekit.sources.scratch import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is undetermined. ``lang`` trains the text model, and a source acts as a host."""
-    return Identifier(TextModel.fit(docs), address="source").keep_identified(docs)
+    """Drop documents whose language is undetermined. ``lang`` trains the text model, and a source acts as a host.
+
+    The bar on confidence is low enough to keep a text that mixes a few known languages.
+    """
+    return Identifier(TextModel.fit(docs), address="source", min_confidence=0.3).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
