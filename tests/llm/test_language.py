@@ -26,6 +26,7 @@ def test_context_settles_what_the_text_leaves_open(spark, model, either_join):
         (EITHER, "https://north.abroad.nn/x", None): "no",
         (EITHER, None, "so"): "so",
         (EITHER, None, "NO"): "no",
+        (f"{NORTH} " * 55 + f"{SOUTH} " * 45, "https://new.ss/", "so"): "so",
         (f"{NORTH} {NORTH}", "https://www.abroad.nn/", "so"): "no",
     }
     pages = frame(spark, [(number, *page) for number, page in enumerate([*cases, *crowd])], "url", "declared")

@@ -28,8 +28,9 @@ UNDETERMINED = "und"
 
 _SLOTS = 1 << 16
 _SMOOTHING = 0.1
-# Each byte is part of three trigrams, which naive Bayes would take for independent evidence.
-_OVERLAP = 3
+# Naive Bayes takes trigrams for independent evidence, but each byte is part of three, and texts quote other languages.
+# So a text counts as a third of its trigrams, levelling off at this many, and context can decide an evenly mixed one.
+_OVERLAP, _INDEPENDENT_TRIGRAMS = 3, 6
 _SPACE = ord(" ")
 _HASH_MULTIPLIER = 0x9E3779B1
 
@@ -97,7 +98,8 @@ class TextModel:
         sums, firsts = np.zeros((len(texts), 1 + len(self.languages))), offsets[:-1][counts > 0]
         sums[counts > 0, 0] = np.add.reduceat(self.known_pairs[pairs], firsts, dtype=np.int64) / counts[counts > 0]
         for column, table in enumerate(self.log_probabilities, start=1):
-            sums[counts > 0, column] = np.add.reduceat(table[trigrams], firsts) / _OVERLAP
+            sums[counts > 0, column] = np.add.reduceat(table[trigrams], firsts)
+        sums[:, 1:] /= _OVERLAP + counts[:, None] / _INDEPENDENT_TRIGRAMS
         return sums
 
 
