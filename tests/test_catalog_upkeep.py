@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from tests.rows import at, data_folder, film, frame, people, raw, tuples
-from titlekit.plans.catalog import curate, dimensions, history, merge, quality, year_folders
+from titlekit.plans.catalog import curate, dimensions, history, manual_credits, merge, quality, year_folders
 from titlekit.plans.catalog import people as credits
-from titlekit.schemas import FILM_CATALOG, RAW_FILMS
+from titlekit.schemas import FILM_CATALOG, MANUAL_CREDITS, RAW_FILMS
 from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.tables import read_catalog
 
@@ -160,6 +160,22 @@ def test_name_variants_point_to_the_spelling_with_most_films(spark):
     ]
 
 
+def test_typed_names_find_their_catalogue_spelling(spark, either_join):
+    catalog = [film(1, director="Zoë Sørn", cast_names="Al Bo|ガク|Di Fu"), film(2, cast_names="Di-Fu|Di Fu")]
+    expected = {
+        **dict.fromkeys(["ZOE  SORN", " Zoe\u0308\u00a0Sørn"], ("Zoë Sørn", "variant")),
+        **dict.fromkeys(["Ａｌ\u3000Ｂｏ", "al-bo", "Al\tBo", "AlBo"], ("Al Bo", "variant")),
+        "カク": ("ガク", "variant"),
+        "Di-Fu": ("Di-Fu", "exact"),
+        "di fu": ("Di Fu", "ambiguous"),
+        "Al Boo": (None, "unknown"),
+    }
+    entered = frame(spark, MANUAL_CREDITS, [(7, "al bo", "|".join([*expected, "", "\u3000", "AlBo"])), (8, None, "")])
+    resolved = manual_credits.resolve_names(entered, frame(spark, FILM_CATALOG, catalog))
+    actors = sorted((7, "actor", name, *match) for name, match in expected.items())
+    assert tuples(resolved) == [*actors, (7, "director", "al bo", "Al Bo", "variant")]
+
+
 def test_suspect_amounts(spark):
     films = [film(1, budget_musd=0.0005, revenue_musd=-1.0), film(2, budget_musd=0.001), film(3)]
     assert tuples(quality.find_suspect_money(frame(spark, FILM_CATALOG, films)), "column_name", "problem", "roi") == [

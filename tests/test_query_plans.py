@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from titlekit.plans.analytics import careers, league_tables, rankings, search, trends
+from titlekit.plans.analytics import careers, charts, league_tables, rankings, reports, search, sketches, trends
 from titlekit.plans.catalog import curate, history, records
 from titlekit.plans.ingest import fetch, load, payloads
 from titlekit.plans.network import collaborations
@@ -76,3 +76,31 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("job", [payloads.parse_payloads, payloads.undeclared_keys, load.load_report])
 def test_each_body_is_parsed_once(plan_of, job):
     assert plan_of(job).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (rankings.rank_global, 3),
+        (rankings.rank_within_language, 3),
+        (charts.metric_correlations, 3),
+        (charts.roi_by_genre_boxes, 2),
+        (reports.chart_feeds_export, 1),
+    ],
+)
+def test_the_catalogue_is_read_only_a_few_times(spark, small_tables, monkeypatch, job, passes):
+    catalog, rows_read = film_catalog(spark, small_tables), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(f"{job.__module__}.film_catalog", lambda *_: catalog.mapInArrow(counting, catalog.schema))
+    job(spark, small_tables).collect()
+    assert 0 < rows_read.value <= passes * catalog.count()
+
+
+def test_actors_are_sketched_per_genre_by_every_task_of_the_scan(plan_of):
+    plan = plan_of(sketches.distinct_actors_approx, "simple")
+    assert "Coalesce" not in plan and re.search(r"keys=\[genre#\d+, share#\d+L\], functions=\[partial_", plan)

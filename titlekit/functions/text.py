@@ -17,3 +17,8 @@ def distinct_words(column: str) -> Column:
 def plain_spelling(column: Column | str) -> Column:
     """The text in lower case, without outer spaces and with each run of spaces made one. Accents stay."""
     return F.regexp_replace(F.trim(F.lower(column)), "  +", " ")
+
+
+def loose_spelling(column: str) -> Column:
+    """The text without spaces and hyphens, under a collation that ignores case, accents and character width."""
+    return F.collate(F.regexp_replace(column, r"[\s\p{Z}\p{Pd}]+", ""), "UNICODE_CI_AI")

@@ -8,7 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from titlekit.plans.analytics import careers, charts, league_tables, rankings, reports, search, sketches, trends
-from titlekit.plans.catalog import curate, dimensions, history, merge, people, quality, records, year_folders
+from titlekit.plans.catalog import (
+    curate,
+    dimensions,
+    history,
+    manual_credits,
+    merge,
+    people,
+    quality,
+    records,
+    year_folders,
+)
 from titlekit.plans.ingest import fetch, load, payloads, replay, resume, update
 from titlekit.plans.models import box_office, genres, recommendations, segments
 from titlekit.plans.network import collaborations, reach
@@ -18,7 +28,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(fetch, load, update, resume, payloads, replay),
-    *(records, curate, merge, year_folders, dimensions, history, people, quality),
+    *(records, curate, merge, year_folders, dimensions, history, people, manual_credits, quality),
     *(reports, rankings, search, league_tables, trends, charts, careers, sketches),
     *(collaborations, reach),
     *(box_office, genres, segments, recommendations),

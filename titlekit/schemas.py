@@ -154,6 +154,8 @@ FILM_CATALOG = record(
 
 SAVED_SEARCHES = record(search_id=LONG, genres=T.ArrayType(TEXT), actor=TEXT, director=TEXT)
 
+MANUAL_CREDITS = record(id=LONG, director=TEXT, cast_names=TEXT)
+
 TABLES = {
     "film_requests": FILM_REQUESTS,
     "api_responses": API_RESPONSES,
@@ -161,4 +163,5 @@ TABLES = {
     "raw_films": RAW_FILMS,
     "film_catalog": FILM_CATALOG,
     "saved_searches": SAVED_SEARCHES,
+    "manual_credits": MANUAL_CREDITS,
 }

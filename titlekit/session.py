@@ -29,7 +29,7 @@ Result = TypeVar("Result")
 
 
 def build_session(name: str = "titlekit", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by ``conf``. Any other session works as well."""
+    """A session with the library's defaults, overridden by ``conf``. Any other classic session works as well."""
     return SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
