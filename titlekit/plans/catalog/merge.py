@@ -18,7 +18,7 @@ from titlekit.plans.catalog.curate import current_films
 from titlekit.schemas import DOUBLE, FILM_CATALOG, FLOAT, LONG, TEXT, record
 from titlekit.sources.catalog_store import CatalogStore
 from titlekit.sources.scratch import Staged, output_folder, stage
-from titlekit.sources.tables import film_catalog, raw_films
+from titlekit.sources.tables import film_catalog, read_records, table_path
 from titlekit.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -116,19 +116,24 @@ def upsert_catalog(store: CatalogStore, initial: DataFrame, records: DataFrame)
     return counts.asDict()
 
 
+def _new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``raw_films``, unless it lacks a column: merging would overwrite the stored values with nulls."""
+    return read_records(spark, table_path(data_dir, "raw_films"))
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge ``raw_films`` into ``film_catalog``, store the result in ``output_dir``, and return it as read back.
 
     If ``output_dir`` already holds a merged catalogue, the records are merged into that.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, "merged-catalog"))
-    upsert_catalog(store, film_catalog(spark, data_dir), raw_films(spark, data_dir))
+    upsert_catalog(store, film_catalog(spark, data_dir), _new_records(spark, data_dir))
     return store.read()
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging ``raw_films`` would change in ``film_catalog``, film by film."""
-    return describe_changes(film_catalog(spark, data_dir), current_films(raw_films(spark, data_dir)))
+    return describe_changes(film_catalog(spark, data_dir), current_films(_new_records(spark, data_dir)))
 
 
 def director_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,5 +143,5 @@ def director_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """
     table = DirectorTable(spark, output_folder(spark, output_dir, "directors"))
     table.start_from(film_catalog(spark, data_dir))
-    table.refresh(current_films(raw_films(spark, data_dir)))
+    table.refresh(current_films(_new_records(spark, data_dir)))
     return table.totals.read()

@@ -140,7 +140,7 @@ class ThrottleEpisodes(StreamingJob):
     name = "throttle-episodes"
     inputs = ("api_responses",)
 
-    _CALLS = record(endpoint=TEXT, minute=INSTANT, request_id=LONG)
+    _CALLS = record(endpoint=TEXT, day=DATE, minute=INSTANT, request_id=LONG)
     _EPISODES = record(endpoint=TEXT, started_at=INSTANT, ended_at=INSTANT, throttled_calls=LONG, request_count=LONG)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -150,7 +150,7 @@ class ThrottleEpisodes(StreamingJob):
 
     def changes(self, replies: DataFrame) -> DataFrame:
         throttled = first_sightings(replies.where(f"http_status = {THROTTLED}").select(*CALL_KEY, "received_at"))
-        return throttled.withColumn("minute", minute_start(F.col("received_at")))
+        return throttled.withColumns({"day": F.expr("date(received_at)"), "minute": minute_start(F.col("received_at"))})
 
     def store(self, batch: DataFrame, step: int) -> None:
         self.calls.append(batch, step)
@@ -161,14 +161,13 @@ class ThrottleEpisodes(StreamingJob):
         )
         nearby = self.episodes.read(before=step, only=partial(_near, spans))
         merged = _merge_spans(nearby.unionByName(spans, allowMissingColumns=True))
-        merged = merged.withColumn("minute", minute_start(F.col("started_at")))
-        changed = stage(merged, first=F.min("minute").cast(TEXT), last=F.max("ended_at").cast(TEXT))
+        changed = stage(merged, first_day=F.expr("date(min(started_at))"), last_day=F.expr("date(max(ended_at))"))
         episode = ["endpoint", "started_at", "ended_at", "throttled_calls"]
 
-        minutes = F.sequence("minute", "ended_at", F.expr("INTERVAL 1 MINUTE"))
+        minutes = F.sequence(minute_start(F.col("started_at")), "ended_at", F.expr("INTERVAL 1 MINUTE"))
         touched = stage(changed.rows.select(*episode, F.explode(minutes).alias("minute")))
-        period = [F.lit(changed.metrics[end]).cast(INSTANT) for end in ("first", "last")]
-        calls = self.calls.read().where(F.col("minute").between(*period))
+        # This filter reaches the scan, which then skips the files of other days.
+        calls = self.calls.read().where(F.col("day").between(changed.metrics["first_day"], changed.metrics["last_day"]))
         recounted = (
             lookup_join(calls, touched, ["endpoint", "minute"], "request_id")
             .groupBy(*episode)
