@@ -1,6 +1,9 @@
 """The corpus queries and the pipeline on the sample tables."""
 
 import hashlib
+import os
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -109,3 +112,20 @@ def test_the_pipeline_on_odd_and_empty_tables(spark, tmp_path, rows):
     frame(spark, [(None, None)]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).selectExpr("explode(doc_ids)")
     assert bag(packed) == bag([(-1,), (9004,), (9005,)] if rows else [])
+
+
+def test_executors_do_not_need_the_package(tiny_tables, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from titlekit.llm import queries
+from titlekit.session import build_session
+
+spark = build_session("bare-workers", {{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+for name in sys.argv[1:]:
+    getattr(queries, name)(spark, {tiny_tables!r}).collect()
+"""
+    in_python = """repeated_passages repeated_bytes nearest_vectors quality_scores page_languages similar_documents
+        packed_sequences"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script, *in_python.split()], cwd=tmp_path, env=environment, check=True)

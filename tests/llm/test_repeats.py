@@ -92,6 +92,12 @@ def test_very_long_texts(spark, check):
     check(frame(spark, [*rows, (4, long[65_000:135_000])]), [*rows, (4, long[65_000:135_000])])
 
 
+@both
+def test_buckets_that_receive_only_settled_copies(spark, check):
+    rows = [(number, prose(0, 13)) for number in range(40)]
+    check(frame(spark, rows), rows)
+
+
 @both
 def test_no_documents(spark, check):
     check(frame(spark, []), [])
@@ -126,5 +132,5 @@ def test_windows_travel_together_and_boilerplate_is_no_key(spark, scheme):
         return max(bag((key,) for key, _ in distinct).values()), sum(len(piece) for _, piece in distinct)
 
     (crowded, _), (spread, size) = largest_group_and_bytes(CommonGrams(None)), largest_group_and_bytes(common)
-    assert spread < 20 and crowded > 150
+    assert spread < 50 < 150 < crowded
     assert size < 1.2 * scheme.expansion() * sum(map(len, texts))

@@ -81,8 +81,9 @@ def with_repeated_spans(docs: DataFrame, scheme: Scheme, bucket_bytes: int = BUC
     buckets = max(shuffle_partitions(spark), math.ceil(total_bytes * scheme.expansion() / bucket_bytes))
     common = CommonGrams.find(texts, scheme.grams, limit(spark, HOT_KEY_ROWS), _SIGHTINGS_WHEN_COMMON)
 
+    # What a task combines depends on the order of its rows. Sorted, it sends the same blocks if it is run again.
     send = arrays.portable(partial(_send, scheme, common, buckets, bucket_bytes))
-    blocks = texts.mapInArrow(send, _BLOCKS).repartitionById(buckets, "bucket")
+    blocks = texts.sortWithinPartitions(*_OWNER).mapInArrow(send, _BLOCKS).repartitionById(buckets, "bucket")
     spans = stage(_merged_per_document(blocks.mapInArrow(partial(_resolve, scheme, bucket_bytes), _SPANS)))
     return join_measured(keyed(docs), spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -167,7 +168,7 @@ def _gathered(tables: Iterable[pa.Table], text_bytes: int) -> Iterator[pa.Table]
 
 def _combine(pieces: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
     """The pieces that still need comparing, and the spans of those that equal a piece with a smaller id."""
-    codes = pieces["text"].dictionary_encode().combine_chunks().indices.to_numpy()
+    codes = pieces["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     doc_ids, text_hashes, starts, lengths, stretches = _columns(pieces, *_OWNER, "start", "length", "stretch")
     is_open = np.bincount(codes)[codes] == 1
     rows = np.flatnonzero(~is_open)

@@ -17,18 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.llm import arrays, pieces
+from titlekit.llm import arrays
 from titlekit.llm.arrays import Words
 from titlekit.llm.common_grams import CommonGrams
 from titlekit.llm.corpus import restore
 from titlekit.llm.expressions import stretch, words
+from titlekit.llm.pieces import BUCKET_BYTES, Cut, contested, covered, gaps, with_repeated_spans
 
 _LAST = np.iinfo(np.uint64).max
 _WINDOWS_PER_SORT = 1 << 16
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, minimiser: int = 4, bucket_bytes: int = pieces.BUCKET_BYTES
+    docs: DataFrame, window: int = 13, minimiser: int = 4, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that a document with a smaller id has as well.
 
@@ -39,13 +40,13 @@ def remove_repeated_passages(
     A null text has no words, and a text of any length is read whole. Rows with equal ids never remove anything from
     each other, so repeated rows get equal results. A row without an id neither loses words nor causes a loss.
     """
-    marked = pieces.with_repeated_spans(docs, SuperKmers(window, min(minimiser, window)), bucket_bytes)
+    marked = with_repeated_spans(docs, SuperKmers(window, min(minimiser, window)), bucket_bytes)
     own, spans = F.col("words"), F.col("spans")
-    kept = F.transform(pieces.gaps(spans, F.size(own)), lambda gap: stretch(own, gap["first"], gap["count"]))
+    kept = F.transform(gaps(spans, F.size(own)), lambda gap: stretch(own, gap["first"], gap["count"]))
     return restore(
         marked.withColumn("words", words(F.col("text"))),
         n_words=F.size(own).cast("bigint"),
-        n_removed=pieces.covered(spans),
+        n_removed=covered(spans),
         spans=spans,
         kept_text=F.array_join(F.flatten(kept), " "),
     )
@@ -67,7 +68,7 @@ class SuperKmers:
         hashes = arrays.rolling_hashes(found.hashes(), self.minimiser)[firsts]
         return map(np.unique, np.split(hashes, np.flatnonzero(arrays.run_heads(rows))))
 
-    def cut(self, texts: pa.Array, common: CommonGrams) -> Iterator[pieces.Cut]:
+    def cut(self, texts: pa.Array, common: CommonGrams) -> Iterator[Cut]:
         found = Words.of(texts).single_spaced()
         hashes = found.hashes()
         grams = arrays.rolling_hashes(hashes, self.minimiser)
@@ -82,13 +83,13 @@ class SuperKmers:
         for some in arrays.portions(arrays.offsets_of(lengths), arrays.SLICE_BYTES):
             at = heads[some]
             packed = arrays.copy_ranges(found.data, *_byte_ranges(found, firsts[at], lengths[some]))
-            yield pieces.Cut(rows[at], places[at], lengths[some], np.zeros_like(at), keys[at], packed)
+            yield Cut(rows[at], places[at], lengths[some], np.zeros_like(at), keys[at], packed)
 
     def repeats(self, texts: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Sort all windows by hash, and then the few whose hash is in several documents by their bytes."""
         data, offsets = arrays.text_bytes(texts)
         rows, places, starts, sizes, hashes = map(np.concatenate, zip(*self._unpacked(texts, offsets)))
-        suspects = pieces.contested(hashes, doc_ids[rows])
+        suspects = contested(hashes, doc_ids[rows])
         bounds = np.append(np.flatnonzero(arrays.run_heads(hashes[suspects])), len(suspects))
         for runs in arrays.portions(bounds, _WINDOWS_PER_SORT):
             some = suspects[bounds[runs.start] : bounds[runs.stop]]

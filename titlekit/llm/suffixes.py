@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.llm import arrays, pieces
+from titlekit.llm import arrays
 from titlekit.llm.common_grams import CommonGrams
 from titlekit.llm.corpus import restore
+from titlekit.llm.pieces import BUCKET_BYTES, Cut, contested, covered, gaps, with_repeated_spans
 
 _POSITION_BITS = 20
 _POSITION = (1 << _POSITION_BITS) - 1
@@ -36,7 +37,7 @@ _SUFFIXES_PER_SORT = 1 << 17
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, trigger: int = 10, spacing: int = 48, bucket_bytes: int = pieces.BUCKET_BYTES
+    docs: DataFrame, length: int = 50, trigger: int = 10, spacing: int = 48, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Remove each UTF-8 byte inside a string of ``length`` bytes that a document with a smaller id has as well.
 
@@ -48,7 +49,7 @@ def remove_repeated_bytes(
     A null text is empty, and a text of any length is read whole. Rows with equal ids never remove anything from each
     other, so repeated rows get equal results. A row without an id neither loses bytes nor causes a loss.
     """
-    marked = pieces.with_repeated_spans(docs, PrefixFreeParse(length, min(trigger, length), spacing), bucket_bytes)
+    marked = with_repeated_spans(docs, PrefixFreeParse(length, min(trigger, length), spacing), bucket_bytes)
     raw, spans = F.col("raw"), F.col("spans")
 
     def kept(gap: Column) -> Column:
@@ -57,9 +58,9 @@ def remove_repeated_bytes(
     return restore(
         marked.withColumn("raw", F.col("text").cast("binary")),
         n_bytes=F.octet_length(raw).cast("bigint"),
-        n_removed=pieces.covered(spans),
+        n_removed=covered(spans),
         spans=spans,
-        kept_bytes=F.concat_ws("", F.transform(pieces.gaps(spans, F.octet_length(raw)), kept)).cast("binary"),
+        kept_bytes=F.concat_ws("", F.transform(gaps(spans, F.octet_length(raw)), kept)).cast("binary"),
     )
 
 
@@ -78,7 +79,7 @@ class PrefixFreeParse:
         data, offsets = arrays.text_bytes(texts)
         return (np.unique(arrays.rolling_hashes(text, self.trigger)) for text in np.split(data, offsets[1:-1]))
 
-    def cut(self, texts: pa.Array, common: CommonGrams) -> Iterator[pieces.Cut]:
+    def cut(self, texts: pa.Array, common: CommonGrams) -> Iterator[Cut]:
         data, offsets = arrays.text_bytes(texts)
         for begin in range(0, len(data) - self.window + 1, _WINDOWS_PER_PARSE):
             part = data[begin : begin + _WINDOWS_PER_PARSE + self.window - 1]
@@ -89,7 +90,7 @@ class PrefixFreeParse:
             whole = lengths >= self.window
             rows, starts, lengths = rows[whole], starts[whole], lengths[whole]
             packed = arrays.copy_ranges(part, starts, lengths)
-            yield pieces.Cut(rows, begin + starts - offsets[rows], lengths, anchors[whole], keys[whole], packed)
+            yield Cut(rows, begin + starts - offsets[rows], lengths, anchors[whole], keys[whole], packed)
 
     def repeats(self, texts: pa.Array, anchors: np.ndarray, doc_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Walk the suffix array, a few triggers at a time: equal windows are neighbours in it."""
@@ -146,7 +147,7 @@ class PrefixFreeParse:
         for starts in (offsets[:-1] + anchors - half, offsets[:-1] + anchors):
             rows = np.flatnonzero((starts >= offsets[:-1]) & (starts + half + self.trigger <= offsets[1:]))
             hashes = arrays.hash_ranges(data, starts[rows], np.full(len(rows), half + self.trigger))
-            possible[rows[pieces.contested(hashes, ids[rows])]] = True
+            possible[rows[contested(hashes, ids[rows])]] = True
         return possible
 
 
