@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.texts import bag, frame, odd_rows, prose, with_clashing_columns
 from titlekit.llm import arrays
-from titlekit.llm.common_grams import CommonGrams
+from titlekit.llm.common_grams import CommonGrams, find_common_grams
 from titlekit.llm.substrings import SuperKmers, remove_repeated_passages
 from titlekit.llm.suffixes import PrefixFreeParse, remove_repeated_bytes
 
@@ -124,7 +124,7 @@ def test_dictionary_and_parse_combine_into_lexicographic_order():
 @pytest.mark.parametrize("scheme", [SuperKmers(13, 4), PrefixFreeParse(50, 10, 48)])
 def test_windows_travel_together_and_boilerplate_is_no_key(spark, scheme):
     texts = [f"{prose(number, 200)} {prose(-1, 8)} {prose(number + 0.5, 200)}" for number in range(2, 202)]
-    common = CommonGrams.find(frame(spark, list(enumerate(texts))), scheme.grams, documents=50, sightings=20)
+    common = find_common_grams(frame(spark, list(enumerate(texts))), scheme.grams, documents=50, sightings=20)
 
     def largest_group_and_bytes(known):
         cuts = list(scheme.cut(pa.array(texts), known))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlekit.llm.arrays import portable, text_slices
+from titlekit.sources.scratch import stage
 
 # One bit for each value of a hash's low 26 bits: 8 MiB, whatever the size of the corpus.
 _SLOTS = 1 << 26
@@ -25,33 +26,34 @@ _SLOTS = 1 << 26
 class CommonGrams:
     bits: Broadcast | None
 
-    @classmethod
-    def find(
-        cls, texts: DataFrame, grams: Callable[[pa.Array], Iterable[np.ndarray]], documents: int, sightings: int
-    ) -> CommonGrams:
-        """Mark the hashes that about ``documents`` texts share; ``grams`` gives the distinct hashes of each text.
-
-        They are counted in a sample that shows a hash on the verge of being common ``sightings`` times.
-        """
-        sightings = min(sightings, documents)
-
-        def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                yield pa.record_batch({"gram": np.concatenate(list(grams(batch["text"]))).view(np.int64)})
-
-        sample = texts.select("text").sample(sightings / documents, seed=0)
-        counts = sample.mapInArrow(portable(list_grams), "gram bigint").groupBy("gram").count()
-        slots = counts.where(F.col("count") >= sightings).select(F.pmod("gram", F.lit(_SLOTS)).alias("slot"))
-        mask = F.expr("bit_or(shiftleft(1L, slot % 64)) AS mask")
-        filled = slots.groupBy(F.expr("slot div 64 AS word")).agg(mask).toArrow()
-        if not filled.num_rows:
-            return cls(None)
-        bits = np.zeros(_SLOTS // 64, np.int64)
-        bits[filled["word"].to_numpy()] = filled["mask"].to_numpy()
-        return cls(texts.sparkSession.sparkContext.broadcast(bits))
-
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         if self.bits is None:
             return np.zeros(len(hashes), bool)
         slots = (hashes & (_SLOTS - 1)).view(np.int64)
         return (self.bits.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
+
+
+def find_common_grams(
+    texts: DataFrame, grams: Callable[[pa.Array], Iterable[np.ndarray]], documents: int, sightings: int
+) -> CommonGrams:
+    """Mark the hashes that about ``documents`` texts share; ``grams`` gives the distinct hashes of each text.
+
+    One pass draws a sample that shows a hash on the verge of being common ``sightings`` times.
+    """
+    sightings = min(sightings, documents)
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.record_batch({"gram": np.concatenate(list(grams(batch["text"]))).view(np.int64)})
+
+    sample = stage(texts.select("text").sample(sightings / documents, seed=0))
+    counts = sample.rows.mapInArrow(portable(list_grams), "gram bigint").groupBy("gram").count()
+    slots = counts.where(F.col("count") >= sightings).select(F.pmod("gram", F.lit(_SLOTS)).alias("slot"))
+    mask = F.expr("bit_or(shiftleft(1L, slot % 64)) AS mask")
+    filled = slots.groupBy(F.expr("slot div 64 AS word")).agg(mask).toArrow()
+    sample.discard()
+    if not filled.num_rows:
+        return CommonGrams(None)
+    bits = np.zeros(_SLOTS // 64, np.int64)
+    bits[filled["word"].to_numpy()] = filled["mask"].to_numpy()
+    return CommonGrams(texts.sparkSession.sparkContext.broadcast(bits))

@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
-from titlekit.llm.common_grams import CommonGrams
+from titlekit.llm.common_grams import CommonGrams, find_common_grams
 from titlekit.llm.corpus import keyed, make_key
 from titlekit.operators.skew import join_measured
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
@@ -77,9 +77,10 @@ def with_repeated_spans(docs: DataFrame, scheme: Scheme, bucket_bytes: int = BUC
     """The keyed documents with ``spans``: the maximal runs of units covered by a window of an earlier document."""
     spark = docs.sparkSession
     texts = keyed(docs).where("NOT key.anonymous").select("key.doc_id", "key.text_hash", F.col("text").cast("binary"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), math.ceil(total_bytes * scheme.expansion() / bucket_bytes))
-    common = CommonGrams.find(texts, scheme.grams, limit(spark, HOT_KEY_ROWS), _SIGHTINGS_WHEN_COMMON)
+    size = Observation()
+    measured = texts.observe(size, F.expr("zeroifnull(sum(octet_length(text))) AS bytes"))
+    common = find_common_grams(measured, scheme.grams, limit(spark, HOT_KEY_ROWS), _SIGHTINGS_WHEN_COMMON)
+    buckets = max(shuffle_partitions(spark), math.ceil(size.get["bytes"] * scheme.expansion() / bucket_bytes))
 
     # What a task combines depends on the order of its rows. Sorted, it sends the same blocks if it is run again.
     send = arrays.portable(partial(_send, scheme, common, buckets, bucket_bytes))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
-from titlekit.llm.common_grams import CommonGrams
+from titlekit.llm.common_grams import CommonGrams, find_common_grams
 from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.jaccard_space import FIRST_COMMON_SIGNATURE, JaccardSpace
 from titlekit.llm.regions import RegionJoin
@@ -72,7 +72,7 @@ class JaccardJoin:
     def _members(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """Every row's ``key``, ``n_shingles``, ``n_links`` and, if it has links, the first key of its component."""
         space, texts = JaccardSpace(self.width, Fraction(self.threshold).limit_denominator()), keyed(docs).drop("row")
-        common = CommonGrams.find(texts, space.shingle_sets, self.region_size // 2 + 1, _SIGHTINGS_WHEN_COMMON)
+        common = find_common_grams(texts, space.shingle_sets, self.region_size // 2 + 1, _SIGHTINGS_WHEN_COMMON)
         schema = texts.drop("text").schema.toDDL() + ", n_shingles bigint, digest binary, signatures array<bigint>"
         profiled = texts.mapInArrow(arrays.portable(partial(_profile, space, common)), schema)
         profiles = stage(profiled.withColumn("number", F.monotonically_increasing_id())).rows
