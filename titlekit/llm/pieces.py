@@ -29,7 +29,7 @@ from titlekit.operators.skew import join_measured
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
 from titlekit.sources.scratch import stage
 
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 _SIGHTINGS_WHEN_COMMON = 20
 _BLOCKS = "bucket int, owners binary, places binary, text binary"
@@ -140,14 +140,14 @@ def _resolve(scheme: Scheme, hold_bytes: int, batches: Iterator[pa.RecordBatch])
 
     def spans() -> Iterator[pa.Table]:
         held = _PIECES.empty_table()
-        for arrived in _gathered(map(_unpack, batches), 2 * hold_bytes):
-            is_span = pc.equal(pc.binary_length(arrived["text"]), 0)
-            yield arrived.filter(is_span)
-            arrived = arrived.filter(pc.invert(is_span))
-            held, settled = _combine(pa.concat_tables([held, arrived]), scheme.window)
+        for pieces in _gathered(map(_unpack, arrays.text_slices(batches)), 2 * hold_bytes):
+            is_span = pc.equal(pc.binary_length(pieces["text"]), 0)
+            yield pieces.filter(is_span)
+            pieces = pa.concat_tables([held, pieces.filter(pc.invert(is_span))]).combine_chunks()
+            pieces, settled = _combine(pieces, scheme.window)
+            held = pieces
             yield settled
         if held.num_rows:
-            held = held.combine_chunks()
             for rows, places in scheme.repeats(held["text"].chunk(0), *_columns(held, "anchor", "doc_id")):
                 yield _spans(held, rows, places, scheme.window)
 
@@ -156,15 +156,22 @@ def _resolve(scheme: Scheme, hold_bytes: int, batches: Iterator[pa.RecordBatch])
 
 
 def _gathered(tables: Iterable[pa.Table], text_bytes: int) -> Iterator[pa.Table]:
-    held, size = [], 0
+    """The same pieces in contiguous tables with about ``text_bytes`` of text. Their parts are let go of at once."""
+    parts, size = [], 0
+
+    def drain() -> pa.Table:
+        whole = pa.concat_tables(parts).combine_chunks()
+        parts.clear()
+        return whole
+
     for table in tables:
-        held.append(table)
+        parts.append(table)
         size += table["text"].nbytes
         if size >= text_bytes:
-            held, size = [pa.concat_tables(held).combine_chunks()], 0
-            yield held.pop()
+            size = 0
+            yield drain()
     if size:
-        yield pa.concat_tables(held).combine_chunks()
+        yield drain()
 
 
 def _combine(pieces: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
