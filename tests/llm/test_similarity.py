@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -95,11 +96,25 @@ def test_sets_at_the_threshold_always_share_a_signature(threshold):
         assert np.intersect1d(*(space.signatures(one, CommonGrams(None)) for one in (first, second))).size
 
 
+@pytest.mark.parametrize("threshold", ["1/2", "2/3", "4/5"])
+def test_a_link_that_bypasses_the_pivot_shows_in_a_telling_difference(threshold):
+    space, pivot = JaccardSpace(1, Fraction(threshold)), set(range(6))
+    sets = [set(chosen) for size in range(1, 10) for chosen in combinations(range(9), size)]
+    listed = [space.differences(*(np.array(sorted(one), np.uint64) for one in (own, pivot))) for own in sets]
+
+    def links(a, b):
+        return len(a & b) >= space.threshold * len(a | b)
+
+    for (a, (of_a, telling_a)), (b, (of_b, telling_b)) in combinations(zip(sets, listed), 2):
+        if links(a, b) and not (links(a, pivot) and links(b, pivot)):
+            assert set(of_a[:telling_a]) & set(of_b) or set(of_b[:telling_b]) & set(of_a)
+
+
 def test_pivots_separate_families_and_leave_strangers_outside():
     chance, space = random.Random(0), JaccardSpace(3, Fraction(9, 10))
     texts = [edited(prose(number % 3, 200), 2, chance) for number in range(60)] + [prose(n, 50) for n in range(9, 19)]
     region = Region(space, space.shingle_sets(pa.array(texts)))
     pivots, homes, belongs = region.voronoi(np.arange(70), np.arange(8))
-    assert pivots.tolist() == [0, 1, 2]
-    assert homes.tolist() == [0, 1, 2] * 20 + [3] * 10
+    assert sorted(pivots % 3) == [0, 1, 2]
+    assert (pivots[homes[:60]] % 3).tolist() == [0, 1, 2] * 20 and homes[60:].tolist() == [3] * 10
     assert belongs.sum() == 70

@@ -18,7 +18,7 @@ from titlekit.llm import arrays
 from titlekit.llm.arrays import Words
 from titlekit.llm.common_grams import CommonGrams
 
-PIVOTS = 8
+PIVOTS = 32
 
 # A signature's top bits order it by how many rare shingles (up to 7) and how many shingles (up to 15) it stands for.
 _RARE_SHIFT, _SIZE_SHIFT = 60, 56
@@ -26,7 +26,7 @@ FIRST_COMMON_SIGNATURE = 7 << _RARE_SHIFT
 _FIRST_EMPTY_SIGNATURE = FIRST_COMMON_SIGNATURE | 15 << _SIZE_SHIFT
 _SPARE_PARTS = Fraction(3, 2)
 
-_COMPARED_DIRECTLY = 16
+_COMPARED_DIRECTLY = PIVOTS
 _CELLS_PER_PRODUCT = 1 << 22
 _ROUNDING = 1e-9
 
@@ -66,7 +66,7 @@ class JaccardSpace:
         """
         if not len(shingles):
             return np.zeros(0, np.int64)
-        needed, fewest = (self._differences(size) + 1 for size in (len(shingles), self.threshold * len(shingles)))
+        needed, fewest = (self._most_differences(size) + 1 for size in (len(shingles), self.threshold * len(shingles)))
         first, last = ((math.ceil(_SPARE_PARTS * count) - 1).bit_length() for count in (fewest, needed))
         is_rare, divisions = ~common.holds(shingles), [2**bits for bits in range(first, last + 1)]
         chosen = np.concatenate(
@@ -78,7 +78,20 @@ class JaccardSpace:
         leading = (shingles[:needed] >> (64 - _SIZE_SHIFT)).view(np.int64) | _FIRST_EMPTY_SIGNATURE
         return np.concatenate([chosen[chosen < _FIRST_EMPTY_SIGNATURE], leading])
 
-    def _differences(self, size: int | Fraction) -> int:
+    def differences(self, shingles: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray, int]:
+        """The leading shingles in which a set differs from a pivot, added ones first, and how many are *telling*.
+
+        Let a set's cost be the shingles that it lacks plus ``threshold`` times those that it adds. Two sets link if
+        they share ``(both costs - allowance) / (1 + threshold)`` differences, where the allowance is the greatest cost
+        at which a set links to the pivot. So unless both do, one has a telling difference among those of the other.
+        """
+        added, lacking = (np.setdiff1d(a, b, assume_unique=True) for a, b in ((shingles, pivot), (pivot, shingles)))
+        count, cost = len(added) + len(lacking), len(lacking) + self.threshold * len(added)
+        telling, excess = count - cost // (1 + self.threshold), cost - (1 - self.threshold) * len(pivot)
+        leading = max(telling, count - math.ceil(excess) + 1) if excess > 0 else telling
+        return np.concatenate([added, lacking])[:leading], telling
+
+    def _most_differences(self, size: int | Fraction) -> int:
         """In how many shingles a set of this size can differ from one that it is linked with."""
         return math.floor(size / self.threshold - size)
 
@@ -110,16 +123,16 @@ class Region:
         return 1 - both / either, both * threshold.denominator >= either * threshold.numerator
 
     def voronoi(self, members: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Well separated pivots among those ``offered``, each member's home cell, and the cells that it belongs in.
+        """Central, well separated pivots among those ``offered``, each member's home cell, and all cells it is in.
 
         A last cell without a pivot lies at one fixed distance from everything, and takes in the members that are far
         from all pivots. Members only visit cells after their own, so a linked pair meets in exactly one cell that is
         home to either of them.
         """
         horizon = (1 + self._space.reach) / 2
-        apart, kept = self.compare(offered, offered)[0] >= horizon, []
-        for place in range(len(offered)):
-            if apart[place, kept].all():
+        between, kept = self.compare(offered, offered)[0], []
+        for place in np.argsort(between.sum(axis=1), kind="stable"):
+            if (between[place, kept] >= horizon).all():
                 kept.append(place)
         distances = np.column_stack([self.compare(members, offered[kept])[0], np.full(len(members), horizon)])
         homes = distances.argmin(axis=1)

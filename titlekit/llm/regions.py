@@ -1,17 +1,22 @@
 """Splitting and joining the regions of the similarity join, so that no task holds more than a bounded load.
 
-A *placement* puts a set (``node``) in a ``region``. Two placements are compared unless their ``mask`` shares a bit:
-both are only visiting a cell, both are on the same side of a tile, or both are already tied to the same pivot.
+A *placement* puts a set (``node``) in a ``region``, and says whether it is ``tied`` to the region's ``pivot`` by a
+link. Two placements are compared unless their ``mask`` shares a bit: both are only visiting a cell, both are tied to
+the same pivot and so connected already, or both are on the same side of a pair of tiles.
+
+Crowded regions are split into Voronoi cells for as long as that shrinks them. A cell that is still crowded then is a
+dense ball around its pivot, and is split by how its sets differ from the pivot. Tiles take whatever is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
@@ -26,109 +31,153 @@ _SHINGLES_PER_UNIT = 1000
 # A region is split again only if the last split shrank it to this share. The mask has two bits for each level.
 _PROGRESS = 0.75
 _LEVELS = 30
-_PLACEMENTS = "node bigint, weight double, root bigint, region bigint, mask bigint, anchor bigint, outer_load double"
+
+_PLACEMENTS = """node bigint, weight double, root bigint, region bigint, mask bigint, pivot bigint, tied boolean,
+    outer_load double"""
 
 
 @dataclass(frozen=True)
 class RegionJoin:
+    """Joins ``points``: each ``node`` with its ``text``, ``n_shingles``, ``copies`` and the ``regions`` it starts in.
+
+    With ``count_links`` no set counts as tied, and every link is found exactly once.
+    """
+
+    points: DataFrame
     space: JaccardSpace
     capacity: int
     count_links: bool
 
-    def links(self, points: DataFrame) -> DataFrame:
-        """Rows that tie a ``node`` to an ``other`` of its component, and count some of its linked ``documents``.
-
-        ``points`` has each ``node`` with its ``text``, ``n_shingles``, ``copies`` and the ``regions`` it starts in.
-        """
-        placed = points.selectExpr(
-            "node", f"1 + n_shingles / {_SHINGLES_PER_UNIT} AS weight", "explode(regions) AS root"
-        ).selectExpr("*", "root AS region", "0L AS mask", "bigint(NULL) AS anchor", "double('inf') AS outer_load")
-        settled, ties = [], []
+    def links(self) -> DataFrame:
+        """Rows that tie a ``node`` to an ``other`` of its component, and count some of its linked ``documents``."""
+        weight = f"1 + n_shingles / {_SHINGLES_PER_UNIT} AS weight"
+        unsplit = ["0L AS mask", "bigint(NULL) AS pivot", "false AS tied", "double('inf') AS outer_load"]
+        placed = self.points.selectExpr("node", weight, "explode(regions) AS root")
+        placed, settled, ties = placed.selectExpr("*", "root AS region", *unsplit), [], []
         for level in range(1, _LEVELS + 1):
-            loads = placed.groupBy("region").agg(F.sum("weight").alias("load"), F.min("outer_load").alias("before"))
-            crowded = stage(loads.where(f"load > {self.capacity} AND load <= {_PROGRESS} * before").drop("before"))
-            if not crowded.count:
+            crowded, others = self._crowded(placed, f"sum(weight) <= {_PROGRESS} * min(outer_load)")
+            if crowded is None:
                 break
-            marked = lookup_join(placed, crowded, ["region"], "node", "left")
-            settled.append(marked.where("load IS NULL").select(placed.columns))
-            placed = stage(self._split(marked.where("load IS NOT NULL"), points, level)).rows
-            ties.append(placed.where("anchor IS NOT NULL").selectExpr("node", "anchor", "0L"))
-
-        tasks = self._tiled(reduce(DataFrame.union, settled, placed)).join(points.drop("n_shingles"), "node")
-        join = arrays.portable(lambda rows: self._join(rows))
-        found = tasks.groupBy("region", "low", "high").applyInArrow(join, "node bigint, other bigint, documents bigint")
+            placed = stage(self._voronoi_cells(crowded, level)).rows
+            settled.append(others)
+            ties.append(placed.where("tied").selectExpr("node", "pivot", "0L"))
+        placed = reduce(DataFrame.union, settled, placed)
+        if ties and not self.count_links:
+            dense, placed = self._crowded(placed, "bool_or(pivot IS NOT NULL AND NOT tied)")
+            placed = placed if dense is None else placed.union(stage(self._by_differences(dense)).rows)
+
+        tasks = self._tiled(placed).join(self.points.drop("n_shingles"), "node").groupBy("region", "low", "high")
+        found = _per_group(tasks, partial(_join, self.space), "node bigint, other bigint, documents bigint")
         return reduce(DataFrame.union, ties, found)
 
-    def _split(self, members: DataFrame, points: DataFrame, level: int) -> DataFrame:
-        """Measure crowded regions against their pivots, in shares of bounded size, and place them in the cells."""
+    def _crowded(self, placed: DataFrame, condition: str) -> tuple[DataFrame | None, DataFrame]:
+        """The placements, with their ``load``, of any overfull regions that meet a condition; and all the others."""
+        loads = placed.groupBy("region").agg(F.sum("weight").alias("load"), F.expr(condition).alias("meets"))
+        crowded = stage(loads.where(f"load > {self.capacity} AND meets").drop("meets"))
+        if not crowded.count:
+            return None, placed
+        marked = lookup_join(placed, crowded, ["region"], "node", "left").select(*placed.columns, "load")
+        return marked.where("load IS NOT NULL"), marked.where("load IS NULL").drop("load")
+
+    def _in_shares(self, members: DataFrame, pivots: DataFrame, task: Callable, schema: str) -> DataFrame:
+        """Run a task on bounded shares of each region. Each has all its pivots, whose ``position`` is above 0."""
         shares = F.ceil(F.col("load") / self.capacity)
-        by_standing = [F.desc("copies"), F.xxhash64("node", F.lit(level))]
-        pivots = first_per_group(members.join(points.select("node", "copies"), "node"), ["region"], by_standing, PIVOTS)
         every_share = F.explode(F.sequence(F.lit(0), shares - 1))
         offered = pivots.select(*members.columns, "position", every_share.alias("share"))
         dealt = offered.union(members.select("*", F.lit(0), F.pmod(F.xxhash64("node"), shares)))
-        groups = dealt.join(points.select("node", "text"), "node").groupBy("region", "share")
-        return groups.applyInArrow(arrays.portable(lambda rows: self._place(rows, level)), _PLACEMENTS)
-
-    def _place(self, rows: pa.Table, level: int) -> pa.Table:
-        rows = rows.sort_by("position")
-        region, is_offered = self._region(rows), rows["position"].to_numpy() > 0
-        members = np.flatnonzero(~is_offered)
-        pivots, homes, belongs = region.voronoi(members, np.flatnonzero(is_offered))
-        is_tied = np.zeros_like(belongs)
-        if not self.count_links:
-            is_tied[:, :-1] = region.compare(members, pivots)[1]
-        places, cells = np.nonzero(belongs)
-        moved, is_tied = rows.take(members[places]), is_tied[places, cells]
-        parent = arrays.mix(~moved["region"].to_numpy().view(np.uint64))
-        return pa.table(
-            {
-                **{name: moved[name] for name in ("node", "weight", "root")},
-                "region": arrays.mix(parent + cells.view(np.uint64)).view(np.int64),
-                "mask": moved["mask"].to_numpy() | ((cells != homes[places]) + 2 * is_tied) << 2 * level,
-                "anchor": rows["node"].take(pa.array(np.append(pivots, 0)[cells], mask=~is_tied)),
-                "outer_load": moved["load"],
-            }
-        )
+        groups = dealt.join(self.points.select("node", "text"), "node").groupBy("region", "share")
+        return _per_group(groups, lambda rows: task(rows.sort_by("position")), schema)
+
+    def _voronoi_cells(self, members: DataFrame, level: int) -> DataFrame:
+        """The placements in the cells of each region. Sets with many copies tend to be originals, and are preferred."""
+        by_standing = [F.desc("copies"), F.xxhash64("node", F.lit(level))]
+        drawn = first_per_group(members.join(self.points["node", "copies"], "node"), ["region"], by_standing, PIVOTS)
+        # Pivots travel to every share, so together they may weigh about as much as one.
+        weighed = drawn.selectExpr("*", "sum(weight) OVER (PARTITION BY region ORDER BY position) - weight AS before")
+        pivots = weighed.where(F.col("before") < self.capacity)
+        return self._in_shares(members, pivots, partial(_place, self.space, level, not self.count_links), _PLACEMENTS)
+
+    def _by_differences(self, members: DataFrame) -> DataFrame:
+        """The placements in smaller regions, of sets that share one of their telling differences from the pivot."""
+        pivots = members.where("node = pivot").withColumn("position", F.lit(1))
+        schema = "region bigint, node bigint, difference bigint, is_telling boolean"
+        listed = stage(self._in_shares(members, pivots, partial(_list_differences, self.space), schema)).rows
+        hosts = stage(listed.where("is_telling").groupBy("region", "difference").agg(F.min("node").alias("host")))
+        guests = lookup_join(listed, hosts, ["region", "difference"], "node").where("node != host")
+        moves = guests.selectExpr("region", "explode(array(node, host)) AS node", "host").distinct()
+        moved = members.join(moves, ["region", "node"]).withColumn("region", F.xxhash64("region", "host"))
+        return moved.select(members.drop("load").columns)
 
     def _tiled(self, placed: DataFrame) -> DataFrame:
         """Give each placement its tasks, ``low`` and ``high``: one for the region, or one per pair of its tiles.
 
-        Tiles are for regions too dense for pivots to split. Those of tied sets come last and never meet each other.
+        The tiles of tied sets come last and never meet each other.
         """
 
         def tiles(holds: Column) -> Column:
             return F.ceil(F.sum(F.when(holds, F.col("weight")).otherwise(0)) / self.capacity)
 
-        is_loose = F.isnull("anchor")
-        sizes = placed.groupBy("region").agg(tiles(is_loose).alias("loose"), tiles(~is_loose).alias("tied"))
-        dense = stage(sizes.where("loose != 1 OR tied > 0"))
-        tiled = lookup_join(placed, dense, ["region"], "node", "left").fillna({"loose": 1, "tied": 0})
-        paired = tiled.where("loose > 0").selectExpr(
-            "*",
-            "if(anchor IS NULL, pmod(hash(node), loose), loose + pmod(hash(node), tied)) AS own",
-            "explode(sequence(0, loose + if(anchor IS NULL, tied, 0) - 1)) AS met",
-        )
-        return paired.selectExpr(
-            "node",
-            "root",
-            "region",
-            "least(own, met) AS low",
-            "greatest(own, met) AS high",
-            "mask | CASE WHEN own < met THEN 1 WHEN own > met THEN 2 ELSE 0 END AS mask",
+        tied_tiles = F.when(F.sum("weight") > self.capacity, tiles(F.col("tied"))).otherwise(0)
+        sizes = placed.groupBy("region").agg(tiles(~F.col("tied")).alias("loose"), tied_tiles.alias("extra"))
+        unusual = stage(sizes.where("loose != 1 OR extra > 0"))
+        tiled = lookup_join(placed, unusual, ["region"], "node", "left").fillna({"loose": 1, "extra": 0})
+        own = "if(tied AND extra > 0, loose + pmod(hash(node), extra), pmod(hash(node), loose)) AS own"
+        met = "explode(sequence(0, loose + if(tied, 0, extra) - 1)) AS met"
+        return (
+            tiled.where("loose > 0")
+            .selectExpr("*", own, met)
+            .withColumn("mask", F.expr("mask | CASE WHEN own < met THEN 1 WHEN own > met THEN 2 ELSE 0 END"))
+            .selectExpr("node", "root", "region", "mask", "least(own, met) AS low", "greatest(own, met) AS high")
         )
 
-    def _join(self, rows: pa.Table) -> pa.Table:
-        nodes, masks = rows["node"].to_numpy(), rows["mask"].to_numpy()
-        wanted = (masks[:, None] & masks == 0) & (nodes[:, None] != nodes)
-        # A pair that starts in several regions belongs to the first of them.
-        root = rows["root"][0].as_py()
-        earlier = [own[own < root] for own in rows["regions"].to_numpy()]
-        wanted &= shared_counts(earlier, earlier) == 0
-        linked = self._region(rows).links(np.arange(len(nodes)), wanted) if wanted.any() else wanted
-        others, documents = nodes[first_reachable(linked)], linked @ rows["copies"].to_numpy()
-        return pa.table({"node": nodes, "other": others, "documents": documents}).filter(linked.any(axis=1))
-
-    def _region(self, rows: pa.Table) -> Region:
-        batches = arrays.text_slices(rows.select(["text"]).to_batches())
-        return Region(self.space, [own for batch in batches for own in self.space.shingle_sets(batch["text"])])
+
+def _per_group(groups: GroupedData, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return groups.applyInArrow(arrays.portable(lambda rows: task(rows)), schema)
+
+
+def _sets(space: JaccardSpace, rows: pa.Table) -> list[np.ndarray]:
+    batches = arrays.text_slices(rows.select(["text"]).to_batches())
+    return [shingles for batch in batches for shingles in space.shingle_sets(batch["text"])]
+
+
+def _place(space: JaccardSpace, level: int, tie: bool, rows: pa.Table) -> pa.Table:
+    region, is_offered = Region(space, _sets(space, rows)), rows["position"].to_numpy() > 0
+    members = np.flatnonzero(~is_offered)
+    pivots, homes, belongs = region.voronoi(members, np.flatnonzero(is_offered))
+    tied = np.zeros_like(belongs)
+    if tie:
+        tied[:, :-1] = region.compare(members, pivots)[1]
+    places, cells = np.nonzero(belongs)
+    moved, tied = rows.take(members[places]), tied[places, cells]
+    parent = arrays.mix(~moved["region"].to_numpy().view(np.uint64))
+    return pa.table(
+        {
+            **{name: moved[name] for name in ("node", "weight", "root")},
+            "region": arrays.mix(parent + cells.view(np.uint64)).view(np.int64),
+            "mask": moved["mask"].to_numpy() | ((cells != homes[places]) + 2 * tied) << 2 * level,
+            "pivot": rows["node"].take(pa.array(np.append(pivots, 0)[cells], mask=cells == len(pivots))),
+            "tied": tied,
+            "outer_load": moved["load"],
+        }
+    )
+
+
+def _list_differences(space: JaccardSpace, rows: pa.Table) -> pa.Table:
+    sets = _sets(space, rows)
+    differences, telling = zip(*[space.differences(shingles, pivot=sets[-1]) for shingles in sets])
+    owners, places = arrays.enumerate_stretches(np.array([len(own) for own in differences]))
+    listed = rows.select(["region", "node"]).take(owners)
+    listed = listed.append_column("difference", [np.concatenate(differences).view(np.int64)])
+    return listed.append_column("is_telling", [places < np.array(telling)[owners]])
+
+
+def _join(space: JaccardSpace, rows: pa.Table) -> pa.Table:
+    nodes, masks = rows["node"].to_numpy(), rows["mask"].to_numpy()
+    wanted = (masks[:, None] & masks == 0) & (nodes[:, None] != nodes)
+    # A pair that starts in several regions belongs to the first of them.
+    root = rows["root"][0].as_py()
+    earlier = [own[own < root] for own in rows["regions"].to_numpy()]
+    wanted &= shared_counts(earlier, earlier) == 0
+    linked = Region(space, _sets(space, rows)).links(np.arange(len(nodes)), wanted) if wanted.any() else wanted
+    others, documents = nodes[first_reachable(linked)], linked @ rows["copies"].to_numpy()
+    return pa.table({"node": nodes, "other": others, "documents": documents}).filter(linked.any(axis=1))

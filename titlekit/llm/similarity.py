@@ -83,7 +83,7 @@ class JaccardJoin:
         signed = _signatures_of_sets(profiles, sets)
         starts = stage(_first_regions(signed).join(sets.drop("digest"), "node"))
         points = stage(join_measured(texts, starts, "key").drop("key").dropDuplicates(["node"]))
-        links = stage(RegionJoin(space, self.region_size, count_links).links(points.rows)).rows
+        links = stage(RegionJoin(points.rows, space, self.region_size, count_links).links()).rows
         points.discard()
 
         outcomes = _outcomes(sets, links)
@@ -117,13 +117,17 @@ def _first_regions(signed: DataFrame) -> DataFrame:
     """Each ``node`` that shares a signature, with its ``regions``: the first holder of each signature it shares.
 
     Few sets hold a signature with a rare shingle, so one shuffle gathers them. The other signatures can be hot.
+    A region whose first holder lies in an earlier one is merged into that, so near copies mostly meet only once.
     """
     is_common = F.col("signature") >= FIRST_COMMON_SIGNATURE
     rare = signed.where(~is_common).withColumn("region", F.min("node").over(Window.partitionBy("signature")))
     holders = signed.where(is_common).groupBy("signature").agg(F.expr("min(node) region"), F.expr("count(*) holders"))
     shared = stage(holders.where("holders > 1").drop("holders"))
     drawn = rare.unionByName(lookup_join(signed.where(is_common), shared, ["signature"], "node"))
-    both_ends = drawn.where("node != region").selectExpr("explode(array(node, region)) AS node", "region")
+    joined = stage(drawn.where("node != region").select("node", "region").distinct()).rows
+    hosts = stage(joined.groupBy("node").agg(F.min("region")).toDF("region", "host"))
+    merged = lookup_join(joined, hosts, ["region"], "node", "left")
+    both_ends = merged.selectExpr("explode(array(node, region)) AS node", "coalesce(host, region) AS region")
     return both_ends.distinct().groupBy("node").agg(F.collect_list("region").alias("regions"))
 
 
