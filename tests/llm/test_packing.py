@@ -65,5 +65,10 @@ def test_stored_sequences_hold_every_row_and_split_only_long_ones(spark, tokeniz
     assert sequences["n_tokens"].to_numpy().mean() > 0.98 * 128
 
 
+def test_the_repeats_of_a_document_land_in_different_sequences(spark, tokenizer):
+    repeated = frame(spark, [(number, prose(number, 5)) for number in range(90)]).selectExpr("*", "stack(3, 1, 2, 3)")
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) > 1 for row in Packer(tokenizer).pack(repeated).collect())
+
+
 def test_no_documents(spark, tokenizer, tmp_path):
     assert Packer(tokenizer).write(frame(spark, []), str(tmp_path / "packed")).count() == 0

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,15 @@ from titlekit.llm.tokens import Tokenizer
 _SEQUENCES = """n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>,
     doc_offsets array<bigint>"""
 
+# A tiny piece counts as this many tokens towards its pool, which bounds the number of pieces as well.
+_LEAST_COUNTED_TOKENS = 32
+
+
+class _Piece(NamedTuple):
+    doc_id: int | None
+    offset: int
+    tokens: np.ndarray
+
 
 class FreeSpace:
     """Open sequences by their free capacity. Each node of the tree holds the largest capacity in use beneath it."""
@@ -69,11 +80,15 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 
 @dataclass(frozen=True)
 class Packer:
-    """Packs documents into sequences of ``length`` tokens, choosing among about ``pool_tokens`` at a time."""
+    """Packs documents into sequences of ``length`` tokens, choosing among about ``pool_tokens`` at a time.
+
+    Consecutive rows with one id go to ``lanes`` pools in turn, so a document that a mix repeats does not meet itself.
+    """
 
     tokenizer: Tokenizer
     length: int = 2048
-    pool_tokens: int = 1 << 23
+    pool_tokens: int = 1 << 22
+    lanes: int = 3
 
     def pack(self, docs: DataFrame) -> DataFrame:
         """One row per sequence, under a unique ``sequence_id``.
@@ -85,7 +100,7 @@ class Packer:
 
         Every row is packed whole and ends with the end token, which is all that a null or empty text has. Repeated
         rows are packed as often as they occur, a null id stays null, and other columns are ignored. Pieces of equal
-        length are placed in input order, so a task that is run again writes the same sequences.
+        length are placed in input order, so the same files always give the same sequences.
         """
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,22 +129,24 @@ class Packer:
     def _position_type(self) -> np.dtype:
         return np.dtype("<u2" if self.length <= 1 << 16 else "<u4")
 
-    def _pools(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int | None, int, np.ndarray]]]:
-        """Pieces as their document, their offset in it and their tokens."""
-        pool, held = [], 0
+    def _encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in arrays.text_slices(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist()):
-                tokens = self.tokenizer.encode(text.decode(errors="replace"))
+                yield doc_id, self.tokenizer.encode(text.decode(errors="replace"))
+
+    def _pools(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[_Piece]]:
+        pools, held = [[] for _ in range(self.lanes)], [0] * self.lanes
+        for doc_id, repeats in groupby(self._encoded(batches), key=lambda row: row[0]):
+            for (_, tokens), lane in zip(repeats, cycle(range(self.lanes))):
                 for offset in range(0, len(tokens), self.length):
-                    pool.append((doc_id, offset, tokens[offset : offset + self.length]))
-                    held += len(pool[-1][2])
-                    if held >= self.pool_tokens:
-                        yield pool
-                        pool, held = [], 0
-        if pool:
-            yield pool
-
-    def _sequences(self, pool: list[tuple[int | None, int, np.ndarray]]) -> pa.RecordBatch:
+                    pools[lane].append(piece := _Piece(doc_id, offset, tokens[offset : offset + self.length]))
+                    held[lane] += max(len(piece.tokens), _LEAST_COUNTED_TOKENS)
+                    if held[lane] >= self.pool_tokens:
+                        yield pools[lane]
+                        pools[lane], held[lane] = [], 0
+        yield from filter(None, pools)
+
+    def _sequences(self, pool: list[_Piece]) -> pa.RecordBatch:
         doc_ids, offsets, tokens = zip(*pool)
         sequences = best_fit_decreasing([len(piece) for piece in tokens], self.length)
         ids = np.full((len(sequences), self.length), self.tokenizer.end_id, self.tokenizer.dtype)
