@@ -19,7 +19,7 @@ from titlekit.llm.mixing import Mix, cycling_weights
 from titlekit.llm.packing import Packer
 from titlekit.llm.similarity import JaccardJoin
 from titlekit.llm.tokens import Tokenizer
-from titlekit.session import build_session, shuffle_partitions
+from titlekit.session import build_session
 from titlekit.sources.scratch import output_folder
 
 
@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack. Documents are dealt out first, so that the repeats of one seldom share a sequence."""
-    return Packer(Tokenizer.load()).pack(docs.select("doc_id", "text").repartition(shuffle_partitions(spark)))
+    """Tokenise every row and pack the ids into sequences of 2048."""
+    return Packer(Tokenizer.load()).pack(docs)
 
 
 STAGES = [
