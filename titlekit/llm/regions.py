@@ -1,8 +1,8 @@
 """Splitting and joining the regions of the similarity join, so that no task holds more than a bounded load.
 
-A *placement* puts a set (``node``) in a ``region``, and says whether it is ``tied`` to the region's ``pivot`` by a
-link. Two placements are compared unless their ``mask`` shares a bit: both are only visiting a cell, both are tied to
-the same pivot and so connected already, or both are on the same side of a pair of tiles.
+A *placement* puts a set (``node``) with its text in a ``region``, and says whether a link has ``tied`` it to the
+region's ``pivot``. Two placements are compared unless their ``mask`` shares a bit: both are only visiting a cell, both
+are tied to the same pivot and so connected already, or both are on the same side of a pair of tiles.
 
 Crowded regions are split into Voronoi cells for as long as that shrinks them. A cell that is still crowded then is a
 dense ball around its pivot, and is split by how its sets differ from the pivot. Tiles take whatever is left.
@@ -32,28 +32,26 @@ _SHINGLES_PER_UNIT = 1000
 _PROGRESS = 0.75
 _LEVELS = 30
 
-_PLACEMENTS = """node bigint, weight double, root bigint, region bigint, mask bigint, pivot bigint, tied boolean,
-    outer_load double"""
-
 
 @dataclass(frozen=True)
 class RegionJoin:
-    """Joins ``points``: each ``node`` with its ``text``, ``n_shingles``, ``copies`` and the ``regions`` it starts in.
-
-    With ``count_links`` no set counts as tied, and every link is found exactly once.
-    """
+    """With ``count_links`` no set counts as tied, and every link is found exactly once."""
 
-    points: DataFrame
     space: JaccardSpace
     capacity: int
     count_links: bool
 
-    def links(self) -> DataFrame:
-        """Rows that tie a ``node`` to an ``other`` of its component, and count some of its linked ``documents``."""
+    def links(self, points: DataFrame) -> DataFrame:
+        """Rows that tie a ``node`` to an ``other`` of its component, and count some of its linked ``documents``.
+
+        ``points`` has each ``node`` with its ``text``, ``n_shingles``, ``copies`` and the ``regions`` it starts in.
+        """
         weight = f"1 + n_shingles / {_SHINGLES_PER_UNIT} AS weight"
         unsplit = ["0L AS mask", "bigint(NULL) AS pivot", "false AS tied", "double('inf') AS outer_load"]
-        placed = self.points.selectExpr("node", weight, "explode(regions) AS root")
-        placed, settled, ties = placed.selectExpr("*", "root AS region", *unsplit), [], []
+        earlier = "filter(regions, other -> other < region) AS earlier"
+        started = points.withColumn("region", F.explode("regions"))
+        placed = started.selectExpr("node", "text", "copies", weight, earlier, "region", *unsplit)
+        settled, ties = [], []
         for level in range(1, _LEVELS + 1):
             crowded, others = self._crowded(placed, f"sum(weight) <= {_PROGRESS} * min(outer_load)")
             if crowded is None:
@@ -66,7 +64,7 @@ class RegionJoin:
             dense, placed = self._crowded(placed, "bool_or(pivot IS NOT NULL AND NOT tied)")
             placed = placed if dense is None else placed.union(stage(self._by_differences(dense)).rows)
 
-        tasks = self._tiled(placed).join(self.points.drop("n_shingles"), "node").groupBy("region", "low", "high")
+        tasks = self._tiled(placed).groupBy("region", "low", "high")
         found = _per_group(tasks, partial(_join, self.space), "node bigint, other bigint, documents bigint")
         return reduce(DataFrame.union, ties, found)
 
@@ -85,17 +83,17 @@ class RegionJoin:
         every_share = F.explode(F.sequence(F.lit(0), shares - 1))
         offered = pivots.select(*members.columns, "position", every_share.alias("share"))
         dealt = offered.union(members.select("*", F.lit(0), F.pmod(F.xxhash64("node"), shares)))
-        groups = dealt.join(self.points.select("node", "text"), "node").groupBy("region", "share")
-        return _per_group(groups, lambda rows: task(rows.sort_by("position")), schema)
+        return _per_group(dealt.groupBy("region", "share"), lambda rows: task(rows.sort_by("position")), schema)
 
     def _voronoi_cells(self, members: DataFrame, level: int) -> DataFrame:
         """The placements in the cells of each region. Sets with many copies tend to be originals, and are preferred."""
         by_standing = [F.desc("copies"), F.xxhash64("node", F.lit(level))]
-        drawn = first_per_group(members.join(self.points["node", "copies"], "node"), ["region"], by_standing, PIVOTS)
+        drawn = first_per_group(members, ["region"], by_standing, PIVOTS)
         # Pivots travel to every share, so together they may weigh about as much as one.
         weighed = drawn.selectExpr("*", "sum(weight) OVER (PARTITION BY region ORDER BY position) - weight AS before")
         pivots = weighed.where(F.col("before") < self.capacity)
-        return self._in_shares(members, pivots, partial(_place, self.space, level, not self.count_links), _PLACEMENTS)
+        place = partial(_place, self.space, level, not self.count_links)
+        return self._in_shares(members, pivots, place, members.drop("load").schema.simpleString())
 
     def _by_differences(self, members: DataFrame) -> DataFrame:
         """The placements in smaller regions, of sets that share one of their telling differences from the pivot."""
@@ -127,7 +125,8 @@ class RegionJoin:
             tiled.where("loose > 0")
             .selectExpr("*", own, met)
             .withColumn("mask", F.expr("mask | CASE WHEN own < met THEN 1 WHEN own > met THEN 2 ELSE 0 END"))
-            .selectExpr("node", "root", "region", "mask", "least(own, met) AS low", "greatest(own, met) AS high")
+            .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+            .select("node", "text", "copies", "earlier", "mask", "region", "low", "high")
         )
 
 
@@ -150,16 +149,14 @@ def _place(space: JaccardSpace, level: int, tie: bool, rows: pa.Table) -> pa.Tab
     places, cells = np.nonzero(belongs)
     moved, tied = rows.take(members[places]), tied[places, cells]
     parent = arrays.mix(~moved["region"].to_numpy().view(np.uint64))
-    return pa.table(
-        {
-            **{name: moved[name] for name in ("node", "weight", "root")},
-            "region": arrays.mix(parent + cells.view(np.uint64)).view(np.int64),
-            "mask": moved["mask"].to_numpy() | ((cells != homes[places]) + 2 * tied) << 2 * level,
-            "pivot": rows["node"].take(pa.array(np.append(pivots, 0)[cells], mask=cells == len(pivots))),
-            "tied": tied,
-            "outer_load": moved["load"],
-        }
-    )
+    changed = {
+        "region": arrays.mix(parent + cells.view(np.uint64)).view(np.int64),
+        "mask": moved["mask"].to_numpy() | ((cells != homes[places]) + 2 * tied) << 2 * level,
+        "pivot": rows["node"].take(pa.array(np.append(pivots, 0)[cells], mask=cells == len(pivots))),
+        "tied": tied,
+        "outer_load": moved["load"],
+    }
+    return pa.table({name: moved[name] for name in ("node", "text", "copies", "weight", "earlier")} | changed)
 
 
 def _list_differences(space: JaccardSpace, rows: pa.Table) -> pa.Table:
@@ -175,8 +172,7 @@ def _join(space: JaccardSpace, rows: pa.Table) -> pa.Table:
     nodes, masks = rows["node"].to_numpy(), rows["mask"].to_numpy()
     wanted = (masks[:, None] & masks == 0) & (nodes[:, None] != nodes)
     # A pair that starts in several regions belongs to the first of them.
-    root = rows["root"][0].as_py()
-    earlier = [own[own < root] for own in rows["regions"].to_numpy()]
+    earlier = rows["earlier"].to_numpy()
     wanted &= shared_counts(earlier, earlier) == 0
     linked = Region(space, _sets(space, rows)).links(np.arange(len(nodes)), wanted) if wanted.any() else wanted
     others, documents = nodes[first_reachable(linked)], linked @ rows["copies"].to_numpy()
