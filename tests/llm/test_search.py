@@ -30,12 +30,17 @@ def test_ties_negative_scores_and_a_third_of_copies(spark, slices, tile, spread)
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark, either_join):
-    usable = {1: [1, 2], 2: [-3, -4], 3: [5], 4: [], 5: [9, 1, 1]}
-    odd = [(1, [1, 2]), (5, [0, 0, 0]), (None, [1, 1]), (6, None), (7, [1, None]), (8, [2**31, 0])]
+    usable = {1: [1, 2], 2: [-3, -4], 3: [5], 4: [], 5: [9, 1, 1], 8: [2**55 + 1, 0]}
+    odd = [(1, [1, 2]), (5, [0, 0, 0]), (None, [1, 1]), (6, None), (7, [1, None])]
     table = vectors(spark, [*usable.items(), *odd]).withColumns({name: F.lit("mine") for name in ("score", "cutoff")})
     assert bag(top_inner_products(table, table)) == bag(every_pair(usable, usable, 20))
 
 
+def test_a_score_beyond_64_bits_stops_at_a_limit(spark):
+    table = vectors(spark, [(1, [2**62]), (2, [2**40]), (3, [-(2**40)])])
+    assert bag(top_inner_products(table.where("vec_id = 1"), table)) == bag([(1, 1, 2, 2**60), (1, 2, 3, -(2**60))])
+
+
 def test_an_empty_side(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_inner_products(some, none).count() == top_inner_products(none, some).count() == 0
@@ -44,4 +49,4 @@ def test_an_empty_side(spark):
 def test_components_round_down_and_unusable_ones_become_null(spark):
     row = [([0.99, -0.001, -0.0, float("nan"), float("-inf"), None, 1e30],)]
     levels = spark.createDataFrame(row, "embedding array<float>").select(quantise(F.col("embedding"), 64))
-    assert levels.first()[0] == [63, -1, 0, None, None, None, None]
+    assert levels.first()[0] == [63, -1, 0, None, None, None, 2**63 - 1]

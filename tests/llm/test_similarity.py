@@ -11,6 +11,7 @@ import pytest
 from tests.llm.texts import bag, frame, odd_rows, prose, with_clashing_columns
 from titlekit.llm.common_grams import CommonGrams
 from titlekit.llm.jaccard_space import JaccardSpace, Region
+from titlekit.llm.regions import RegionJoin
 from titlekit.llm.similarity import JaccardJoin
 
 
@@ -65,6 +66,19 @@ def test_components_alone_when_nothing_fits_one_task(spark, as_if_huge):
     assert bag(result) == bag(row[:3] for row in all_pairs(rows, 3, 0.9))
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def near_copy(number):
+        changed = random.Random(number).sample(range(200), number % 7)
+        return " ".join(f"x{number}" if place in changed else f"w{place}" for place in range(200))
+
+    tiled, task_rows = RegionJoin._tiled, []
+    monkeypatch.setattr(RegionJoin, "_tiled", lambda *both: task_rows.append(tiled(*both).count()) or tiled(*both))
+    rows = [(number, near_copy(number)) for number in range(400)]
+    result = JaccardJoin(3, 0.9, region_size=20).components(frame(spark, rows))
+    assert bag(result) == bag(row[:3] for row in all_pairs(rows, 3, 0.9))
+    assert task_rows[0] < len(rows)
+
+
 def test_the_threshold_is_met_exactly_and_long_texts_count_to_their_end(spark):
     ten, long = [f"t{number}" for number in range(10)], prose(5, 100_000)
     rows = [(1, " ".join(ten)), (2, " ".join(ten[:9])), (3, " ".join(ten[2:])), (4, "É"), (5, "é")]

@@ -28,19 +28,19 @@ from titlekit.operators.ranking import first_per_group
 from titlekit.operators.skew import join_measured
 from titlekit.sources.scratch import Staged, stage
 
-# Below this squared length, every score fits 64 bits with room for the bounds that are derived from it.
-_MAX_SQUARED_LENGTH = 2.0**62
+# Scores stop at this size, which leaves room in 64 bits for the bounds that are derived from them.
+_MAX_SCORE = 1 << 61
 _EXACT_IN_DOUBLES = 2.0**52
 _NO_SCORE = -(1 << 62)
 _SCORES_AT_ONCE = 1 << 20
 
 
 def quantise(embedding: Column, scale: float) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null, not finite, or beyond 64 bits."""
+    """Each component as ``floor(scale * x)``; null where it is null or not finite."""
 
     def level(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     return F.transform(embedding, level)
 
@@ -53,9 +53,9 @@ def top_inner_products(
     Both inputs have a ``vec_id`` and an integer array ``vector``; other columns are ignored. ``tile`` is about how
     many queries and candidates one task compares. Ties go to the smaller id, and no query finds its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long (2^31 or more) that
-    scores could overflow. Rows that share an id count once, with the greatest of their vectors. Missing trailing
-    dimensions count as 0.
+    A row takes no part if its id, its vector or a component is null. Rows that share an id count once, with the
+    greatest of their vectors. Missing trailing dimensions count as 0. Instead of overflowing, the score of a slice
+    stops at 2^61 divided by ``slices``.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     rows, columns = (max(1, math.ceil(side.count / size)) for side, size in zip((queries, candidates), tile))
@@ -77,8 +77,7 @@ def top_inner_products(
 
 def _usable(vectors: DataFrame) -> Staged:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    valid = typed.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    valid = typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     return stage(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
@@ -142,13 +141,20 @@ class _ScoreLists:
         if not candidates.num_rows:
             return
         both = _matrix(pa.concat_arrays([*queries["vector"].chunks, *candidates["vector"].chunks]))
-        if np.square(both, dtype=np.float64).sum(axis=1).max() < _EXACT_IN_DOUBLES:
-            both = both.astype(np.float64)
-        parts, count = np.array_split(both, self.slices, axis=1), queries.num_rows
+        doubles, count, most = both.astype(np.float64), queries.num_rows, _MAX_SCORE // self.slices
+        doubles_suffice = np.square(doubles).sum(axis=1).max() < _EXACT_IN_DOUBLES
+
+        def scores(some: slice, whole: np.ndarray, rounded: np.ndarray) -> np.ndarray:
+            rough = rounded[some] @ rounded[count:].T
+            if doubles_suffice:
+                return rough.astype(np.int64)
+            return np.select([rough >= most, rough <= -most], [most, -most], whole[some] @ whole[count:].T)
+
+        parts = list(zip(*(np.array_split(matrix, self.slices, axis=1) for matrix in (both, doubles))))
         step = max(1, _SCORES_AT_ONCE // candidates.num_rows)
         for first in range(0, count, step):
             some = slice(first, min(first + step, count))
-            yield some, np.stack([part[some] @ part[count:].T for part in parts], dtype=np.int64, casting="unsafe")
+            yield some, np.stack([scores(some, *part) for part in parts])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
