@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.rows import data_folder, document, film, raw, reply, request, tuples
+from tests.rows import data_folder, document, film, payload, raw, reply, request, tuples
 from titlekit import cli, jobs
 from titlekit.plans.ingest.load import recorded_service
 from titlekit.sources.tables import read_catalog
@@ -122,3 +122,13 @@ def test_an_empty_id_list_never_empties_a_catalogue(spark, titlekit, recorded, t
     with pytest.raises(SystemExit, match="nothing to fetch"):
         titlekit(*ingest)
     assert read_catalog(spark, f"{tmp_path}/out/catalog").count() == 3
+
+
+def test_a_streams_catalogue_can_be_ranked_but_not_merged_into(titlekit, tmp_path):
+    arrived = [payload(1, document(1)), payload(2, document(2, status="Canceled"))]
+    data_dir = data_folder(tmp_path, film_payloads=arrived, raw_films=[raw(1, 3)], film_catalog=[])
+    titlekit("run", "stream_payloads_to_catalog", data_dir, "--output", tmp_path / "live")
+    ranked = titlekit("rank", tmp_path / "live", "highest_revenue")
+    assert "Film 1" in ranked and "Film 2" not in ranked
+    with pytest.raises(SystemExit, match="belongs to a stream"):
+        titlekit("merge", f"{data_dir}/film_catalog.parquet", f"{data_dir}/raw_films.parquet", tmp_path / "live")

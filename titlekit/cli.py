@@ -67,6 +67,12 @@ def _protect_inputs(spark: SparkSession, arguments: Mapping[str, Any]) -> None:
             raise SystemExit(f"The output folder {output} holds the input {path}. Choose another one.")
 
 
+def _protect_stream(spark: SparkSession, path: str) -> None:
+    """Refuse to write to a stream's catalogue, where the next batch would take the place of what was written."""
+    if Folder(spark, f"{path.rstrip('/').removesuffix('/films')}/checkpoint/offsets").exists():
+        raise InputError(f"The catalogue at {path} belongs to a stream, which must be its only writer.")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Fetch, validate and curate the listed films into OUTPUT/catalog."""
     load.ingest(*_requests_and_service(spark, args), args.output)
@@ -79,6 +85,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Fetch the listed films and merge them into the catalogue at OUTPUT, which starts as a copy of CATALOG."""
+    _protect_stream(spark, args.output)
     update.update_catalog(*_requests_and_service(spark, args), read_catalog(spark, args.catalog), args.output)
 
 
@@ -106,12 +113,14 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge raw records into the catalogue at OUTPUT, which starts as a copy of CATALOG."""
+    _protect_stream(spark, args.output)
     store = CatalogStore.find(spark, args.output) or CatalogStore(spark, args.output)
     merge.upsert_catalog(store, read_catalog(spark, args.catalog), read_records(spark, args.records))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a merged catalogue as one folder, and print the older folders, which may then be deleted."""
+    _protect_stream(spark, args.catalog)
     store = CatalogStore.find(spark, args.catalog)
     if not store:
         raise InputError(f"{args.catalog} holds no merged catalogue.")

@@ -1,4 +1,4 @@
-"""Exact quantiles and box plots that neither sort nor shuffle the values.
+"""Exact box plots that neither sort nor shuffle the values.
 
 A first pass counts each group's values in the cells of a logarithmic scale. That tells which few cells decide the
 result, and a second pass counts only their values on a scale a million times finer. This goes on until each deciding
@@ -7,8 +7,6 @@ cell holds a single value, which seldom takes a third pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +22,13 @@ _LOWER_FENCE = ("q1_low - 1.5 * (q3_high - q1_low)", "q1_high - 1.5 * (q3_low -
 _UPPER_FENCE = ("q3_low + 1.5 * (q3_low - q1_high)", "q3_high + 1.5 * (q3_high - q1_low)")
 
 
-def exact_quantiles(
-    rows: DataFrame, group: str, value: str, shares: Mapping[str, float], spread_by: str
-) -> DataFrame:
-    """One row per group, with a linearly interpolated quantile of its non-null values per entry of ``shares``."""
-    cells = _decided_cells(rows, group, value, spread_by, shares)
-    return cells.groupBy(F.col("key").alias(group)).agg(*[F.max(f"{name}_low").alias(name) for name in shares])
-
-
 def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
     """Per non-null group: ``value_count``, ``q1``, ``median``, ``q3``, both whiskers and ``outlier_count``.
 
     Outliers lie more than 1.5 box lengths outside the box. Whiskers end at the furthest values that do not,
     and never inside the box.
     """
-    grouped = rows.where(F.isnotnull(group))
-    cells = _decided_cells(grouped, group, value, spread_by, _QUARTILES, [_LOWER_FENCE, _UPPER_FENCE])
+    cells = _decided_cells(rows, group, value, spread_by)
     is_inside = f"low BETWEEN {_LOWER_FENCE[0]} AND {_UPPER_FENCE[0]}"
     return cells.groupBy(F.col("key").alias(group)).agg(
         F.sum("size").alias("value_count"),
@@ -50,18 +39,11 @@ def box_plots(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFr
     )
 
 
-def _decided_cells(
-    rows: DataFrame,
-    group: str,
-    value: str,
-    spread_by: str,
-    shares: Mapping[str, float],
-    limits: Sequence[tuple[str, str]] = (),
-) -> DataFrame:
-    """Cells of ``size`` values from ``low`` to ``high``, fine enough to fix all quantiles and straddle no limit."""
+def _decided_cells(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
+    """Cells of ``size`` values from ``low`` to ``high``, fine enough to fix all quartiles and straddle no fence."""
     number = F.nanvl(F.col(value).cast("double"), F.lit(None)).alias("value")
-    values = rows.select(F.col(group).alias("key"), number, F.col(spread_by).alias("spread")).dropna(subset="value")
-    values = values.selectExpr("*", f"xxhash64(key, {_FIRST_SCALE}) AS root")
+    values = rows.select(F.col(group).alias("key"), number, F.col(spread_by).alias("spread"))
+    values = values.dropna(subset=["key", "value"]).selectExpr("*", f"xxhash64(key, {_FIRST_SCALE}) AS root")
 
     def counted(some: DataFrame, *finer: str) -> DataFrame:
         found = some.groupBy("key", "root", *map(F.expr, finer))
@@ -70,7 +52,7 @@ def _decided_cells(
 
     cells = counted(values)
     while True:
-        judged = stage(_with_bounds(cells, shares, limits), open=F.count_if("is_open"))
+        judged = stage(_with_bounds(cells), open=F.count_if("is_open"))
         if not judged.metrics["open"]:
             return judged.rows
         undecided = judged.narrowed(judged.rows.where("is_open").select("root", "low", "high"))
@@ -78,12 +60,12 @@ def _decided_cells(
         cells = judged.rows.where("NOT is_open").select(cells.columns).union(counted(inside, "low", _FINER_SCALE))
 
 
-def _with_bounds(cells: DataFrame, shares: Mapping[str, float], limits: Sequence[tuple[str, str]]) -> DataFrame:
-    """Add the bounds ``<name>_low`` and ``<name>_high`` of each quantile, and whether the cell ``is_open`` still."""
+def _with_bounds(cells: DataFrame) -> DataFrame:
+    """Add the bounds ``<name>_low`` and ``<name>_high`` of each quartile, and whether the cell ``is_open`` still."""
     before = "sum(size) OVER (PARTITION BY key ORDER BY low ROWS UNBOUNDED PRECEDING) - size AS before"
     placed = cells.selectExpr("*", before, "sum(size) OVER (PARTITION BY key) AS total")
-    bounds, decides = [], [f"high >= {least} AND low <= {greatest}" for least, greatest in limits]
-    for name, share in shares.items():
+    bounds, decides = [], [f"high >= {least} AND low <= {greatest}" for least, greatest in (_LOWER_FENCE, _UPPER_FENCE)]
+    for name, share in _QUARTILES.items():
         index = f"(total - 1) * {share!r}D"
         holds = [f"{rounded}({index}) BETWEEN before AND before + size - 1" for rounded in ("floor", "ceil")]
         decides += holds
