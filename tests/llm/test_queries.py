@@ -7,13 +7,11 @@ import sys
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.llm.test_decontamination import searched
 from tests.llm.test_packing import segments
 from tests.llm.test_personal_data import standard_spans
@@ -40,13 +38,7 @@ def pairs(docs):
     ],
 )
 def test_equal_to_sql(spark, small_tables, query, sql):
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{Path(small_tables, name)}.parquet'")
-        expected = pa.table(database.sql(sql))
-    result = query(spark, small_tables).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(result.to_pylist(), expected.to_pylist())
+    assert_matches_sql(query(spark, small_tables), sql, small_tables)
 
 
 def test_repeated_bytes(spark, tiny_tables):
