@@ -4,10 +4,10 @@ A trait weighs its rarity, ln(all rows / rows with the trait). The similarity of
 traits that they share, over the geometric mean of their total weights, so a row with very many traits is not near
 to everything.
 
-Similarities are exact, but only candidates are scored. Each row draws a few of its traits by weighted MinHash, so the
-more weight two rows share, the more of their draws agree. Rows are filed under each draw, each pair of draws and all
-draws together, and a row's candidates are the most prominent rows of each of its files. Pairs are never formed within
-a file, however many rows it has.
+Similarities are exact, but the search is not: only a shortlist is scored. Every row is filed under each of its traits,
+and under pairs of traits that it draws by weighted MinHash, which alike rows tend to draw alike. A file is led by the
+rows in which it counts most, those of least total weight, and a row's shortlist has the leaders that its files speak
+for most. Pairs are never formed within a file, however many rows it has.
 """
 
 from __future__ import annotations
@@ -22,30 +22,23 @@ from titlekit.sources.scratch import Staged, stage
 
 # A trait's code is its hash with its weight, in steps of 1/2048, in the low 16 bits.
 _STEPS, _WEIGHT = 2048, 0xFFFF
+_DRAWS = 12
 
 
-def nearest_by_traits(rows: DataFrame, prominence: str, size: int, draws: int = 12) -> DataFrame:
+def nearest_by_traits(
+    rows: DataFrame, prominence: str, size: int, leaders: int = 32, shortlist: int = 100
+) -> DataFrame:
     """For each ``id``, ``size`` similar others as ``position``, ``neighbour_id`` and ``similarity``, best first.
 
-    ``traits`` is an array of distinct strings. More ``draws`` find more of the true nearest rows at a higher cost.
-    Ties go to the greater ``prominence``, then to the smaller id.
+    ``traits`` is an array of distinct strings. More ``leaders`` per file and a longer ``shortlist`` find more of the
+    true nearest rows at a higher cost. Ties go to the greater ``prominence``, then to the smaller id.
     """
     items = stage(rows.select("id", F.col(prominence).alias("prominence"), "traits"))
-    profiles = stage(_profiles(items, draws))
+    profiles = stage(_profiles(items))
     items.discard()
 
-    singles = [f"xxhash64({number}, draws[{number}])" for number in range(draws)]
-    pairs = [f"xxhash64({first}, {second})" for first, second in zip(singles[::2], singles[1::2])]
-    # File 0 holds every row, so that each list can be filled.
-    files = ", ".join([*singles, *pairs, "xxhash64(draws)", "0L"])
-    filed = profiles.rows.selectExpr("id", "prominence", f"explode(array({files})) AS file")
-    prominent = first_per_group(filed, ["file"], [F.desc("prominence"), "id"], size + 1)
-    leaders = stage(prominent.groupBy("file").agg(F.collect_list("id").alias("leaders")).where("size(leaders) > 1"))
-    # Each row grows many times over in the next step, so small partitions must not be merged here.
-    spread = lookup_join(filed, leaders, ["file"], "id").repartition(tasks_for(rows.sparkSession, profiles.count), "id")
-    offered = spread.groupBy("id").agg(F.expr("array_except(flatten(collect_list(leaders)), array(id)) AS offered"))
-
-    asking = offered.join(profiles.rows, "id").selectExpr("struct(id, codes, total) AS own", "explode(offered) AS id")
+    offered = _shortlists(profiles, max(leaders, size + 1), max(shortlist, size))
+    asking = offered.join(profiles.rows, "id").selectExpr("struct(id, codes, total) AS own", "leader AS id")
     shared = f"aggregate(array_intersect(own.codes, codes), 0L, (weight, code) -> weight + (code & {_WEIGHT}))"
     similarity = f"zeroifnull(try_divide({shared}, sqrt(double(own.total) * total))) AS similarity"
     scored = join_measured(asking, profiles, "id").selectExpr("own.id", "id AS neighbour_id", "prominence", similarity)
@@ -53,7 +46,26 @@ def nearest_by_traits(rows: DataFrame, prominence: str, size: int, draws: int =
     return nearest.select("id", "position", "neighbour_id", "similarity")
 
 
-def _profiles(items: Staged, draws: int) -> DataFrame:
+def _shortlists(profiles: Staged, leaders: int, length: int) -> DataFrame:
+    """Each ``id`` with every ``leader`` that is worth scoring. File 0 holds all rows, so each list can be filled."""
+    singles = f"transform(codes, code -> struct(code AS file, code & {_WEIGHT} AS weight))"
+    both = f"struct(xxhash64(least(a, b), greatest(a, b)) AS file, (a & {_WEIGHT}) + (b & {_WEIGHT}) AS weight)"
+    pairs = f"array_compact(zip_with(draws, slice(draws, 2, {_DRAWS}), (a, b) -> if(a != b, {both}, NULL)))"
+    files = f"inline(concat({singles}, array_distinct({pairs}), array(struct(0L AS file, 0L AS weight))))"
+    filed = profiles.rows.selectExpr("id", "prominence", "total", files)
+
+    prominent = F.desc("prominence")
+    leading = first_per_group(filed, ["file"], [F.expr("if(file = 0, 0, total)"), prominent, "id"], leaders)
+    listed = leading.groupBy("file").agg(F.expr("collect_list(struct(id AS leader, prominence, total)) AS leaders"))
+    joined = lookup_join(filed.drop("prominence", "total"), stage(listed.where("size(leaders) > 1")), ["file"], "id")
+    # Each row grows many times over in the next step, so small partitions must not be merged here.
+    votes = joined.repartition(tasks_for(joined.sparkSession, profiles.count), "id").select("*", F.inline("leaders"))
+    support = F.expr("sum(weight) / sqrt(1 + max(total)) AS support")
+    supported = votes.where("id != leader").groupBy("id", "leader", "prominence").agg(support)
+    return first_per_group(supported, ["id"], [F.desc("support"), prominent, "leader"], length).select("id", "leader")
+
+
+def _profiles(items: Staged) -> DataFrame:
     """Each row's ``total`` weight, the ``codes`` of the traits that another row has too, and its ``draws`` of those."""
     traits = items.rows.select("id", "prominence", F.explode_outer("traits").alias("trait"))
     holders = stage(traits.where("trait IS NOT NULL").groupBy("trait").count().where("count > 1"))
@@ -64,5 +76,6 @@ def _profiles(items: Staged, draws: int) -> DataFrame:
 
     # The trait whose exponential clock, running at its weight, rings first.
     clock = f"-ln((shiftrightunsigned(xxhash64(code, number), 11) + 1) / power(2, 53)) / (code & {_WEIGHT})"
-    drawn = f"transform(sequence(1, {draws}), number -> array_min(transform(codes, code -> {clock}))) AS draws"
+    first = f"array_min(transform(codes, code -> struct({clock} AS clock, code AS code))).code"
+    drawn = f"transform(sequence(1, {_DRAWS}), number -> {first}) AS draws"
     return spread.agg(F.expr("sum(weight) AS total"), F.expr("collect_list(code) AS codes")).selectExpr("*", drawn)
