@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import bag
-from titlekit.llm.search import quantise, top_inner_products
+from titlekit.llm.search import quantise, tile_shape, top_inner_products
 
 
 def every_pair(queries, candidates, k):
@@ -19,7 +19,9 @@ def vectors(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id bigint, vector array<bigint>")
 
 
-@pytest.mark.parametrize(("slices", "tile", "spread"), [(2, (1024, 8192), 30), (3, (7, 60), 2), (9, (50, 9), 2**28)])
+@pytest.mark.parametrize(
+    ("slices", "tile", "spread"), [(2, None, 30), (2, (1024, 8192), 30), (3, (7, 60), 2), (9, (50, 9), 2**28)]
+)
 def test_ties_negative_scores_and_a_third_of_copies(spark, slices, tile, spread):
     drawn = np.random.default_rng(slices).integers(-spread, spread + 1, (300, 8))
     drawn[::3], drawn[10] = drawn[0], 0
@@ -41,6 +43,16 @@ def test_a_score_beyond_64_bits_stops_at_a_limit(spark):
     assert bag(top_inner_products(table.where("vec_id = 1"), table)) == bag([(1, 1, 2, 2**60), (1, 2, 3, -(2**60))])
 
 
+@pytest.mark.parametrize("width", [8, 64, 4096])
+@pytest.mark.parametrize("candidates", [10**5, 10**9])
+def test_tiles_fit_a_task_and_are_no_more_than_memory_or_cores_ask_for(candidates, width):
+    queries, cores = candidates // 20, 100
+    asked, offered = tile_shape(queries, candidates, width, 20, cores)
+    tiles, size = queries / asked * candidates / offered, 8 * (asked * (width + 60) + offered * width)
+    assert size <= 32 << 20 and tiles >= cores
+    assert size > 31 << 20 or tiles < 1.1 * cores
+
+
 def test_an_empty_side(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_inner_products(some, none).count() == top_inner_products(none, some).count() == 0

@@ -33,6 +33,7 @@ _MAX_SCORE = 1 << 61
 _EXACT_IN_DOUBLES = 2.0**52
 _NO_SCORE = -(1 << 62)
 _SCORES_AT_ONCE = 1 << 20
+_NUMBERS_PER_SIDE = 1 << 21
 
 
 def quantise(embedding: Column, scale: float) -> Column:
@@ -46,18 +47,22 @@ def quantise(embedding: Column, scale: float) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 20, slices: int = 2, tile: tuple[int, int] = (1024, 8192)
+    queries: DataFrame, candidates: DataFrame, k: int = 20, slices: int = 2, tile: tuple[int, int] | None = None
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer array ``vector``; other columns are ignored. ``tile`` is about how
-    many queries and candidates one task compares. Ties go to the smaller id, and no query finds its own id.
+    many queries and candidates one task compares, by default as ``tile_shape`` finds best. Ties go to the smaller id,
+    and no query finds its own id.
 
     A row takes no part if its id, its vector or a component is null. Rows that share an id count once, with the
     greatest of their vectors. Missing trailing dimensions count as 0. Instead of overflowing, the score of a slice
     stops at 2^61 divided by ``slices``.
     """
     queries, candidates = _usable(queries), _usable(candidates)
+    width = max(side.metrics["width"] or 1 for side in (queries, candidates))
+    cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+    tile = tile or tile_shape(queries.count, candidates.count, width, k, cores)
     rows, columns = (max(1, math.ceil(side.count / size)) for side, size in zip((queries, candidates), tile))
     lists = _ScoreLists(k, slices)
 
@@ -75,10 +80,21 @@ def top_inner_products(
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def tile_shape(queries: int, candidates: int, width: int, k: int, cores: int) -> tuple[int, int]:
+    """How many queries and candidates a tile holds: as many as fit in a task and still leave every core a tile.
+
+    Each side is copied once for every block of the other, so the shuffle is least when tiles are large and their two
+    sides hold equally many numbers. A query counts with its results, which are three numbers each.
+    """
+    per_query = width + 3 * k
+    numbers = min(_NUMBERS_PER_SIDE, math.isqrt(queries * per_query * candidates * width // cores))
+    return max(1, numbers // per_query), max(1, numbers // width)
+
+
 def _usable(vectors: DataFrame) -> Staged:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     valid = typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    return stage(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    return stage(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")), width=F.max(F.size("vector")))
 
 
 def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
