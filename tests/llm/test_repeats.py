@@ -9,6 +9,7 @@ import pytest
 from tests.llm.texts import bag, frame, odd_rows, prose, with_clashing_columns
 from titlekit.llm import arrays
 from titlekit.llm.common_grams import CommonGrams, find_common_grams
+from titlekit.llm.pieces import lay_out
 from titlekit.llm.substrings import SuperKmers, remove_repeated_passages
 from titlekit.llm.suffixes import PrefixFreeParse, remove_repeated_bytes
 
@@ -76,6 +77,19 @@ def test_other_windows_in_tiny_buckets(spark, check, window):
     check(frame(spark, rows), rows, window, bucket_bytes=1500)
 
 
+@both
+def test_several_buckets_in_each_task(spark, check):
+    rows = patchwork(2, 40)
+    check(frame(spark, rows), rows, bucket_bytes=500)
+
+
+@pytest.mark.parametrize("least_buckets", [0, 3.5, 170, 10_000, 20_000_000])
+def test_tasks_stay_few_and_get_equally_many_buckets(least_buckets):
+    tasks, buckets = lay_out(least_buckets, least_tasks=8)
+    assert 8 <= tasks < 50_000 and buckets % tasks == 0
+    assert max(least_buckets, 8) <= buckets <= max(1.1 * least_buckets, 8)
+
+
 @both
 def test_a_third_of_the_rows_are_copies_and_a_third_share_a_line(spark, check, as_if_huge):
     def kinds(seed):

@@ -13,16 +13,17 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
+from titlekit.llm.blocks import BLOCKS, OWNER, PIECES, TRAINING_TEXTS, BlockCodec
 from titlekit.llm.common_grams import CommonGrams, find_common_grams
 from titlekit.llm.corpus import keyed, make_key
 from titlekit.operators.skew import join_measured
@@ -32,16 +33,8 @@ from titlekit.sources.scratch import stage
 BUCKET_BYTES = 16 << 20
 
 _SIGHTINGS_WHEN_COMMON = 20
-_BLOCKS = "bucket int, owners binary, places binary, text binary"
 _SPANS = "doc_id bigint, text_hash bigint, start int, length int"
 
-# A piece spans ``length`` units from ``start`` and has its key ``anchor`` units in. Where it recurs in its text at
-# gaps of at most a window, one row stands for the whole chain, whose last piece begins ``stretch`` units later.
-_OWNER, _PLACE = ("doc_id", "text_hash"), ("start", "length", "stretch", "anchor")
-_PIECES = pa.schema(
-    [*[(name, pa.int64()) for name in _OWNER], *[(name, pa.int32()) for name in (*_PLACE, "bucket")]]
-).append(pa.field("text", pa.large_binary()))
-
 
 @dataclass(frozen=True)
 class Cut:
@@ -75,18 +68,26 @@ class Scheme(Protocol):
 
 def with_repeated_spans(docs: DataFrame, scheme: Scheme, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The keyed documents with ``spans``: the maximal runs of units covered by a window of an earlier document."""
-    spark = docs.sparkSession
-    texts = keyed(docs).where("NOT key.anonymous").select("key.doc_id", "key.text_hash", F.col("text").cast("binary"))
-    size = Observation()
-    measured = texts.observe(size, F.expr("zeroifnull(sum(octet_length(text))) AS bytes"))
-    common = find_common_grams(measured, scheme.grams, limit(spark, HOT_KEY_ROWS), _SIGHTINGS_WHEN_COMMON)
-    buckets = max(shuffle_partitions(spark), math.ceil(size.get["bytes"] * scheme.expansion() / bucket_bytes))
+    documents = _keyed_by_id_where_unique(docs)
+    texts = documents.where("NOT key.anonymous").select("key.doc_id", "key.text_hash", F.col("text").cast("binary"))
+    text_bytes, common, codec = _measure(texts, scheme)
+    tasks, buckets = lay_out(text_bytes * scheme.expansion() / bucket_bytes, shuffle_partitions(docs.sparkSession))
 
     # What a task combines depends on the order of its rows. Sorted, it sends the same blocks if it is run again.
-    send = arrays.portable(partial(_send, scheme, common, buckets, bucket_bytes))
-    blocks = texts.sortWithinPartitions(*_OWNER).mapInArrow(send, _BLOCKS).repartitionById(buckets, "bucket")
-    spans = stage(_merged_per_document(blocks.mapInArrow(partial(_resolve, scheme, bucket_bytes), _SPANS)))
-    return join_measured(keyed(docs), spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    send = arrays.portable(partial(_send, scheme, common, codec, buckets, bucket_bytes))
+    sent = texts.sortWithinPartitions(*OWNER).mapInArrow(send, BLOCKS)
+    blocks = sent.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+    spans = stage(_merged_per_document(blocks.mapInArrow(partial(_resolve, scheme, codec, bucket_bytes), _SPANS)))
+    return join_measured(documents, spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def lay_out(least_buckets: float, least_tasks: int) -> tuple[int, int]:
+    """How many tasks and buckets to use. A task takes its buckets one by one, so only a bucket must fit its memory.
+
+    Tasks grow with the root of the buckets: 100 TB make tens of millions of buckets, but tens of thousands of tasks.
+    """
+    tasks = max(least_tasks, math.ceil(least_buckets / (1 + math.sqrt(least_buckets) // 8)))
+    return tasks, tasks * max(1, math.ceil(least_buckets / tasks))
 
 
 def covered(spans: Column) -> Column:
@@ -108,39 +109,66 @@ def contested(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return order[mixed[np.cumsum(heads) - 1]]
 
 
+def _keyed_by_id_where_unique(docs: DataFrame) -> DataFrame:
+    """The keyed documents, with a text hash of 0 unless their id is shared. Every piece has to carry its key."""
+    rows = keyed(docs).withColumn("doc_id", F.col("key.doc_id"))
+    shared = stage(rows.groupBy("doc_id").agg(F.expr("count(*) > 1 AS is_shared")).where("is_shared"))
+    key = make_key(F.col("doc_id"), F.expr("if(is_shared, key.text_hash, 0)"))
+    return join_measured(rows, shared, "doc_id", "left").select(key.alias("key"), "text", "row")
+
+
+def _measure(texts: DataFrame, scheme: Scheme) -> tuple[int, CommonGrams, BlockCodec]:
+    """In one pass over the texts: their bytes, the strings that must not be keys, and how to compress them."""
+    size, hot_rows = Observation(), limit(texts.sparkSession, HOT_KEY_ROWS)
+    share = min(1.0, max(_SIGHTINGS_WHEN_COMMON / hot_rows, TRAINING_TEXTS / max(texts.count(), 1)))
+    measured = texts.select("text").observe(size, F.expr("zeroifnull(sum(octet_length(text))) AS bytes"))
+    sample = stage(measured.sample(share, seed=1))
+    common = find_common_grams(sample.rows, scheme.grams, math.ceil(share * hot_rows), _SIGHTINGS_WHEN_COMMON)
+    codec = BlockCodec.train(sample.rows)
+    sample.discard()
+    return size.get["bytes"], common, codec
+
+
 def _merged_per_document(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*_OWNER).orderBy("start")
+    in_order = Window.partitionBy(*OWNER).orderBy("start")
     spans = spans.withColumn("end", F.col("start") + F.col("length"))
     opens = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(*_OWNER, "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-    listed = runs.groupBy(*_OWNER).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    runs = numbered.groupBy(*OWNER, "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
+    listed = runs.groupBy(*OWNER).agg(F.sort_array(F.collect_list("span")).alias("spans"))
     return listed.select(make_key(F.col("doc_id"), F.col("text_hash")).alias("key"), "spans")
 
 
 def _send(
-    scheme: Scheme, common: CommonGrams, buckets: int, hold_bytes: int, batches: Iterator[pa.RecordBatch]
+    scheme: Scheme,
+    common: CommonGrams,
+    codec: BlockCodec,
+    buckets: int,
+    hold_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces and pack them, one block for each bucket and ``hold_bytes`` of pieces."""
 
     def cut_all() -> Iterator[pa.Table]:
         for batch in arrays.text_slices(batches):
             for cut in scheme.cut(batch["text"], common):
-                owners = [batch[name].to_numpy()[cut.rows] for name in _OWNER]
+                owners = [batch[name].to_numpy()[cut.rows] for name in OWNER]
                 places = [cut.starts, cut.lengths, np.zeros_like(cut.starts), cut.anchors]
-                yield pa.table([*owners, *places, arrays.mix(cut.keys) % buckets, cut.texts], _PIECES)
+                yield pa.table([*owners, *places, arrays.mix(cut.keys) % buckets, cut.texts], PIECES)
 
     for pieces in _gathered(cut_all(), hold_bytes):
         pieces, settled = _combine(pieces, scheme.window)
-        yield _pack(pa.concat_tables([pieces, _replace(settled, bucket=np.arange(len(settled)) % buckets)]))
+        yield codec.pack(pa.concat_tables([pieces, _replace(settled, bucket=np.arange(len(settled)) % buckets)]))
 
 
-def _resolve(scheme: Scheme, hold_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of one bucket. Pieces that arrive from many tasks alike are combined as they come."""
+def _resolve(
+    scheme: Scheme, codec: BlockCodec, hold_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The repeated spans of each bucket. Pieces that arrive from many tasks alike are combined as they come."""
 
-    def spans() -> Iterator[pa.Table]:
-        held = _PIECES.empty_table()
-        for pieces in _gathered(map(_unpack, arrays.text_slices(batches)), 2 * hold_bytes):
+    def spans(bucket: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        held = PIECES.empty_table()
+        for pieces in _gathered(bucket, 2 * hold_bytes):
             is_span = pc.equal(pc.binary_length(pieces["text"]), 0)
             yield pieces.filter(is_span)
             pieces = pa.concat_tables([held, pieces.filter(pc.invert(is_span))]).combine_chunks()
@@ -151,8 +179,8 @@ def _resolve(scheme: Scheme, hold_bytes: int, batches: Iterator[pa.RecordBatch])
             for rows, places in scheme.repeats(held["text"].chunk(0), *_columns(held, "anchor", "doc_id")):
                 yield _spans(held, rows, places, scheme.window)
 
-    for found in spans():
-        yield from found.select([*_OWNER, "start", "length"]).to_batches()
+    for found in chain.from_iterable(map(spans, codec.unpack(batches))):
+        yield from found.select([*OWNER, "start", "length"]).to_batches()
 
 
 def _gathered(tables: Iterable[pa.Table], text_bytes: int) -> Iterator[pa.Table]:
@@ -177,7 +205,7 @@ def _gathered(tables: Iterable[pa.Table], text_bytes: int) -> Iterator[pa.Table]
 def _combine(pieces: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
     """The pieces that still need comparing, and the spans of those that equal a piece with a smaller id."""
     codes = pieces["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    doc_ids, text_hashes, starts, lengths, stretches = _columns(pieces, *_OWNER, "start", "length", "stretch")
+    doc_ids, text_hashes, starts, lengths, stretches = _columns(pieces, *OWNER, "start", "length", "stretch")
     is_open = np.bincount(codes)[codes] == 1
     rows = np.flatnonzero(~is_open)
     rows = rows[np.lexsort([column[rows] for column in (starts, text_hashes, doc_ids, codes)])]
@@ -197,7 +225,7 @@ def _combine(pieces: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
 
 def _spans(pieces: pa.Table, rows: np.ndarray, places: np.ndarray | int, lengths: np.ndarray | int) -> pa.Table:
     """Stretches of pieces as spans of their documents, in the form of pieces without text. Neighbours are merged."""
-    doc_ids, text_hashes, starts, stretches = (column[rows] for column in _columns(pieces, *_OWNER, "start", "stretch"))
+    doc_ids, text_hashes, starts, stretches = (column[rows] for column in _columns(pieces, *OWNER, "start", "stretch"))
     starts = starts + places
     ends = starts + stretches + lengths
     opens = arrays.run_heads(doc_ids, text_hashes)
@@ -205,36 +233,7 @@ def _spans(pieces: pa.Table, rows: np.ndarray, places: np.ndarray | int, lengths
     lengths = np.maximum.reduceat(ends, np.flatnonzero(opens)) - starts[opens]
     zeros = np.zeros(len(lengths), np.int32)
     unused = [zeros, zeros, zeros, arrays.binary_array(b"", zeros)]
-    return pa.table([doc_ids[opens], text_hashes[opens], starts[opens], lengths, *unused], _PIECES)
-
-
-def _pack(pieces: pa.Table) -> pa.RecordBatch:
-    """One compressed row per bucket. Small numbers are stored as byte planes, most of which are empty."""
-    pieces = pieces.sort_by("bucket").combine_chunks()
-    (buckets,) = _columns(pieces, "bucket")
-    data, offsets = arrays.text_bytes(pieces["text"].chunk(0))
-    owners = np.stack(_columns(pieces, *_OWNER), axis=1).astype("<i8", copy=False)
-    planes = np.stack([*_columns(pieces, *_PLACE), np.diff(offsets)], axis=1, dtype="<i4").view(np.uint8).T
-    firsts = np.flatnonzero(arrays.run_heads(buckets))
-    bounds = list(zip(firsts, [*firsts[1:], len(buckets)]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.record_batch(
-        {
-            "bucket": buckets[firsts],
-            "owners": [compress(owners[a:b].tobytes()) for a, b in bounds],
-            "places": [compress(planes[:, a:b].tobytes()) for a, b in bounds],
-            "text": [compress(data[offsets[a] : offsets[b]]) for a, b in bounds],
-        }
-    )
-
-
-def _unpack(blocks: pa.RecordBatch) -> pa.Table:
-    decompress = zstandard.ZstdDecompressor().decompress
-    owners, planes, texts = (map(decompress, blocks[name].to_pylist()) for name in ("owners", "places", "text"))
-    owners = np.frombuffer(b"".join(owners), "<i8").reshape(-1, len(_OWNER))
-    planes = np.hstack([np.frombuffer(block, np.uint8).reshape(4 * (len(_PLACE) + 1), -1) for block in planes])
-    *places, sizes = np.ascontiguousarray(planes.T).view("<i4").T
-    return pa.table([*owners.T, *places, np.zeros_like(sizes), arrays.binary_array(b"".join(texts), sizes)], _PIECES)
+    return pa.table([doc_ids[opens], text_hashes[opens], starts[opens], lengths, *unused], PIECES)
 
 
 def _columns(pieces: pa.Table, *names: str) -> list[np.ndarray]:
@@ -242,4 +241,4 @@ def _columns(pieces: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def _replace(pieces: pa.Table, **columns: np.ndarray) -> pa.Table:
-    return pa.table([columns.get(name, pieces[name]) for name in _PIECES.names], _PIECES)
+    return pa.table([columns.get(name, pieces[name]) for name in PIECES.names], PIECES)
