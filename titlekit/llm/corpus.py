@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlekit.llm.screening import screened_join
+from titlekit.sources.scratch import Staged
 from titlekit.sources.tables import table_path
 
 
@@ -24,14 +26,24 @@ def make_key(doc_id: Column, text_hash: Column) -> Column:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as its ``key``, its ``text`` (empty for null) and the whole ``row``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = _filled(F.col("text"))
     key = make_key(F.col("doc_id").cast("bigint"), F.xxhash64(text))
     return docs.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
 
 
+def with_findings(documents: DataFrame, findings: Staged) -> DataFrame:
+    """Keyed documents with what ``findings`` has under their key, or nulls. Texts travel only within ``row``."""
+    joined = screened_join(documents.drop("text"), findings, "key", "left")
+    return joined.withColumn("text", _filled(F.col("row.text")))
+
+
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by ``results``, which replace any columns of the same names."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     # Two steps, because within one a lambda would take a restored column for the working column of its name.
     computed = rows.select("row", *[result.alias(name) for name, result in results.items()])
     return computed.select(*[F.col("row")[name].alias(name) for name in kept], *results)
+
+
+def _filled(text: Column) -> Column:
+    return F.coalesce(text.cast("string"), F.lit(""))

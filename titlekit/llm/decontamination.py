@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlekit.llm.corpus import keyed, restore
+from titlekit.llm.corpus import keyed, restore, with_findings
 from titlekit.llm.expressions import let, positions, stretch, words
-from titlekit.operators.skew import join_measured
+from titlekit.llm.screening import screened_join
 from titlekit.sources.scratch import Staged, stage
 
 # Every ASCII character but digits and letters. Java matches listed characters many times faster than ranges.
@@ -49,7 +49,7 @@ class Decontaminator:
         alone, whatever its id and however often it is repeated. An item id is listed once; an item without one hits
         words but is not listed.
         """
-        marked = join_measured(keyed(docs), self._findings(docs, benchmark), "key", "left")
+        marked = with_findings(keyed(docs), self._findings(docs, benchmark))
         counted = marked.withColumn("n_words", F.size(plain_words(F.col("text"))).cast("bigint"))
         return restore(
             counted.fillna({"n_hit": 0}),
@@ -61,7 +61,7 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, unchanged, that ``mark`` does not find contaminated."""
-        marked = join_measured(keyed(docs), self._findings(docs, benchmark), "key", "left").fillna({"n_hit": 0})
+        marked = with_findings(keyed(docs), self._findings(docs, benchmark)).fillna({"n_hit": 0})
         return restore(marked.where(~self._is_contaminated(F.col("n_hit"), F.size(plain_words(F.col("text"))))))
 
     def fingerprints(self, found: Column, span: int) -> Column:
@@ -111,12 +111,12 @@ class Decontaminator:
         wanted = stage(passages.rows.select(F.coalesce(*own).fingerprint.alias("fingerprint"), "length").distinct())
         text_words = plain_words(F.col("text"))
         winnowed = let(text_words, lambda found: F.concat(*[self.fingerprints(found, span) for span in spans]))
-        matched = join_measured(texts.select("key", F.inline(winnowed)), wanted, "fingerprint")
+        matched = screened_join(texts.select("key", F.inline(winnowed)), wanted, "fingerprint")
         hits = stage(matched.groupBy("key").agg(F.collect_set(F.struct("first", "last", "length")).alias("hits")))
 
         extended = let(text_words, lambda found: F.flatten(F.transform("hits", lambda hit: _extend(found, hit))))
-        suspects = join_measured(texts, hits, "key").select("key", F.inline(extended))
-        occurrences = join_measured(suspects, passages, "passage").groupBy("key")
+        suspects = screened_join(texts, hits, "key").select("key", F.inline(extended))
+        occurrences = screened_join(suspects, passages, "passage").groupBy("key")
         ranges = F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
         item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
         return stage(occurrences.agg(_union_size(ranges).alias("n_hit"), item_ids.alias("item_ids")))

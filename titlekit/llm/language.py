@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from titlekit.llm import arrays
 from titlekit.llm.corpus import keyed, restore
 from titlekit.llm.expressions import let
-from titlekit.operators.skew import join_measured, lookup_join
+from titlekit.llm.screening import screened_join
+from titlekit.operators.skew import lookup_join
 from titlekit.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -145,7 +146,7 @@ class Identifier:
         identity = F.array(*[F.xxhash64(name) for name in read]).alias("identity")
         wanted = F.col("language").isin(*(self.model.languages if languages is None else languages))
         rejected = stage(self._fused(docs, identity).where(~wanted).select("identity").distinct())
-        return restore(join_measured(docs.select(identity, F.struct("*").alias("row")), rejected, "identity", "anti"))
+        return restore(screened_join(docs.select(identity, F.struct("*").alias("row")), rejected, "identity", "anti"))
 
     def _fused(self, docs: DataFrame, carried: Column) -> DataFrame:
         count = len(self.model.languages)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from titlekit.llm import arrays
 from titlekit.llm.blocks import BLOCKS, OWNER, PIECES, TRAINING_TEXTS, BlockCodec
 from titlekit.llm.common_grams import CommonGrams, find_common_grams
-from titlekit.llm.corpus import keyed, make_key
-from titlekit.operators.skew import join_measured
+from titlekit.llm.corpus import keyed, make_key, with_findings
+from titlekit.llm.screening import screened_join
 from titlekit.session import HOT_KEY_ROWS, limit, shuffle_partitions
 from titlekit.sources.scratch import stage
 
@@ -78,7 +78,7 @@ def with_repeated_spans(docs: DataFrame, scheme: Scheme, bucket_bytes: int = BUC
     sent = texts.sortWithinPartitions(*OWNER).mapInArrow(send, BLOCKS)
     blocks = sent.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
     spans = stage(_merged_per_document(blocks.mapInArrow(partial(_resolve, scheme, codec, bucket_bytes), _SPANS)))
-    return join_measured(documents, spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return with_findings(documents, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def lay_out(least_buckets: float, least_tasks: int) -> tuple[int, int]:
@@ -114,7 +114,7 @@ def _keyed_by_id_where_unique(docs: DataFrame) -> DataFrame:
     rows = keyed(docs).withColumn("doc_id", F.col("key.doc_id"))
     shared = stage(rows.groupBy("doc_id").agg(F.expr("count(*) > 1 AS is_shared")).where("is_shared"))
     key = make_key(F.col("doc_id"), F.expr("if(is_shared, key.text_hash, 0)"))
-    return join_measured(rows, shared, "doc_id", "left").select(key.alias("key"), "text", "row")
+    return screened_join(rows, shared, "doc_id", "left").select(key.alias("key"), "text", "row")
 
 
 def _measure(texts: DataFrame, scheme: Scheme) -> tuple[int, CommonGrams, BlockCodec]:

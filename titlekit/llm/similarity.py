@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from titlekit.llm import arrays
 from titlekit.llm.common_grams import CommonGrams, find_common_grams
-from titlekit.llm.corpus import keyed, restore
+from titlekit.llm.corpus import keyed, restore, with_findings
 from titlekit.llm.jaccard_space import FIRST_COMMON_SIGNATURE, JaccardSpace
 from titlekit.llm.regions import RegionJoin
+from titlekit.llm.screening import screened_join
 from titlekit.operators.graph import connected_vertices
-from titlekit.operators.skew import join_measured, lookup_join
+from titlekit.operators.skew import lookup_join
 from titlekit.sources.scratch import Staged, stage
 
 _SIGHTINGS_WHEN_COMMON = 4
@@ -65,7 +66,7 @@ class JaccardJoin:
         """
         grouped = self._members(docs, count_links=False).where("leader IS NOT NULL")
         verdicts = stage(grouped.selectExpr("key", "key = leader AS leads").distinct())
-        marked = join_measured(keyed(docs).drop("text"), verdicts, "key", "left")
+        marked = with_findings(keyed(docs), verdicts)
         leaders = marked.where("leads").groupBy("key").agg(F.expr("min_by(row, string(row)) AS row"))
         return restore(marked.where("leads IS NULL").select("row").union(leaders.select("row")))
 
@@ -82,7 +83,7 @@ class JaccardJoin:
         sets = stage(classes.selectExpr("digest", "n_shingles", "copies", "first.key", "first.number AS node")).rows
         signed = _signatures_of_sets(profiles, sets)
         starts = stage(_first_regions(signed).join(sets.drop("digest"), "node"))
-        points = stage(join_measured(texts, starts, "key").drop("key").dropDuplicates(["node"]))
+        points = stage(screened_join(texts, starts, "key").drop("key").dropDuplicates(["node"]))
         links = stage(RegionJoin(space, self.region_size, count_links).links(points.rows)).rows
         points.discard()
 
