@@ -61,6 +61,19 @@ def test_without_training_or_documents(spark, model):
     assert Identifier(model).identify(frame(spark, [])).count() == 0
 
 
+def test_labels_that_name_no_language_are_not_learned_as_one(spark):
+    rows = [(1, NORTH, " no "), (2, SOUTH, "so"), (3, "другой язык", "UND"), (4, "άλλη", ""), (5, "12 + 34", "no")]
+    docs = frame(spark, rows, "lang")
+    learned = TextModel.fit(docs)
+    assert learned.languages == ["no", "so"]
+    assert bag(Identifier(learned).keep_identified(docs)) == bag(rows[:2])
+
+
+def test_a_model_that_has_seen_no_labels_rejects_nothing(spark):
+    docs = frame(spark, [(1, NORTH, None), (2, SOUTH, None), (3, None, None)], "lang")
+    assert bag(Identifier(TextModel.fit(docs)).keep_identified(docs)) == bag(docs)
+
+
 def test_markup_gives_visible_text_and_a_tag(spark):
     page = "<HTML dir=ltr LANG='de-AT'><script>a = '</p>'</script><nav>menu</nav><!-- x --><p>one&amp;<b>two</b>"
     parsed = from_html(frame(spark, [(1, "old", page), (2, None, None), (3, None, "<p lang=fr>x")], "html"))

@@ -87,7 +87,7 @@ def test_the_threshold_is_met_exactly_and_long_texts_count_to_their_end(spark):
     assert dict(result.collect()) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8}
 
 
-def test_one_row_of_each_group_stays_unchanged(spark):
+def test_one_row_of_each_group_stays_unchanged(spark, either_join):
     text = prose(7, 80)
     docs = with_clashing_columns(frame(spark, [*odd_rows(text), (9100, f"{text} end")]))
     kept = JaccardJoin().deduplicate(docs)

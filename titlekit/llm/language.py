@@ -58,9 +58,11 @@ class TextModel:
     def fit(cls, docs: DataFrame, label: str = "lang", texts_per_language: int = 5000) -> TextModel:
         """Count trigrams in a sample, drawn by hash, of about ``texts_per_language`` whole texts for each label.
 
-        Rows without a label or a text are ignored. One table of fixed size per language reaches this process.
+        Rows without a text are ignored, as are those whose label is null, blank or ``UNDETERMINED``. One table of fixed
+        size per language reaches this process.
         """
-        labelled = keyed(docs).select("key", "text", F.lower(F.col("row")[label]).alias("label")).dropna()
+        labelled = keyed(docs).select("key", "text", F.lower(F.trim(F.col("row")[label])).alias("label"))
+        labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
         sizes = dict(labelled.groupBy("label").count().collect())
         languages = sorted(sizes)
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")).cast("int") - 1
@@ -141,7 +143,12 @@ class Identifier:
         return restore(fused, **{name: F.col(name) for name in ("language", "confidence", "text_language")})
 
     def keep_identified(self, docs: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
-        """The rows, unchanged, that are in one of ``languages``; by default in any that the model knows."""
+        """The rows, unchanged, that are in one of ``languages``; by default in any that the model knows.
+
+        A model that has seen no labels has nothing to judge by, so by default it keeps every row.
+        """
+        if languages is None and not self.model.languages:
+            return docs
         read = [name for name in ("doc_id", "text", self.address, self.declared) if name]
         identity = F.array(*[F.xxhash64(name) for name in read]).alias("identity")
         wanted = F.col("language").isin(*(self.model.languages if languages is None else languages))
