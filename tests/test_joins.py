@@ -94,3 +94,24 @@ def test_neighbours_have_exact_similarities_and_are_nearly_all_the_nearest(spark
         assert score == pytest.approx(similarity(number, neighbour), abs=1e-3)
         among_nearest += score >= sorted(similarity(number, other) for other in traits if other != number)[-4] - 1e-3
     assert len(found) == 4 * len(traits) and among_nearest >= 0.9 * len(found)
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        "repeat('x', 8 * n)",
+        "array_repeat(struct(1, 2), n)",
+        "named_struct('odd `name.', array(array_repeat('x', n), NULL))",
+        "map('key', repeat('x', 8 * n))",
+    ],
+)
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, configure, payload):
+    configure("spark.titlekit.broadcastBytes", "100000")
+
+    def staged(n):
+        rows = spark.range(200, numPartitions=1).selectExpr("id", f"if(id > 0, {n}, NULL) AS n")
+        return stage(rows.selectExpr("id", f"{payload} AS `pay.load`"))
+
+    small, large = staged(2), staged(1000)
+    assert large.folder.size() < 100_000
+    assert small.fits_broadcast() and not large.fits_broadcast()

@@ -14,9 +14,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from titlekit.functions.sizes import row_bytes
 from titlekit.session import BROADCAST_BYTES, BROADCAST_ROWS, is_local, limit
 from titlekit.sources.folders import OwnFolder
 
+# Parquet stores repeated values in next to no space, so a broadcast is bounded in memory too, at this many times more.
+_MOST_EXPANSION = 8
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -41,12 +45,13 @@ class Staged:
 
     rows: DataFrame
     count: int
+    memory_bytes: int
     metrics: dict[str, Any]
     folder: OwnFolder
 
     def fits_broadcast(self) -> bool:
-        spark = self.rows.sparkSession
-        return self.count <= limit(spark, BROADCAST_ROWS) and self.folder.size() <= limit(spark, BROADCAST_BYTES)
+        rows, size = (limit(self.rows.sparkSession, setting) for setting in (BROADCAST_ROWS, BROADCAST_BYTES))
+        return self.count <= rows and self.memory_bytes <= _MOST_EXPANSION * size and self.folder.size() <= size
 
     def narrowed(self, rows: DataFrame) -> Staged:
         """Some rows or columns of this table, for which its measured size is an upper bound."""
@@ -66,10 +71,11 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     folder = OwnFolder(spark, shared_root(spark), "staged")
     observation = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.expr("count(*) AS row_count"), *measures).write.parquet(folder.path)
+    sizes = F.expr("count(*) AS row_count"), F.expr(f"zeroifnull(sum({row_bytes(rows.schema)})) AS memory_bytes")
+    rows.observe(observation, *sizes, *measures).write.parquet(folder.path)
     folder.remove_at_exit()
-    measured = observation.get
-    return Staged(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("row_count"), measured, folder)
+    measured, written = observation.get, spark.read.schema(rows.schema).parquet(folder.path)
+    return Staged(written, measured.pop("row_count"), measured.pop("memory_bytes"), measured, folder)
 
 
 def read_together(tables: Sequence[Staged]) -> DataFrame:
