@@ -60,8 +60,9 @@ class Decontaminator:
         )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows, unchanged, that ``mark`` does not find contaminated."""
-        marked = with_findings(keyed(docs), self._findings(docs, benchmark)).fillna({"n_hit": 0})
+        """The rows, unchanged, that ``mark`` does not find contaminated. Item ids are neither needed nor gathered."""
+        unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+        marked = with_findings(keyed(docs), self._findings(docs, unnamed)).fillna({"n_hit": 0})
         return restore(marked.where(~self._is_contaminated(F.col("n_hit"), F.size(plain_words(F.col("text"))))))
 
     def fingerprints(self, found: Column, span: int) -> Column:
