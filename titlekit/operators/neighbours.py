@@ -8,22 +8,35 @@ Similarities are exact, but the search is not: only a shortlist is scored. Every
 and under pairs of traits that it draws by weighted MinHash, which alike rows tend to draw alike. A file is led by the
 rows in which it counts most, those of least total weight, and a row's shortlist has the leaders that its files speak
 for most. Pairs are never formed within a file, however many rows it has.
+
+A row gets about a thousand votes, so these are never rows of their own. The leaders of the largest files are
+broadcast. Every other file meets in a shuffle and sends each of its rows a ballot, with all that scoring needs.
+A trait is rare if all of its rows lead its file, so the ballots tell who shares it. Only the other, common traits
+have to be compared, and they travel as short tags.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlekit.operators import votes
 from titlekit.operators.ranking import first_per_group
-from titlekit.operators.skew import join_measured, lookup_join
-from titlekit.session import tasks_for
+from titlekit.operators.skew import join_measured
+from titlekit.operators.votes import WEIGHT
+from titlekit.session import BROADCAST_BYTES, BROADCAST_ROWS, limit, tasks_for
 from titlekit.sources.scratch import Staged, stage
 
 # A trait's code is its hash with its weight, in steps of 1/2048, in the low 16 bits.
-_STEPS, _WEIGHT = 2048, 0xFFFF
+_STEPS = 2048
 _DRAWS = 12
 
+# The files of a row's common traits, and of the pairs that it drew of those.
+_COMMON_FILES = f"concat(transform(tags, tag -> struct(bigint(tag) AS file, int(tag & {WEIGHT}) AS weight)), pairs)"
+
 
 def nearest_by_traits(
     rows: DataFrame, prominence: str, size: int, leaders: int = 32, shortlist: int = 100
@@ -33,49 +46,143 @@ def nearest_by_traits(
     ``traits`` is an array of distinct strings. More ``leaders`` per file and a longer ``shortlist`` find more of the
     true nearest rows at a higher cost. Ties go to the greater ``prominence``, then to the smaller id.
     """
-    items = stage(rows.select("id", F.col(prominence).alias("prominence"), "traits"))
-    profiles = stage(_profiles(items))
+    cloudpickle.register_pickle_by_value(votes)
+    spark, leaders, shortlist = rows.sparkSession, max(leaders, size + 1), max(shortlist, size)
+    hashes = F.transform(F.array_compact("traits"), lambda trait: F.xxhash64(trait)).alias("traits")
+    items = stage(rows.select("id", F.col(prominence).alias("prominence"), hashes))
+    ids = _numbered(items)
+    profiles = _profiles(items, ids, leaders)
     items.discard()
+    known = _leaders_of_largest_files(profiles, leaders)
+    shared = spark.sparkContext.broadcast(known.rows.toArrow().sort_by("file"))
 
-    offered = _shortlists(profiles, max(leaders, size + 1), max(shortlist, size))
-    asking = offered.join(profiles.rows, "id").selectExpr("struct(id, codes, total) AS own", "leader AS id")
-    shared = f"aggregate(array_intersect(own.codes, codes), 0L, (weight, code) -> weight + (code & {_WEIGHT}))"
-    similarity = f"zeroifnull(try_divide({shared}, sqrt(double(own.total) * total))) AS similarity"
-    scored = join_measured(asking, profiles, "id").selectExpr("own.id", "id AS neighbour_id", "prominence", similarity)
-    nearest = first_per_group(scored, ["id"], [F.desc("similarity"), F.desc("prominence"), "neighbour_id"], size)
-    return nearest.select("id", "position", "neighbour_id", "similarity")
-
-
-def _shortlists(profiles: Staged, leaders: int, length: int) -> DataFrame:
-    """Each ``id`` with every ``leader`` that is worth scoring. File 0 holds all rows, so each list can be filled."""
-    singles = f"transform(codes, code -> struct(code AS file, code & {_WEIGHT} AS weight))"
-    both = f"struct(xxhash64(least(a, b), greatest(a, b)) AS file, (a & {_WEIGHT}) + (b & {_WEIGHT}) AS weight)"
-    pairs = f"array_compact(zip_with(draws, slice(draws, 2, {_DRAWS}), (a, b) -> if(a != b, {both}, NULL)))"
-    files = f"inline(concat({singles}, array_distinct({pairs}), array(struct(0L AS file, 0L AS weight))))"
-    filed = profiles.rows.selectExpr("id", "prominence", "total", files)
-
-    prominent = F.desc("prominence")
-    leading = first_per_group(filed, ["file"], [F.expr("if(file = 0, 0, total)"), prominent, "id"], leaders)
-    listed = leading.groupBy("file").agg(F.expr("collect_list(struct(id AS leader, prominence, total)) AS leaders"))
-    joined = lookup_join(filed.drop("prominence", "total"), stage(listed.where("size(leaders) > 1")), ["file"], "id")
-    # Each row grows many times over in the next step, so small partitions must not be merged here.
-    votes = joined.repartition(tasks_for(joined.sparkSession, profiles.count), "id").select("*", F.inline("leaders"))
-    support = F.expr("sum(weight) / sqrt(1 + max(total)) AS support")
-    supported = votes.where("id != leader").groupBy("id", "leader", "prominence").agg(support)
-    return first_per_group(supported, ["id"], [F.desc("support"), prominent, "leader"], length).select("id", "leader")
-
-
-def _profiles(items: Staged) -> DataFrame:
-    """Each row's ``total`` weight, the ``codes`` of the traits that another row has too, and its ``draws`` of those."""
-    traits = items.rows.select("id", "prominence", F.explode_outer("traits").alias("trait"))
-    holders = stage(traits.where("trait IS NOT NULL").groupBy("trait").count().where("count > 1"))
+    # Each row grows many times over within its task, so small partitions must not be merged here.
+    tasks = tasks_for(spark, profiles.count)
+    ballots = _ballots(profiles, known, leaders).repartition(tasks, "number").groupBy("number")
+    received = ballots.agg(F.expr("collect_list(struct(rare_weight, leaders, totals, votes, shared)) AS ballots"))
+    own = profiles.rows.drop("rare").repartition(tasks, "number").join(received, "number", "left")
+    files = f"array_append({_COMMON_FILES}, struct(0L AS file, 0 AS weight)) AS files"
+    voters = own.selectExpr("id", "number", "total", "tags", files, "ballots")
+
+    schema = "id {id}, position int, number {number}, similarity double".format_map(dict(voters.dtypes))
+    nearest = voters.mapInArrow(lambda batches: votes.count(batches, shared.value, leaders, shortlist, size), schema)
+    named = join_measured(nearest, ids.narrowed(ids.rows.withColumnRenamed("id", "neighbour_id")), "number")
+    return named.select("id", "position", "neighbour_id", "similarity")
+
+
+def _leaders_of_largest_files(profiles: Staged, leaders: int) -> Staged:
+    """The leaders of as many files as a broadcast has room for. File 0 holds all rows, so each list can be filled.
+
+    Which files these are affects only where their votes are cast, never the result.
+    """
+    spark = profiles.rows.sparkSession
+    filed = profiles.rows.selectExpr("number", "total", "size(tags) AS length", f"inline({_COMMON_FILES})")
+    crowded = filed.groupBy("file").count().where(f"count > {leaders}")
+    largest = stage(_most_frequent(crowded, "file", leaders))
+    leading = first_per_group(filed.join(F.broadcast(largest.rows), "file"), ["file"], ["total", "number"], leaders)
+    taken = F.sum(F.expr("20 + 4 * length")).over(Window.orderBy(F.desc("count"), "file"))
+    fitting = leading.withColumn("bytes", taken).where(F.col("bytes") <= 2 * limit(spark, BROADCAST_BYTES))
+    chosen = fitting.select("file", "number").union(spark.range(leaders).selectExpr("0L", "int(id)"))
+    known = stage(profiles.rows.join(F.broadcast(chosen), "number").select("file", "number", "total", "tags"))
+    largest.discard()
+    return known
+
+
+def _ballots(profiles: Staged, known: Staged, leaders: int) -> DataFrame:
+    """What the files that are not ``known`` send their rows. A pair with a rare trait votes within that one's file."""
+    weight, alone = f"int(code & {WEIGHT})", "CAST(array() AS array<bigint>)"
+    own = ["number", "total", "tags"]
+    common = profiles.rows.selectExpr(*own, f"inline({_COMMON_FILES})", "0 AS rare_weight", f"{alone} AS partners")
+    unknown = common.join(F.broadcast(known.rows.select("file").distinct()), "file", "anti")
+    rare = profiles.rows.selectExpr(*own, "inline(rare)")
+    rare = rare.selectExpr(*own, "code AS file", f"{weight} AS weight", f"{weight} AS rare_weight", "partners")
+    filed = unknown.unionByName(rare).repartition(tasks_for(rare.sparkSession, profiles.count), "file")
+
+    lists = "leaders array<{number}>, totals array<{total}>, votes array<int>, shared array<{total}>"
+    schema = ("number {number}, rare_weight int, " + lists).format_map(dict(filed.dtypes))
+    in_order = filed.sortWithinPartitions("file", "total", "number")
+    return in_order.mapInArrow(lambda batches: votes.cast(batches, leaders), schema)
+
+
+def _numbered(items: Staged) -> Staged:
+    """Each ``id`` with a ``number`` that counts from 0 in the order that breaks ties."""
+    ids = items.rows.where("id IS NOT NULL").groupBy("id").agg(F.max("prominence").alias("prominence"))
+    places = "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
+    placed = stage(ids.orderBy(F.desc("prominence"), "id").selectExpr("id", *places))
+    parts = placed.rows.groupBy("part").agg(F.min("place").alias("first"), F.count("*").alias("length"))
+    shifts = parts.selectExpr("part", "sum(length) OVER (ORDER BY part) - length - first AS shift")
+    number = (F.col("place") + F.col("shift")).cast(_integer_type(placed.count)).alias("number")
+    numbered = stage(placed.rows.join(F.broadcast(shifts), "part").select("id", number))
+    placed.discard()
+    return numbered
+
+
+def _profiles(items: Staged, ids: Staged, leaders: int) -> Staged:
+    """Each row's ``total`` weight, the ``tags`` and drawn ``pairs`` of its common traits, and its ``rare`` traits.
+
+    A rare trait has its ``code`` and those of the ``partners`` that it was drawn with.
+    """
+    heaviest_common = math.ceil(_STEPS * math.log(max(items.count, 1) / (leaders + 1)))
+    traits = items.rows.select("id", F.explode_outer("traits").alias("trait"))
     weight = f"if(trait IS NULL, 0, bigint(round({_STEPS} * ln({items.count} / coalesce(count, 1))))) AS weight"
-    code = f"if(count > 1 AND weight > 0, xxhash64(trait) & ~{_WEIGHT}L | weight, NULL) AS code"
-    weighed = lookup_join(traits, holders, ["trait"], "id", "left").selectExpr("id", "prominence", weight, code)
-    spread = weighed.repartition(tasks_for(weighed.sparkSession, items.count), "id").groupBy("id", "prominence")
+    holders = stage(traits.where("trait IS NOT NULL").groupBy("trait").count().where("count > 1"))
 
+    # A tag tells a trait from the others of its weight, which takes far fewer bits than a hash.
+    weights, is_common = holders.rows.selectExpr("*", weight), F.col("weight").between(1, heaviest_common)
+    tag = "shiftleft(bigint(row_number() OVER (PARTITION BY weight ORDER BY trait)), 16) | weight AS tag"
+    tagged = weights.where(is_common).selectExpr("*", tag).unionByName(weights.where(~is_common), True)
+    lexicon = stage(tagged.drop("weight"), largest=F.max("tag"))
+    holders.discard()
+
+    # Most occurrences are those of a few traits, which are looked up without a shuffle.
+    frequent = stage(_most_frequent(lexicon.rows.where("tag IS NOT NULL"), "trait", leaders))
+    seen = traits.join(F.broadcast(frequent.rows), "trait", "left")
+    settled = F.isnotnull("count") | F.isnull("trait")
+    others = join_measured(seen.where(~settled).select(traits.columns), lexicon, "trait", "left")
+    code = f"if(count > 1 AND weight > 0, trait & ~{WEIGHT}L | weight, NULL) AS code"
+    weighed = seen.where(settled).unionByName(others).selectExpr("id", "tag", weight, code)
+    tags = F.collect_list(F.col("tag").cast(_integer_type(lexicon.metrics["largest"]))).alias("tags")
+    per_row = weighed.groupBy("id").agg(F.sum("weight").alias("total"), F.collect_list("code").alias("codes"), tags)
+
+    profiles = stage(_paired(_with_draws(per_row), heaviest_common).join(ids.rows, "id"), largest=F.max("total"))
+    lexicon.discard()
+    frequent.discard()
+    total = F.col("total").cast(_integer_type(profiles.metrics["largest"]))
+    return profiles.narrowed(profiles.rows.withColumn("total", total))
+
+
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Add the ``draws`` from each row's ``codes``. Spark compiles aggregates, but interprets functions over arrays."""
     # The trait whose exponential clock, running at its weight, rings first.
-    clock = f"-ln((shiftrightunsigned(xxhash64(code, number), 11) + 1) / power(2, 53)) / (code & {_WEIGHT})"
-    first = f"array_min(transform(codes, code -> struct({clock} AS clock, code AS code))).code"
-    drawn = f"transform(sequence(1, {_DRAWS}), number -> {first}) AS draws"
-    return spread.agg(F.expr("sum(weight) AS total"), F.expr("collect_list(code) AS codes")).selectExpr("*", drawn)
+    clock = f"-ln((shiftrightunsigned(xxhash64(code, {{}}), 11) + 1) / power(2, 53)) / (code & {WEIGHT})"
+    draws = F.array(*[F.min_by("code", F.expr(clock.format(draw))) for draw in range(1, _DRAWS + 1)]).alias("draws")
+    once = [f"if(pos > 0, NULL, array_distinct({name})) AS {name}" for name in ("codes", "tags")]
+    kept = [F.first(name, ignorenulls=True).alias(name) for name in ("total", "codes", "tags")]
+    single = rows.selectExpr("*", "posexplode_outer(codes) AS (pos, code)").selectExpr("id", "total", "code", *once)
+    return single.groupBy("id").agg(*kept, draws)
+
+
+def _paired(rows: DataFrame, heaviest_common: int) -> DataFrame:
+    """Replace the ``codes`` and ``draws`` of each row by its ``pairs`` and ``rare`` traits."""
+
+    def is_rare(code: str) -> str:
+        return f"(({code} & {WEIGHT}) > {heaviest_common})"
+
+    in_order = f"if({is_rare('a')} = {is_rare('b')}, a < b, {is_rare('a')})"
+    pair = f"if(a != b, if({in_order}, array(a, b), array(b, a)), NULL)"
+    drawn = f"array_distinct(array_compact(zip_with(draws, slice(draws, 2, {_DRAWS}), (a, b) -> {pair}))) AS drawn"
+
+    both = f"struct(xxhash64(two[0], two[1]) AS file, int((two[0] & {WEIGHT}) + (two[1] & {WEIGHT})) AS weight)"
+    pairs = f"transform(filter(drawn, two -> NOT {is_rare('two[0]')}), two -> {both}) AS pairs"
+    partners = "transform(filter(drawn, two -> two[0] = code), two -> two[1]) AS partners"
+    rare = f"transform(filter(codes, code -> {is_rare('code')}), code -> struct(code AS code, {partners})) AS rare"
+    return rows.selectExpr("*", drawn).selectExpr("id", "total", "tags", pairs, rare)
+
+
+def _most_frequent(counted: DataFrame, key: str, leaders: int) -> DataFrame:
+    """As many of the keys with the highest ``count`` as may be broadcast along with their leaders."""
+    return counted.orderBy(F.desc("count"), key).limit(max(limit(counted.sparkSession, BROADCAST_ROWS) // leaders, 1))
+
+
+def _integer_type(largest: int | None) -> str:
+    return "int" if (largest or 0) < 1 << 31 else "bigint"
