@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from tests.rows import film, frame, tuples
+from tests.rows import data_folder, film, frame, tuples
+from tests.traffic import shuffled_by
 from titlekit.plans.network import reach
 from titlekit.schemas import FILM_CATALOG
+from titlekit.session import BROADCAST_ROWS, HOT_KEY_ROWS
 
 
 def random_casts():
@@ -48,6 +51,16 @@ def test_nobody_is_reached_from_an_unknown_actor(spark):
     assert tuples(found) == [(actor, None) for actor in sorted(FILM_COUNTS)]
 
 
+def test_further_levels_do_not_shuffle_the_links_again(tmp_path):
+    # The casts are made up for the test: a chain of six films, and a crowd around a star that it never reaches.
+    chain = [reach.FEATURED_ACTOR, *"abcdef"]
+    casts = [*pairwise(chain), *[("star", f"extra{number % 100}") for number in range(2000)]]
+    films = [film(number, cast_names="|".join(cast)) for number, cast in enumerate(casts)]
+    settings = {BROADCAST_ROWS: "1", HOT_KEY_ROWS: "500"}
+    shuffled = shuffled_by("costar_distance", data_folder(tmp_path, film_catalog=films), tmp_path / "log", settings)
+    assert 0 < shuffled["Shuffle Records Written"] < 3 * sum(map(len, casts))
+
+
 def test_connected_films(spark, either_join):
     expected = []
     for number, cast in sorted(CASTS.items()):

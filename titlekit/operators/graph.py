@@ -27,18 +27,40 @@ def hop_distances(groups: DataFrame, start: str) -> DataFrame:
     """Each ``member`` with its ``distance``: the fewest shared groups between it and ``start``, or null.
 
     A breadth-first search. The links are written once, and each level writes only the members that it reaches.
-    Links run both ways, so what a level finds is new unless one of the last two levels has it.
     """
     links = stage(_links(groups))
-    salt = Salt.find(links, ["member"])
+    return links.rows.select("member").distinct().join(read_together(_levels(links, start)), "member", "left")
+
+
+def _levels(links: Staged, start: str) -> list[Staged]:
+    """The members at each distance. The links are partitioned once for each direction and never shuffled again.
+
+    A group is touched by two levels at most, so all levels together move no more than a few times the links.
+    Links run both ways, so what a level finds is new unless one of the last two levels has it.
+    """
+    salt, tasks = Salt.find(links, ["member"]), tasks_for(links.rows.sparkSession, links.count)
+
+    def arranged(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    by_member = arranged(salt.scatter(links.rows, "id"), *salt.join_keys).persist()
+    by_group = arranged(links.rows, "id").persist()
     levels, found = [], links.rows.where(F.col("member") == start).select("member").distinct()
-    while True:
-        levels.append(frontier := stage(found.withColumn("distance", F.lit(len(levels)))))
-        if not frontier.count:
-            return links.rows.select("member").distinct().join(read_together(levels), "member", "left")
-        touched = lookup_join(links.rows, frontier, ["member"], "id", "semi", salt).select("id").distinct()
-        neighbours = links.rows.join(touched, "id", "semi").select("member").distinct()
-        found = neighbours.join(read_together(levels[-2:]), "member", "anti")
+    try:
+        # Spark relies on the partitioning and the order of a cached table only once that has been filled.
+        by_member.count()
+        by_group.count()
+        while True:
+            levels.append(frontier := stage(found.withColumn("distance", F.lit(len(levels)))))
+            if not frontier.count:
+                return levels
+            reached = arranged(salt.replicate(frontier.rows.select("member")), *salt.join_keys)
+            touched = by_member.join(reached.hint("merge"), salt.join_keys, "semi").select("id")
+            neighbours = by_group.join(arranged(touched, "id").hint("merge"), "id", "semi").select("member").distinct()
+            found = neighbours.join(read_together(levels[-2:]), "member", "anti")
+    finally:
+        by_member.unpersist()
+        by_group.unpersist()
 
 
 def connected_groups(groups: DataFrame) -> DataFrame:
